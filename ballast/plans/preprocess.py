@@ -32,12 +32,25 @@ def preprocess(
     and, for training, the label; id and label may be absent. No row is dropped. Both inputs'
     columns are checked before anything is written.
     """
+    train = read_raw(spark, train_in, label, recipe, multiline=multiline)
+    test = read_raw(spark, test_in, label, recipe, multiline=multiline)
+    write_csv(featurize(train, recipe, keep=[label]), train_out)
+    write_csv(featurize(test, recipe, keep=[label] if keep_test_label else []), test_out)
+
+
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    label: str = passengers.LABEL,
+    recipe: Recipe = passengers.RECIPE,
+    *,
+    multiline: bool = True,
+) -> DataFrame:
+    """A raw list with its id, label and source columns typed; fails if a source column is absent."""
     types = {**recipe.id_type, **recipe.source_types, label: "int"}
-    train, test = (read_rows(spark, path, types, multiline=multiline) for path in (train_in, test_in))
-    train_features = featurize(train, recipe, keep=[label])
-    test_features = featurize(test, recipe, keep=[label] if keep_test_label else [])
-    write_csv(train_features, train_out)
-    write_csv(test_features, test_out)
+    rows = read_rows(spark, path, types, multiline=multiline)
+    require_columns(rows, recipe.source_types)
+    return rows
 
 
 def read_feature_table(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast import passengers
-from ballast.functions.periods import utc_week
+from ballast.functions.periods import utc_day
 from ballast.operators import drift
 from ballast.operators.columns import LABEL, with_label
 from ballast.operators.features import featurize
@@ -31,11 +31,37 @@ _COMPARISON = (
     "role STRING, n_train BIGINT, n_valid BIGINT, val_auc DOUBLE, val_f1 DOUBLE, is_winner BOOLEAN"
 )
 _ATTEMPT = (
-    "week_start DATE, n_train BIGINT, n_valid BIGINT, champion_auc DOUBLE, challenger_auc DOUBLE, "
-    "new_version_no BIGINT, new_stage STRING"
+    "request_day DATE, n_train BIGINT, n_valid BIGINT, champion_auc DOUBLE, "
+    "challenger_auc DOUBLE, new_version_no BIGINT, new_stage STRING"
 )
 
 
+@dataclass(frozen=True)
+class RetrainingPolicy:
+    """When drift sets off a retraining, and what is fitted then.
+
+    Small samples exceed the threshold by chance. So a day needs ``min_requests`` to count as
+    drifted, and it takes ``drifted_days`` in a row. Models are compared on the last
+    ``pause_days``, and no new attempt is made for as long, so the champion has never learned
+    from the requests that it is measured on.
+    """
+
+    threshold: float = drift.DRIFT_THRESHOLD
+    min_requests: int = 200
+    drifted_days: int = 3
+    pause_days: int = 7
+    candidate: Candidate = Logistic()
+
+    def retraining_days(self, drifted: Collection[date]) -> list[date]:
+        """The days at whose end to retrain."""
+        chosen: list[date] = []
+        for day in sorted(drifted):
+            lasting = all(day - timedelta(back) in drifted for back in range(self.drifted_days))
+            if lasting and (not chosen or day - chosen[-1] >= timedelta(self.pause_days)):
+                chosen.append(day)
+        return chosen
+
+
 def retrain(
     training: DataFrame,
     labeled_requests: DataFrame,
@@ -71,42 +97,43 @@ def retrain_on_drift(
     registry: RegistryFolder,
     model_name: str,
     output_dir: str,
-    threshold: float = drift.DRIFT_THRESHOLD,
-    candidate: Candidate = Logistic(),
+    policy: RetrainingPolicy = RetrainingPolicy(),
 ) -> DataFrame:
-    """Follow a request log week by week, and replace the served model once the traffic drifts.
+    """Follow a request log day by day, and retrain the served model when the traffic drifts.
 
-    At the end of a week in which a feature's PSI exceeds the threshold, a challenger is fitted on
-    the training passengers and on the outcomes reported by then. It and the champion are measured
-    on a held-out part of that week's requests, and the promotion gate decides. A challenger that
-    loses stays in Staging, and the next drifted week tries again. One that wins answers all later
-    requests; that ends the search, for the baseline no longer describes the served model.
+    Once a feature's PSI has exceeded the threshold for some days, a challenger is fitted on the
+    training passengers and on the outcomes reported by then. It and the champion are measured on
+    a held-out part of the recent requests, and the promotion gate decides. A challenger that wins
+    answers the later requests; one that loses stays in Staging.
 
-    The baseline, the weekly drift and the answers are written under ``output_dir``. Returns one
-    row per week: its drift, the version that answered it, and the retraining at its end, if any.
+    Requests whose features contradict each other are a caller's mistake, not a change in the
+    passengers. They are answered, but neither raise the alarm nor teach the model.
+
+    The baseline, the daily drift and the answers are written under ``output_dir``. Returns one
+    row per day: the version that answered it, its drift, and the retraining at its end, if any.
     """
-    spark = training.sparkSession
-    champion = registry.read().production(model_name)
+    served = {date.min: registry.read().production(model_name)}
     accepted = accepted_requests(requests, passengers.REQUEST_FIELDS)
-    traffic = materialize(accepted.withColumn("week_start", utc_week("received_at")))
+    traffic = materialize(accepted.withColumn("request_day", utc_day("received_at")))
+    contradictions = map(passengers.RECIPE.contradicted_by, passengers.FEATURES)
+    consistent = traffic.where(~F.greatest(*contradictions))
     profile = store_baseline(training, f"{output_dir}/baseline")
-    weeks = store(_weekly_drift(traffic, profile, threshold), f"{output_dir}/drift")
+    days = store(_daily_drift(consistent, profile, policy), f"{output_dir}/drift")
 
-    retraining = _Retraining(training, traffic, outcomes, registry, model_name, champion, candidate)
-    attempts, served = [], [(F.lit(True), champion)]
-    for (week_start,) in sorted(weeks.where("drifted").select("week_start").collect()):
-        attempt, promoted = retraining.after_week(week_start)
-        attempts += [attempt] if attempt else []
+    retraining = _Retraining(training, consistent, outcomes, registry, model_name, policy)
+    attempts = []
+    for day in policy.retraining_days({row.request_day for row in days.where("drifted").collect()}):
+        attempt, promoted = retraining.after(day, champion=served[max(served)].model)
+        attempts.append(attempt)
         if promoted:
-            served.insert(0, (F.col("week_start") > week_start, promoted))
-            break
+            served[day + timedelta(1)] = promoted
 
     answers = store(_answers(traffic, served), f"{output_dir}/answers")
-    per_week = answers.groupBy("week_start", "version_no").agg(
+    per_day = answers.groupBy("request_day", "version_no").agg(
         F.count("*").alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_survived")
     )
-    tried = local_table(spark, attempts, _ATTEMPT)
-    return per_week.join(weeks, "week_start").join(tried, "week_start", "left")
+    tried = local_table(training.sparkSession, attempts, _ATTEMPT)
+    return per_day.join(days, "request_day", "left").join(tried, "request_day", "left")
 
 
 @dataclass(frozen=True)
@@ -116,31 +143,23 @@ class _Retraining:
     outcomes: DataFrame
     registry: RegistryFolder
     model_name: str
-    champion: Release
-    candidate: Candidate
+    policy: RetrainingPolicy
 
-    def after_week(self, week_start: date) -> tuple[dict | None, Release | None]:
-        """The record of an attempt, unless too few outcomes are known, and the promoted model."""
+    def after(self, day: date, champion: Model) -> tuple[dict, Release | None]:
+        """Retrain on what was known at the end of a day: the attempt's record, and any new champion."""
         started_at = datetime.now(timezone.utc)
-        week_end = datetime.combine(week_start + timedelta(weeks=1), time(), timezone.utc)
-        labeled = with_outcomes(
-            self.traffic.where(F.col("received_at") < week_end),
-            self.outcomes.where(F.col("reported_at") < week_end),
-            passengers.LABEL,
-        )
-        held_out = (F.col("week_start") == week_start) & (side_by_key("request_id") == VALID)
-        holdout = _examples(self.training, labeled, held_out)
+        holdout = self._known_at(datetime.combine(day + timedelta(1), time(), timezone.utc))
+        attempt = {"request_day": day, "n_train": holdout.train.n_rows, "n_valid": holdout.valid.n_rows}
         if not holdout.valid.has_both_classes:
-            return None, None
+            return attempt, None
 
-        run = self.registry.save_model(self.candidate.fit(holdout), started_at)
-        measured = _compare(holdout, run.model, self.champion.model)
+        run = self.registry.save_model(self.policy.candidate.fit(holdout), started_at)
+        measured = _compare(holdout, run.model, champion)
         recorded = self.registry.record_job(self.model_name, [run], [measured[CHALLENGER]])
         champion_auc = F.lit(measured[INCUMBENT]["val_auc"]).cast("double").alias("champion_auc")
         challenger = recorded.select("model_name", "run_id", "val_auc", champion_auc)
         decision = self.registry.register(challenger).first()
-        attempt = measured[CHALLENGER] | {
-            "week_start": week_start,
+        attempt |= {
             "champion_auc": decision.champion_auc,
             "challenger_auc": decision.val_auc,
             "new_version_no": decision.version_no,
@@ -149,6 +168,15 @@ class _Retraining:
         release = Release(decision.version_no, run.model_dir, run.model)
         return attempt, release if decision.stage == PRODUCTION else None
 
+    def _known_at(self, moment: datetime) -> Holdout:
+        labeled = with_outcomes(
+            self.traffic.where(F.col("received_at") < moment),
+            self.outcomes.where(F.col("reported_at") < moment),
+            passengers.LABEL,
+        )
+        is_recent = F.col("received_at") >= moment - timedelta(self.policy.pause_days)
+        return _examples(self.training, labeled, is_recent & (side_by_key("request_id") == VALID))
+
 
 def _examples(training: DataFrame, labeled_requests: DataFrame, held_out: Column) -> Holdout:
     """The training side of the passengers, plus the requests, of which some are held out."""
@@ -164,27 +192,35 @@ def _examples(training: DataFrame, labeled_requests: DataFrame, held_out: Column
 
 def _compare(holdout: Holdout, challenger: Model, incumbent: Model) -> dict[str, dict]:
     measured = validate(holdout.valid.rows, {CHALLENGER: challenger, INCUMBENT: incumbent}, "role")
-    return {row.role: row.asDict() | {"n_train": holdout.train.n_rows} for row in measured.collect()}
+    rows = measured.collect()
+    return {row.role: row.asDict() | {"n_train": holdout.train.n_rows} for row in rows}
 
 
-def _weekly_drift(traffic: DataFrame, profile: DataFrame, threshold: float) -> DataFrame:
-    """Per week, the feature that moved most, its ``psi``, and whether that counts as drift."""
+def _daily_drift(traffic: DataFrame, profile: DataFrame, policy: RetrainingPolicy) -> DataFrame:
+    """Per day, the feature that moved most, its ``psi``, and whether that counts as drift."""
     edges = drift.profile_edges(profile, passengers.CONTINUOUS)
-    counts = materialize(drift.bin_counts(traffic, passengers.FEATURES, edges, ["week_start"]))
-    per_feature = drift.psi_against_profile(counts, profile, ["week_start"], threshold)
-    worst = F.max(F.struct("psi", "feature", "drifted")).alias("worst")
-    return per_feature.groupBy("week_start").agg(worst).select(
-        "week_start", "worst.feature", "worst.psi", "worst.drifted"
-    )
-
+    counts = materialize(drift.bin_counts(traffic, passengers.FEATURES, edges, ["request_day"]))
+    features = drift.psi_against_profile(counts, profile, ["request_day"], policy.threshold)
+    alarm = F.col("drifted") & (F.col("n_new") >= policy.min_requests)
+    worst = F.max(F.struct("psi", "feature", alarm.alias("drifted")))
+    days = features.groupBy("request_day").agg(worst.alias("worst"))
+    return days.select("request_day", "worst.feature", "worst.psi", "worst.drifted")
+
+
+def _answers(traffic: DataFrame, served: dict[date, Release]) -> DataFrame:
+    """Each request's answer from the release that had last gone live by its day."""
+    newest_first = sorted(served, reverse=True)
+
+    def of_release(attribute: str) -> Column:
+        earlier_ones = (
+            F.when(F.col("request_day") >= day, F.lit(getattr(served[day], attribute)))
+            for day in newest_first[:-1]
+        )
+        return F.coalesce(*earlier_ones, F.lit(getattr(served[newest_first[-1]], attribute)))
 
-def _answers(traffic: DataFrame, served: Sequence[tuple[Column, Release]]) -> DataFrame:
-    """Each request's answer from the first release whose condition it meets."""
-    choices = (
-        F.when(applies, F.struct(F.lit(it.version_no).cast("long"), F.lit(it.model_dir)))
-        for applies, it in served
+    assigned = traffic.withColumns(
+        {"version_no": of_release("version_no").cast("long"), "model_dir": of_release("model_dir")}
     )
-    release = F.coalesce(*choices).cast("struct<version_no: long, model_dir: string>")
-    assigned = traffic.withColumn("release", release).select("*", "release.*").drop("release")
-    scored = score_with_named(assigned, {it.model_dir: it.model for _, it in served}, "model_dir")
-    return scored.select("request_id", "week_start", "version_no", "probability", "prediction")
+    models = {release.model_dir: release.model for release in served.values()}
+    scored = score_with_named(assigned, models, "model_dir")
+    return scored.select("request_id", "request_day", "version_no", "probability", "prediction")

@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ballast import passengers
-from ballast.operators.features import Recipe
+from ballast.operators.features import Recipe, featurize
 from ballast.operators.training import CANDIDATES, Candidate
 from ballast.plans.evaluate import evaluate
-from ballast.plans.preprocess import preprocess
+from ballast.plans.preprocess import read_raw
 from ballast.plans.train import train
 from ballast.sources import files
+from ballast.sources.csv_folders import write_csv
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ class Outputs:
     def registry(self) -> str:
         return f"{self.root}/registry"
 
-    def receipt(self, stage: str) -> str:
-        return f"{self.root}/receipts/{stage}.json"
+    def receipt(self, step: str) -> str:
+        return f"{self.root}/receipts/{step}.json"
 
 
 def run_workflow(
@@ -75,61 +75,59 @@ def run_workflow(
 ) -> list[str]:
     """Go from raw passengers to exported test predictions; return the stages that had to run.
 
-    Each stage reads what the one before it wrote. A finished stage leaves a receipt of its
-    settings and of its input and output files, and is skipped for as long as all three match.
+    Each stage reads what the one before it wrote. Finished work leaves a receipt of its settings
+    and of its input and output files, and is skipped for as long as all three match. The two
+    feature tables have a receipt each, so new test passengers are scored without training again.
     """
     out = Outputs(output_dir.rstrip("/"))
-    stages = {
-        "preprocess": (
-            [train_in, test_in],
-            [out.train_features, out.test_features],
-            partial(preprocess, spark, train_in, test_in, out.train_features, out.test_features),
-        ),
-        "train": (
-            [out.train_features],
-            [out.model, out.train_metrics],
-            partial(
-                train,
-                spark,
-                out.train_features,
-                out.model,
-                out.train_metrics,
-                model_name=model_name,
-                registry_dir=registry_dir or out.registry,
-                candidates=tuple(candidates),
-            ),
-        ),
-        "evaluate": (
-            [out.test_features, out.model],
-            [out.predictions, out.test_metrics],
-            partial(
-                evaluate,
-                spark,
-                out.test_features,
-                out.model,
-                out.test_metrics,
-                out.predictions,
-                also_export=tuple(also_export),
-            ),
-        ),
-    }
-    ran = []
-    for name, (inputs, outputs, stage) in stages.items():
-        work = partial(stage, label=label, recipe=recipe)
-        if _run_unless_current(spark, out.receipt(name), repr(work.keywords), inputs, outputs, work):
-            ran.append(name)
-    return ran
+    registry_dir = registry_dir or out.registry
+
+    def prepare(step: str, source: str, target: str, keep: Sequence[str]) -> bool:
+        return _run_unless_current(
+            spark,
+            out.receipt(step),
+            lambda: write_csv(featurize(read_raw(spark, source, label, recipe), recipe, keep), target),
+            settings=(label, recipe),
+            inputs=[source],
+            outputs=[target],
+        )
+
+    prepared = [
+        prepare("train_features", train_in, out.train_features, keep=[label]),
+        prepare("test_features", test_in, out.test_features, keep=[]),
+    ]
+    training = (out.train_features, out.model, out.train_metrics, model_name, registry_dir, label)
+    trained = _run_unless_current(
+        spark,
+        out.receipt("train"),
+        lambda: train(spark, *training, recipe=recipe, candidates=candidates),
+        settings=(model_name, registry_dir, label, recipe, tuple(candidates)),
+        inputs=[out.train_features],
+        outputs=[out.model, out.train_metrics],
+    )
+    evaluation = (out.test_features, out.model, out.test_metrics, out.predictions, label)
+    evaluated = _run_unless_current(
+        spark,
+        out.receipt("evaluate"),
+        lambda: evaluate(spark, *evaluation, recipe=recipe, also_export=also_export),
+        settings=(label, recipe, tuple(also_export)),
+        inputs=[out.test_features, out.model],
+        outputs=[out.predictions, out.test_metrics],
+    )
+    stages = {"preprocess": any(prepared), "train": trained, "evaluate": evaluated}
+    return [stage for stage, ran in stages.items() if ran]
 
 
 def _run_unless_current(
     spark: SparkSession,
     receipt_file: str,
-    settings: str,
+    work: Callable[[], object],
+    *,
+    settings: tuple,
     inputs: list[str],
     outputs: list[str],
-    work: Callable[[], object],
 ) -> bool:
-    wanted = {"settings": settings, "inputs": files.fingerprint(spark, inputs)}
+    wanted = {"settings": repr(settings), "inputs": files.fingerprint(spark, inputs)}
     receipt = _read_receipt(spark, receipt_file)
     if receipt and receipt == wanted | {"outputs": files.fingerprint(spark, outputs)}:
         return False

@@ -85,7 +85,7 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week: the traffic's drift, the version serving it, and any retraining it set off."""
+    """Day by day: the traffic's drift, the version serving it, and any retraining it set off."""
     folder = new_folder(spark, "drift-retraining")
     return retrain_on_drift(
         read_table(spark, data_dir, "passengers_train"),

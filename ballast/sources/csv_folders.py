@@ -48,6 +48,8 @@ def read_csv(
         path,
         header=True,
         escape='"',
+        # Left unset, this is the NUL character, which would then vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
         multiLine=multiline,
         inferSchema=types is None,
         enforceSchema=False,
@@ -65,8 +67,7 @@ def read_rows(
     spark: SparkSession, path: str, types: Mapping[str, str], *, multiline: bool = True
 ) -> DataFrame:
     """Read a job's input: Parquet if the path is or holds Parquet files, else headed CSV."""
-    path = path.rstrip("/")
-    if path.endswith(".parquet") or files.last_match(spark, f"{path}/{{*.parquet,*=*}}"):
+    if (files.first_data_file(spark, path) or "").endswith(".parquet"):
         return respell(spark.read.parquet(path), types)
     return read_csv(spark, path, types, multiline=multiline)
 

@@ -34,6 +34,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of the file at a path, or of any one below it that Spark would read."""
+    system, location = _locate(spark, path)
+    listing = system.listFiles(location, True)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return None
+
+
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write one record as a JSON file, replacing an earlier file."""
     system, location = _locate(spark, path)

@@ -91,7 +91,7 @@ def store(
 def local_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:
-    """A few records, such as one per fitted model, as a table that needs no Python worker."""
+    """A few records, such as one per fitted model, as a table. Absent values are null."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    values = {name: [record[name] for record in records] for name in columns.names}
+    values = {name: [record.get(name) for record in records] for name in columns.names}
     return spark.createDataFrame(pa.table(values), columns)
