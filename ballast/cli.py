@@ -22,7 +22,7 @@ from ballast.plans.workflow import run_workflow
 from ballast.session import session_builder
 from ballast.sources.model_store import ModelStore
 from ballast.sources.registry import RegistryFolder
-from ballast.sources.tables import SCHEMAS
+from ballast.sources.tables import SCHEMAS, store
 from ballast.streaming import serving
 from ballast.streaming.inbox import watch
 
@@ -33,6 +33,8 @@ _OPTIONS = {
     "--label": {"default": passengers.LABEL, "help": "the label column"},
     "--model-name": {"default": passengers.MODEL_NAME, "help": "the name in the registry"},
     "--algorithms": {"nargs": "+", "choices": list(_ALGORITHMS), "default": list(_ALGORITHMS)},
+    "--files": {"type": int, "help": "how many CSV files to write; by default one per task"},
+    "--runs": {"help": "where to record the run; by default beside the metrics file"},
     "--published": {"help": "a folder with the saved_models and tree_nodes tables"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the requests"},
     "--every": {"help": "keep running, with a batch at an interval such as '30 seconds'"},
@@ -43,7 +45,8 @@ _OPTIONS = {
 
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn raw passenger lists into feature tables."""
-    preprocess(spark, args.train_in, args.test_in, args.train_out, args.test_out, args.label)
+    paths = (args.train_in, args.test_in, args.train_out, args.test_out)
+    preprocess(spark, *paths, args.label, n_files=args.files)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -55,7 +58,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Export a saved model's predictions and report its metrics."""
     paths = (args.features, args.model, args.metrics, args.predictions)
-    print(json.dumps(evaluate(spark, *paths, args.label, models=_models(spark, args)), indent=2))
+    options = {"models": _models(spark, args), "runs_dir": args.runs, "n_files": args.files}
+    print(json.dumps(evaluate(spark, *paths, args.label, **options), indent=2))
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> None:
@@ -99,9 +103,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 # Each job with its positional arguments and its options.
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-    "preprocess": (_preprocess, "train_in test_in train_out test_out --label"),
+    "preprocess": (_preprocess, "train_in test_in train_out test_out --label --files"),
     "train": (_train, "features export metrics registry --model-name --label --algorithms"),
-    "evaluate": (_evaluate, "features model metrics predictions --label --published"),
+    "evaluate": (_evaluate, "features model metrics predictions --label --published --runs --files"),
     "workflow": (_workflow, "train_in test_in output_dir --model-name --label --algorithms"),
     "promote": (_promote, "registry"),
     "serve": (_serve, "requests registry output_dir --model-name --published --format"),
@@ -137,6 +141,6 @@ def _models(spark: SparkSession, args: Arguments) -> ModelStore:
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
-        result.write.parquet(args.output, mode="overwrite")
+        store(result, args.output)
     else:
         result.show(truncate=False)

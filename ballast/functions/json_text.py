@@ -1,4 +1,8 @@
-"""SQL text that reads a JSON object strictly and coerces its fields to numbers."""
+"""SQL text that reads a JSON object strictly and coerces its fields to numbers.
+
+Nearly all bodies are plain: a flat object of ordinary numbers, which ``from_json`` reads correctly
+as it is. Only the others need the sealed parse, which costs three times as much.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,21 @@ _STANDARD_JSON = (
     "'columnNameOfCorruptRecord', 'corrupt')"
 )
 _NUMBER = literal(r"\A *+-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+\z")
+_PLAIN_PAIR = r' *+"\w{1,64}+" *+: *+-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,20}+)?+ *+'
+_PLAIN_OBJECT = literal(rf"\A\{{{_PLAIN_PAIR}(?:,{_PLAIN_PAIR})*+\}}\z")
 _SEAL = "__seal"
 
 
+def is_plain_sql(body: str) -> str:
+    """Whether the body is one flat JSON object whose values are all ordinary numbers."""
+    return f"coalesce({body} RLIKE {_PLAIN_OBJECT}, false)"
+
+
+def plain_parse_sql(body: str, names: Sequence[str]) -> str:
+    """A struct of the named fields of a plain body, as doubles; of a repeated name, the last."""
+    return f"from_json({body}, {literal(', '.join(f'{quoted(name)} DOUBLE' for name in names))})"
+
+
 def sealed_parse_sql(body: str, names: Sequence[str]) -> str:
     """Parse a body so that :func:`is_object_sql` and :func:`field_text_sql` can inspect it.
 

@@ -10,9 +10,11 @@ import sys
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# The functions travel with the job, so executors need NumPy but not this package.
+# The functions travel with the job, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -30,6 +32,16 @@ def first_guess(n_features: int) -> Guess:
     return Guess(np.zeros(n_features + 1), np.zeros(n_features + 1), np.inf, False)
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def curvature_size(n_features: int) -> int:
+    """The length of what :func:`curvature` returns."""
+    return 2 + (n_features + 1) + (n_features + 1) ** 2
+
+
 def curvature(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The row count and the summed loss, gradient and Hessian, as one flat vector."""
     design = np.column_stack([np.ones(len(labels)), features])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ballast.functions.sql_text import quoted
 
@@ -21,15 +22,14 @@ def known(name: str) -> Column:
     return F.expr(f"nanvl(DOUBLE({quoted(name)}), NULL)")
 
 
-def all_finite(names: Sequence[str]) -> Column:
-    """True where none of the columns is null, NaN or infinite."""
-    return F.expr(all_finite_sql(names))
-
-
-def all_finite_sql(names: Sequence[str]) -> str:
-    """SQL text of :func:`all_finite`."""
-    checks = " AND ".join(f"abs(DOUBLE({quoted(name)})) < DOUBLE('inf')" for name in names)
-    return f"coalesce({checks}, false)"
+def all_finite(rows: DataFrame, names: Sequence[str]) -> Column:
+    """True where none of the named columns of ``rows`` is null, NaN or infinite."""
+    whole = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    checks = (
+        f"{quoted(name)} IS NOT NULL" if name in whole else f"abs(DOUBLE({quoted(name)})) < DOUBLE('inf')"
+        for name in names
+    )
+    return F.expr(f"coalesce({' AND '.join(checks)}, false)")
 
 
 def scaled_sql(value: str, deviation: str) -> str:

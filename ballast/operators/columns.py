@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 LABEL = "label"
 
 
-def spellings_of(rows: DataFrame, name: str) -> list[str]:
-    """The columns that equal a name apart from case and underscores, as ``SibSp`` does ``sibsp``."""
-    return [column for column in rows.columns if _plain(column) == _plain(name)]
+def spellings_of(name: str, names: Iterable[str]) -> list[str]:
+    """Those of the names that equal it apart from case and underscores, as ``SibSp`` does ``sibsp``."""
+    return [other for other in names if _plain(other) == _plain(name)]
 
 
 def respell(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Give the columns that spell one of the names exactly that name."""
     renames = {}
     for name in names:
-        found = spellings_of(rows, name)
+        found = spellings_of(name, rows.columns)
         if len(found) > 1:
             raise ValueError(f"column {name!r} is ambiguous: the input has {', '.join(found)}")
         if found and found[0] != name:
@@ -43,7 +43,7 @@ def with_label(rows: DataFrame, label: str) -> DataFrame:
     rows = respell(rows, [label])
     if label not in rows.columns:
         raise ValueError(f"the input has no label column {label!r}")
-    if _plain(label) != LABEL and spellings_of(rows, LABEL):
+    if _plain(label) != LABEL and spellings_of(LABEL, rows.columns):
         raise ValueError(f"the label is ambiguous: the input has both {label!r} and {LABEL!r}")
     return rows.withColumnRenamed(label, LABEL)
 

@@ -100,11 +100,12 @@ def compare_histograms(
         .unionByName(categories.select("feature", named.alias("bin"), *sides))
         .fillna("missing", ["bin"])
     )
+    # Totals and sums are one row per column.
     totals = bins.groupBy("feature").agg(*(F.sum(side).alias(f"{side}_overall") for side in sides))
     shares = (F.try_divide(side, f"{side}_overall") for side in sides)
-    terms = bins.join(totals, "feature").withColumn("psi_term", psi_term(*shares))
+    terms = bins.join(F.broadcast(totals), "feature").withColumn("psi_term", psi_term(*shares))
     psi = terms.groupBy("feature").agg(F.sum("psi_term").alias("psi"))
-    return terms.join(psi, "feature").select(
+    return terms.join(F.broadcast(psi), "feature").select(
         F.col("feature").alias("column_name"),
         "bin",
         *sides,

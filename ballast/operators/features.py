@@ -53,8 +53,8 @@ class Fill:
         return self.dtype
 
     def sql(self, value: str) -> str:
-        default, own = (f"CAST({term} AS {self.dtype})" for term in (literal(self.value), value))
-        return f"IF({self.missing_sql(value)}, {default}, {own})"
+        own = f"CAST(IF(isnan({value}), NULL, {value}) AS {self.dtype})"
+        return f"coalesce({own}, CAST({literal(self.value)} AS {self.dtype}))"
 
     def missing_sql(self, value: str) -> str:
         return f"({value} IS NULL OR isnan({value}))"
@@ -167,6 +167,18 @@ def featurize(rows: DataFrame, recipe: Recipe, keep: Sequence[str] = ()) -> Data
     )
 
 
+def with_each_source_missing(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each raw row once as it is, and once per source column with that ``missing_column`` emptied."""
+    require_columns(rows, recipe.source_types)
+    variants = rows.withColumn("missing_column", F.explode(F.lit([None, *recipe.source_types])))
+    return variants.withColumns(
+        {
+            name: F.when(~F.col("missing_column").eqNullSafe(name), F.col(quoted(name)))
+            for name in recipe.source_types
+        }
+    )
+
+
 def defaulted_values(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source column, how many raw values the recipe replaces without saying so."""
     require_columns(rows, recipe.source_types)

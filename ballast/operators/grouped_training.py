@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions import newton
 from ballast.functions.numeric import all_finite, sigmoid
 from ballast.operators.columns import LABEL
-from ballast.operators.metrics import DEFAULT_THRESHOLD
+from ballast.operators.models import predicted_class
 from ballast.operators.scaling import deviations, scaled_features_sql
 from ballast.operators.training import Logistic
 from ballast.sources.workspace import materialize, materialize_with
 
 MAX_ROWS_PER_TASK = 200_000
+# With more groups the rows are shuffled to them, and adaptive execution splits the large ones.
+MAX_BROADCAST_GROUPS = 100_000
 
 _GUESS_COLUMNS = "trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, best_loss DOUBLE, converged BOOLEAN"
 
@@ -35,24 +37,27 @@ def fit_per_group(
     The rows need finite features and labels of 0 or 1. Null is a group like any other.
     """
     summaries = rows.groupBy(group).agg(
-        F.count("*").alias("n_rows"),
+        (F.count("*") > MAX_ROWS_PER_TASK).alias("is_large"),
         F.expr(f"min({LABEL}) < max({LABEL})").alias("has_both"),
         deviations(features).alias("feature_std"),
     )
     # The number stands in for the group from here on, whatever the group's own type is.
     numbered = summaries.where("has_both").withColumn("group_no", F.monotonically_increasing_id())
-    groups, measured = materialize_with(numbered, largest=F.max("n_rows"))
-
+    groups, measured = materialize_with(numbered, n_all=F.count("*"), n_large=F.count_if("is_large"))
     scaled = F.expr(f"array({', '.join(scaled_features_sql(features, 'feature_std'))})")
-    examples = _join_on_group(rows, groups, group, "inner").select(
-        "group_no", "n_rows", scaled.alias("x"), F.col(LABEL).alias("y")
-    )
-    is_small = F.col("n_rows") <= MAX_ROWS_PER_TASK
-    weights = _fit_within_tasks(examples.where(is_small).drop("n_rows"), settings)
-    if (measured["largest"] or 0) > MAX_ROWS_PER_TASK:
-        large = materialize(examples.where(~is_small).drop("n_rows"))
-        numbers = groups.where(~is_small).select("group_no")
-        weights = weights.unionByName(_fit_across_tasks(large, numbers, len(features), settings))
+
+    def examples_of(some: DataFrame, n_groups: int) -> DataFrame:
+        joined = _join_on_group(rows, _broadcast_if_few(some, n_groups), group, "inner")
+        return joined.select("group_no", scaled.alias("x"), F.col(LABEL).alias("y"))
+
+    n_large = measured["n_large"]
+    small, large = groups.where("NOT is_large"), groups.where("is_large")
+    weights = _fit_within_tasks(examples_of(small, measured["n_all"] - n_large), settings)
+    if n_large:
+        first = {name: F.lit(value) for name, value in newton.first_guess(len(features))._asdict().items()}
+        guesses = large.select("group_no").withColumns(first)
+        examples = materialize(examples_of(large, n_large))
+        weights = weights.unionByName(_fit_across_tasks(examples, guesses, n_large, len(features), settings))
 
     return groups.join(weights, "group_no").select(
         group,
@@ -68,12 +73,10 @@ def score_per_group(
     """Score each row with its group's model from :func:`fit_per_group`; null without one."""
     scaled = scaled_features_sql(features, "feature_std")
     terms = " + ".join(f"coefficients[{i}] * {x}" for i, x in enumerate(scaled))
-    margin = F.when(all_finite(features), F.expr(f"intercept + ({terms})"))
+    margin = F.when(all_finite(rows, features), F.expr(f"intercept + ({terms})"))
     scored = _join_on_group(rows, models, group, "left").select(*rows.columns, margin.alias("raw_score"))
     probability = sigmoid(F.col("raw_score"))
-    return scored.withColumns(
-        {"probability": probability, "prediction": (probability > DEFAULT_THRESHOLD).cast("int")}
-    )
+    return scored.withColumns({"probability": probability, "prediction": predicted_class(probability)})
 
 
 def _join_on_group(rows: DataFrame, per_group: DataFrame, group: str, how: str) -> DataFrame:
@@ -81,51 +84,56 @@ def _join_on_group(rows: DataFrame, per_group: DataFrame, group: str, how: str)
     return rows.join(per_group.withColumnRenamed(group, "_group"), same_group, how)
 
 
+def _broadcast_if_few(per_group: DataFrame, n_groups: int) -> DataFrame:
+    return F.broadcast(per_group) if n_groups <= MAX_BROADCAST_GROUPS else per_group
+
+
 def _fit_within_tasks(examples: DataFrame, settings: Logistic) -> DataFrame:
     max_iter, tolerance = settings.max_iter, settings.tolerance
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        best = newton.solve(np.stack(rows["x"]), rows["y"].to_numpy(), max_iter, tolerance)
-        return pd.DataFrame({"group_no": [rows["group_no"].iat[0]], "best": [best]})
+    def fit(rows: pa.Table) -> pa.Table:
+        best = newton.solve(newton.matrix(rows["x"]), rows["y"].to_numpy(), max_iter, tolerance)
+        return pa.table({"group_no": rows["group_no"][:1], "best": [best]})
 
-    return examples.groupBy("group_no").applyInPandas(fit, "group_no LONG, best ARRAY<DOUBLE>")
+    return examples.groupBy("group_no").applyInArrow(fit, "group_no LONG, best ARRAY<DOUBLE>")
 
 
 def _fit_across_tasks(
-    examples: DataFrame, numbers: DataFrame, n_features: int, settings: Logistic
+    examples: DataFrame, guesses: DataFrame, n_open: int, n_features: int, settings: Logistic
 ) -> DataFrame:
+    """Improve the ``n_open`` groups' guesses, one pass over the examples per step, until all settle."""
     tolerance = settings.tolerance
 
-    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sum_per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [
-                (number, newton.curvature(np.stack(rows["x"]), rows["y"].to_numpy(), rows["trial"].iat[0]))
-                for number, rows in batch.groupby("group_no")
-            ]
-            yield pd.DataFrame(sums, columns=["group_no", "part"])
-
-    def step(guesses: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in guesses:
-            advanced = [
-                (number, *(guess if guess.converged else newton.advance(guess, total, tolerance)))
-                for number, *state, total in batch.itertuples(index=False)
-                for guess in [newton.Guess(*state)]
-            ]
-            yield pd.DataFrame(advanced, columns=["group_no", *newton.Guess._fields])
-
-    start = newton.first_guess(n_features)._asdict()
-    guesses = numbers.withColumns({name: F.lit(value) for name, value in start.items()})
-    n_sums = 2 + (n_features + 1) + (n_features + 1) ** 2
-    total = F.expr(f"array({', '.join(f'sum(part[{i}])' for i in range(n_sums))})").alias("total")
+            numbers, y = batch["group_no"].to_numpy(), batch["y"].to_numpy()
+            x, trials = newton.matrix(batch["x"]), newton.matrix(batch["trial"])
+            present = np.unique(numbers)
+            members = (np.flatnonzero(numbers == number) for number in present)
+            parts = [newton.curvature(x[rows], y[rows], trials[rows[0]]) for rows in members]
+            yield pa.record_batch({"group_no": present, "part": parts})
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stepped = []
+            for row in batch.to_pandas().itertuples():
+                guess = newton.Guess(row.trial, row.best, row.best_loss, row.converged)
+                guess = guess if guess.converged else newton.advance(guess, row.total, tolerance)
+                stepped.append({"group_no": row.group_no, **guess._asdict()})
+            yield pa.RecordBatch.from_pylist(stepped)
+
+    sums = ", ".join(f"sum(part[{i}])" for i in range(newton.curvature_size(n_features)))
     for _ in range(settings.max_iter):
-        trials = guesses.where(~F.col("converged")).select("group_no", "trial")
-        parts = examples.join(trials, "group_no").mapInPandas(
-            sum_batches, "group_no LONG, part ARRAY<DOUBLE>"
-        )
-        stepped = guesses.join(parts.groupBy("group_no").agg(total), "group_no", "left").mapInPandas(
-            step, f"group_no LONG, {_GUESS_COLUMNS}"
+        trials = guesses.where("NOT converged").select("group_no", "trial")
+        totals = (
+            examples.join(_broadcast_if_few(trials, n_open), "group_no")
+            .mapInArrow(sum_per_group, "group_no LONG, part ARRAY<DOUBLE>")
+            .groupBy("group_no")
+            .agg(F.expr(f"array({sums})").alias("total"))
         )
-        guesses, measured = materialize_with(stepped, all_converged=F.bool_and("converged"))
-        if measured["all_converged"]:
+        stepped = guesses.join(totals, "group_no", "left").mapInArrow(step, f"group_no LONG, {_GUESS_COLUMNS}")
+        guesses, measured = materialize_with(stepped, n_open=F.count_if(~F.col("converged")))
+        n_open = measured["n_open"]
+        if not n_open:
             break
     return guesses.select("group_no", "best")

@@ -62,6 +62,31 @@ def auc_and_f1(
     return measured.withColumn("f1", f1_score(*map(F.col, _CELLS)))
 
 
+def auc_with_error(
+    rows: DataFrame, by: Sequence[str] = (), label: str = LABEL, score: str = "raw_score"
+) -> DataFrame:
+    """:func:`roc_auc` with its ``std_error``, which is null unless each class has two rows.
+
+    This is the estimate of DeLong et al. (1988). The AUC is the mean share of negatives that a
+    positive beats, and also the mean share of positives that beat a negative. The variances of
+    these two means add up, and neither needs the pairs themselves.
+    """
+    counts = _score_counts(rows, by, label, score)
+    shares = running_aggregates(counts, by, "_score", sums=["n_positive", "n_negative"]).withColumns(
+        {
+            "_beats": F.expr("try_divide(n_negative_before + n_negative / 2, n_negative_overall)"),
+            "_beaten": F.expr("1 - try_divide(n_positive_before + n_positive / 2, n_positive_overall)"),
+        }
+    )
+
+    def variance_of_mean(share: str, count: str) -> str:
+        mean, square = (f"try_divide(sum({count} * pow({share}, {k})), sum({count}))" for k in (1, 2))
+        return f"try_divide(abs({square} - pow({mean}, 2)), sum({count}) - 1)"
+
+    variance = f"{variance_of_mean('_beats', 'n_positive')} + {variance_of_mean('_beaten', 'n_negative')}"
+    return shares.groupBy(*by).agg(*_auc_aggregates(), F.expr(f"sqrt({variance}) AS std_error"))
+
+
 def sketched_auc(
     rows: DataFrame, by: Sequence[str] = (), label: str = LABEL, score: str = "raw_score"
 ) -> DataFrame:
@@ -123,6 +148,27 @@ def best_f1_threshold(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(
+    rows: DataFrame, by: Sequence[str] = (), label: str = LABEL, probability: str = "probability"
+) -> DataFrame:
+    """Per occupied tenth of the probability, its ``mean_probability`` and the true ``positive_share``.
+
+    ``calibration_error`` is the group's mean distance between the two, weighted by rows. Rows
+    count if their label is 0 or 1 and their probability lies from 0 to 1.
+    """
+    counted = rows.where(F.col(label).isin(0, 1) & F.col(probability).between(0, 1))
+    tenth = F.least(F.floor(10 * F.col(probability)), F.lit(9)).cast("int")
+    bins = counted.groupBy(*by, tenth.alias("bin_no")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(label).alias("positive_share"),
+    )
+    # A group has at most ten rows by now.
+    group = Window.partitionBy(*by)
+    gap = F.expr("n_rows * abs(mean_probability - positive_share)")
+    return bins.withColumn("calibration_error", F.sum(gap).over(group) / F.sum("n_rows").over(group))
+
+
 def with_segments(rows: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
     """Repeat each row once per level, with a ``segment`` such as ``all`` or ``pclass=3,sex=null``."""
 
@@ -169,6 +215,12 @@ def _score_counts(
 
 
 def _with_auc(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
+    ranked = running_aggregates(counts, by, "_score", sums=["n_negative"])
+    return ranked.groupBy(*by).agg(*_auc_aggregates(also_sum))
+
+
+def _auc_aggregates(also_sum: Sequence[str] = ()) -> list[Column]:
+    """Over score counts that know their ``n_negative_before``: the totals, and then the ``auc``."""
     # Pairs are counted twice over, so that a tie's half is whole, and as decimals, which neither
     # overflow nor depend on the order of adding: candidates with equal scores get equal AUCs.
     twice_the_wins = (
@@ -176,5 +228,4 @@ def _with_auc(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()
     )
     totals = (f"coalesce(sum({c}), 0) AS {c}" for c in ("n_positive", "n_negative", *also_sum))
     auc = f"try_divide(DOUBLE({twice_the_wins}), 2D * sum(n_positive) * sum(n_negative)) AS auc"
-    ranked = running_aggregates(counts, by, "_score", sums=["n_negative"])
-    return ranked.groupBy(*by).agg(*map(F.expr, (*totals, auc)))
+    return [F.expr(sql) for sql in (*totals, auc)]

@@ -19,15 +19,17 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.functions.numeric import all_finite, sigmoid
 from ballast.functions.sql_text import literal
 from ballast.functions.trees import Tree, ensemble_partial_sums, ensemble_sum
+from ballast.operators.columns import spellings_of
 from ballast.operators.features import Recipe
 from ballast.operators.metrics import DEFAULT_THRESHOLD
 from ballast.operators.scaling import scaled_features_sql
+from ballast.sources import files
 
 LOGISTIC, FOREST, BOOSTING = "LogReg", "RandomForest", "GBT"
 SCORES = ("raw_score", "probability", "prediction")
@@ -53,15 +55,12 @@ class Model(ABC):
 
         All three are null where a feature is not finite, or where ``only`` does not hold.
         """
-        usable = all_finite(self.features)
-        scored = self._with_probability(rows, usable if only is None else usable & only)
-        return scored.withColumn(
-            "prediction", (F.col("probability") > DEFAULT_THRESHOLD).cast("int")
-        )
+        scored = self._with_probability(rows, F.lit(True) if only is None else only)
+        return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
     @abstractmethod
-    def _with_probability(self, rows: DataFrame, usable: Column) -> DataFrame:
-        """Add ``raw_score`` and ``probability``, null where ``usable`` is not true."""
+    def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
+        """Add ``raw_score`` and ``probability``, null as :meth:`score` describes."""
 
 
 @dataclass(frozen=True)
@@ -74,11 +73,11 @@ class LinearModel(Model):
     coefficients: Sequence[float]
     algorithm = LOGISTIC
 
-    def _with_probability(self, rows: DataFrame, usable: Column) -> DataFrame:
+    def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
         scaled = scaled_features_sql(self.features, self.feature_std)
         terms = (f"{literal(c)} * {x}" for c, x in zip(self.coefficients, scaled, strict=True))
         margin = F.expr(f"nanvl({literal(self.intercept)} + ({' + '.join(terms)}), NULL)")
-        scored = rows.withColumn("raw_score", F.when(usable, margin))
+        scored = rows.withColumn("raw_score", F.when(only & all_finite(rows, self.features), margin))
         return scored.withColumn("probability", sigmoid(F.col("raw_score")))
 
 
@@ -95,21 +94,20 @@ class TreeModel(Model):
         """Repeat each row per boosting round, with the log-odds ``margin`` after ``n_trees``."""
         if self.algorithm != BOOSTING:
             raise ValueError(f"only a {BOOSTING} model has rounds, not a {self.algorithm} model")
-        vector = self._vector(all_finite(self.features))
-        sums = ensemble_partial_sums(self.trees, vector, len(self.features))
+        sums = ensemble_partial_sums(self.trees, self._vector(rows), len(self.features))
         return rows.select("*", F.posexplode(sums).alias("n_trees", "margin")).withColumns(
             {"n_trees": F.col("n_trees") + 1, "margin": 2 * F.col("margin")}
         )
 
-    def _with_probability(self, rows: DataFrame, usable: Column) -> DataFrame:
-        total = ensemble_sum(self.trees, self._vector(usable), len(self.features))
+    def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
+        total = ensemble_sum(self.trees, F.when(only, self._vector(rows)), len(self.features))
         raw = F.col("raw_score")
         probability = raw / len(self.trees) if self.algorithm == FOREST else sigmoid(2 * raw)
         return rows.withColumn("raw_score", total).withColumn("probability", probability)
 
-    def _vector(self, usable: Column) -> Column:
+    def _vector(self, rows: DataFrame) -> Column:
         scaled = scaled_features_sql(self.features, self.feature_std)
-        return F.when(usable, F.expr(f"array({', '.join(scaled)})"))
+        return F.when(all_finite(rows, self.features), F.expr(f"array({', '.join(scaled)})"))
 
 
 class FittedPipeline(Model):
@@ -121,12 +119,26 @@ class FittedPipeline(Model):
         inputs = self._stage(VectorAssembler).getInputCols()
         self.features = tuple(name.removesuffix(BINNED_SUFFIX) for name in inputs)
 
+    @classmethod
+    def load(cls, path: str, features: Sequence[str] = ()) -> FittedPipeline:
+        """A saved pipeline, also one that other code fitted.
+
+        It reads its inputs under the spellings in ``features``, and passes over rows that lack one.
+        """
+        saved = cls(PipelineModel.load(path))
+        assembler = saved._stage(VectorAssembler).setHandleInvalid("keep")
+        if assembler is saved.pipeline.stages[0]:
+            inputs = assembler.getInputCols()
+            assembler.setInputCols([next(iter(spellings_of(name, features)), name) for name in inputs])
+        return cls(saved.pipeline)
+
     def with_recipe(self, recipe: Recipe) -> FittedPipeline:
         """The same model, taking raw rows and deriving the features itself."""
         return FittedPipeline(PipelineModel([recipe.as_stage(), *self.pipeline.stages]))
 
     def save(self, path: str) -> None:
         """Write all stages in MLlib's format, replacing an earlier model in that folder."""
+        files.require_replaceable(SparkSession.active(), path)
         self.pipeline.write().overwrite().save(path)
 
     def as_linear(self) -> LinearModel:
@@ -139,8 +151,9 @@ class FittedPipeline(Model):
             classifier.coefficients.toArray().tolist(),
         )
 
-    def _with_probability(self, rows: DataFrame, usable: Column) -> DataFrame:
+    def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
         scored = self.pipeline.transform(rows)
+        usable = only & all_finite(scored, self.features)
         outputs = {"raw_score": "rawPrediction", "probability": "probability"}
         return scored.select(
             *(name for name in scored.columns if name in (*rows.columns, *self.features)),
@@ -186,6 +199,11 @@ def score_with_named(rows: DataFrame, models: Mapping[str, Model], name_column:
     return wide.select(*rows.columns, *picked)
 
 
+def predicted_class(probability: Column) -> Column:
+    """1 above one half, else 0; null without a probability."""
+    return (probability > DEFAULT_THRESHOLD).cast("int")
+
+
 def probability_text(probability: Column) -> Column:
     """Both class probabilities as ``[p0,p1]``, for formats that have no vectors."""
     return F.concat(

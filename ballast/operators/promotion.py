@@ -17,6 +17,9 @@ from ballast.operators.selection import JOB, job_winners
 
 PRODUCTION, STAGING, ARCHIVED = "Production", "Staging", "Archived"
 
+# A normal estimate misses by more than this many standard errors one time in twenty.
+_NOISE_MARGIN = 1.96
+
 
 def newest_in_stage(versions: DataFrame, runs: DataFrame, stage: str) -> DataFrame:
     """Per model name, its newest version in a stage, with that run's ``val_auc`` and ``model_dir``.
@@ -77,6 +80,18 @@ def gate(challengers: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFr
     ).drop("stored_auc", "n_in_stage", "last_version_no", "last_created_at")
 
 
+def against_champions(candidates: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``champion_auc`` and a ``verdict`` to candidates that have an ``auc`` and a ``std_error``.
+
+    The gate promotes on any gain. Here a candidate is ``better`` or ``worse`` only if the gap
+    exceeds its own sampling noise, and else ``unclear``. The verdict is null if a figure is missing.
+    """
+    standing = champions(versions, runs).select("model_name", "champion_auc")
+    gap, noise = F.col("auc") - F.col("champion_auc"), _NOISE_MARGIN * F.col("std_error")
+    verdict = F.when(gap > noise, "better").when(gap < -noise, "worse").when(gap <= noise, "unclear")
+    return candidates.join(standing, "model_name", "left").withColumn("verdict", verdict)
+
+
 def registry_changes(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     """The version rows that carry out the decisions of :func:`gate`, each with its ``change``."""
     added = decisions.select(*versions.columns, F.lit("added").alias("change"))
@@ -93,7 +108,7 @@ def unregistered_winners(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """The winner of each name's latest decided job, unless a version holds a run of that job."""
     latest = latest_per_key(job_winners(runs), ["model_name"], ["job_id"])
     registered = runs.join(versions, ["model_name", "run_id"], "left_semi")
-    return latest.join(registered, list(JOB), "left_anti")
+    return latest.join(registered.select(*JOB).distinct(), list(JOB), "left_anti")
 
 
 def replay_promotions(runs: DataFrame) -> DataFrame:

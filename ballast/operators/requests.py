@@ -27,23 +27,13 @@ def validate_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame
     quoted number or a boolean, and must be finite, and whole if it is an int. There are no range
     checks. ``errors`` lists the failing fields' names, or is ``body``.
     """
-    parsed = requests.selectExpr(
-        "*", f"{json_text.sealed_parse_sql('body', [field.name for field in fields])} AS _parsed"
-    )
-    numbers = parsed.selectExpr(
-        "*",
-        f"{json_text.is_object_sql('body', '_parsed')} AS _is_object",
-        *(
-            f"{json_text.number_sql(json_text.field_text_sql('_parsed', field.name))} AS _number_{i}"
-            for i, field in enumerate(fields)
-        ),
-    )
     values = {
         field.column: json_text.narrowed_sql(f"_number_{i}", field.dtype)
         for i, field in enumerate(fields)
     }
     failing = ", ".join(f"IF({values[f.column]} IS NULL, {literal(f.name)}, NULL)" for f in fields)
     errors = f"IF(_is_object, concat_ws(',', {failing}), '{BAD_BODY}')"
+    numbers = _with_numbers(requests, [field.name for field in fields])
     return compute_once(numbers, requests.columns, {"errors": errors, **values}).selectExpr(
         *map(quoted, requests.columns),
         "errors = '' AS accepted",
@@ -161,3 +151,21 @@ def compare_answers(
         F.expr("count_if(production.prediction != staging.prediction) AS n_disagree"),
         F.expr("avg(abs(production.probability - staging.probability)) AS mean_gap"),
     )
+
+
+def _with_numbers(requests: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``_is_object`` and, per name, ``_number_<position>``: its value as a double, or null."""
+    parsed = requests.withColumn("_is_plain", F.expr(json_text.is_plain_sql("body"))).selectExpr(
+        "*",
+        f"IF(_is_plain, {json_text.plain_parse_sql('body', names)}, NULL) AS _plain",
+        f"IF(_is_plain, NULL, {json_text.sealed_parse_sql('body', names)}) AS _sealed",
+    )
+    coerced = (json_text.number_sql(json_text.field_text_sql("_sealed", name)) for name in names)
+    return parsed.selectExpr(
+        "*",
+        f"_is_plain OR {json_text.is_object_sql('body', '_sealed')} AS _is_object",
+        *(
+            f"IF(_is_plain, _plain.{quoted(name)}, {number}) AS _number_{i}"
+            for i, (name, number) in enumerate(zip(names, coerced))
+        ),
+    )

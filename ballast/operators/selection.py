@@ -67,18 +67,20 @@ def best_runs(runs: DataFrame) -> DataFrame:
 
 def algorithm_leaderboard(runs: DataFrame) -> DataFrame:
     """Per algorithm and month: how often its runs won their job, and their mean gap to the winner."""
-    winners = job_winners(runs).select(
-        *JOB, F.col("run_id").alias("winner_id"), F.col("val_auc").alias("winner_auc")
+    measured = runs.where(known("val_auc").isNotNull())
+    # A job's runs are summed per algorithm first, so that even a huge job joins as a few rows.
+    entries = measured.groupBy(*JOB, "algorithm", utc_month("started_at").alias("month_start")).agg(
+        F.count("*").alias("n_runs"), F.avg("val_auc").alias("auc"), _best_run().alias("best")
     )
+    winners = job_winners(runs).select(*JOB, "run_id", "val_auc")
     return (
-        runs.where(known("val_auc").isNotNull())
-        .join(winners, list(JOB))
-        .groupBy("algorithm", utc_month("started_at").alias("month_start"))
+        entries.join(winners, list(JOB))
+        .groupBy("algorithm", "month_start")
         .agg(
-            F.count("*").alias("n_runs"),
-            F.count_if(F.col("run_id") == F.col("winner_id")).alias("n_wins"),
-            F.avg("val_auc").alias("mean_auc"),
-            F.avg(F.col("winner_auc") - F.col("val_auc")).alias("mean_gap"),
+            F.sum("n_runs").alias("n_runs"),
+            F.expr("count_if(best.run_id = run_id) AS n_wins"),
+            F.expr("sum(n_runs * auc) / sum(n_runs) AS mean_auc"),
+            F.expr("sum(n_runs * (val_auc - auc)) / sum(n_runs) AS mean_gap"),
         )
     )
 

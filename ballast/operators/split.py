@@ -52,5 +52,5 @@ def split_examples(
     is ``excluded``.
     """
     side = side_by_key(key, train_share, seed) if key else side_at_random(train_share, seed)
-    usable = F.col(LABEL).isin(0, 1) & all_finite(features)
+    usable = F.col(LABEL).isin(0, 1) & all_finite(rows, features)
     return rows.withColumn("side", F.when(usable, side).otherwise(EXCLUDED))

@@ -35,15 +35,16 @@ def evaluate(
     models: ModelStore | None = None,
     runs_dir: str | None = None,
     also_export: Sequence[str] = (),
+    n_files: int | None = None,
 ) -> dict[str, Any]:
     """Score every row once, replace the predictions and the metrics, and return the run's record.
 
     The predictions are a headed CSV folder of the id (if present), ``prediction`` and
-    ``probability_str``. The metrics file holds ``test_auc`` and ``test_f1`` if the table has the
-    label column, else ``n_predictions``. The record of the run is added to ``runs_dir``, by
-    default ``evaluations`` beside the metrics file.
+    ``probability_str``, in one file per task unless ``n_files`` is set. The metrics file holds
+    ``test_auc`` and ``test_f1`` if the table has the label column, else ``n_predictions``. The
+    record of the run is added to ``runs_dir``, by default ``evaluations`` beside the metrics file.
     """
-    model = (models or ModelStore(spark)).load(model_dir)
+    model = (models or ModelStore(spark, recipe.features)).load(model_dir)
     table = read_feature_table(spark, features_path, label, recipe)
     exported = [*present(table, [recipe.key]), *also_export]
     labeled = label in table.columns
@@ -57,7 +58,7 @@ def evaluate(
         F.col("prediction").cast("double").alias("prediction"),
         probability_text(F.col("probability")).alias("probability_str"),
     )
-    write_csv(predictions, predictions_dir)
+    write_csv(predictions, predictions_dir, n_files=n_files)
 
     if labeled:
         measured = auc_and_f1(scored).first()

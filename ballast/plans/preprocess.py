@@ -25,17 +25,19 @@ def preprocess(
     recipe: Recipe = passengers.RECIPE,
     keep_test_label: bool = False,
     multiline: bool = True,
+    n_files: int | None = None,
 ) -> None:
     """Apply one recipe to both inputs, and replace both outputs by headed CSV folders.
 
     An input is a headed CSV file or folder, or Parquet. An output holds the id, the features
     and, for training, the label; id and label may be absent. No row is dropped. Both inputs'
-    columns are checked before anything is written.
+    columns are checked before anything is written. ``multiline`` is that of :func:`read_csv`
+    and ``n_files`` that of :func:`write_csv`.
     """
     train = read_raw(spark, train_in, label, recipe, multiline=multiline)
     test = read_raw(spark, test_in, label, recipe, multiline=multiline)
-    write_csv(featurize(train, recipe, keep=[label]), train_out)
-    write_csv(featurize(test, recipe, keep=[label] if keep_test_label else []), test_out)
+    write_csv(featurize(train, recipe, keep=[label]), train_out, n_files=n_files)
+    write_csv(featurize(test, recipe, keep=[label] if keep_test_label else []), test_out, n_files=n_files)
 
 
 def read_raw(

@@ -20,6 +20,7 @@ from ballast.plans.preprocess import read_feature_table
 from ballast.sources import files
 from ballast.sources.registry import RegistryFolder, Run
 from ballast.sources.tables import local_table, store, table_path
+from ballast.sources.workspace import materialize
 
 _REPORT = (
     "algorithm STRING, candidate_no INT, n_train BIGINT, n_valid BIGINT, val_auc DOUBLE, "
@@ -62,7 +63,8 @@ def train_per_group(
     The models are published in ``models_dir`` as ``<group>=<value>``. A group whose training rows
     lack a class is not ``fitted`` and has no metrics; it stops no other.
     """
-    usable = rows.where(F.col("side") != EXCLUDED)
+    columns = dict.fromkeys([group, *features, LABEL, "side"])
+    usable = materialize(rows.where(F.col("side") != EXCLUDED).select(*columns))
     is_valid = F.col("side") == VALID
     name = F.concat_ws("=", F.lit(group), F.coalesce(F.col(group).cast("string"), F.lit("null")))
     fitted = fit_per_group(usable.where(~is_valid), group, features, settings).withColumns(
@@ -107,6 +109,7 @@ def train(
     algorithms = [candidate.algorithm for candidate in candidates]
     if len(set(algorithms)) != len(algorithms) or not algorithms:
         raise ValueError(f"the candidates must be of different algorithms, not {algorithms}")
+    files.require_replaceable(spark, export_dir)
     table = read_feature_table(spark, features_path, label, recipe)
     holdout = hold_out(table, recipe.features, recipe.key, label)
     holdout.valid.require_both_classes()

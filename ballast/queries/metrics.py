@@ -41,6 +41,11 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_f1_threshold(curve, CANDIDATE)
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each candidate's probabilities can be taken at their word, tenth by tenth."""
+    return metrics.calibration(_scores(spark, data_dir), CANDIDATE, LABEL, "score")
+
+
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's AUC and F1 overall, by class, by sex and by both."""
     segments = metrics.with_segments(_scores(spark, data_dir), SEGMENT_LEVELS)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.operators import promotion, selection
+from ballast.operators import metrics, promotion, selection
+from ballast.passengers import LABEL
 from ballast.plans.promote import register_and_promote
 from ballast.queries import inputs
-from ballast.queries.metrics import compare_candidates
+from ballast.queries.metrics import CANDIDATE, compare_candidates
 from ballast.sources.registry import RegistryFolder
 from ballast.sources.tables import read_table, store
 from ballast.sources.workspace import new_folder
@@ -47,6 +48,14 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promotion_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each candidate's AUC differs from its champion's by more than sampling noise."""
+    registry = inputs.registry(spark, data_dir)
+    scores = read_table(spark, data_dir, "holdout_scores")
+    measured = metrics.auc_with_error(scores, CANDIDATE, LABEL, "score")
+    return promotion.against_champions(measured, registry.versions, registry.runs)
+
+
 def register_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the registry after each name's latest winner was registered."""
     copy = RegistryFolder.copy_of(inputs.registry(spark, data_dir), new_folder(spark, "registry"))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.functions.periods import utc_week
+from ballast.operators.features import featurize, with_each_source_missing
 from ballast.operators.metrics import auc_and_f1, learning_curve
 from ballast.operators.models import SCORES, score_with_each
 from ballast.operators.promotion import PRODUCTION
-from ballast.operators.split import VALID
-from ballast.passengers import KEY, LABEL, MODEL_NAME
+from ballast.operators.split import VALID, side_by_key
+from ballast.passengers import KEY, LABEL, MODEL_NAME, RECIPE
 from ballast.plans.promote import challenge_champion
 from ballast.queries import inputs
+from ballast.sources.tables import read_spread_table
 
 
 def batch_score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,21 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Production model on the held-out passengers, if one raw column at a time came empty.
+
+    Preparation fills an empty column without complaint; this shows what that would cost. The row
+    whose ``missing_column`` is null has the figures with nothing missing.
+    """
+    model = inputs.registry(spark, data_dir).production(MODEL_NAME).model
+    passengers = read_spread_table(spark, data_dir, "passengers_train")
+    held_out = passengers.where((side_by_key(KEY) == VALID) & F.col(LABEL).isin(0, 1))
+    variants = featurize(with_each_source_missing(held_out, RECIPE), RECIPE, ["missing_column", LABEL])
+    return auc_and_f1(model.score(variants), ["missing_column"], LABEL).select(
+        "missing_column", "n_rows", F.expr("tp + fp AS n_predicted_positive"), "auc", "f1"
+    )
+
+
 def _score_test_passengers(spark: SparkSession, data_dir: str, model_dir: str, spread: bool) -> DataFrame:
     model = inputs.saved_models(spark, data_dir).load(model_dir)
     return model.score(inputs.features_of(spark, data_dir, "passengers_test", spread)).select(KEY, *SCORES)

@@ -13,10 +13,12 @@ from ballast.sources import files
 
 
 def write_csv(rows: DataFrame, path: str, *, n_files: int | None = None) -> None:
-    """Replace a folder by CSV files with a header each, one per task unless ``n_files`` is set.
+    """Write CSV files with a header each, one per task unless ``n_files`` is set.
 
-    Null is an empty field and the empty string a quoted one. Nothing is trimmed.
+    They replace an earlier output in the folder. Null is an empty field and the empty string a
+    quoted one. Nothing is trimmed.
     """
+    files.require_replaceable(rows.sparkSession, path)
     (rows.repartition(n_files) if n_files else rows).write.csv(
         path,
         mode="overwrite",

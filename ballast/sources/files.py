@@ -9,6 +9,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# What Spark leaves in a table's folder, also when it is stopped midway, and in a saved model's.
+_TRACES_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*,metadata}"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -34,6 +37,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free, an empty folder, or an earlier output.
+
+    A mistyped output path then costs an error, and not whatever the folder holds.
+    """
+    system, location = _locate(spark, path)
+    if not system.exists(location) or system.globStatus(_locate(spark, f"{path}/{_TRACES_OF_OUTPUT}")[1]):
+        return
+    if system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of the file at a path, or of any one below it that Spark would read."""
     system, location = _locate(spark, path)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +57,7 @@ class ModelStore:
         found = self.published(wanted) if wanted else {}
         for model_dir in wanted:
             if model_dir not in found and files.exists(self.spark, f"{model_dir}/metadata"):
-                found[model_dir] = FittedPipeline(PipelineModel.load(model_dir))
+                found[model_dir] = FittedPipeline.load(model_dir, self.features)
         return found
 
     def find_named_in(self, rows: DataFrame) -> dict[str, Model]:

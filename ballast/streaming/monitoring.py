@@ -17,7 +17,7 @@ from ballast.operators.models import Model
 from ballast.operators.requests import accepted_requests, drop_copies, validate_requests
 from ballast.operators.selection import best_runs
 from ballast.sources.keyed_table import KeyedTable
-from ballast.streaming.sinks import apply_batches
+from ballast.streaming.sinks import apply_batches, on_days_of
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -80,7 +80,7 @@ def watch_drift(
 
     def apply(changed: DataFrame) -> None:
         written = bins.upsert(changed)
-        touched = bins.read().join(written, "request_day", "left_semi")
+        touched = bins.read().where(on_days_of(written, "request_day"))
         figures.upsert(drift.psi_against_profile(touched, profile, ["request_day"], threshold))
 
     return apply_batches(counts, apply, output_dir, every)

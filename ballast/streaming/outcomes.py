@@ -15,7 +15,7 @@ from ballast.operators.models import Model
 from ballast.operators.requests import drop_copies, latest_outcomes, usable_outcomes, validate_requests
 from ballast.sources.keyed_table import KeyedTable
 from ballast.sources.workspace import materialize
-from ballast.streaming.sinks import append_to, apply_batches, rows_path
+from ballast.streaming.sinks import append_to, apply_batches, on_days_of, rows_path
 
 REPORTING_WINDOW = timedelta(days=7)
 
@@ -94,7 +94,7 @@ def track_f1(
 
     def apply(reports: DataFrame) -> None:
         written = labels.upsert(predictions.join(latest_outcomes(reports, _LABEL), "request_id"))
-        touched = labels.read().join(written.select("request_day").distinct(), "request_day", "left_semi")
+        touched = labels.read().where(on_days_of(written, "request_day"))
         counts = confusion_metrics(touched, ["request_day"], _LABEL)
         daily.upsert(counts.withColumnRenamed("n_rows", "n_labeled"))
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Without watermarks, state grows with the keys seen. RocksDB keeps it off the heap, and its
-# change log spares uploading the whole state after each batch.
+# change log spares uploading the whole state after each batch. Counting the state's rows would
+# cost a lookup per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,6 +41,11 @@ def apply_batches(
     return _start(rows, writer, output_dir, every)
 
 
+def on_days_of(changes: DataFrame, day: str) -> Column:
+    """A filter for the days that a batch touched. Unlike a join, it reaches the scan and moves no row."""
+    return F.col(day).isin([row[day] for row in changes.select(day).distinct().collect()])
+
+
 def _start(
     rows: DataFrame, writer: DataStreamWriter, output_dir: str, every: str | None
 ) -> StreamingQuery:

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ballast.operators import as_of, deliveries, grouped_training, running
 from ballast.session import session_builder
 from tests.awkward_tables import write_awkward_tables
+from tests.support import foreign_settings, lowered_size_checks
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,8 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -43,21 +45,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Lower every size check, so that small tables take the paths meant for very large ones."""
-    monkeypatch.setattr(running, "ROWS_PER_SLICE", 40)
-    monkeypatch.setattr(as_of, "MAX_BROADCAST_STATES", 0)
-    monkeypatch.setattr(grouped_training, "MAX_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 3_000)
+def as_if_large() -> Iterator[None]:
+    with lowered_size_checks():
+        yield
 
 
 @pytest.fixture
 def foreign_session(spark: SparkSession) -> Iterator[None]:
-    """Settings that results must not depend on: a zone with odd offsets and summer time, no ANSI."""
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with foreign_settings(spark):
+        yield

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ballast.operators import as_of, deliveries, grouped_training, running
 from ballast.queries.sql import statement
 from ballast.sources.tables import local_table
 
@@ -21,6 +24,32 @@ TOLERANCE = 1e-9
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@contextmanager
+def lowered_size_checks() -> Iterator[None]:
+    """Make small tables take the paths meant for very large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(running, "ROWS_PER_SLICE", 40)
+        patch.setattr(as_of, "MAX_BROADCAST_STATES", 0)
+        patch.setattr(grouped_training, "MAX_ROWS_PER_TASK", 100)
+        patch.setattr(grouped_training, "MAX_BROADCAST_GROUPS", 1)
+        patch.setattr(deliveries, "LARGE_FILE_BYTES", 3_000)
+        yield
+
+
+@contextmanager
+def foreign_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings that results must not depend on: a zone with odd offsets and summer time, no ANSI."""
+    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of tuples."""
     columns = StructType.fromDDL(schema)

@@ -10,13 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from ballast.cli import main
 from ballast.operators.training import Boosting, Forest, Logistic
-from ballast.passengers import FEATURES, MODEL_NAME
+from ballast.passengers import FEATURES, MODEL_NAME, REQUEST_FIELDS
 from ballast.plans.evaluate import evaluate, read_predictions
-from ballast.plans.preprocess import preprocess
+from ballast.plans.preprocess import preprocess, read_feature_table
 from ballast.plans.retrain import RetrainingPolicy, retrain_on_drift
 from ballast.plans.serve import serve_requests, shadow_requests, sort_requests
 from ballast.plans.train import train
@@ -154,6 +157,24 @@ class TestEvaluate:
         recorded = [json.loads(path.read_text()) for path in Path(out.root, "evaluations").glob("*.json")]
         assert sorted(run["n_predictions"] for run in recorded) == [40, 300]
 
+    def test_a_pipeline_that_other_code_fitted_scores_alike(self, spark, prepared, out):
+        names = {field.column: field.name for field in REQUEST_FIELDS}
+        rows = read_feature_table(spark, prepared.train_features).withColumnsRenamed(names)
+        stages = [
+            VectorAssembler(inputCols=list(names.values()), outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            RandomForestClassifier(labelCol="survived", numTrees=2, seed=1),
+        ]
+        foreign = Pipeline(stages=stages).fit(rows)
+        foreign.save(out.model)
+
+        evaluate(spark, prepared.train_features, out.model, out.test_metrics, out.predictions, n_files=1)
+        expected = [(row.passenger_id, row.probability[1]) for row in foreign.transform(rows).collect()]
+        assert_rows(read_predictions(spark, out.predictions).select("passenger_id", "probability"), expected)
+        assert len(list(Path(out.predictions).glob("*.csv"))) == 1
+        incomplete = read_feature_table(spark, prepared.test_features).withColumn("age", F.nullif("age", "age"))
+        assert ModelStore(spark, FEATURES).load(out.model).score(incomplete).first().prediction is None
+
     def test_an_absent_model_is_an_error(self, spark, prepared, out):
         with pytest.raises(ModelNotFoundError):
             evaluate(spark, prepared.test_features, out.model, out.test_metrics, out.predictions)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ import pytest
 from ballast import queries
 from ballast.queries import drift, jobs, metrics, preparation, scoring, streams
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, foreign_settings, lowered_size_checks
 
 _STATED = {path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql")}
 _MODULES = [
@@ -28,15 +30,39 @@ QUERIES = [
 ]
 
 
+def compare_all(request: pytest.FixtureRequest, data_dir: str) -> dict[Callable, Future]:
+    """Compare the queries of a class's selected tests, several at a time: each mostly waits for Spark."""
+    spark = request.getfixturevalue("spark")
+    selected = [test.callspec.params["query"] for test in request.session.items if test.cls is request.cls]
+
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, query.__name__)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.fixture(scope="class")
+def ordinary(request, small_dir):
+    return compare_all(request, small_dir)
+
+
+@pytest.fixture(scope="class")
+def awkward(request, spark, awkward_dir):
+    with lowered_size_checks(), foreign_settings(spark):
+        return compare_all(request, awkward_dir)
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_ordinary_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, query.__name__)
+class TestOnOrdinaryTables:
+    def test_rows_and_types_match(self, ordinary, query):
+        ordinary[query].result()
 
 
-@pytest.mark.usefixtures("as_if_large", "foreign_session")
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_awkward_tables_as_if_they_were_large(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, query.__name__)
+class TestOnAwkwardTablesAsIfTheyWereLarge:
+    def test_rows_and_types_match(self, awkward, query):
+        awkward[query].result()
 
 
 @pytest.mark.parametrize(
