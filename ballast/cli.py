@@ -34,6 +34,11 @@ _OPTIONS = {
     "--model-name": {"default": passengers.MODEL_NAME, "help": "the name in the registry"},
     "--algorithms": {"nargs": "+", "choices": list(_ALGORITHMS), "default": list(_ALGORITHMS)},
     "--files": {"type": int, "help": "how many CSV files to write; by default one per task"},
+    "--no-line-breaks": {
+        "action": "store_false",
+        "dest": "multiline",
+        "help": "no CSV value spans lines, so a large file can be read by many tasks",
+    },
     "--runs": {"help": "where to record the run; by default beside the metrics file"},
     "--published": {"help": "a folder with the saved_models and tree_nodes tables"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the requests"},
@@ -46,7 +51,7 @@ _OPTIONS = {
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn raw passenger lists into feature tables."""
     paths = (args.train_in, args.test_in, args.train_out, args.test_out)
-    preprocess(spark, *paths, args.label, n_files=args.files)
+    preprocess(spark, *paths, args.label, multiline=args.multiline, n_files=args.files)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -65,7 +70,8 @@ def _evaluate(spark: SparkSession, args: Arguments) -> None:
 def _workflow(spark: SparkSession, args: Arguments) -> None:
     """Preprocess, train and evaluate, skipping the stages that are up to date."""
     paths = (args.train_in, args.test_in, args.output_dir)
-    ran = run_workflow(spark, *paths, args.model_name, args.label, candidates=_candidates(args))
+    options = {"candidates": _candidates(args), "multiline": args.multiline}
+    ran = run_workflow(spark, *paths, args.model_name, args.label, **options)
     print("ran:", ", ".join(ran) or "nothing, all stages are up to date")
 
 
@@ -90,7 +96,7 @@ def _serve_stream(spark: SparkSession, args: Arguments) -> None:
 
 def _drift(spark: SparkSession, args: Arguments) -> None:
     """Compare new raw passengers with the baseline, feature by feature."""
-    baseline, new = read_raw(spark, args.baseline), read_raw(spark, args.new)
+    baseline, new = (read_raw(spark, path, multiline=args.multiline) for path in (args.baseline, args.new))
     _deliver(detect_drift(baseline, new, args.threshold), args)
 
 
@@ -103,17 +109,17 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 # Each job with its positional arguments and its options.
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-    "preprocess": (_preprocess, "train_in test_in train_out test_out --label --files"),
+    "preprocess": (_preprocess, "train_in test_in train_out test_out --label --files --no-line-breaks"),
     "train": (_train, "features export metrics registry --model-name --label --algorithms"),
     "evaluate": (_evaluate, "features model metrics predictions --label --published --runs --files"),
-    "workflow": (_workflow, "train_in test_in output_dir --model-name --label --algorithms"),
+    "workflow": (_workflow, "train_in test_in output_dir --model-name --label --algorithms --no-line-breaks"),
     "promote": (_promote, "registry"),
     "serve": (_serve, "requests registry output_dir --model-name --published --format"),
     "serve-stream": (
         _serve_stream,
         "requests registry output_dir --model-name --published --format --every",
     ),
-    "drift": (_drift, "baseline new --threshold --output"),
+    "drift": (_drift, "baseline new --threshold --output --no-line-breaks"),
     "query": (_query, "name data_dir --output"),
 }
 

@@ -287,11 +287,8 @@ def probability_drift(
 
 
 def _both_sides(baseline: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
-    sides = (
-        rows.select(*map(quoted, names), F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((baseline, False), (new, True))
-    )
-    return next(sides).unionByName(next(sides))
+    before, after = (rows.select(*map(quoted, names)) for rows in (baseline, new))
+    return before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
 
 
 def _as_text(rows: DataFrame, name: str) -> Column:

@@ -26,7 +26,7 @@ MAX_ROWS_PER_TASK = 200_000
 # With more groups the rows are shuffled to them, and adaptive execution splits the large ones.
 MAX_BROADCAST_GROUPS = 100_000
 
-_GUESS_COLUMNS = "trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, best_loss DOUBLE, converged BOOLEAN"
+_GUESSES = "group_no LONG, trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, best_loss DOUBLE, converged BOOLEAN"
 
 
 def fit_per_group(
@@ -54,10 +54,8 @@ def fit_per_group(
     small, large = groups.where("NOT is_large"), groups.where("is_large")
     weights = _fit_within_tasks(examples_of(small, measured["n_all"] - n_large), settings)
     if n_large:
-        first = {name: F.lit(value) for name, value in newton.first_guess(len(features))._asdict().items()}
-        guesses = large.select("group_no").withColumns(first)
         examples = materialize(examples_of(large, n_large))
-        weights = weights.unionByName(_fit_across_tasks(examples, guesses, n_large, len(features), settings))
+        weights = weights.unionByName(_fit_across_tasks(examples, large, n_large, len(features), settings))
 
     return groups.join(weights, "group_no").select(
         group,
@@ -99,9 +97,9 @@ def _fit_within_tasks(examples: DataFrame, settings: Logistic) -> DataFrame:
 
 
 def _fit_across_tasks(
-    examples: DataFrame, guesses: DataFrame, n_open: int, n_features: int, settings: Logistic
+    examples: DataFrame, groups: DataFrame, n_open: int, n_features: int, settings: Logistic
 ) -> DataFrame:
-    """Improve the ``n_open`` groups' guesses, one pass over the examples per step, until all settle."""
+    """Improve a guess for each of the ``n_open`` groups, a pass per step, until all have settled."""
     tolerance = settings.tolerance
 
     def sum_per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +120,8 @@ def _fit_across_tasks(
                 stepped.append({"group_no": row.group_no, **guess._asdict()})
             yield pa.RecordBatch.from_pylist(stepped)
 
+    start = newton.first_guess(n_features)._asdict()
+    guesses = groups.select("group_no", *(F.lit(value).alias(name) for name, value in start.items()))
     sums = ", ".join(f"sum(part[{i}])" for i in range(newton.curvature_size(n_features)))
     for _ in range(settings.max_iter):
         trials = guesses.where("NOT converged").select("group_no", "trial")
@@ -131,7 +131,7 @@ def _fit_across_tasks(
             .groupBy("group_no")
             .agg(F.expr(f"array({sums})").alias("total"))
         )
-        stepped = guesses.join(totals, "group_no", "left").mapInArrow(step, f"group_no LONG, {_GUESS_COLUMNS}")
+        stepped = guesses.join(totals, "group_no", "left").mapInArrow(step, _GUESSES)
         guesses, measured = materialize_with(stepped, n_open=F.count_if(~F.col("converged")))
         n_open = measured["n_open"]
         if not n_open:

@@ -1,14 +1,15 @@
 """Running sums and maxima within groups, however large one group is.
 
-An ordered window puts each group in one task. Beyond a checked size, the order is instead cut
-into slices at its quantiles. Each slice of a group is accumulated on its own, and then receives
-what the slices before it add up to, so no task holds more than one slice of any group.
+An ordered window puts each group in one task. For groups beyond a checked size, the order is
+instead cut into slices at its quantiles. Each slice of a group is accumulated on its own, starting
+from what the slices before it add up to, so no task holds more than one slice of any group.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +20,10 @@ from ballast.sources.workspace import materialize_with
 ROWS_PER_SLICE = 250_000
 # Bounds the list of cut points, and the rows per group of the table of slice totals.
 MAX_SLICES = 20_000
+# With more large groups than this, they are not told apart from the others: all are sliced.
+MAX_BROADCAST_GROUPS = 100_000
 
-_Aggregates = Mapping[str, Callable[[str], Column]]
+_PROBES_PER_SLICE = 200
 
 
 def running_aggregates(
@@ -39,30 +42,27 @@ def running_aggregates(
     than NaN, or null, which counts as lowest; aggregate by it first, so that a group holds each
     value once.
     """
-    aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    rows, measured = materialize_with(rows, n_rows=F.count("*"))
-    n_slices = min(math.ceil(measured["n_rows"] / ROWS_PER_SLICE), MAX_SLICES)
-    if n_slices <= 1:
-        return _accumulate(rows, keys, order_by, descending, aggregates)
-
-    shares = [i / n_slices for i in range(1, n_slices)]
-    cuts = rows.approxQuantile(order_by, shares, relativeError=1 / (4 * n_slices))
-    sliced = bucketizer(order_by, "_slice", cuts).transform(rows)
-    # A struct compares null keys as equal, and lets the window and the join share one shuffle.
-    cell = F.struct(*keys, "_slice").alias("_cell")
-
-    totals = sliced.groupBy(*keys, "_slice").agg(*(f(c).alias(c) for c, f in aggregates.items()))
-    carried = _accumulate(totals, keys, "_slice", descending, aggregates).select(
-        cell,
-        *(F.col(f"{name}_before").alias(f"_carried_{name}") for name in aggregates),
-        *(f"{name}_overall" for name in aggregates),
+    running = _Running(keys, descending, dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max))
+    rows, whole = materialize_with(rows, n_rows=F.count("*"))
+    if whole["n_rows"] <= ROWS_PER_SLICE:
+        return running.in_one_piece(rows, order_by)
+
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large_groups, large = materialize_with(
+        sizes.where(F.col("_size") > ROWS_PER_SLICE), n_groups=F.count("*"), n_rows=F.sum("_size")
     )
-    local = _accumulate(sliced.select(*rows.columns, cell), ["_cell"], order_by, descending, aggregates)
-    joined = local.drop(*(f"{name}_overall" for name in aggregates)).join(carried, "_cell")
-    return joined.withColumns(
-        {f"{c}_before": F.col(f"{c}_before") + F.col(f"_carried_{c}") for c in sums}
-        | {f"{c}_before": F.greatest(f"{c}_before", f"_carried_{c}") for c in maxima}
-    ).drop("_cell", *(f"_carried_{name}" for name in aggregates))
+    if not large["n_groups"]:
+        return running.in_one_piece(rows, order_by)
+    if large["n_rows"] > 0.9 * whole["n_rows"] or large["n_groups"] > MAX_BROADCAST_GROUPS:
+        return running.in_slices(rows, order_by, whole["n_rows"])
+
+    # Structs compare null keys as equal.
+    listed = F.broadcast(large_groups.select(F.struct(*keys).alias("_large")))
+    of_large, of_small = (
+        rows.join(listed, F.struct(*keys) == F.col("_large"), how) for how in ("left_semi", "left_anti")
+    )
+    sliced = running.in_slices(of_large, order_by, large["n_rows"])
+    return running.in_one_piece(of_small, order_by).unionByName(sliced)
 
 
 def bucketizer(column: str, output: str, cuts: Iterable[float]) -> Bucketizer:
@@ -76,15 +76,52 @@ def open_ended(cuts: Iterable[float]) -> list[float]:
     return [-math.inf, *(finite or [0.0]), math.inf]
 
 
-def _accumulate(
-    rows: DataFrame, keys: Sequence[str], order_by: str, descending: bool, aggregates: _Aggregates
-) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(F.desc(order_by) if descending else order_by)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {}
-    for name, aggregate in aggregates.items():
-        before = aggregate(name).over(earlier)
-        added[f"{name}_before"] = F.coalesce(before, F.lit(0)) if aggregate is F.sum else before
-        added[f"{name}_overall"] = aggregate(name).over(whole)
-    return rows.withColumns(added)
+@dataclass(frozen=True)
+class _Running:
+    keys: Sequence[str]
+    descending: bool
+    aggregates: Mapping[str, Callable[[str], Column]]
+
+    def in_one_piece(self, rows: DataFrame, order_by: str) -> DataFrame:
+        ordered = Window.partitionBy(*self.keys).orderBy(self._ordering(order_by))
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = {}
+        for name, aggregate in self.aggregates.items():
+            before = aggregate(name).over(earlier)
+            added[f"{name}_before"] = F.coalesce(before, F.lit(0)) if aggregate is F.sum else before
+            added[f"{name}_overall"] = aggregate(name).over(whole)
+        return rows.withColumns(added)
+
+    def in_slices(self, rows: DataFrame, order_by: str, n_rows: int) -> DataFrame:
+        sliced = bucketizer(order_by, "_slice", _cuts(rows, order_by, n_rows)).transform(rows)
+        totals = sliced.groupBy(*self.keys, "_slice").agg(
+            *(aggregate(name).alias(name) for name, aggregate in self.aggregates.items())
+        )
+        # Each slice opens with an extra row that stands for all of its group's earlier slices.
+        openings = self.in_one_piece(totals, "_slice").select(
+            *self.keys,
+            "_slice",
+            F.lit(False).alias("_is_data"),
+            *(F.col(f"{name}_before").alias(name) for name in self.aggregates),
+            *(f"{name}_overall" for name in self.aggregates),
+        )
+        opened = sliced.withColumn("_is_data", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+
+        ordered = Window.partitionBy("_slice", *self.keys).orderBy("_is_data", self._ordering(order_by))
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        added = {}
+        for name, aggregate in self.aggregates.items():
+            added[f"{name}_before"] = aggregate(name).over(earlier)
+            added[f"{name}_overall"] = F.first(f"{name}_overall").over(earlier)
+        return opened.withColumns(added).where("_is_data").select(*rows.columns, *added)
+
+    def _ordering(self, column: str) -> Column:
+        return F.desc(column) if self.descending else F.asc(column)
+
+
+def _cuts(rows: DataFrame, order_by: str, n_rows: int) -> list[float]:
+    """Where to cut the order. This only balances the work, so an estimate is enough."""
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), MAX_SLICES)
+    probes = rows.sample(min(1.0, _PROBES_PER_SLICE * n_slices / n_rows), seed=0)
+    return probes.approxQuantile(order_by, [i / n_slices for i in range(1, n_slices)], 1 / (4 * n_slices))

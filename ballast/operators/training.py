@@ -42,6 +42,8 @@ MAX_BINS = 32
 # Each partition sends a histogram per tree node and pass, so partitions should not be tiny.
 _ROWS_PER_TREE_TASK = 20_000
 _MAX_TREE_TASKS = 2_000
+# A forest takes longer to score this many rows than Spark takes to start a task.
+_ROWS_PER_SCORING_TASK = 2_500
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,6 +62,12 @@ class Side:
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
+    def spread(self) -> DataFrame:
+        """The rows for costly scoring. So few that they may lie in one task, they are dealt out."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = self.n_rows // _ROWS_PER_SCORING_TASK
+        return self.rows.repartition(min(n_tasks, n_cores)) if 1 < n_tasks < 10 * n_cores else self.rows
+
     def require_both_classes(self) -> None:
         if not self.has_both_classes:
             raise ValueError(
@@ -204,23 +212,19 @@ def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
 
 def _count_cells(rows: DataFrame, features: Sequence[str]) -> Cells:
     """Cut features with many values at their quantiles; those with few keep every value."""
-    shares = ", ".join(f"{i / MAX_BINS}D" for i in range(1, MAX_BINS))
-    summaries = (
-        f"IF(approx_count_distinct({x}, 0.02) > {MAX_BINS}, "
-        f"percentile_approx(DOUBLE({x}), array({shares})), NULL)"
-        for x in map(quoted, features)
-    )
-    cuts = {name: cut for name, cut in zip(features, rows.selectExpr(*summaries).first()) if cut}
+    n_values = rows.agg(*(F.approx_count_distinct(quoted(name)) for name in features)).first()
+    to_cut = [name for name, count in zip(features, n_values) if count > MAX_BINS]
     stages = []
-    if cuts:
+    if to_cut:
+        shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
         binning = Bucketizer(
-            splitsArray=[open_ended(cut) for cut in cuts.values()],
-            inputCols=list(cuts),
-            outputCols=[name + BINNED_SUFFIX for name in cuts],
+            splitsArray=[open_ended(cuts) for cuts in rows.approxQuantile(to_cut, shares, 0.001)],
+            inputCols=to_cut,
+            outputCols=[name + BINNED_SUFFIX for name in to_cut],
             handleInvalid="keep",
         )
         stages, rows = [binning], binning.transform(rows)
-    inputs = [name + BINNED_SUFFIX if name in cuts else name for name in features]
+    inputs = [name + BINNED_SUFFIX if name in to_cut else name for name in features]
     # Without their metadata the bins are ordered numbers to MLlib, not unordered categories.
     plain = rows.select(*(F.col(name).alias(name, metadata={}) for name in inputs), LABEL)
     counts, measured = materialize_with(plain.groupBy(*inputs, LABEL).count(), n=F.count("*"))

@@ -20,6 +20,7 @@ from ballast.plans.preprocess import read_feature_table
 from ballast.sources import files
 from ballast.sources.csv_folders import read_csv, write_csv
 from ballast.sources.model_store import ModelStore
+from ballast.sources.tables import spread
 from ballast.sources.workspace import materialize
 
 
@@ -46,12 +47,13 @@ def evaluate(
     """
     model = (models or ModelStore(spark, recipe.features)).load(model_dir)
     table = read_feature_table(spark, features_path, label, recipe)
+    rows = spread(table, features_path)
     exported = [*present(table, [recipe.key]), *also_export]
     labeled = label in table.columns
     if labeled:
-        scored = materialize(model.score(with_label(table, label)).select(*exported, LABEL, *SCORES))
+        scored = materialize(model.score(with_label(rows, label)).select(*exported, LABEL, *SCORES))
     else:
-        scored = model.score(table)
+        scored = model.score(rows)
 
     predictions = scored.select(
         *exported,

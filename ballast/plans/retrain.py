@@ -209,18 +209,12 @@ def _daily_drift(traffic: DataFrame, profile: DataFrame, policy: RetrainingPolic
 
 def _answers(traffic: DataFrame, served: dict[date, Release]) -> DataFrame:
     """Each request's answer from the release that had last gone live by its day."""
-    newest_first = sorted(served, reverse=True)
-
-    def of_release(attribute: str) -> Column:
-        earlier_ones = (
-            F.when(F.col("request_day") >= day, F.lit(getattr(served[day], attribute)))
-            for day in newest_first[:-1]
-        )
-        return F.coalesce(*earlier_ones, F.lit(getattr(served[newest_first[-1]], attribute)))
-
-    assigned = traffic.withColumns(
-        {"version_no": of_release("version_no").cast("long"), "model_dir": of_release("model_dir")}
-    )
+    version_no = model_dir = F.lit(None)
+    for day, release in sorted(served.items()):
+        is_live = F.col("request_day") >= day if day > date.min else F.lit(True)
+        version_no = F.when(is_live, release.version_no).otherwise(version_no)
+        model_dir = F.when(is_live, release.model_dir).otherwise(model_dir)
+    assigned = traffic.withColumns({"version_no": version_no.cast("long"), "model_dir": model_dir})
     models = {release.model_dir: release.model for release in served.values()}
     scored = score_with_named(assigned, models, "model_dir")
     return scored.select("request_id", "request_day", "version_no", "probability", "prediction")

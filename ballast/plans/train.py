@@ -120,7 +120,8 @@ def train(
         return registry.save_model(candidate.fit(holdout), started_at)
 
     runs = dict(zip(algorithms, concurrently(spark, fit_and_save, candidates)))
-    measured = validate(holdout.valid.rows, {name: run.model for name, run in runs.items()}, "algorithm")
+    models = {name: run.model for name, run in runs.items()}
+    measured = validate(holdout.valid.spread(), models, "algorithm")
     ranked = {row.algorithm: row for row in rank_candidates(measured, algorithms).collect()}
     best = next(row for row in ranked.values() if row.is_best)
     winner = runs[best.algorithm]

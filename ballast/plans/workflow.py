@@ -72,6 +72,7 @@ def run_workflow(
     candidates: Sequence[Candidate] = CANDIDATES,
     registry_dir: str | None = None,
     also_export: Sequence[str] = (),
+    multiline: bool = True,
 ) -> list[str]:
     """Go from raw passengers to exported test predictions; return the stages that had to run.
 
@@ -83,13 +84,13 @@ def run_workflow(
     registry_dir = registry_dir or out.registry
 
     def prepare(step: str, source: str, target: str, keep: Sequence[str]) -> bool:
+        def work() -> None:
+            raw = read_raw(spark, source, label, recipe, multiline=multiline)
+            write_csv(featurize(raw, recipe, keep), target)
+
+        settings = (label, recipe, multiline)
         return _run_unless_current(
-            spark,
-            out.receipt(step),
-            lambda: write_csv(featurize(read_raw(spark, source, label, recipe), recipe, keep), target),
-            settings=(label, recipe),
-            inputs=[source],
-            outputs=[target],
+            spark, out.receipt(step), work, settings=settings, inputs=[source], outputs=[target]
         )
 
     prepared = [

@@ -41,8 +41,11 @@ def gradient_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's scaling and coefficients, one row per term."""
     model = Logistic().fit(_holdout(spark, data_dir)).as_linear()
-    terms = [*zip(model.features, model.feature_std, model.coefficients), ("intercept", None, model.intercept)]
-    records = [dict(zip(("term", "feature_std", "coefficient"), term)) for term in terms]
+    records = [
+        {"term": name, "feature_std": std, "coefficient": coefficient}
+        for name, std, coefficient in zip(model.features, model.feature_std, model.coefficients)
+    ]
+    records.append({"term": "intercept", "coefficient": model.intercept})
     return local_table(spark, records, "term STRING, feature_std DOUBLE, coefficient DOUBLE")
 
 
@@ -103,5 +106,5 @@ def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
 
 def _score_held_out(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     holdout = _holdout(spark, data_dir)
-    scored = candidate.fit(holdout).score(holdout.valid.rows)
+    scored = candidate.fit(holdout).score(holdout.valid.spread())
     return scored.select(KEY, *FEATURES, LABEL, "probability", "prediction")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -30,11 +31,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+def matches_last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in descending order."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    matches = system.globStatus(location) or []
+    return (matches[i].getPath().toString() for i in reversed(range(len(matches))))
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

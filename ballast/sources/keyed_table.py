@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,8 +94,10 @@ class KeyedTable:
         return snapshot, range((snapshot or 0) + 1, (self._last_commit(_CHANGES) or 0) + 1)
 
     def _last_commit(self, kind: str) -> int | None:
-        marker = files.last_match(self.spark, f"{self.path}/{kind}/commit=*/_SUCCESS")
-        return int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) if marker else None
+        for folder in files.matches_last_first(self.spark, f"{self.path}/{kind}/commit=*"):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                return int(folder.rpartition("=")[2])
+        return None
 
     def _folder(self, kind: str, commit: int) -> str:
         return f"{self.path}/{kind}/commit={commit:010d}"

@@ -64,18 +64,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for costly per-row work.
+    """:func:`read_table`, :func:`spread` for costly per-row work."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A table too small to give every core a split is dealt out; a larger one is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    n_tasks = tasks_for(spark, size)
-    return rows.repartition(n_tasks) if n_tasks > max(1, size // _MIN_SPLIT_BYTES) else rows
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows read from too few bytes to give every core a split. More are not shuffled."""
+    size = files.size_in_bytes(rows.sparkSession, path)
+    n_tasks = tasks_for(rows.sparkSession, size)
+    n_splits = max(len(rows.inputFiles()), size // _MIN_SPLIT_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > max(1, n_splits) else rows
 
 
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    """How many tasks, up to one per core, costly per-row work on this much Parquet deserves."""
+    """How many tasks, up to one per core, costly per-row work on this many stored bytes deserves."""
     return max(1, min(spark.sparkContext.defaultParallelism, n_bytes // _COSTLY_TASK_BYTES))
 
 

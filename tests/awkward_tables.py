@@ -198,7 +198,9 @@ def _requests(chance: random.Random) -> list[tuple]:
             IsAlone=int(sibsp + parch == 0),
         )
 
-    moments = [_START, utc(2025, 3, 17), utc(2025, 3, 17) - timedelta(microseconds=1), utc(1969, 12, 31, 23, 30)]
+    moments = [
+        _START, utc(2025, 3, 17), utc(2025, 3, 17) - timedelta(microseconds=1), utc(1969, 12, 31, 23, 30)
+    ]
     rows = [
         (
             number,

@@ -21,7 +21,9 @@ HEADER = "Name,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked"
 
 
 def delivered(spark, *texts):
-    return table(spark, SCHEMAS["manifest_files"], [(i, utc(2025, 1, 1), text) for i, text in enumerate(texts)])
+    return table(
+        spark, SCHEMAS["manifest_files"], [(i, utc(2025, 1, 1), text) for i, text in enumerate(texts)]
+    )
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -68,7 +70,9 @@ def test_upserts_may_come_in_any_order_in_parts_and_twice(spark, awkward_dir, tm
     expected = rows_of(run_sql(awkward_dir, statement("feature_table_upsert"))[1])
     assert_rows(features.read().drop("delivered_at", "line_no"), expected)
     without_id = spark.read.parquet(*map(str, tmp_path.glob("lines*/status=no_id")))
-    assert all(line.startswith(",") or line.startswith("Q,") for (line,) in rows_of(without_id.select("line")))
+    assert all(
+        line.startswith(",") or line.startswith("Q,") for (line,) in rows_of(without_id.select("line"))
+    )
 
 
 def test_evaluation_exports_every_prediction_and_each_files_metrics(spark, awkward_dir, tmp_path):

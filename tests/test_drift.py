@@ -19,7 +19,8 @@ def values(spark, numbers):
 
 def test_equal_inputs_have_not_drifted(spark, awkward_dir):
     passengers = read_table(spark, awkward_dir, "passengers_train")
-    assert set(rows_of(detect_drift(passengers, passengers).select("psi", "ks", "drifted"))) == {(0.0, 0.0, False)}
+    verdicts = detect_drift(passengers, passengers).select("psi", "ks", "drifted")
+    assert set(rows_of(verdicts)) == {(0.0, 0.0, False)}
 
 
 def test_disjoint_ranges_are_as_far_apart_as_can_be(spark):
@@ -30,13 +31,15 @@ def test_disjoint_ranges_are_as_far_apart_as_can_be(spark):
 
 def test_the_threshold_is_a_parameter(spark):
     before, after = values(spark, [0, 1]), values(spark, [0, 0, 1])
-    assert [drift.compare_features(before, after, ["x"], [], limit).first().drifted for limit in (0.1, 0.2)] == [True, False]
+    for threshold, drifted in ((0.1, True), (0.2, False)):
+        assert drift.compare_features(before, after, ["x"], [], threshold).first().drifted is drifted
 
 
 def test_a_stored_profile_gives_the_psi_of_a_direct_comparison(spark):
     baseline = values(spark, [0] * 40 + list(range(50)) + [99] * 20)
     groups = {"same": baseline, "other": values(spark, [-5, 0, 3, 3.5, 99, 100, 100])}
-    new = groups["same"].withColumn("g", F.lit("same")).unionByName(groups["other"].withColumn("g", F.lit("other")))
+    same, other = (groups[name].withColumn("g", F.lit(name)) for name in ("same", "other"))
+    new = same.unionByName(other)
     for continuous in (["x"], []):
         profile = drift.baseline_profile(baseline, ["x"], continuous)
         counts = drift.bin_counts(new, ["x"], drift.profile_edges(profile, continuous), ["g"])
@@ -49,7 +52,9 @@ def test_a_stored_profile_gives_the_psi_of_a_direct_comparison(spark):
 def test_weekly_ks_is_near_the_exact_one(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     estimated = drift_ks_approx(spark, data_dir)
-    assert_rows(estimated.drop("drifted"), rows_of(run_sql(data_dir, statement("weekly_ks"))[1]), tolerance=0.003)
+    assert_rows(
+        estimated.drop("drifted"), rows_of(run_sql(data_dir, statement("weekly_ks"))[1]), tolerance=0.003
+    )
     assert all(drifted == (ks > 0.1) for *_, ks, drifted in rows_of(estimated))
 
 

@@ -70,7 +70,11 @@ def test_columns_are_matched_apart_from_case_and_underscores(spark):
 
 @pytest.mark.parametrize(
     ("schema", "complaint"),
-    [("x INT", "no label column"), ("survived INT, Label INT", "ambiguous"), ("survived INT, Sur_vived INT", "ambiguous")],
+    [
+        ("x INT", "no label column"),
+        ("survived INT, Label INT", "ambiguous"),
+        ("survived INT, Sur_vived INT", "ambiguous"),
+    ],
 )
 def test_a_missing_or_ambiguous_label_is_refused(spark, schema, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -83,7 +87,9 @@ def test_a_label_that_is_named_label_is_fine(spark):
 
 def test_medians_of_odd_even_and_tied_counts(spark):
     rows = [(1.0, 1.0, 1.0, None), (2.0, 2.0, 1.0, None), (9.0, 4.0, 1.0, None), (math.nan, 9.0, 7.0, None)]
-    found = medians(table(spark, "odd DOUBLE, even DOUBLE, tied DOUBLE, none DOUBLE", rows), "odd even tied none".split())
+    found = medians(
+        table(spark, "odd DOUBLE, even DOUBLE, tied DOUBLE, none DOUBLE", rows), "odd even tied none".split()
+    )
     assert_rows(found, [("odd", 2.0), ("even", 3.0), ("tied", 1.0)])
 
 
@@ -98,4 +104,6 @@ def test_a_constant_feature_scales_to_zero_however_it_is_partitioned(spark):
     rows = table(spark, "constant DOUBLE, x DOUBLE", [(0.1, 2.0 * (i % 2)) for i in range(50)]).repartition(7)
     feature_std = rows.agg(deviations(["constant", "x"])).first()[0]
     assert feature_std == [0.0, pytest.approx(math.sqrt(50 / 49))]
-    assert_rows(scale(rows, ["constant", "x"], feature_std).distinct(), [(0.0, 0.0), (0.0, 2 / feature_std[1])])
+    assert_rows(
+        scale(rows, ["constant", "x"], feature_std).distinct(), [(0.0, 0.0), (0.0, 2 / feature_std[1])]
+    )

@@ -30,8 +30,8 @@ from ballast.sources.model_store import ModelNotFoundError, ModelStore
 from ballast.sources.registry import Registry, RegistryFolder
 from ballast.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import HEADER, body_with
+from tests.passenger_sides import COLUMNS, Sides, prepared_test_rows
 from tests.support import MaximumLikelihood, assert_rows, f1_of, pairwise_auc, rows_of, run_sql, table, utc
-from tests.test_training import COLUMNS, Sides
 
 SMALL_CANDIDATES = (Logistic(), Forest(n_trees=3, max_depth=3), Boosting(n_rounds=2, max_depth=2))
 
@@ -40,7 +40,9 @@ def write_list(path: Path, n_rows: int, without: tuple[str, ...] = ()) -> str:
     """A made-up passenger list in which most women and few men survive."""
     chance = random.Random(n_rows)
     with path.open("w", newline="") as file:
-        writer = csv.DictWriter(file, [name for name in HEADER.split(",") if name not in without], extrasaction="ignore")
+        writer = csv.DictWriter(
+            file, [name for name in HEADER.split(",") if name not in without], extrasaction="ignore"
+        )
         writer.writeheader()
         for number in range(n_rows):
             sex = chance.choice(["male", "female"])
@@ -87,7 +89,8 @@ class TestPreprocess:
             source = write_list(tmp_path / "list.csv", n_rows, without=("PassengerId", "Survived"))
             preprocess(spark, source, source, out.train_features, out.test_features)
         assert header_of(out.train_features) == list(FEATURES)
-        assert [spark.read.csv(path, header=True).count() for path in (out.train_features, out.test_features)] == [4, 4]
+        for path in (out.train_features, out.test_features):
+            assert spark.read.csv(path, header=True).count() == 4
 
     def test_nothing_is_written_if_either_input_lacks_columns(self, spark, tmp_path, out):
         lists = write_list(tmp_path / "a.csv", 3), write_list(tmp_path / "b.csv", 3, without=("Age", "Fare"))
@@ -111,7 +114,9 @@ class TestTrain:
         metrics = json.loads(Path(out.train_metrics).read_text())
         assert metrics == {"best_model": best.algorithm, "val_auc": best.val_auc, "val_f1": best.val_f1}
         runs = registry.read().runs.where("job_id = 2").collect()
-        assert sorted((row.candidate_no, row.algorithm) for row in runs) == [(1, "LogReg"), (2, "RandomForest"), (3, "GBT")]
+        assert sorted((row.candidate_no, row.algorithm) for row in runs) == [
+            (1, "LogReg"), (2, "RandomForest"), (3, "GBT")
+        ]
         assert best.val_auc == max(row.val_auc for row in runs)
         assert all(Path(row.model_dir, "metadata").exists() for row in runs)
 
@@ -132,10 +137,13 @@ class TestTrain:
         best_auc, noise = sides.best_metrics()[0], 2 / np.sqrt(len(sides.valid))
         assert report["LogReg"].val_auc == pytest.approx(best_auc, abs=0.005)
         assert all(row.val_auc >= best_auc - noise for row in report.values())
-        assert {(row.n_train, row.n_valid) for row in report.values()} == {(len(sides.train), len(sides.valid))}
+        assert {(row.n_train, row.n_valid) for row in report.values()} == {
+            (len(sides.train), len(sides.valid))
+        }
 
         winner = max(report.values(), key=lambda row: (row.val_auc, row.val_f1, -row.candidate_no))
-        lookup = f"SELECT champion_auc FROM ({statement('champion_lookup')}) WHERE model_name = '{MODEL_NAME}'"
+        champions = statement("champion_lookup")
+        lookup = f"SELECT champion_auc FROM ({champions}) WHERE model_name = '{MODEL_NAME}'"
         [(champion_auc,)] = rows_of(run_sql(small_dir, lookup)[1])
         stage = "Production" if winner.val_auc > champion_auc else "Staging"
         for row in report.values():
@@ -148,7 +156,8 @@ class TestEvaluate:
         def run(features):
             models = ModelStore(spark, FEATURES, awkward_dir)
             evaluate(spark, features, "logreg_a", out.test_metrics, out.predictions, models=models)
-            return json.loads(Path(out.test_metrics).read_text()), read_predictions(spark, out.predictions).count()
+            n_exported = read_predictions(spark, out.predictions).count()
+            return json.loads(Path(out.test_metrics).read_text()), n_exported
 
         metrics, n_exported = run(prepared.train_features)
         assert (set(metrics), n_exported) == ({"test_auc", "test_f1"}, 300)
@@ -172,7 +181,8 @@ class TestEvaluate:
         expected = [(row.passenger_id, row.probability[1]) for row in foreign.transform(rows).collect()]
         assert_rows(read_predictions(spark, out.predictions).select("passenger_id", "probability"), expected)
         assert len(list(Path(out.predictions).glob("*.csv"))) == 1
-        incomplete = read_feature_table(spark, prepared.test_features).withColumn("age", F.nullif("age", "age"))
+        no_age = F.lit(None).cast("double")
+        incomplete = read_feature_table(spark, prepared.test_features).withColumn("age", no_age)
         assert ModelStore(spark, FEATURES).load(out.model).score(incomplete).first().prediction is None
 
     def test_an_absent_model_is_an_error(self, spark, prepared, out):
@@ -181,7 +191,8 @@ class TestEvaluate:
 
     def test_the_export_holds_the_forests_probabilities(self, spark, awkward_dir):
         exported = jobs.evaluate_job_unlabeled(spark, awkward_dir)
-        expected = f"SELECT passenger_id, prediction, probability, count(*) OVER () FROM ({statement('batch_score_forest')})"
+        scores = statement("batch_score_forest")
+        expected = f"SELECT passenger_id, prediction, probability, count(*) OVER () FROM ({scores})"
         assert_rows(exported.drop("probability_str"), rows_of(run_sql(awkward_dir, expected)[1]))
         for text, probability in exported.select("probability_str", "probability").dropna().collect():
             assert " " not in text and json.loads(text) == [1 - probability, probability]
@@ -205,8 +216,7 @@ class TestWorkflow:
 
     def test_from_raw_passengers_to_predictions(self, spark, awkward_dir):
         result = jobs.end_to_end_job(spark, awkward_dir)
-        expected = f"SELECT * EXCLUDE (dataset, survived) FROM ({statement('preprocess_job')}) WHERE dataset = 'test'"
-        assert_rows(result.select("passenger_id", *FEATURES), rows_of(run_sql(awkward_dir, expected)[1]))
+        assert_rows(result.select("passenger_id", *FEATURES), prepared_test_rows(awkward_dir))
 
         scored, sides = result.toPandas(), Sides.of(awkward_dir)
         assert scored.val_auc.min() >= sides.best_metrics()[0] - 0.005
@@ -221,11 +231,17 @@ class TestServe:
     def requests(self, spark):
         # Made-up requests, the second broken on purpose.
         bodies = [body_with(), body_with(Age=None)]
-        return table(spark, SCHEMAS["score_requests"], [(i, utc(2025, 3, 1), None, b) for i, b in enumerate(bodies)])
+        return table(
+            spark, SCHEMAS["score_requests"], [(i, utc(2025, 3, 1), None, b) for i, b in enumerate(bodies)]
+        )
 
     def test_answers_and_rejections_are_written_apart(self, spark, awkward_dir, requests, tmp_path):
-        serve_requests(requests, Registry.from_tables(spark, awkward_dir, FEATURES), MODEL_NAME, str(tmp_path))
-        answer, rejection = (spark.read.json(str(tmp_path / f"accepted={flag}")).first() for flag in ("true", "false"))
+        serve_requests(
+            requests, Registry.from_tables(spark, awkward_dir, FEATURES), MODEL_NAME, str(tmp_path)
+        )
+        answer, rejection = (
+            spark.read.json(str(tmp_path / f"accepted={flag}")).first() for flag in ("true", "false")
+        )
         assert answer.prediction_label == ["Did not survive", "Survived"][answer.prediction]
         assert (rejection.errors, rejection.body) == ("Age", body_with(Age=None))
 
@@ -252,7 +268,8 @@ class TestRetrain:
         earlier, recent = (labeled[(labeled.received_at >= "2025-03-24") == flag] for flag in (False, True))
         passengers = Sides.of(medium_dir).train
         examples = np.vstack([passengers[COLUMNS], earlier[COLUMNS]])
-        best = MaximumLikelihood(examples, np.append(passengers.survived, earlier.survived)).probability(recent[COLUMNS])
+        labels = np.append(passengers.survived, earlier.survived)
+        best = MaximumLikelihood(examples, labels).probability(recent[COLUMNS])
 
         challenger, incumbent = report["challenger"], report["incumbent"]
         assert {(row.n_train, row.n_valid) for row in report.values()} == {(len(examples), len(recent))}
@@ -278,7 +295,9 @@ class TestRetrain:
             survived = int(fare > 300) if day >= 2 else int(row.survived)
             outcomes.append((number, survived, received_at + timedelta(hours=1)))
 
-        registry = RegistryFolder.copy_of(Registry.from_tables(spark, awkward_dir, FEATURES), str(tmp_path / "registry"))
+        registry = RegistryFolder.copy_of(
+            Registry.from_tables(spark, awkward_dir, FEATURES), str(tmp_path / "registry")
+        )
         days = retrain_on_drift(
             read_table(spark, awkward_dir, "passengers_train"),
             table(spark, SCHEMAS["score_requests"], requests),
@@ -288,8 +307,14 @@ class TestRetrain:
             str(tmp_path),
             RetrainingPolicy(threshold=0.5, drifted_days=2),
         )
-        expected = [(False, 103, None), (False, 103, None), (True, 103, None), (True, 103, "Production"), (True, 106, None)]
-        assert [tuple(row) for row in days.orderBy("request_day").select("drifted", "version_no", "new_stage").collect()] == expected
+        expected = [
+            (False, 103, None),
+            (False, 103, None),
+            (True, 103, None),
+            (True, 103, "Production"),
+            (True, 106, None),
+        ]
+        assert days.orderBy("request_day").select("drifted", "version_no", "new_stage").collect() == expected
         attempt = days.where(F.col("new_stage").isNotNull()).first()
         assert attempt.challenger_auc > attempt.champion_auc
         assert attempt.n_train + attempt.n_valid == 5 * len(passengers)

@@ -24,7 +24,12 @@ def store(spark, tmp_path):
     """A forest and a boosted model of the same two trees: a split on ``x / 2 <= 1``, and a lone leaf."""
     models = [("forest", "RandomForest"), ("boosted", "GBT"), ("bare", "GBT")]
     write_table(tmp_path, "saved_models", [(*model, [2.0], 0.0, []) for model in models])
-    nodes = [(0, 0, 0, 1.0, 9, 4, 0.0, 1.0), (0, 9, *LEAF, 0.25, 1.0), (0, 4, *LEAF, 1.0, 1.0), (1, 0, *LEAF, 0.75, 0.1)]
+    nodes = [
+        (0, 0, 0, 1.0, 9, 4, 0.0, 1.0),
+        (0, 9, *LEAF, 0.25, 1.0),
+        (0, 4, *LEAF, 1.0, 1.0),
+        (1, 0, *LEAF, 0.75, 0.1),
+    ]
     write_table(tmp_path, "tree_nodes", [(name, *node) for name in ("forest", "boosted") for node in nodes])
     return ModelStore(spark, ["x"], str(tmp_path))
 
@@ -56,7 +61,9 @@ def test_scoring_with_several_models(spark, store):
     assert_rows(each, [("forest", 1.0), ("boosted", 0.325)])
     assert score_with_each(xs(spark, 2.0), {}, "model").isEmpty()
 
-    named = table(spark, "x DOUBLE, model STRING", [(2.0, name) for name in ("forest", "boosted", "absent", None)])
+    named = table(
+        spark, "x DOUBLE, model STRING", [(2.0, name) for name in ("forest", "boosted", "absent", None)]
+    )
     picked = score_with_named(named, models, "model").select("model", "raw_score")
     assert_rows(picked, [("forest", 1.0), ("boosted", 0.325), ("absent", None), (None, None)])
 
@@ -80,7 +87,13 @@ def test_the_size_of_what_is_sent_to_tasks_is_checked(store, monkeypatch):
 
 @pytest.mark.parametrize(("left_no", "complaint"), [(5, "lacks"), (0, "twice")])
 def test_broken_trees_are_refused(left_no, complaint):
-    columns = {"tree_no": [0, 0], "node_no": [0, 1], "feature_no": [0, -1], "left_no": [left_no, -1], "right_no": [1, -1]}
+    columns = {
+        "tree_no": [0, 0],
+        "node_no": [0, 1],
+        "feature_no": [0, -1],
+        "left_no": [left_no, -1],
+        "right_no": [1, -1],
+    }
     with pytest.raises(ValueError, match=complaint):
         build_tree({name: np.array(values) for name, values in columns.items()})
 

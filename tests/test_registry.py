@@ -25,9 +25,14 @@ def test_the_winner_by_auc_then_f1_then_order(spark):
         "LogReg": [(0.85, 0.70), (0.85, 0.70), (math.nan, 0.90)],
         "nobody": [(None, 0.9), (math.nan, 0.9), (None, 0.9)],
     }
-    rows = [(winner, name, *metrics) for winner, each in contests.items() for name, metrics in zip(ALGORITHMS, each)]
+    rows = [
+        (winner, name, *metrics)
+        for winner, each in contests.items()
+        for name, metrics in zip(ALGORITHMS, each)
+    ]
     candidates = table(spark, "contest STRING, algorithm STRING, val_auc DOUBLE, val_f1 DOUBLE", rows)
-    best = rank_candidates(candidates, ALGORITHMS, ["contest"]).where("is_best").select("contest", "algorithm")
+    ranked = rank_candidates(candidates, ALGORITHMS, ["contest"])
+    best = ranked.where("is_best").select("contest", "algorithm")
     assert_rows(best, [(name, name) for name in ALGORITHMS])
 
 
@@ -42,10 +47,22 @@ def test_the_promotion_rule(spark):
         "unmeasured": ([("Production", math.nan)], ["Archived", "Production"]),
         "two": ([("Production", 0.95), ("Production", 0.80)], ["Archived", "Archived", "Production"]),
     }
-    existing = [(name, n, *version) for name, (before, _) in cases.items() for n, version in enumerate(before, 1)]
-    versions = table(spark, SCHEMAS["model_versions"], [(name, n, f"{name}{n}", stage, utc(2099, 1, n)) for name, n, stage, _ in existing])
-    runs = table(spark, "run_id STRING, val_auc DOUBLE, model_dir STRING", [(f"{name}{n}", auc, "") for name, n, _, auc in existing])
-    challengers = table(spark, "model_name STRING, run_id STRING, val_auc DOUBLE", [(name, "new", 0.85) for name in cases])
+    existing = [
+        (name, n, *version) for name, (before, _) in cases.items() for n, version in enumerate(before, 1)
+    ]
+    versions = table(
+        spark,
+        SCHEMAS["model_versions"],
+        [(name, n, f"{name}{n}", stage, utc(2099, 1, n)) for name, n, stage, _ in existing],
+    )
+    runs = table(
+        spark,
+        "run_id STRING, val_auc DOUBLE, model_dir STRING",
+        [(f"{name}{n}", auc, "") for name, n, _, auc in existing],
+    )
+    challengers = table(
+        spark, "model_name STRING, run_id STRING, val_auc DOUBLE", [(name, "new", 0.85) for name in cases]
+    )
 
     changes = promotion.registry_changes(promotion.gate(challengers, versions, runs), versions).drop("change")
     after = versions.join(changes, ["model_name", "version_no"], "left_anti").unionByName(changes)
@@ -85,6 +102,8 @@ def test_a_failed_lookup_stops_the_job_instead_of_promoting(folder, tmp_path):
 
 def test_the_served_model_is_the_newest_production_version(folder):
     release = folder.read().production("survival_main")
-    assert (release.version_no, release.model_dir, release.model.algorithm) == (103, "forest_a", "RandomForest")
+    assert (release.version_no, release.model_dir, release.model.algorithm) == (
+        103, "forest_a", "RandomForest"
+    )
     with pytest.raises(ModelNotFoundError):
         folder.read().production("name_0")

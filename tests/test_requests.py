@@ -12,6 +12,7 @@ from ballast.passengers import FEATURES, REQUEST_FIELDS
 from tests.awkward_tables import GOOD_BODY, body_with, body_with_text
 from tests.support import assert_rows, rows_of, table, utc
 
+PADDED_NUMBER = re.compile(r" *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *")
 GOOD = body_with()
 VERDICTS = {
     GOOD: "",
@@ -20,6 +21,8 @@ VERDICTS = {
     body_with(FamilySize=99): "",
     '{"Age": "old", ' + GOOD[1:]: "",
     GOOD[:-1] + ', "Age": null}': "Age",
+    GOOD[:-1] + ', "Pclass": 2.5}': "Pclass",
+    body_with(Parch=2**31, Fare=10**30): "Parch",
     body_with(Pclass=3.5, Sex="male"): "Pclass,Sex",
     body_with(Sex="true", Age="NaN", Parch=2**31, IsAlone=""): "Sex,Age,Parch,IsAlone",
     body_with_text("Fare", "1e999"): "Fare",
@@ -49,7 +52,7 @@ def slow_verdict(body: str) -> tuple:
     numbers = {}
     for field in REQUEST_FIELDS:
         value = fields.get(field.name)
-        if isinstance(value, str) and re.fullmatch(r" *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *", value):
+        if isinstance(value, str) and PADDED_NUMBER.fullmatch(value):
             value = float(value)
         if isinstance(value, bool | float) and math.isfinite(value):
             if field.dtype == "double":
@@ -75,7 +78,9 @@ def test_mangled_bodies_are_judged_as_a_strict_parser_would(spark):
     pieces = [*'{}[]",:.-+eE019 \t\n\\x', "true", '"true"', "null", '"Age":', "\\u0041", "é", "\x00", "1e308"]
     bodies = []
     for _ in range(6_000):
-        body = chance.choice([GOOD, GOOD.replace(" ", ""), body_with(Sex=True, Age="3", more={"a": [1, "b"]})])
+        body = chance.choice(
+            [GOOD, GOOD.replace(" ", ""), body_with(Sex=True, Age="3", more={"a": [1, "b"]})]
+        )
         for _ in range(chance.randint(1, 2)):
             start = chance.randrange(len(body) + 1)
             body = body[:start] + chance.choice(["", *pieces]) + body[start + chance.randrange(3) :]
@@ -87,6 +92,8 @@ def test_mangled_bodies_are_judged_as_a_strict_parser_would(spark):
 
 def test_the_latest_usable_report_wins_and_a_tie_goes_to_one(spark):
     early, late = utc(2025, 1, 1), utc(2025, 1, 2)
-    reports = [(1, 1, early), (1, 0, late), (2, 0, late), (2, 1, late), (3, 0, early), (3, 2, late), (4, None, late)]
+    reports = [
+        (1, 1, early), (1, 0, late), (2, 0, late), (2, 1, late), (3, 0, early), (3, 2, late), (4, None, late)
+    ]
     outcomes = table(spark, "request_id BIGINT, survived INT, reported_at TIMESTAMP", reports)
     assert [row[:2] for row in rows_of(latest_outcomes(outcomes, "survived"))] == [(1, 0), (2, 1), (3, 0)]

@@ -21,6 +21,7 @@ def _rows() -> list[tuple]:
     chance = random.Random(1)
     crowded = [0.5 + i * 1e-15 for i in range(150)]
     positions = {"hot": [*crowded, math.inf, -math.inf, None], None: [0.0, 0.5, 9.0], "lone": [0.5]}
+    positions |= {f"pair {i}": [None, float(i)] for i in range(20)}
     return [
         (key, position, chance.randrange(5), chance.choice([None, chance.random()]))
         for key, own in positions.items()
@@ -28,10 +29,22 @@ def _rows() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("rows_per_slice", [10, 1_000])
+@pytest.mark.parametrize(
+    ("rows_per_slice", "max_broadcast_groups"),
+    [
+        pytest.param(1_000, 5, id="small table"),
+        pytest.param(160, 5, id="no large group"),
+        pytest.param(10, 5, id="one large group"),
+        pytest.param(2, 5, id="null is a large group"),
+        pytest.param(10, 0, id="too many large groups"),
+    ],
+)
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_aggregates_match_a_loop(spark, monkeypatch, rows_per_slice, descending):
+def test_running_aggregates_match_a_loop(
+    spark, monkeypatch, rows_per_slice, max_broadcast_groups, descending
+):
     monkeypatch.setattr(running, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(running, "MAX_BROADCAST_GROUPS", max_broadcast_groups)
     rows, expected = _rows(), []
     for key in {row[0] for row in rows}:
         own = [row for row in rows if row[0] == key]
@@ -66,7 +79,9 @@ def test_a_hot_group_of_crowded_values_is_spread_over_tasks(spark, monkeypatch):
 def test_as_of_join(spark, monkeypatch, max_broadcast_states):
     monkeypatch.setattr(as_of, "MAX_BROADCAST_STATES", max_broadcast_states)
     first, second, instant = utc(2025, 1, 1), utc(2025, 2, 1), timedelta(microseconds=1)
-    history = table(spark, "since TIMESTAMP, v INT, note STRING", [(first, 9, "a"), (second, 2, None), (second, 1, "c")])
+    history = table(
+        spark, "since TIMESTAMP, v INT, note STRING", [(first, 9, "a"), (second, 2, None), (second, 1, "c")]
+    )
     times = [first - instant, first, second - instant, second, second, utc(2030, 1, 1)]
     events = table(spark, "id INT, at TIMESTAMP", enumerate(times))
     expected = [(0, None, None), (1, 9, "a"), (2, 9, "a"), (3, 2, None), (4, 2, None), (5, 2, None)]

@@ -100,7 +100,9 @@ def test_partitioned_folders_are_read_in_their_own_format(spark, tmp_path):
     rows.write.partitionBy("day").parquet(str(tmp_path / "columnar"))
     rows.write.partitionBy("day").csv(str(tmp_path / "text"), header=True)
     for name in ("columnar", "text"):
-        assert_rows(read_rows(spark, str(tmp_path / name), {"id": "bigint"}).select("id"), rows_of(rows.select("id")))
+        assert_rows(
+            read_rows(spark, str(tmp_path / name), {"id": "bigint"}).select("id"), rows_of(rows.select("id"))
+        )
 
 
 class TestKeyedTable:

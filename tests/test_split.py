@@ -14,7 +14,8 @@ SCHEMA = "id BIGINT, x DOUBLE, label INT"
 
 def test_the_key_alone_decides_the_side(spark):
     def side(key: int) -> str:
-        return "train" if int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 10000 < 8000 else "valid"
+        digest = hashlib.md5(f"42:{key}".encode()).hexdigest()
+        return "train" if int(digest[:8], 16) % 10000 < 8000 else "valid"
 
     keys = [*range(-50, 200), 7, 7, 2**63 - 1]
     rows = table(spark, SCHEMA, [(key, 1.0, 0) for key in keys]).repartition(5)
@@ -23,7 +24,8 @@ def test_the_key_alone_decides_the_side(spark):
 
 def test_rows_that_cannot_be_learned_from_are_excluded(spark):
     rows = [(None, 1.0, 1), (1, math.inf, 1), (1, math.nan, 1), (1, None, 1), (1, 1.0, None), (1, 1.0, 2)]
-    assert set(rows_of(split_examples(table(spark, SCHEMA, rows), ["x"], "id").select("side"))) == {("excluded",)}
+    sides = split_examples(table(spark, SCHEMA, rows), ["x"], "id").select("side")
+    assert set(rows_of(sides)) == {("excluded",)}
 
 
 def test_without_a_key_copies_are_drawn_one_by_one(spark):
@@ -33,7 +35,9 @@ def test_without_a_key_copies_are_drawn_one_by_one(spark):
 
 def test_the_random_split_is_complete_repeatable_and_even(spark, medium_dir):
     rows = rows_of(random_split(spark, medium_dir))
-    passengers = read_table(spark, medium_dir, "passengers_train").select("passenger_id", "survived", "pclass")
+    passengers = read_table(spark, medium_dir, "passengers_train").select(
+        "passenger_id", "survived", "pclass"
+    )
     assert [row[:3] for row in rows] == rows_of(passengers)
     assert rows == rows_of(random_split(spark, medium_dir))
 

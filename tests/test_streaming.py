@@ -62,16 +62,25 @@ def model(spark, awkward_dir):
 
 def test_serving(spark, arrivals):
     registry = Registry.from_tables(spark, arrivals.data_dir, FEATURES)
-    arrivals.run(lambda rows: serving.serve(rows, registry, MODEL_NAME, arrivals.output_dir), "score_requests")
+    arrivals.run(
+        lambda rows: serving.serve(rows, registry, MODEL_NAME, arrivals.output_dir), "score_requests"
+    )
     answers = serving.read_answers(spark, arrivals.output_dir)
-    arrivals.check(answers.select("request_id", "received_at", "accepted", "version_no", "prediction", "prediction_label"), "serve_stream_job")
+    arrivals.check(
+        answers.select(
+            "request_id", "received_at", "accepted", "version_no", "prediction", "prediction_label"
+        ),
+        "serve_stream_job",
+    )
     assert answers.where("accepted = (errors IS NOT NULL)").isEmpty()
 
 
 def test_serving_without_a_champion_fails_at_start(spark, arrivals):
     registry = Registry.from_tables(spark, arrivals.data_dir, FEATURES)
     with pytest.raises(ModelNotFoundError):
-        arrivals.run(lambda rows: serving.serve(rows, registry, "name_0", arrivals.output_dir), "score_requests")
+        arrivals.run(
+            lambda rows: serving.serve(rows, registry, "name_0", arrivals.output_dir), "score_requests"
+        )
 
 
 def test_serving_once(spark, arrivals, model):
@@ -88,7 +97,10 @@ def test_preprocessing(spark, arrivals):
 
 def test_prediction_upserts(spark, arrivals, model):
     start = read_table(spark, arrivals.data_dir, "passengers_test")
-    arrivals.run(lambda files: deliveries.update_predictions(files, start, model, arrivals.output_dir), "manifest_files")
+    arrivals.run(
+        lambda files: deliveries.update_predictions(files, start, model, arrivals.output_dir),
+        "manifest_files",
+    )
     predictions = deliveries.prediction_table(spark, arrivals.output_dir).read()
     arrivals.check(predictions.drop("delivered_at", "line_no"), "stream_prediction_upsert")
 
@@ -99,7 +111,9 @@ def test_hourly_counts(spark, arrivals, model):
 
 
 def test_daily_drift(spark, arrivals, tmp_path):
-    profile = store_baseline(read_table(spark, arrivals.data_dir, "passengers_train"), str(tmp_path / "baseline"))
+    profile = store_baseline(
+        read_table(spark, arrivals.data_dir, "passengers_train"), str(tmp_path / "baseline")
+    )
     arrivals.run(lambda rows: monitoring.watch_drift(rows, profile, arrivals.output_dir), "score_requests")
     arrivals.check(monitoring.drift_table(spark, arrivals.output_dir).read(), "stream_drift_daily")
 
@@ -119,7 +133,9 @@ def test_pairing_with_outcomes(spark, arrivals, model):
 
 def test_live_f1(spark, arrivals, model):
     requests = read_table(spark, arrivals.data_dir, "score_requests")
-    arrivals.run(lambda reports: outcomes.track_f1(requests, reports, model, arrivals.output_dir), "request_outcomes")
+    arrivals.run(
+        lambda reports: outcomes.track_f1(requests, reports, model, arrivals.output_dir), "request_outcomes"
+    )
     arrivals.check(outcomes.daily_f1_table(spark, arrivals.output_dir).read(), "stream_live_f1")
 
 
@@ -135,7 +151,10 @@ def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(deliveries.read_features(spark, output_dir).select("dataset", "passenger_id"), [("train", 1), ("train", 2)])
+    assert_rows(
+        deliveries.read_features(spark, output_dir).select("dataset", "passenger_id"),
+        [("train", 1), ("train", 2)],
+    )
 
 
 def test_a_replay_has_several_batches_and_leaves_the_settings_alone(spark, small_dir, tmp_path):
