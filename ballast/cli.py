@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -19,6 +18,7 @@ from ballast.plans.promote import register_and_promote
 from ballast.plans.serve import serve_requests
 from ballast.plans.train import train
 from ballast.plans.workflow import run_workflow
+from ballast.queries import all_queries
 from ballast.session import session_builder
 from ballast.sources.model_store import ModelStore
 from ballast.sources.registry import RegistryFolder
@@ -30,6 +30,7 @@ Arguments = argparse.Namespace
 
 _ALGORITHMS = {candidate.algorithm: candidate for candidate in CANDIDATES}
 _OPTIONS = {
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--label": {"default": passengers.LABEL, "help": "the label column"},
     "--model-name": {"default": passengers.MODEL_NAME, "help": "the name in the registry"},
     "--algorithms": {"nargs": "+", "choices": list(_ALGORITHMS), "default": list(_ALGORITHMS)},
@@ -102,9 +103,7 @@ def _drift(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run one of ballast.queries, such as metrics.roc_auc, on a data folder."""
-    module, _, function = args.name.rpartition(".")
-    query = getattr(importlib.import_module(f"ballast.queries.{module}"), function)
-    _deliver(query(spark, args.data_dir), args)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
 # Each job with its positional arguments and its options.

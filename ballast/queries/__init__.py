@@ -4,3 +4,25 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. The
 tables that :mod:`ballast.sources.tables` declares. A query that writes does so in a new folder
 under ``spark.checkpoint.dir``, and returns what it wrote.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_NO_QUERIES = ("inputs", "sql")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query under the name ``<module>.<function>``."""
+    found = {}
+    for name in (entry.name for entry in pkgutil.iter_modules(__path__) if entry.name not in _NO_QUERIES):
+        module = importlib.import_module(f"{__name__}.{name}")
+        for function_name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not function_name.startswith("_"):
+                found[f"{name}.{function_name}"] = function
+    return found

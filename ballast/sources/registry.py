@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ballast.operators import promotion
 from ballast.operators.models import FittedPipeline, Model
 from ballast.operators.selection import FINISHED
+from ballast.sources import files
 from ballast.sources.keyed_table import KeyedTable
 from ballast.sources.model_store import ModelNotFoundError, ModelStore
 from ballast.sources.tables import SCHEMAS, local_table, read_table
@@ -76,7 +77,8 @@ class RegistryFolder:
 
     def __init__(self, spark: SparkSession, path: str, models: ModelStore | None = None) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        # Runs record where their models lie, and are read by jobs that start elsewhere.
+        self.path = files.absolute(spark, path).rstrip("/")
         self.models = models or ModelStore(spark)
         self.versions = KeyedTable(
             spark, f"{self.path}/versions", SCHEMAS["model_versions"], ["model_name", "version_no"]

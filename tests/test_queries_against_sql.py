@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -17,16 +14,10 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, foreign_settings, lowered_size_checks
 
 _STATED = {path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql")}
-_MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-    if module.name not in ("inputs", "sql")
-]
 QUERIES = [
-    pytest.param(function, id=name)
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if name in _STATED and function.__module__ == module.__name__
+    pytest.param(query, id=query.__name__)
+    for query in queries.all_queries().values()
+    if query.__name__ in _STATED
 ]
 
 

@@ -107,3 +107,8 @@ def test_the_served_model_is_the_newest_production_version(folder):
     )
     with pytest.raises(ModelNotFoundError):
         folder.read().production("name_0")
+
+
+def test_models_are_recorded_under_a_path_that_holds_from_any_working_folder(spark):
+    assert RegistryFolder(spark, "some/registry/").path.startswith("file:/")
+    assert RegistryFolder(spark, "/some/registry/").path == "/some/registry"
