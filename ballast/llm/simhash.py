@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import string
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 from operator import add
 
@@ -131,11 +131,10 @@ def _links(distinct: DataFrame, n_distinct: int, max_distance: int, block_size:
     )
     n_groups = max(distinct.sparkSession.sparkContext.defaultParallelism, n_distinct // _FINGERPRINTS_PER_GROUP)
     groups = tiles.select(bucket(n_groups, *_TILE).alias("group"), *_TILE, "fingerprint", "node").groupBy("group")
-    link = partial(_link_tiles, max_distance)
-    return groups.applyInArrow(lambda table: link(table), "a LONG, b LONG")
+    return groups.applyInArrow(lambda table: _link_tiles(table, max_distance), "a LONG, b LONG")
 
 
-def _link_tiles(max_distance: int, table: pa.Table) -> pa.Table:
+def _link_tiles(table: pa.Table, max_distance: int) -> pa.Table:
     table = table.sort_by([(name, "ascending") for name in _TILE])
     opens = np.any([opens_run(table[name].to_numpy()) for name in _TILE], axis=0)
     tile, bounds = np.cumsum(opens), np.append(np.flatnonzero(opens), len(opens))

@@ -16,6 +16,7 @@ Hashes only route text. Every removal rests on a comparison of the bytes themsel
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,11 +73,17 @@ def remove_repeated_passages(
 
     # All three passes over the documents read this one shuffle.
     parts = texts.withColumn("part", bucket(n_parts, "id")).repartition("part")
-    counts = parts.groupBy("part").applyInArrow(steps.count_anchors, _COUNTS)
-    shared = counts.groupBy("receiver").applyInArrow(steps.find_shared_anchors, _SHARED)
-    pieces = parts.groupBy("part").cogroup(shared.groupBy("receiver")).applyInArrow(steps.send_pieces, _PIECES)
-    repeats = pieces.groupBy("receiver").applyInArrow(steps.find_repeats, _REPEATS)
-    result = parts.groupBy("part").cogroup(repeats.groupBy("receiver")).applyInArrow(steps.cut_out, _RESULT)
+
+    def in_lanes(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return parcels.groupBy("receiver").applyInArrow(lambda received: step(received), schema)
+
+    def in_parts(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        both = parts.groupBy("part").cogroup(parcels.groupBy("receiver"))
+        return both.applyInArrow(lambda part, received: step(part, received), schema)
+
+    counts = parts.groupBy("part").applyInArrow(lambda part: steps.count_anchors(part), _COUNTS)
+    pieces = in_parts(in_lanes(counts, steps.find_shared_anchors, _SHARED), steps.send_pieces, _PIECES)
+    result = in_parts(in_lanes(pieces, steps.find_repeats, _REPEATS), steps.cut_out, _RESULT)
     return result.withColumnRenamed("id", id_col)
 
 
