@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.llm.arrays import flat_bytes
@@ -56,16 +56,14 @@ def fit_language_model(
 
     start = bucket(F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1, "text") + 1
     excerpts = known.select("lang", F.col("text").substr(start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("text"))
-    # Equal texts tie in a dense rank, so a large group of copies takes one place.
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    # Each place keeps the excerpt of smallest hash among those that fall on it, so copies take one.
     drawn = (
         excerpts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        .withColumn("place", place)
-        .where(F.col("place") <= 2 * share // _EXCERPT_CHARS + 1)
-        .distinct()
+        .groupBy("lang", bucket(2 * share // _EXCERPT_CHARS + 1, "text").alias("place"))
+        .agg(F.min(F.struct(F.hash("text"), "text"))["text"].alias("text"))
     )
     texts = {}
-    for row in sorted(drawn.collect(), key=lambda row: (row.lang, row.place)):
+    for row in sorted(drawn.collect()):
         texts.setdefault(row.lang, []).append(row.text)
     references = [_normalized(pa.array([" ".join(parts)]))[0].tobytes()[:share] for parts in texts.values()]
     return LanguageModel(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-import numpy as np
 
 from ballast.llm.arrays import offsets_of
 from ballast.llm.cross_parsing import in_segments, phrase_counter
@@ -30,7 +30,8 @@ def test_phrase_counts_equal_greedy_substring_search(reference, texts):
     reference, texts = reference.encode(), [text.encode() for text in texts]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(np.array([len(text) for text in texts], int))
     segments, owner = in_segments(data, offsets, 16)
-    expected = [(i, n_phrases(text[at : at + 16], reference)) for i, text in enumerate(texts) for at in range(0, len(text), 16)]
+    cuts = [(i, text[at : at + 16]) for i, text in enumerate(texts) for at in range(0, len(text), 16)]
+    expected = [(i, n_phrases(segment, reference)) for i, segment in cuts]
     assert list(zip(owner, phrase_counter(reference).count(segments))) == expected
 
 
