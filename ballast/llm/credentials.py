@@ -107,24 +107,34 @@ def scan_secrets(docs: DataFrame, *, reach: int = 256, text_col: str = "text") -
 
 
 def redact_secrets(
-    docs: DataFrame, *, placeholder: str = "[REDACTED]", reach: int = 256, text_col: str = "text"
+    docs: DataFrame,
+    *,
+    placeholder: str = "[REDACTED]",
+    reach: int = 256,
+    text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """All rows, with each stretch that :func:`scan_secrets` reports replaced by the placeholder.
 
-    Texts without a secret, null ones included, and all other columns are unchanged.
+    A row that changes gets its new number of code points in ``length_col``. Rows without a secret,
+    null texts included, and all other columns are unchanged.
     """
 
     def redact(texts: pa.Array) -> list[list]:
         changed = [None] * len(texts)
         for row in _triggered(texts):
             text = texts[row].as_py()
-            changed[row] = _replaced(text, find_secrets(text, reach), placeholder)
+            if spans := find_secrets(text, reach):
+                changed[row] = _replaced(text, spans, placeholder)
         return [changed]
 
-    packed = docs.select(F.struct("*").alias("row"))
-    text = F.col("row")[text_col]
-    redacted = with_computed(packed, "changed STRING", redact, text)
-    return redacted.select(F.col("row").withField(text_col, F.coalesce("changed", text)).alias("row")).select("row.*")
+    before = F.col("row")
+    redacted = with_computed(docs.select(F.struct("*").alias("row")), "changed STRING", redact, before[text_col])
+    after = before.withField(text_col, F.coalesce("changed", before[text_col]))
+    if length_col:
+        length = F.length("changed").cast(docs.schema[length_col].dataType)
+        after = after.withField(length_col, F.coalesce(length, before[length_col]))
+    return redacted.select(after.alias("row")).select("row.*")
 
 
 def find_secrets(text: str, reach: int) -> list[tuple[str, int, int]]:

@@ -9,6 +9,7 @@ import pytest
 
 from ballast.llm.credentials import BASE_KINDS, find_secrets, redact_secrets, scan_secrets
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.support import assert_rows, table
 
 ACCESS, HEX, RANDOM_WORD = "AKIA" + "MADEUP0" * 3, "0123abcd" * 3, "MadeUp0/" * 5
 
@@ -27,7 +28,9 @@ def plain_scan(text: str) -> list[tuple[str, int, int]]:
 
 def test_certain_spans_equal_a_plain_scan(spark):
     chance = random.Random(0)
-    pieces = ["token", "API_KEY", "toKen", "paſſwd", "=", ": ", '"', " ", "\n", "é😀", "AKIA", "MADEUP00", "0123abcd"]
+    # The Kelvin sign and the long s are letters only to a scan that folds case too widely.
+    pieces = ["token", "API_KEY", "to\u212aen", "pa\u017f\u017fwd", "=", ": ", '"', " ", "\n", "é😀"]
+    pieces += ["AKIA", "MADEUP00", "0123abcd"]
     texts = ["".join(chance.choices(pieces, [2, 1, 1, 1, 3, 2, 1, 2, 1, 1, 2, 6, 9], k=40)) for _ in range(500)]
     texts += [*ODD_TEXTS, f"{prose(0, 50_000)} {HEX}", "token:token:abcdef", ACCESS[:19], HEX[:23], HEX, HEX]
     result = by_id(scan_secrets(documents(spark, enumerate(texts))))
@@ -76,7 +79,13 @@ def test_redaction_changes_only_the_secrets(spark):
     redacted = redact_secrets(docs)
     assert redacted.schema.simpleString() == docs.schema.simpleString()
     assert redacted.count() == len(texts) + 2
-    assert {key: row.text for key, row in by_id(redacted).items()} == dict(enumerate(texts.values())) | {None: "[REDACTED]"}
+    expected = dict(enumerate(texts.values())) | {None: "[REDACTED]"}
+    assert {key: row.text for key, row in by_id(redacted).items()} == expected
+
+
+def test_the_length_is_counted_anew_only_where_the_text_changed(spark):
+    docs = table(spark, "text STRING, n INT", [(f"é {HEX}", 26), ("clean", 999), ("clean", None)])
+    assert_rows(redact_secrets(docs, length_col="n"), [("é [REDACTED]", 12), ("clean", 999), ("clean", None)])
 
 
 def test_an_empty_table(spark):
