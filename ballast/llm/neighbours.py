@@ -121,7 +121,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     n_ids = pc.list_value_length(shard["ids"]).to_numpy()
     n_taken = np.minimum(n_ids, k + 1)[node]
     ids = pc.list_flatten(shard["ids"]).to_numpy()[ranges(offsets_of(n_ids)[node], n_taken)]
-    pairs = pa.table({"query_id": block["id"].take(np.repeat(query, n_taken)), "id": ids, "score": np.repeat(score, n_taken)})
+    query_ids = block["id"].take(np.repeat(query, n_taken))
+    pairs = pa.table({"query_id": query_ids, "id": ids, "score": np.repeat(score, n_taken)})
     best = pairs.filter(pc.field("query_id") != pc.field("id")).group_by(["query_id", "id"], use_threads=False)
     best = best.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
     best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("id", "ascending")])

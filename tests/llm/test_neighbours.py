@@ -32,7 +32,8 @@ def test_recall_against_brute_force(spark, shape):
     if shape == "sphere":
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     else:
-        vectors = (vectors + 3 * chance.normal(size=(30, 48))[np.arange(4000) % 30]) * chance.lognormal(0, 0.5, (4000, 1))
+        vectors += 3 * chance.normal(size=(30, 48))[np.arange(4000) % 30]
+        vectors *= chance.lognormal(0, 0.5, (4000, 1))
     found = search(spark, list(enumerate(vectors.tolist())), 20, "vec_id % 20 = 0", shard_size=2000, block_size=80)
 
     recalls = []

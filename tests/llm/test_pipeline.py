@@ -73,7 +73,8 @@ def test_an_empty_corpus(spark, tmp_path):
 def test_queries_account_for_every_document(spark, small_dir, query, columns):
     result = query(spark, small_dir)
     assert ", ".join(map(" ".join, result.dtypes)).startswith(f"doc_id bigint, {columns}")
-    assert {row.doc_id for row in result.collect()} == {row.doc_id for row in read_table(spark, small_dir, "documents").collect()}
+    docs = read_table(spark, small_dir, "documents")
+    assert {row.doc_id for row in result.collect()} == {row.doc_id for row in docs.collect()}
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, medium_dir):
@@ -90,4 +91,5 @@ def test_pages_and_embeddings_of_the_sample_tables(spark, small_dir):
     assert len(pages) == read_table(spark, small_dir, "pages").count()
     assert all(0 < row.n_chars == len(row.text) and "©" not in row.text for row in pages)
     ranks = Counter(row.rank for row in queries.graph_neighbours(spark, small_dir).collect())
-    assert ranks == dict.fromkeys(range(1, 21), read_table(spark, small_dir, "embeddings").where("vec_id % 20 = 0").count())
+    n_queries = read_table(spark, small_dir, "embeddings").where("vec_id % 20 = 0").count()
+    assert ranks == dict.fromkeys(range(1, 21), n_queries)

@@ -52,11 +52,12 @@ def test_what_a_host_repeats_is_removed_from_that_host_alone(spark, monkeypatch,
         expected.append(text)
 
     for i in range(10):
-        body, extra = prose(i, 30), "<p>Seen twice</p>" * (i < 2)
-        add(f"https://{'PLAIN' if i % 2 else 'plain'}.example:80/{i}", f"{blurb}<p>{body}</p>{extra}", body + " Seen twice" * (i < 2))
+        body, host = prose(i, 30), "PLAIN" if i % 2 else "plain"
+        extra = " Seen twice" * (i < 2)
+        add(f"https://{host}.example:80/{i}", f"{blurb}<p>{body}</p><p>{extra}</p>", body + extra)
         # In articles, a line on every page goes, and a line on half of them stays.
-        licence = "<p>Free to copy</p>" * (i % 2)
-        add(f"//blog.example/{i}", f"<article><p>{body}</p>{licence}<p>Tell a friend</p></article>", body + " Free to copy" * (i % 2))
+        licence = " Free to copy" * (i % 2)
+        add(f"//blog.example/{i}", f"<article><p>{body}<p>{licence}<p>Tell a friend</article>", body + licence)
         add(f"http://mirror.example/{i}", f"<nav>{i}</nav><p>One page, many addresses</p>", "One page, many addresses")
         add(None if i % 2 else "no host", f"{blurb}<p>{body}</p>", f"All about us {body}")
     add("http://small.example/", f"{blurb}<p>Alone</p>", "All about us Alone")

@@ -18,7 +18,8 @@ from ballast.llm.suffix_array import common_prefixes, first_owners, suffix_array
 from ballast.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, prose
 
-BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b" ", b"a" * 20, b"\0" * 9, b"abab"]), max_size=40).map(b"".join)
+CHUNKS = st.sampled_from([b"\0", b"a", b"\xff", b" ", b"a" * 20, b"\0" * 9, b"abab"])
+BYTES = st.lists(CHUNKS, max_size=40).map(b"".join)
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -72,11 +73,15 @@ def test_pieces_hold_every_window_once_and_equal_windows_share_an_anchor(texts,
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [{"span": 50}, {"span": 50, "part_bytes": 9_000, "shard_bytes": 700, "hot_documents": 5}, {"span": 17, "part_bytes": 30_000}],
+    "sizes",
+    [
+        {"span": 50},
+        {"span": 50, "part_bytes": 9_000, "shard_bytes": 700, "hot_documents": 5},
+        {"span": 17, "part_bytes": 30_000},
+    ],
     ids=["one part", "many parts, shards and hot anchors", "short span"],
 )
-def test_removal_equals_brute_force(spark, settings):
+def test_removal_equals_brute_force(spark, sizes):
     chance, shared = random.Random(0), prose(0, 400, "abcdeé😀")
     cuts = [sorted(chance.sample(range(len(shared)), 2)) for _ in range(60)]
     texts = [f"{prose(i, 9)}{shared[a : min(b, a + 120)]}{prose(-i, 9)}" for i, (a, b) in enumerate(cuts, 1)]
@@ -87,9 +92,9 @@ def test_removal_equals_brute_force(spark, settings):
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
     rows += [(600, prose(97, 30)), (600, prose(97, 30)), (600, shared), (None, prose(97, 30)), (None, prose(96, 30))]
 
-    result = remove_repeated_passages(documents(spark, rows), **settings).collect()
+    result = remove_repeated_passages(documents(spark, rows), **sizes).collect()
     found = Counter((*row[:3], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in result)
-    assert found == brute_force(rows, settings["span"])
+    assert found == brute_force(rows, sizes["span"])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1, 50)), (2, prose(2, 50))]])

@@ -27,8 +27,9 @@ def insulting(seed: int, n_words: int) -> str:
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: values + chance.normal(0, 0.3, values.shape) for name, values in initial_weights(3, 2, chance).items()}
-    inputs, present, by_logit = chance.normal(size=(5, 4, 3)), np.arange(5)[:, None] < [5, 3, 1, 4], chance.normal(size=4)
+    weights = {name: chance.normal(0, 0.6, values.shape) for name, values in initial_weights(3, 2, chance).items()}
+    inputs, by_logit = chance.normal(size=(5, 4, 3)), chance.normal(size=4)
+    present = np.arange(5)[:, None] < [5, 3, 1, 4]
     by_weight, by_inputs = Pass(weights, inputs, present, learning=True).gradients(by_logit)
     for values, gradient in [(inputs, by_inputs), *((weights[name], by_weight[name]) for name in weights)]:
         for at in np.ndindex(values.shape):
@@ -47,7 +48,8 @@ def test_windows_overlap_and_cover_each_text_alone(n_words):
     names = [[tokens.words[i].as_py() for i in window if i >= 0] for window in windows.T]
     assert names[0] == [""] and names[offsets[2] :] == [["next", "text"]]
     own = names[offsets[1] : offsets[2]]
-    assert own == [[f"w{i}" for i in range(at, min(at + WINDOW, n_words))] for at in range(0, len(own) * STRIDE, STRIDE)]
+    starts = range(0, len(own) * STRIDE, STRIDE)
+    assert own == [[f"w{i}" for i in range(at, min(at + WINDOW, n_words))] for at in starts]
     assert own[-1][-1] == f"w{n_words - 1}"
 
 
