@@ -9,7 +9,12 @@ from __future__ import annotations
 from ballast.functions.sql_text import literal
 
 # The quantifiers are possessive, so a very long field neither backtracks nor fills the stack.
-_FIELD_AND_COMMA = literal(r'\G("(?:[^"]++|"")*+"|[^",]*+),')
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# Quotes that close within a field, as in Joe "Red" Smith, are part of its text.
+_FIELD = rf'(?:{_QUOTED})?+(?:[^",]++|"[^",]*+")*+'
+_FIELD_AND_COMMA = literal(rf"\G({_FIELD}),")
+_WHOLLY_QUOTED = literal(rf"\A{_QUOTED}\z")
+_CLOSED_LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _WHOLE_NUMBER = literal(r"\A[+-]?[0-9]++\z")
 _DECIMAL_NUMBER = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
 
@@ -34,10 +39,16 @@ def well_quoted_sql(line: str, raw_fields: str) -> str:
     return f"(concat_ws(',', {raw_fields}) = {line})"
 
 
+def leaves_a_quote_open_sql(line: str) -> str:
+    """Whether a quoted value may go on in the next line."""
+    return f"""(contains({line}, '"') AND NOT {line} RLIKE {_CLOSED_LINE})"""
+
+
 def unquoted_sql(raw_field: str) -> str:
     """A field's text: outer quotes dropped, doubled quotes made single, nothing trimmed."""
     inner = f"substring({raw_field}, 2, length({raw_field}) - 2)"
-    return f"""IF(startswith({raw_field}, '"'), replace({inner}, '""', '"'), {raw_field})"""
+    is_quoted = f"""startswith({raw_field}, '"') AND {raw_field} RLIKE {_WHOLLY_QUOTED}"""
+    return f"""IF({is_quoted}, replace({inner}, '""', '"'), {raw_field})"""
 
 
 def typed_sql(text: str, dtype: str) -> str:

@@ -1,7 +1,8 @@
 """CSV files held as rows (``file_id``, ``delivered_at``, ``csv_text``), each with its own header.
 
 Line 1 is the header, and columns are matched by exact name. Fields are separated by commas, may
-be double-quoted and are never trimmed. A value cannot span lines.
+be double-quoted and are never trimmed. Quotes that close inside a field are text. A value cannot
+span lines.
 """
 
 from __future__ import annotations
@@ -112,36 +113,31 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Badly shaped lines and repeats of the header are left out. Without values a column is text.
     """
-    headed = _with_header(files)
-    columns = headed.select("file_id", F.posexplode("header").alias("position", "column_name"))
     # A header is as unbounded as any line, so lines are compared with its digest, not a copy.
-    lines = _data_lines(
-        headed.selectExpr(
-            "file_id", "csv_text", "size(header) AS n_columns", "xxhash64(header_line) AS header_digest"
-        )
+    headed = _with_header(files).selectExpr(
+        "file_id", "csv_text", "size(header) AS n_columns", "xxhash64(header_line) AS header_digest"
+    )
+    counted = "well_shaped AND (line_no = 1 OR xxhash64(line) != header_digest)"
+    fields = _data_lines(headed, with_header=True).selectExpr(
+        "file_id", "line_no", f"posexplode(IF({counted}, raw_fields, NULL)) AS (position, raw)"
     )
-    counted = "well_shaped AND xxhash64(line) != header_digest"
-    fields = lines.selectExpr("file_id", f"posexplode(IF({counted}, raw_fields, NULL)) AS (position, raw)")
+    texts = fields.withColumn("field", F.expr(csv_text.unquoted_sql("raw")))
+    texts = texts.withColumn("text", F.expr("IF(line_no > 1, nullif(field, ''), NULL)"))
     first_fit = " ".join(
         f"WHEN {csv_text.typed_sql('text', dtype)} IS NOT NULL THEN {width}"
         for width, dtype in enumerate(_TYPES_NARROWEST_FIRST)
     )
-    seen = (
-        fields.withColumn("text", F.expr(f"nullif({csv_text.unquoted_sql('raw')}, '')"))
-        .groupBy("file_id", "position")
-        .agg(
-            F.expr(f"max(CASE {first_fit} END) AS width"),
-            F.count("text").alias("n_values"),
-            F.expr("count_if(text IS NULL) AS n_empty"),
-        )
+    # Only the header's own row has a name, so each column is one group of values and one of its name.
+    named = texts.groupBy("file_id", "position", F.expr("IF(line_no = 1, field, NULL) AS name")).agg(
+        F.expr(f"max(CASE {first_fit} END) AS width"),
+        F.count("text").alias("n_values"),
+        F.expr("count_if(line_no > 1 AND text IS NULL) AS n_empty"),
     )
-    inferred = F.get(F.lit(list(_TYPES_NARROWEST_FIRST)), F.col("width"))
-    return columns.join(seen, ["file_id", "position"], "left").select(
-        "file_id",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
+    inferred = F.get(F.lit(list(_TYPES_NARROWEST_FIRST)), F.max("width"))
+    return named.groupBy("file_id", (F.col("position") + 1).alias("column_no")).agg(
+        F.max("name").alias("column_name"),
         F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_values", "n_empty")),
+        *(F.sum(name).alias(name) for name in ("n_values", "n_empty")),
     )
 
 
@@ -155,7 +151,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
+def _data_lines(files: DataFrame, with_header: bool = False) -> DataFrame:
     """Replace ``csv_text`` by ``line_no``, ``line``, ``raw_fields`` and ``well_shaped``.
 
     The lines of a large file are dealt out before they are parsed; others are not shuffled.
@@ -164,7 +160,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
     def lines_of(some: DataFrame) -> DataFrame:
         lines = some.selectExpr(*keep, f"posexplode({csv_text.lines_sql('csv_text')}) AS (i, line)")
-        return lines.where("i > 0 AND line != ''").selectExpr(*keep, "i + 1 AS line_no", "line")
+        wanted = lines.where(f"i >= {0 if with_header else 1} AND line != ''")
+        return wanted.selectExpr(*keep, "i + 1 AS line_no", "line")
 
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
     dealt_out = lines_of(files.where(is_large)).repartition("file_id", "line_no")

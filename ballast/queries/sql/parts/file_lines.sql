@@ -6,9 +6,9 @@ WITH lines AS (
 split AS (
     SELECT
         *,
-        CASE WHEN line != '' AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
-            CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
+        CASE WHEN line != '' AND regexp_full_match(line || ',', '(("([^"]|"")*")?([^",]|"[^",]*")*,)+') THEN [
+            CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END
+            FOR field IN regexp_extract_all(line || ',', '((?:"(?:[^"]|"")*")?(?:[^",]|"[^",]*")*),', 1)
         ] END AS fields
     FROM lines
 )
