@@ -18,6 +18,15 @@ _NUMBER = literal(r"\A *+-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?
 _PLAIN_PAIR = r' *+"\w{1,64}+" *+: *+-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,20}+)?+ *+'
 _PLAIN_OBJECT = literal(rf"\A\{{{_PLAIN_PAIR}(?:,{_PLAIN_PAIR})*+\}}\z")
 _SEAL = "__seal"
+# The strings "true" and "false", with any of their letters escaped.
+_SPELLINGS = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in word) for word in ("true", "false"))
+_QUOTED_BOOLEAN = literal(f'"(?:{"|".join(_SPELLINGS)})"')
+# The parser refuses numbers of over 1,000 characters. Group 1 skips to such a value, past all strings.
+_LONG = 900
+_LONG_NUMBER = literal(
+    rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|[-+.eE0-9]{{1,{_LONG}}}+(?![-+.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
 
 def is_plain_sql(body: str) -> str:
@@ -38,9 +47,11 @@ def sealed_parse_sql(body: str, names: Sequence[str]) -> str:
     is only reached if exactly one value comes before it.
 
     Fields are read as text, where the string ``"true"`` would look like the boolean, so the two
-    quoted words are first replaced by another string that is no number either.
+    quoted words are first replaced by another string that is no number either. Very long numbers
+    are put in quotes, which means the same for a field.
     """
-    masked = f"""replace(replace({body}, '"true"', '"?"'), '"false"', '"?"')"""
+    short = f"""IF(length({body}) > {_LONG}, regexp_replace({body}, {_LONG_NUMBER}, '$1"$2"'), {body})"""
+    masked = f"""regexp_replace({short}, {_QUOTED_BOOLEAN}, '"?"')"""
     sealed = f"""concat('{{"items":[', {masked}, ',{{"{_SEAL}":"', xxhash64({body}), '"}}]}}')"""
     fields = ", ".join(f"{quoted(name)}: STRING" for name in (*names, _SEAL))
     schema = f"items ARRAY<STRUCT<{fields}>>, corrupt STRING"

@@ -28,6 +28,14 @@ VERDICTS = {
     body_with_text("Fare", "1e999"): "Fare",
     GOOD.replace("Embarked", "embarked"): "Embarked",
     "{}": ",".join(GOOD_BODY),
+    body_with_text("Sex", r'"tru\u0065"'): "Sex",
+    body_with_text("Sex", r'"fa\u006Cse"'): "Sex",
+    body_with_text("extra", "7" * 1200): "",
+    body_with_text("extra", f'[-1, "{"7" * 1200}, \\"", {{"a": 0.{"7" * 1200}e-3 }}]'): "",
+    body_with_text("Pclass", "2." + "0" * 1200): "",
+    body_with_text("Fare", "7" * 1200): "Fare",
+    body_with_text("extra", "0" + "7" * 1200): "body",
+    GOOD[:-1] + f', {"7" * 1200}: 1}}': "body",
     **dict.fromkeys([None, "", "null", f"[{GOOD}]", GOOD[:-1], f"{GOOD} x", f"{GOOD},{GOOD}"], "body"),
     **dict.fromkeys([GOOD.replace('"', "'"), body_with_text("Age", "NaN"), GOOD[:-1] + ",}"], "body"),
 }
