@@ -81,15 +81,29 @@ def gate(challengers: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFr
 
 
 def against_champions(candidates: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``champion_auc`` and a ``verdict`` to candidates that have an ``auc`` and a ``std_error``.
+    """Add ``champion_auc``, ``noise`` and a ``verdict`` to the rows of :func:`auc_with_error`.
 
     The gate promotes on any gain. Here a candidate is ``better`` or ``worse`` only if the gap
-    exceeds its own sampling noise, and else ``unclear``. The verdict is null if a figure is missing.
+    exceeds the ``noise`` of its own sample, and else ``unclear``. The verdict is null if a figure is
+    missing. The champion's AUC counts as exact, because the size of its sample is not recorded.
+
+    A sample that is perfectly separated, or constant, shows no error however small it is. So the
+    error is at least that of an equally good candidate on as many rows (Hanley and McNeil 1982, in
+    Newcombe's symmetric form).
     """
     standing = champions(versions, runs).select("model_name", "champion_auc")
-    gap, noise = F.col("auc") - F.col("champion_auc"), _NOISE_MARGIN * F.col("std_error")
+    auc, n_positive, n_negative = F.col("champion_auc"), F.col("n_positive"), F.col("n_negative")
+    overlap = F.try_divide(1 - auc, 2 - auc) + F.try_divide(auc, 1 + auc)
+    spread = auc * (1 - auc) * (1 + ((n_positive + n_negative) / 2 - 1) * overlap)
+    if_equal = F.sqrt(F.greatest(F.try_divide(spread, n_positive.cast("double") * n_negative), F.lit(0.0)))
+    is_measured = F.col("std_error").isNotNull() & auc.isNotNull()
+    gap, noise = F.col("auc") - auc, F.col("noise")
     verdict = F.when(gap > noise, "better").when(gap < -noise, "worse").when(gap <= noise, "unclear")
-    return candidates.join(standing, "model_name", "left").withColumn("verdict", verdict)
+    return (
+        candidates.join(standing, "model_name", "left")
+        .withColumn("noise", F.when(is_measured, _NOISE_MARGIN * F.greatest("std_error", if_equal)))
+        .withColumn("verdict", verdict)
+    )
 
 
 def registry_changes(decisions: DataFrame, versions: DataFrame) -> DataFrame:

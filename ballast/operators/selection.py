@@ -80,7 +80,7 @@ def algorithm_leaderboard(runs: DataFrame) -> DataFrame:
             F.sum("n_runs").alias("n_runs"),
             F.expr("count_if(best.run_id = run_id) AS n_wins"),
             F.expr("sum(n_runs * auc) / sum(n_runs) AS mean_auc"),
-            F.expr("sum(n_runs * (val_auc - auc)) / sum(n_runs) AS mean_gap"),
+            F.expr("sum(n_runs * greatest(val_auc - auc, 0)) / sum(n_runs) AS mean_gap"),
         )
     )
 

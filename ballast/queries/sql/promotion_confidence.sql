@@ -23,14 +23,26 @@ errors AS (
         ) AS std_error
     FROM shares
     GROUP BY ALL
+),
+margins AS (
+    SELECT
+        model_name, algorithm, n_positive, n_negative, auc, std_error, champion_auc,
+        champion_auc * (1 - champion_auc) / nullif(n_positive * n_negative, 0) * (
+            1 + ((n_positive + n_negative) / 2 - 1)
+            * ((1 - champion_auc) / (2 - champion_auc) + champion_auc / (1 + champion_auc))
+        ) AS variance_if_equal,
+        CASE WHEN std_error + champion_auc IS NOT NULL
+            THEN 1.96 * sqrt(greatest(std_error ** 2, variance_if_equal))
+        END AS noise
+    FROM {{roc_auc}}
+    LEFT JOIN errors USING (model_name, algorithm)
+    LEFT JOIN {{champion_lookup}} USING (model_name)
 )
 SELECT
-    model_name, algorithm, n_positive, n_negative, auc, std_error, champion_auc,
+    * EXCLUDE (variance_if_equal),
     CASE
-        WHEN abs(auc - champion_auc) <= 1.96 * std_error THEN 'unclear'
-        WHEN auc > champion_auc AND std_error IS NOT NULL THEN 'better'
-        WHEN auc < champion_auc AND std_error IS NOT NULL THEN 'worse'
+        WHEN abs(auc - champion_auc) <= noise THEN 'unclear'
+        WHEN auc - champion_auc > noise THEN 'better'
+        WHEN champion_auc - auc > noise THEN 'worse'
     END AS verdict
-FROM {{roc_auc}}
-LEFT JOIN errors USING (model_name, algorithm)
-LEFT JOIN {{champion_lookup}} USING (model_name)
+FROM margins
