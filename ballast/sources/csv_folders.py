@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballast.functions.csv_text import leaves_a_quote_open_sql
 from ballast.functions.sql_text import literal, quoted
 from ballast.operators.columns import respell
 from ballast.sources import files
 
+# The rows of a larger file that only one task can parse are dealt out in shares of this size.
+BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def write_csv(rows: DataFrame, path: str, *, n_files: int | None = None) -> None:
     """Write CSV files with a header each, one per task unless ``n_files`` is set.
@@ -18,7 +23,7 @@ def write_csv(rows: DataFrame, path: str, *, n_files: int | None = None) -> None
     They replace an earlier output in the folder. Null is an empty field and the empty string a
     quoted one. Nothing is trimmed.
     """
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path, rows)
     (rows.repartition(n_files) if n_files else rows).write.csv(
         path,
         mode="overwrite",
@@ -35,7 +40,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     *,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
@@ -43,9 +48,12 @@ def read_csv(
     job if a value does not fit; other columns stay text. Without ``types``, Spark infers them
     in an extra pass. Files whose headers differ are an error instead of being read askew.
 
-    A file that may hold line breaks inside values cannot be split between tasks. Pass
-    ``multiline=False`` for large files that hold none.
+    A file with line breaks inside values cannot be split between tasks. Unless ``multiline`` says
+    whether there are any, a parallel scan looks for a line that leaves a quote open. If there is
+    one, each file is parsed by one task, and the rows of large files are dealt out afterwards.
     """
+    if multiline is None:
+        multiline = not spark.read.text(path).where(leaves_a_quote_open_sql("value")).isEmpty()
     rows = spark.read.csv(
         path,
         header=True,
@@ -59,6 +67,9 @@ def read_csv(
         # With the default marker, a quoted empty string would be read as null too.
         nullValue=uuid.uuid4().hex,
     )
+    if multiline:
+        n_tasks = math.ceil(files.size_in_bytes(spark, path) / BYTES_PER_TASK)
+        rows = rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) else rows
     if types is None:
         return rows
     rows = respell(rows, types)
@@ -66,14 +77,25 @@ def read_csv(
 
 
 def read_rows(
-    spark: SparkSession, path: str, types: Mapping[str, str], *, multiline: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str], *, multiline: bool | None = None
 ) -> DataFrame:
     """Read a job's input: Parquet if the path is or holds Parquet files, else headed CSV."""
-    if (files.first_data_file(spark, path) or "").endswith(".parquet"):
+    if _is_parquet(spark, path):
         return respell(spark.read.parquet(path), types)
     return read_csv(spark, path, types, multiline=multiline)
 
 
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The columns of an input to :func:`read_rows`, as the input itself spells them."""
+    if _is_parquet(spark, path):
+        return spark.read.parquet(path).columns
+    return spark.read.csv(path, header=True, escape='"').columns
+
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return (files.first_data_file(spark, path) or "").endswith(".parquet")
+
+
 def _typed_sql(name: str, dtype: str) -> str:
     text = quoted(name)
     if dtype == "string":

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+import re
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What Spark leaves in a table's folder, also when it is stopped midway, and in a saved model's.
-_TRACES_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*,metadata}"
+# What Spark leaves in a table's folder, also when it is stopped midway.
+_OUTPUT_FILES = "{_SUCCESS,_temporary,part-[0-9][0-9][0-9][0-9][0-9]*,.part-*.crc,._SUCCESS.crc}"
+# The subfolders of a partitioned table and of a saved model.
+_OUTPUT_FOLDERS = "{*=*,metadata,stages,[0-9]*_*_*,data,treesMetadata}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,23 +44,70 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def matches_last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern, in descending order."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    return (matches[i].getPath().toString() for i in reversed(range(len(matches))))
+def is_on_a_file_system(spark: SparkSession, path: str) -> bool:
+    """False for an address such as ``runs:/abc``, whose scheme Spark does not know. No file is read."""
+    try:
+        _locate(spark, path)
+    except IllegalArgumentException:
+        return False
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "UnsupportedFileSystemException":
+            raise
+        return False
+    return True
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    return [match.getPath().getName() for match in _matches(spark, folder, pattern)]
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is free, an empty folder, or an earlier output.
+def require_replaceable(spark: SparkSession, path: str, rows: DataFrame | None = None) -> None:
+    """Fail unless the path is free, or a folder in which every entry is part of an earlier output.
 
-    A mistyped output path then costs an error, and not whatever the folder holds.
+    A mistyped output path then costs an error, and not whatever the folder holds. The folder must
+    not hold the files that ``rows`` come from either.
     """
     system, location = _locate(spark, path)
-    if not system.exists(location) or system.globStatus(_locate(spark, f"{path}/{_TRACES_OF_OUTPUT}")[1]):
+    if not system.exists(location):
         return
-    if system.listStatusIterator(location).hasNext():
-        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+    if not system.getFileStatus(location).isDirectory() or not _holds_only_output(spark, path):
+        raise FileExistsError(f"{path} holds something that is not an earlier output, so it is not replaced")
+    if rows is not None:
+        require_apart(spark, [path], {file.rpartition("/")[0] for file in map(unquote, rows.inputFiles())})
+
+
+def require_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[str]) -> None:
+    """Fail if an output is, or contains, an input or another output, however the paths are spelled."""
+    written = [(path, _canonical(spark, path)) for path in outputs]
+    read = [(path, _canonical(spark, path)) for path in inputs]
+    for number, (output, place) in enumerate(written):
+        for other, other_place in [*read, *written[:number], *written[number + 1 :]]:
+            if other_place.startswith(place):
+                raise FileExistsError(f"writing {output} would destroy {other}, which the job also uses")
+
+
+def _canonical(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    if address.getScheme() == "file":
+        return f"file:{os.path.realpath(address.getPath()).rstrip('/')}/"
+    return f"{address.toString().rstrip('/')}/"
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+    plain = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{plain}/{pattern}")
+    return system.globStatus(location) or []
+
+
+def _holds_only_output(spark: SparkSession, folder: str) -> bool:
+    """Entries are counted by the file system, so a folder of many files takes few calls."""
+    subfolders = _matches(spark, folder, _OUTPUT_FOLDERS)
+    n_known = len(subfolders) + len(_matches(spark, folder, _OUTPUT_FILES))
+    return n_known == len(_matches(spark, folder, "*")) and all(
+        entry.isDirectory() and _holds_only_output(spark, entry.getPath().toString()) for entry in subfolders
+    )
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,21 +17,37 @@ from ballast.sources.tables import local_table
 
 # Reading merges all changes since the last snapshot, so they are folded in at this count.
 MAX_PENDING_COMMITS = 32
+# Consecutive ids stay together in runs of this many, so that recent ones lie in few partitions.
+IDS_PER_RUN = 1 << 16
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_PARTS_FILE = "_parts.json"
+
+
+def by_hash(n_parts: int = 1024) -> Callable[[Column], Column]:
+    """Partitions for integer ids. Their number cannot change once a table has a snapshot."""
+    return lambda key: F.pmod(F.xxhash64(F.floor(key / IDS_PER_RUN)), F.lit(n_parts))
+
+
+def by_day(key: Column) -> Column:
+    """A partition per date; one more holds the rows without."""
+    return F.coalesce(F.unix_date(key), F.lit(-(2**31)))
 
 
 class KeyedTable:
     """A snapshot plus numbered folders of changed rows, merged when read.
 
     An upsert writes only its own rows, so it costs the same however large the table is. A folder
-    counts once Spark has marked it complete: a writer that stops midway leaves the table as it
-    was. No complete folder is ever touched again, so readers are never disturbed. There must be
-    one writer at a time.
+    counts once it is marked complete: a writer that stops midway leaves the table as it was. No
+    complete folder is ever touched again, so readers are never disturbed. There must be one writer
+    at a time.
 
     Of the rows for a key, the one with the greatest ``precedence`` columns wins, and then the
     one written last. Applying the same changes twice therefore changes nothing. The starting
     rows may repeat a key or lack one; a change replaces all rows of its key.
+
+    ``part`` numbers the partitions of a large table by its first key. A new snapshot then holds only
+    the partitions that changed, and a list of where the others are.
     """
 
     def __init__(
@@ -39,45 +57,63 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        part: Callable[[Column], Column] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.precedence = list(precedence)
+        self.part = None if part is None else part(F.col(self.keys[0])).cast("long")
 
     def start_with(self, rows: DataFrame) -> None:
         """Write the starting rows, unless the table has some. Absent columns become null."""
-        if self._last_commit(_SNAPSHOTS) is None:
-            self._write(rows, _SNAPSHOTS, 0)
+        if self._state()[0] is None:
+            self._write_snapshot(rows, 0, {})
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Apply rows with non-null keys, all of them or none, and return them as written."""
         _, pending = self._state()
-        self._write(changes, _CHANGES, pending.stop)
+        folder = self._folder(_CHANGES, pending.stop)
+        self._write(self._typed(changes), folder)
         if len(pending) + 1 >= MAX_PENDING_COMMITS:
             self.compact()
-        return self._read(_CHANGES, pending.stop)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was ever written."""
-        return self._merge(*self._state())
+        snapshot, pending = self._state()
+        return self._merge(self._snapshot(snapshot), self._changes(pending))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key is among those of ``wanted``, which is read twice.
+
+        Only the partitions and the range of keys that it touches are scanned.
+        """
+        key, (snapshot, pending) = self.keys[0], self._state()
+        parts, low, high = wanted.agg(
+            F.collect_set(F.lit(0) if self.part is None else self.part), F.min(key), F.max(key)
+        ).first()
+
+        def narrowed(rows: DataFrame | None) -> DataFrame | None:
+            if rows is None:
+                return None
+            return rows.where(F.col(key).between(low, high)).join(wanted.select(key).distinct(), key, "left_semi")
+
+        return self._merge(narrowed(self._snapshot(snapshot, parts)), narrowed(self._changes(pending)))
 
     def compact(self) -> None:
-        """Write the current rows as a new snapshot, which is a plain Parquet folder."""
+        """Fold the pending changes into a new snapshot of plain Parquet folders."""
         snapshot, pending = self._state()
         if pending:
-            self._write(self._merge(snapshot, pending), _SNAPSHOTS, pending[-1])
-
-    def _merge(self, snapshot: int | None, pending: range) -> DataFrame:
-        stored = None if snapshot is None else self._read(_SNAPSHOTS, snapshot)
-        if not pending:
-            return local_table(self.spark, [], self.schema) if stored is None else stored
-        changes = (
-            self.spark.read.schema(StructType(list(self.schema)).add("commit", "long"))
-            .option("basePath", f"{self.path}/{_CHANGES}")
-            .parquet(*(self._folder(_CHANGES, commit) for commit in pending))
-        )
+            changes = self._changes(pending)
+            parts = None if self.part is None else changes.agg(F.collect_set(self.part)).first()[0]
+            merged = self._merge(self._snapshot(snapshot, parts), changes)
+            self._write_snapshot(merged, pending[-1], self._homes(snapshot) or {})
+
+    def _merge(self, stored: DataFrame | None, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return local_table(self.spark, [], self.schema) if stored is None else stored.select(self.schema.names)
         if stored is None:
             return self._winners(changes)
         can_win = F.col(self.precedence[0]).isNotNull() if self.precedence else F.lit(False)
@@ -86,33 +122,83 @@ class KeyedTable:
         return self._winners(contenders).unionByName(untouched)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.precedence, "commit"]).drop("commit")
+        return latest_per_key(rows, self.keys, [*self.precedence, "commit"]).select(self.schema.names)
 
     def _state(self) -> tuple[int | None, range]:
-        """The newest snapshot's number and the numbers of the changes made since."""
-        snapshot = self._last_commit(_SNAPSHOTS)
-        return snapshot, range((snapshot or 0) + 1, (self._last_commit(_CHANGES) or 0) + 1)
-
-    def _last_commit(self, kind: str) -> int | None:
-        for folder in files.matches_last_first(self.spark, f"{self.path}/{kind}/commit=*"):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                return int(folder.rpartition("=")[2])
-        return None
+        """The newest snapshot's number and the numbers of the changes made since.
+
+        Changes are numbered without gaps, so the last is found by bisection, and the newest snapshot
+        lies shortly before it. No folder is listed, however many commits there have been.
+        """
+        bound = 1
+        while self._is_complete(_CHANGES, bound):
+            bound *= 2
+        numbers = range(bound // 2 + 1, bound)
+        last = bound // 2 + bisect_left(numbers, True, key=lambda number: not self._is_complete(_CHANGES, number))
+        snapshot = None
+        if files.exists(self.spark, f"{self.path}/{_SNAPSHOTS}"):
+            snapshot = next((n for n in range(last, -1, -1) if self._homes(n) is not None), None)
+        return snapshot, range((snapshot or 0) + 1, last + 1)
+
+    def _is_complete(self, kind: str, commit: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(kind, commit)}/_SUCCESS")
+
+    def _homes(self, snapshot: int | None) -> dict[str, int] | None:
+        """Which snapshot holds each partition of this one; ``None`` unless this one is complete."""
+        if snapshot is None or not self._is_complete(_SNAPSHOTS, snapshot):
+            return None
+        if self.part is None:
+            return {}
+        path = f"{self._folder(_SNAPSHOTS, snapshot)}/{_PARTS_FILE}"
+        try:
+            return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+        except json.JSONDecodeError:
+            return None
 
     def _folder(self, kind: str, commit: int) -> str:
         return f"{self.path}/{kind}/commit={commit:010d}"
 
-    def _read(self, kind: str, commit: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(kind, commit))
-
-    def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        optional = set() if kind == _CHANGES else set(self.schema.names) - set(rows.columns)
-        typed = rows.selectExpr(
+    def _changes(self, commits: range) -> DataFrame | None:
+        return self._read(_CHANGES, [self._folder(_CHANGES, commit) for commit in commits], "commit")
+
+    def _snapshot(self, snapshot: int | None, parts: Sequence[int] | None = None) -> DataFrame | None:
+        if snapshot is None:
+            return None
+        if self.part is None:
+            return self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOTS, snapshot))
+        folders = [f"{self._folder(_SNAPSHOTS, home)}/{name}" for name, home in self._homes(snapshot).items()]
+        rows = self._read(_SNAPSHOTS, folders, "commit", "part")
+        if rows is None:
+            return None
+        return (rows if parts is None else rows.where(F.col("part").isin(parts))).select(self.schema.names)
+
+    def _read(self, kind: str, folders: Sequence[str], *numbered_by: str) -> DataFrame | None:
+        schema = StructType(list(self.schema))
+        for name in numbered_by:
+            schema.add(name, "long")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*folders) if folders else None
+
+    def _typed(self, rows: DataFrame, optional: bool = False) -> DataFrame:
+        return rows.selectExpr(
             *(
-                f"CAST({'NULL' if field.name in optional else quoted(field.name)} "
+                f"CAST({'NULL' if optional and field.name not in rows.columns else quoted(field.name)} "
                 f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
                 for field in self.schema
             )
         )
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, commit))
+
+    def _write_snapshot(self, rows: DataFrame, commit: int, homes: dict[str, int]) -> None:
+        typed, folder = self._typed(rows, optional=True), self._folder(_SNAPSHOTS, commit)
+        if self.part is None:
+            self._write(typed, folder)
+            return
+        parted = typed.withColumn("part", self.part).hint("rebalance", "part")
+        self._write(parted.sortWithinPartitions("part", *self.keys), folder, "part")
+        written = dict.fromkeys(files.names_in(self.spark, folder, "part=*"), commit)
+        files.write_json(self.spark, f"{folder}/{_PARTS_FILE}", homes | written)
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        """The folder is new, or one that a stopped writer left incomplete."""
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        rows.write.options(**options).parquet(folder, "overwrite", partition_by)

@@ -85,7 +85,7 @@ def store(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
 ) -> DataFrame:
     """Write rows to a folder, replacing an earlier output, and return them as read from there."""
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path, rows)
     options = {"partitionOverwriteMode": "static", "timestampFormat": _MICROSECOND_TIMESTAMPS}
     rows.write.save(path, file_format, "overwrite", partition_by, **options)
     return rows.sparkSession.read.load(path, file_format, rows.schema).select(*rows.columns)

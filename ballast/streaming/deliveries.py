@@ -11,7 +11,7 @@ from ballast.operators.deliveries import DELIVERY_ORDER, OK, latest_lines, parse
 from ballast.operators.features import featurize
 from ballast.operators.models import Model
 from ballast.plans.ingest import DELIVERY_COLUMNS
-from ballast.sources.keyed_table import KeyedTable
+from ballast.sources.keyed_table import KeyedTable, by_hash
 from ballast.streaming.sinks import append_to, apply_batches, rows_path
 
 QUARANTINE = "quarantine"
@@ -58,7 +58,7 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 def prediction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The predictions per passenger, with the delivery that each corrected row came from."""
     schema = f"{passengers.KEY} BIGINT, probability DOUBLE, prediction INT, {DELIVERY_COLUMNS}"
-    return KeyedTable(spark, f"{output_dir}/predictions", schema, [passengers.KEY], DELIVERY_ORDER)
+    return KeyedTable(spark, f"{output_dir}/predictions", schema, [passengers.KEY], DELIVERY_ORDER, by_hash())
 
 
 def update_predictions(

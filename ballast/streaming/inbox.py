@@ -46,6 +46,7 @@ def replay(
     """A stored table as a stream of several batches, to backfill a streaming job's output.
 
     A table of enough files is read where it lies. One of fewer is first cut up in the shared folder.
+    There are more than ``n_batches`` if a batch would otherwise exceed its usual number of files.
     """
     path = table_path(data_dir, table)
     rows = read_table(spark, data_dir, table)
@@ -54,4 +55,4 @@ def replay(
         n_files = n_batches * tasks_for(spark, files.size_in_bytes(spark, path) // n_batches)
         path = new_folder(spark, f"replay-{table}")
         rows.repartition(n_files).write.parquet(path)
-    return watch(spark, path, table, math.ceil(n_files / n_batches))
+    return watch(spark, path, table, min(FILES_PER_BATCH, math.ceil(n_files / n_batches)))

@@ -16,8 +16,8 @@ from ballast.operators import drift
 from ballast.operators.models import Model
 from ballast.operators.requests import accepted_requests, drop_copies, validate_requests
 from ballast.operators.selection import best_runs
-from ballast.sources.keyed_table import KeyedTable
-from ballast.streaming.sinks import apply_batches, on_days_of
+from ballast.sources.keyed_table import KeyedTable, by_day
+from ballast.streaming.sinks import apply_batches
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -75,12 +75,12 @@ def watch_drift(
         drift.profile_edges(profile, passengers.CONTINUOUS),
         ["request_day"],
     )
-    bins = KeyedTable(spark, f"{output_dir}/bins", counts.schema, ["request_day", "feature", "bin"])
+    keys = ["request_day", "feature", "bin"]
+    bins = KeyedTable(spark, f"{output_dir}/bins", counts.schema, keys, part=by_day)
     figures = drift_table(spark, output_dir)
 
     def apply(changed: DataFrame) -> None:
-        written = bins.upsert(changed)
-        touched = bins.read().where(on_days_of(written, "request_day"))
+        touched = bins.lookup(bins.upsert(changed))
         figures.upsert(drift.psi_against_profile(touched, profile, ["request_day"], threshold))
 
     return apply_batches(counts, apply, output_dir, every)

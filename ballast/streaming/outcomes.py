@@ -13,17 +13,16 @@ from ballast.functions.periods import utc_day
 from ballast.operators.metrics import confusion_metrics
 from ballast.operators.models import Model
 from ballast.operators.requests import drop_copies, latest_outcomes, usable_outcomes, validate_requests
-from ballast.sources.keyed_table import KeyedTable
-from ballast.sources.workspace import materialize
-from ballast.streaming.sinks import append_to, apply_batches, on_days_of, rows_path
+from ballast.sources.keyed_table import KeyedTable, by_day, by_hash
+from ballast.sources.workspace import materialize, new_folder
+from ballast.streaming.sinks import apply_batches
 
 REPORTING_WINDOW = timedelta(days=7)
 
 _LABEL = passengers.LABEL
-_PAIRS = (
-    f"request_id BIGINT, reported_at TIMESTAMP, {_LABEL} INT, received_at TIMESTAMP, "
-    "prediction INT, correct BOOLEAN"
-)
+_PREDICTIONS = "request_id BIGINT, received_at TIMESTAMP, prediction INT"
+_REPORTS = f"request_id BIGINT, reported_at TIMESTAMP, {_LABEL} INT"
+_REPORT_KEY = ("request_id", "reported_at", _LABEL)
 
 
 def pair_with_outcomes(
@@ -33,33 +32,40 @@ def pair_with_outcomes(
     output_dir: str,
     every: str | None = None,
     window: timedelta = REPORTING_WINDOW,
-    n_salts: int = 4,
 ) -> StreamingQuery:
-    """Append a row for every accepted request and distinct report within ``window`` after it.
+    """Add a row for every accepted request and distinct report within ``window`` after it.
 
-    Either side may arrive first. The reports on one request are dealt over ``n_salts`` join keys,
-    so that a request reported on without end does not fill one task; each request is kept that
-    many times. The number cannot change between starts.
+    Either side may arrive first. Each side is kept once, in a table partitioned by request, and a
+    batch looks up its partners in the other side's. These are ordinary joins, so Spark splits a
+    request that is reported on without end. All tables are keyed by what they hold, so a copy or a
+    repeated batch changes none of them.
     """
-    predictions = _predictions(requests, model).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
-    )
-    usable = usable_outcomes(outcomes, _LABEL)
-    reports = drop_copies(usable, usable.columns).withColumn(
-        "salt", F.pmod(F.hash("reported_at"), F.lit(n_salts))
-    )
+    spark = requests.sparkSession
+    answered = KeyedTable(spark, f"{output_dir}/requests", _PREDICTIONS, ["request_id"], part=by_hash())
+    reported = KeyedTable(spark, f"{output_dir}/reports", _REPORTS, _REPORT_KEY, part=by_hash())
     delay = F.unix_micros("reported_at") - F.unix_micros("received_at")
-    pairs = predictions.join(reports, ["request_id", "salt"]).where(
-        delay.between(0, window // timedelta(microseconds=1))
-    )
-    correct = (F.col("prediction") == F.col(_LABEL)).alias("correct")
-    columns = ("request_id", "reported_at", _LABEL, "received_at", "prediction", correct)
-    return append_to(pairs.select(*columns), output_dir, every)
+
+    def apply(batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct())
+        new_requests = answered.upsert(arrived.where(F.col("reported_at").isNull()))
+        new_reports = reported.upsert(arrived.where(F.col("reported_at").isNotNull()))
+        # The second join leaves out this batch's requests, whose pairs the first has made.
+        earlier = answered.lookup(new_reports).join(new_requests, "request_id", "left_anti")
+        pairs = new_requests.join(reported.lookup(new_requests), "request_id").unionByName(
+            earlier.join(new_reports, "request_id")
+        )
+        timely = pairs.where(delay.between(0, window // timedelta(microseconds=1)))
+        _pair_table(spark, output_dir).upsert(timely.withColumn("correct", F.col("prediction") == F.col(_LABEL)))
+
+    # The two streams are read as one, in which only reports have a time of reporting.
+    reports = usable_outcomes(outcomes, _LABEL).select(*_REPORT_KEY).dropna()
+    both = _predictions(requests, model).unionByName(reports, allowMissingColumns=True)
+    return apply_batches(both, apply, output_dir, every)
 
 
 def read_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
     """What :func:`pair_with_outcomes` has written so far."""
-    return spark.read.schema(_PAIRS).parquet(rows_path(output_dir))
+    return _pair_table(spark, output_dir).read()
 
 
 def daily_f1_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -73,36 +79,40 @@ def track_f1(
 ) -> StreamingQuery:
     """Keep each day's confusion counts and F1 current for a table of requests, as outcomes arrive.
 
-    The requests are scored once per start. A table holds each one's latest label, and the days
-    that a batch touches are counted again from it: a correction withdraws the earlier label, and
-    an older report that arrives late changes nothing.
+    The requests are scored once per start, into a table where a batch looks up its own. Another
+    table, partitioned by day, holds each one's latest label, and only the days that a batch touches
+    are counted again from it: a correction withdraws the earlier label, and an older report that
+    arrives late changes nothing.
     """
     spark = outcomes.sparkSession
-    predictions = materialize(
-        _predictions(requests, model).select(
-            utc_day("received_at").alias("request_day"), "request_id", "prediction"
-        )
-    )
+    answered = KeyedTable(spark, new_folder(spark, "answered"), _PREDICTIONS, ["request_id"], part=by_hash())
+    answered.start_with(drop_copies(_predictions(requests, model), ["request_id"]))
     labels = KeyedTable(
         spark,
         f"{output_dir}/labels",
         f"request_day DATE, request_id BIGINT, prediction INT, reported_at TIMESTAMP, {_LABEL} INT",
         keys=["request_day", "request_id"],
         precedence=["reported_at", _LABEL],
+        part=by_day,
     )
     daily = daily_f1_table(spark, output_dir)
 
-    def apply(reports: DataFrame) -> None:
-        written = labels.upsert(predictions.join(latest_outcomes(reports, _LABEL), "request_id"))
-        touched = labels.read().where(on_days_of(written, "request_day"))
-        counts = confusion_metrics(touched, ["request_day"], _LABEL)
+    def apply(batch: DataFrame) -> None:
+        reports = materialize(latest_outcomes(batch, _LABEL))
+        labeled = answered.lookup(reports).join(reports, "request_id")
+        written = labels.upsert(labeled.withColumn("request_day", utc_day("received_at")))
+        counts = confusion_metrics(labels.lookup(written), ["request_day"], _LABEL)
         daily.upsert(counts.withColumnRenamed("n_rows", "n_labeled"))
 
     return apply_batches(outcomes, apply, output_dir, every)
 
 
+def _pair_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    schema = f"{_REPORTS}, received_at TIMESTAMP, prediction INT, correct BOOLEAN"
+    return KeyedTable(spark, f"{output_dir}/pairs", schema, _REPORT_KEY, part=by_hash())
+
+
 def _predictions(requests: DataFrame, model: Model) -> DataFrame:
-    """Each accepted request once, narrowed to its prediction before anything is shuffled."""
+    """The accepted requests, narrowed to their predictions before anything is shuffled."""
     accepted = validate_requests(requests, passengers.REQUEST_FIELDS).where("accepted")
-    scored = model.score(accepted).select("request_id", "received_at", "prediction")
-    return drop_copies(scored, ["request_id"])
+    return model.score(accepted).select("request_id", "received_at", "prediction")

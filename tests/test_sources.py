@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,9 +13,9 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ballast.sources import keyed_table
+from ballast.sources import csv_folders, keyed_table
 from ballast.sources.csv_folders import read_csv, read_rows, write_csv
-from ballast.sources.keyed_table import KeyedTable
+from ballast.sources.keyed_table import KeyedTable, by_hash
 from ballast.sources.tables import store
 from ballast.sources.workspace import new_folder, shared_folder
 from tests.support import assert_rows, rows_of, table
@@ -66,6 +67,46 @@ def test_what_is_no_earlier_output_is_never_replaced(spark, tmp_path):
     assert precious.read_text() == "id\n1\n"
 
 
+@pytest.mark.parametrize(
+    "foreign", ["thesis.txt", "metadata", "a=b", "part-1.txt", ".git/config", "day=1/notes.txt", "stages/_todo"]
+)
+def test_one_foreign_file_among_an_output_protects_the_folder(spark, tmp_path, foreign):
+    folder = tmp_path / "out[1]"
+    (folder / foreign).parent.mkdir(parents=True)
+    for name in (foreign, "_SUCCESS", "part-00000.csv"):
+        (folder / name).write_text("kept")
+    before = sorted(folder.rglob("*"))
+    for write in (write_csv, store):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(folder))
+    assert sorted(folder.rglob("*")) == before
+
+
+def test_a_partitioned_output_is_replaced_but_never_by_rows_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "two words")
+    for day in ("a:b", "c"):
+        rows = store(spark.range(3).withColumn("day", F.lit(day)), path, partition_by="day")
+    with pytest.raises(FileExistsError, match="would destroy"):
+        write_csv(rows, path)
+    assert_rows(rows, [(i, "c") for i in range(3)])
+
+
+@pytest.mark.parametrize("name", ['"Doe, ""J"""', '"two\nlines"', '"bare\rreturn"'])
+def test_one_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(csv_folders, "BYTES_PER_TASK", 10_000)
+    path, names = tmp_path / "list.csv", ['Joe "Red" Smith'] * 2999 + [name]
+    path.write_bytes(("id,name\n" + "".join(f"{i},{text}\n" for i, text in enumerate(names))).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        rows = read_csv(spark, str(path), {"id": "int"})
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+        assert is_shuffled == ("Doe" not in name)
+        assert_rows(rows, [*enumerate(names[:-1]), (2999, name[1:-1].replace('""', '"'))])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_foreign_csv_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_bytes(b'Other,SibSp,PassengerId\r\n"a\r\nb",3.0,7\r\nc,"",8\r\n')
@@ -147,6 +188,36 @@ class TestKeyedTable:
         stored.upsert(self.rows(spark, (1, "whole", 2)))
         assert_rows(stored.read(), [(1, "whole", 2)])
 
+    def test_only_changed_partitions_are_rewritten_and_only_wanted_ones_read(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", 2)
+        stored = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], ["version"], part=lambda key: key % 4)
+        expected = {key: (key, "start", None) for key in range(8)}
+        stored.start_with(self.rows(spark, *expected.values()))
+        for change in [(1, "a", 2), (5, "b", 1), (2, "c", 1), (1, "older", 1), (11, "added", 1)]:
+            stored.upsert(self.rows(spark, change))
+            expected[change[0]] = expected[1] if change[1] == "older" else change
+        written = sorted(f"{int(path.parent.name[7:])}:{path.name}" for path in tmp_path.glob("snapshots/*/part=*"))
+        assert written == [*(f"0:part={part}" for part in range(4)), "2:part=1", "4:part=1", "4:part=2"]
+        assert_rows(stored.read(), expected.values())
+
+        found = stored.lookup(self.rows(spark, (1, "", 0), (1, "", 0), (11, "", 0), (99, "", 0)))
+        assert_rows(found, [expected[1], expected[11]])
+        assert re.search(r"PartitionFilters: \[part#\d+L IN \((1,3|3,1)\)", found._jdf.queryExecution().toString())
+        assert stored.lookup(self.rows(spark)).isEmpty()
+
+        # A compaction that stopped before it listed its partitions does not count.
+        max(tmp_path.glob("snapshots/*/_parts.json")).unlink()
+        assert_rows(stored.read(), expected.values())
+
+    def test_a_partitioned_table_may_start_empty_or_with_null_keys(self, spark, tmp_path):
+        for name, start in (("empty", []), ("null", [(None, "kept", None)])):
+            stored = KeyedTable(spark, str(tmp_path / name), self.SCHEMA, ["key"], part=by_hash())
+            stored.start_with(self.rows(spark, *start))
+            assert_rows(stored.read(), start)
+            stored.upsert(self.rows(spark, (1, "new", 1)))
+            stored.compact()
+            assert_rows(stored.read(), [*start, (1, "new", 1)])
+
     def test_starting_rows_cannot_slip_under_changes(self, spark, tmp_path):
         stored = self.open(spark, tmp_path)
         stored.upsert(self.rows(spark, (1, "changed", 1)))

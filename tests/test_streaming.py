@@ -10,10 +10,11 @@ import pytest
 
 from ballast.passengers import FEATURES, MODEL_NAME
 from ballast.plans.drift import store_baseline
+from ballast.sources import keyed_table
 from ballast.sources.model_store import ModelNotFoundError, ModelStore
 from ballast.sources.registry import Registry
 from ballast.sources.tables import read_table, table_path
-from ballast.streaming import deliveries, monitoring, outcomes, serving
+from ballast.streaming import deliveries, inbox, monitoring, outcomes, serving
 from ballast.streaming.inbox import replay, watch, watch_csv_files
 from tests.awkward_tables import HEADER
 from tests.support import assert_matches_sql, assert_rows
@@ -36,10 +37,10 @@ class Arrivals:
     def _deliver(self, name: str, part: int):
         rows = pq.read_table(table_path(self.data_dir, name))
         order = random.Random(name).sample(range(len(rows)), len(rows))
-        inbox = self.folder / name
-        inbox.mkdir(exist_ok=True)
-        pq.write_table(rows.take(order[part::2]), inbox / f"{part}.parquet")
-        return watch(self.spark, str(inbox), name)
+        folder = self.folder / name
+        folder.mkdir(exist_ok=True)
+        pq.write_table(rows.take(order[part::2]), folder / f"{part}.parquet")
+        return watch(self.spark, str(folder), name)
 
     def _forget_last_commit(self) -> None:
         """The batch's output is written but not acknowledged, so the next start does it again."""
@@ -51,7 +52,10 @@ class Arrivals:
 
 
 @pytest.fixture
-def arrivals(spark, awkward_dir, tmp_path):
+def arrivals(spark, awkward_dir, tmp_path, monkeypatch):
+    # The tables are compacted on the way, and have several partitions.
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", 2)
+    monkeypatch.setattr(keyed_table, "IDS_PER_RUN", 128)
     return Arrivals(spark, awkward_dir, tmp_path)
 
 
@@ -140,14 +144,14 @@ def test_live_f1(spark, arrivals, model):
 
 
 def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
-    inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
-    inbox.mkdir()
-    query = deliveries.preprocess(watch_csv_files(spark, str(inbox)), output_dir, every="1 second")
+    folder, output_dir = tmp_path / "folder", str(tmp_path / "output")
+    folder.mkdir()
+    query = deliveries.preprocess(watch_csv_files(spark, str(folder)), output_dir, every="1 second")
     try:
         for number in (1, 2):
             # A made-up passenger, moved in whole so that the stream never sees half a file.
             (tmp_path / "list.csv").write_text(f"{HEADER}\n{number},1,3,N,male,30,0,0,T,8.5,,S\n")
-            (tmp_path / "list.csv").rename(inbox / f"{number}.csv")
+            (tmp_path / "list.csv").rename(folder / f"{number}.csv")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -163,3 +167,12 @@ def test_a_replay_has_several_batches_and_leaves_the_settings_alone(spark, small
     query.awaitTermination()
     assert len([progress for progress in query.recentProgress if progress.numInputRows]) == 3
     assert spark.conf.getAll == before
+
+
+def test_a_replay_of_many_files_keeps_its_batches_bounded(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "FILES_PER_BATCH", 2)
+    runs = read_table(spark, small_dir, "training_runs")
+    runs.repartition(9).write.parquet(table_path(str(tmp_path), "training_runs"))
+    query = monitoring.track_best_runs(replay(spark, str(tmp_path), "training_runs"), str(tmp_path / "output"))
+    query.awaitTermination()
+    assert len([progress for progress in query.recentProgress if progress.numInputRows]) == 5
