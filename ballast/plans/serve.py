@@ -11,7 +11,6 @@ from ballast import passengers
 from ballast.functions.periods import utc_day
 from ballast.operators import promotion
 from ballast.operators.as_of import join_as_of
-from ballast.operators.models import score_with_named
 from ballast.operators.records import Field
 from ballast.operators.requests import accepted_requests, answer, compare_answers, validate_requests
 from ballast.sources.registry import Registry, Release
@@ -32,14 +31,19 @@ def answers_to(
     release: Release,
     fields: Sequence[Field] = passengers.REQUEST_FIELDS,
     class_names: Sequence[str] = passengers.CLASS_NAMES,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """One row of :data:`ANSWERS` per request: a prediction, or else its ``errors`` and ``body``."""
+    """One row of :data:`ANSWERS` per request: a prediction, or else its ``errors`` and ``body``.
+
+    ``also`` names further columns to give: typed fields, or the ``probability``.
+    """
     answered = answer(validate_requests(requests, fields), release.model, class_names)
     return answered.select(
         "request_id",
         "received_at",
         F.lit(release.version_no).cast("long").alias("version_no"),
         F.lit(release.model_dir).alias("model_dir"),
+        *also,
         "prediction",
         "prediction_label",
         *(F.when(~F.col("accepted"), F.col(name)).alias(name) for name in ("errors", "body")),
@@ -48,14 +52,14 @@ def answers_to(
 
 
 def serve_requests(
-    requests: DataFrame, registry: Registry, model_name: str, output_dir: str
+    requests: DataFrame, registry: Registry, model_name: str, output_dir: str, also: Sequence[str] = ()
 ) -> DataFrame:
     """Answer every request with the Production model, and return the answers as written.
 
     Answers go to ``accepted=true`` under the output folder as JSON, and rejected requests to
     ``accepted=false``, in one pass. Without a saved Production model nothing is written.
     """
-    answers = answers_to(requests, registry.production(model_name))
+    answers = answers_to(requests, registry.production(model_name), also=also)
     return store(answers, output_dir, "json", partition_by="accepted")
 
 
@@ -108,4 +112,4 @@ def replay_requests(
     matched = join_as_of(
         accepted_requests(requests, fields), "received_at", history, "created_at", "version_no"
     )
-    return score_with_named(matched, registry.models.find_named_in(history), "model_dir")
+    return registry.models.score_with_named(matched)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from operator import or_
 
 import numpy as np
 import pyarrow.compute as pc
@@ -19,11 +22,14 @@ from ballast.operators.models import (
     LinearModel,
     Model,
     TreeModel,
+    score_with_named,
 )
 from ballast.sources import files
 from ballast.sources.tables import read_table
+from ballast.sources.workspace import new_folder
 
 # Every scoring task holds the models it applies, so what is loaded at once has to be bounded.
+MODELS_AT_ONCE = 50
 MAX_MODELS = 1_000
 MAX_TREE_NODES = 5_000_000
 
@@ -52,17 +58,43 @@ class ModelStore:
         return found[model_dir]
 
     def find(self, model_dirs: Iterable[str | None]) -> dict[str, Model]:
-        """Those of the models that exist."""
+        """Those of the models that exist. An address on no known file system names none."""
         wanted = sorted(set(filter(None, model_dirs)))
         found = self.published(wanted) if wanted else {}
         for model_dir in wanted:
-            if model_dir not in found and files.exists(self.spark, f"{model_dir}/metadata"):
+            if model_dir in found or not files.is_on_a_file_system(self.spark, model_dir):
+                continue
+            if files.exists(self.spark, f"{model_dir}/metadata"):
                 found[model_dir] = FittedPipeline.load(model_dir, self.features)
         return found
 
-    def find_named_in(self, rows: DataFrame) -> dict[str, Model]:
-        """:func:`find` for the values of a ``model_dir`` column."""
-        return self.find(row.model_dir for row in _at_most(rows.select("model_dir").distinct()))
+    def score_with_named(self, rows: DataFrame) -> DataFrame:
+        """Score each row with the one model that its ``model_dir`` names; null if there is none.
+
+        The rows are stored in a folder per model, so that no row passes through another's model.
+        Only the models that rows name are looked up, a bounded number at a time.
+        """
+        folder = new_folder(self.spark, "by-model")
+        keyed = rows.withColumn("model_key", F.xxhash64("model_dir")).hint("rebalance", "model_key")
+        keyed.write.parquet(f"{folder}/rows", partitionBy="model_key")
+        named = self.spark.read.schema(keyed.schema).parquet(f"{folder}/rows").select("model_key", "model_dir")
+
+        def read(names: Sequence[Row]) -> DataFrame:
+            paths = {f"{folder}/rows/model_key={name.model_key}" for name in names}
+            is_named = reduce(or_, (F.col("model_dir").eqNullSafe(name.model_dir) for name in names))
+            return self.spark.read.schema(rows.schema).parquet(*paths).where(is_named)
+
+        names = named.distinct().toLocalIterator()
+        while group := list(islice(names, MODELS_AT_ONCE)):
+            models = self.find(name.model_dir for name in group)
+            parts = [models[name.model_dir].score(read([name])) for name in group if name.model_dir in models]
+            if missing := [name for name in group if name.model_dir not in models]:
+                parts.append(score_with_named(read(missing), {}, "model_dir"))
+            reduce(DataFrame.unionByName, parts).write.parquet(f"{folder}/scored", mode="append")
+        unscored = score_with_named(rows, {}, "model_dir")
+        if not files.exists(self.spark, f"{folder}/scored"):
+            return unscored.limit(0)
+        return self.spark.read.schema(unscored.schema).parquet(f"{folder}/scored")
 
     def published(self, model_dirs: Sequence[str] | None = None) -> dict[str, Model]:
         """All published models, or those of them that are named."""
