@@ -158,14 +158,17 @@ def bin_counts(
     rows: DataFrame, features: Sequence[str], edges: Mapping[str, Sequence[float]], by: Sequence[str]
 ) -> DataFrame:
     """``n_rows`` per group, feature and ``bin`` of a profile. Also runs on a stream."""
-    edges_below = {
-        name: " + ".join(["0", *(f"INT({quoted(name)} > {literal(edge)})" for edge in cuts)])
-        for name, cuts in edges.items()
-    }
-    binned = rows.withColumns({name: F.expr(sql) for name, sql in edges_below.items()})
+    binned = rows.withColumns({name: _edges_below(name, cuts) for name, cuts in edges.items()})
     return value_counts(binned, features, by).withColumnRenamed("value", "bin")
 
 
+def bin_value_counts(counts: DataFrame, edges: Mapping[str, Sequence[float]], by: Sequence[str]) -> DataFrame:
+    """:func:`bin_counts` of rows that are already counted per feature and ``value``."""
+    bins = (F.when(F.col("feature") == name, _edges_below("value", cuts)) for name, cuts in edges.items())
+    binned = counts.groupBy(*by, "feature", F.coalesce(*bins, F.col("value")).alias("bin"))
+    return binned.agg(F.sum("n_rows").alias("n_rows"))
+
+
 def psi_against_profile(
     counts: DataFrame, profile: DataFrame, by: Sequence[str], threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
@@ -198,6 +201,18 @@ def psi_against_profile(
     )
 
 
+def psi_noise(sizes: DataFrame, profile: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``noise`` per group and feature: the PSI to expect of ``n_new`` rows that have not drifted.
+
+    It is ``(bins - 1) * (1/n + 1/m)``, plus each bin's term if empty times the chance that it is.
+    """
+    stays_empty = F.pow(1 - F.col("share"), F.col("n_new"))
+    scatter = (F.count("*") - 1) * (1 / F.col("n_new") + 1 / F.sum("n_rows"))
+    bins = sizes.select(*by, "feature", "n_new").join(profile.select("feature", "n_rows", "share"), "feature")
+    noise = scatter + F.sum(stays_empty * psi_term(F.col("share"), F.lit(0.0)))
+    return bins.groupBy(*by, "feature", "n_new").agg(noise.alias("noise")).drop("n_new")
+
+
 def ks_by_group(
     baseline: DataFrame,
     new: DataFrame,
@@ -286,6 +301,10 @@ def probability_drift(
     )
 
 
+def _edges_below(name: str, edges: Sequence[float]) -> Column:
+    return F.expr(" + ".join(["0", *(f"INT({quoted(name)} > {literal(edge)})" for edge in edges)]))
+
+
 def _both_sides(baseline: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
     before, after = (rows.select(*map(quoted, names)) for rows in (baseline, new))
     return before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballast import passengers
-from ballast.operators.drift import DRIFT_THRESHOLD, baseline_profile, compare_features
+from ballast.operators.distributions import value_counts
+from ballast.operators.drift import (
+    DRIFT_THRESHOLD,
+    baseline_profile,
+    bin_value_counts,
+    compare_features,
+    profile_edges,
+    psi_against_profile,
+)
 from ballast.operators.features import Recipe, featurize
 from ballast.sources.tables import store
 
@@ -37,3 +46,34 @@ def store_baseline(
 ) -> DataFrame:
     """Write the profile of a raw table's features, so that later checks need not read the table."""
     return store(baseline_profile(featurize(baseline, recipe), recipe.features, continuous), path)
+
+
+def store_statistics(
+    new: DataFrame, path: str, by: Sequence[str] = (), *, recipe: Recipe = passengers.RECIPE
+) -> DataFrame:
+    """Write how often each feature value occurs in each group of a raw table.
+
+    The counts depend on no baseline, so they can be compared with any, also with a later one.
+    """
+    return store(value_counts(featurize(new, recipe, keep=by), recipe.features, by), path)
+
+
+def detect_drift_in_statistics(
+    spark: SparkSession,
+    baseline_path: str,
+    statistics_path: str,
+    threshold: float = DRIFT_THRESHOLD,
+    *,
+    continuous: Sequence[str] = passengers.CONTINUOUS,
+) -> DataFrame:
+    """Compare what :func:`store_statistics` wrote with what :func:`store_baseline` wrote.
+
+    No row of either table is read, and the result is what the rows would give: per group and
+    feature ``n_baseline``, ``n_new``, ``psi`` and ``drifted``. An empty baseline makes the last two null.
+    """
+    profile, counts = spark.read.parquet(baseline_path), spark.read.parquet(statistics_path)
+    by = [name for name in counts.columns if name not in ("feature", "value", "n_rows")]
+    binned = bin_value_counts(counts, profile_edges(profile, continuous), by)
+    sizes = profile.groupBy("feature").agg(F.sum("n_rows").alias("n_baseline"))
+    compared = psi_against_profile(binned, profile, by, threshold).join(sizes, "feature", "left")
+    return compared.fillna(0, ["n_baseline"]).select(*by, "feature", "n_baseline", "n_new", "psi", "drifted")

@@ -40,14 +40,15 @@ _ATTEMPT = (
 class RetrainingPolicy:
     """When drift sets off a retraining, and what is fitted then.
 
-    Small samples exceed the threshold by chance. So a day needs ``min_requests`` to count as
-    drifted, and it takes ``drifted_days`` in a row. Models are compared on the last
+    Small samples exceed the threshold by chance. So the alarm is raised on a day's PSI less its
+    expected noise, and it takes ``drifted_days`` of alarm in a row. Models are compared on the last
     ``pause_days``, and no new attempt is made for as long, so the champion has never learned
-    from the requests that it is measured on.
+    from the requests that it is measured on. With ``skip_contradictory``, requests whose features
+    contradict each other are still answered, but neither raise the alarm nor teach the model.
     """
 
     threshold: float = drift.DRIFT_THRESHOLD
-    min_requests: int = 200
+    skip_contradictory: bool = False
     drifted_days: int = 3
     pause_days: int = 7
     candidate: Candidate = Logistic()
@@ -101,28 +102,30 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Follow a request log day by day, and retrain the served model when the traffic drifts.
 
-    Once a feature's PSI has exceeded the threshold for some days, a challenger is fitted on the
+    Once the policy's alarm has been raised for some days, a challenger is fitted on the
     training passengers and on the outcomes reported by then. It and the champion are measured on
     a held-out part of the recent requests, and the promotion gate decides. A challenger that wins
     answers the later requests; one that loses stays in Staging.
 
-    Requests whose features contradict each other are a caller's mistake, not a change in the
-    passengers. They are answered, but neither raise the alarm nor teach the model.
-
-    The baseline, the daily drift and the answers are written under ``output_dir``. Returns one
-    row per day: the version that answered it, its drift, and the retraining at its end, if any.
+    The baseline, the daily drift and the answers are written under ``output_dir``. Returns one row
+    per day: the version that answered it, ``n_skipped`` requests, the ``feature`` of highest ``psi``
+    and whether that has ``drifted``, the highest ``excess_psi`` over noise and whether that is an
+    ``alarm``, and the retraining at the day's end, if any.
     """
     served = {date.min: registry.read().production(model_name)}
-    accepted = accepted_requests(requests, passengers.REQUEST_FIELDS)
-    traffic = materialize(accepted.withColumn("request_day", utc_day("received_at")))
-    contradictions = map(passengers.RECIPE.contradicted_by, passengers.FEATURES)
-    consistent = traffic.where(~F.greatest(*contradictions))
+    contradicts = F.greatest(*map(passengers.RECIPE.contradicted_by, passengers.FEATURES))
+    traffic = materialize(
+        accepted_requests(requests, passengers.REQUEST_FIELDS).withColumns(
+            {"request_day": utc_day("received_at"), "skipped": contradicts & F.lit(policy.skip_contradictory)}
+        )
+    )
+    watched = traffic.where(~F.col("skipped"))
     profile = store_baseline(training, f"{output_dir}/baseline")
-    days = store(_daily_drift(consistent, profile, policy), f"{output_dir}/drift")
+    days = store(_daily_drift(watched, profile, policy), f"{output_dir}/drift")
 
-    retraining = _Retraining(training, consistent, outcomes, registry, model_name, policy)
+    retraining = _Retraining(training, watched, outcomes, registry, model_name, policy)
     attempts = []
-    for day in policy.retraining_days({row.request_day for row in days.where("drifted").collect()}):
+    for day in policy.retraining_days({row.request_day for row in days.where("alarm").collect()}):
         attempt, promoted = retraining.after(day, champion=served[max(served)].model)
         attempts.append(attempt)
         if promoted:
@@ -130,7 +133,9 @@ def retrain_on_drift(
 
     answers = store(_answers(traffic, served), f"{output_dir}/answers")
     per_day = answers.groupBy("request_day", "version_no").agg(
-        F.count("*").alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_survived")
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("prediction") == 1).alias("n_survived"),
+        F.count_if("skipped").alias("n_skipped"),
     )
     tried = local_table(training.sparkSession, attempts, _ATTEMPT)
     return per_day.join(days, "request_day", "left").join(tried, "request_day", "left")
@@ -197,14 +202,17 @@ def _compare(holdout: Holdout, challenger: Model, incumbent: Model) -> dict[str,
 
 
 def _daily_drift(traffic: DataFrame, profile: DataFrame, policy: RetrainingPolicy) -> DataFrame:
-    """Per day, the feature that moved most, its ``psi``, and whether that counts as drift."""
+    """Per day, the feature that moved most, and whether any moved more than chance explains."""
     edges = drift.profile_edges(profile, passengers.CONTINUOUS)
     counts = materialize(drift.bin_counts(traffic, passengers.FEATURES, edges, ["request_day"]))
     features = drift.psi_against_profile(counts, profile, ["request_day"], policy.threshold)
-    alarm = F.col("drifted") & (F.col("n_new") >= policy.min_requests)
-    worst = F.max(F.struct("psi", "feature", alarm.alias("drifted")))
-    days = features.groupBy("request_day").agg(worst.alias("worst"))
-    return days.select("request_day", "worst.feature", "worst.psi", "worst.drifted")
+    noise = drift.psi_noise(features, profile, ["request_day"])
+    days = features.join(noise, ["request_day", "feature"], "left").groupBy("request_day")
+    worst = F.max(F.struct("psi", "feature", "drifted")).alias("worst")
+    return days.agg(worst, F.max(F.col("psi") - F.col("noise")).alias("excess_psi")).select(
+        *("request_day", "worst.feature", "worst.psi", "worst.drifted", "excess_psi"),
+        (F.col("excess_psi") > policy.threshold).alias("alarm"),
+    )
 
 
 def _answers(traffic: DataFrame, served: dict[date, Release]) -> DataFrame:
@@ -217,4 +225,4 @@ def _answers(traffic: DataFrame, served: dict[date, Release]) -> DataFrame:
     assigned = traffic.withColumns({"version_no": version_no.cast("long"), "model_dir": model_dir})
     models = {release.model_dir: release.model for release in served.values()}
     scored = score_with_named(assigned, models, "model_dir")
-    return scored.select("request_id", "request_day", "version_no", "probability", "prediction")
+    return scored.select("request_id", "request_day", "version_no", "skipped", "probability", "prediction")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ballast.functions.periods import utc_day, utc_week
 from ballast.operators import drift
-from ballast.passengers import CONTINUOUS, FEATURES, RECIPE
-from ballast.plans.drift import detect_drift, store_baseline
+from ballast.operators.deliveries import OK, parse_lines
+from ballast.passengers import CONTINUOUS, DELIVERY, FEATURES, RECIPE
+from ballast.plans.drift import detect_drift, detect_drift_in_statistics, store_baseline, store_statistics
 from ballast.queries import inputs
 from ballast.sources.tables import read_table
 from ballast.sources.workspace import new_folder
@@ -28,6 +29,15 @@ def baseline_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_baseline(training, new_folder(spark, "baseline")).drop("edge", "bin")
 
 
+def drift_from_stored_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feature, the PSI of the delivered passengers, from both sides' stored statistics."""
+    folder = new_folder(spark, "statistics")
+    store_baseline(read_table(spark, data_dir, "passengers_train"), f"{folder}/baseline")
+    lines = parse_lines(inputs.delivered_files(spark, data_dir), DELIVERY).where(F.col("status") == OK)
+    store_statistics(lines.withColumn("delivery_day", utc_day("delivered_at")), f"{folder}/new", ["delivery_day"])
+    return detect_drift_in_statistics(spark, f"{folder}/baseline", f"{folder}/new")
+
+
 def drift_raw_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw training and test columns bin by bin, before filling and encoding hide anything."""
     train, test = (read_table(spark, data_dir, table) for table in inputs.DATASETS.values())

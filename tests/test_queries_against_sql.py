@@ -62,6 +62,7 @@ class TestOnAwkwardTablesAsIfTheyWereLarge:
         ("passengers_train", drift.drift_job),
         ("passengers_train", drift.drift_raw_histograms),
         ("passengers_train", drift.drift_by_caller),
+        ("passengers_train", drift.drift_from_stored_statistics),
         ("passengers_train", drift.prediction_drift_daily),
         ("passengers_train", streams.stream_drift_daily),
         ("passengers_train", preparation.fill_from_medians),
