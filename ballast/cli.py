@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast import passengers
 from ballast.operators.drift import DRIFT_THRESHOLD
-from ballast.operators.training import CANDIDATES, Candidate
-from ballast.plans.drift import detect_drift
-from ballast.plans.evaluate import evaluate
+from ballast.operators.training import CANDIDATES, Candidate, Forest
+from ballast.plans.cross_validate import cross_validate
+from ballast.plans.drift import detect_drift, detect_drift_in_statistics, store_baseline, store_statistics
+from ballast.plans.evaluate import DEFAULT_EXPERIMENT, evaluate, read_runs
 from ballast.plans.preprocess import preprocess, read_raw
 from ballast.plans.promote import register_and_promote
 from ballast.plans.serve import serve_requests
@@ -35,11 +37,20 @@ _OPTIONS = {
     "--model-name": {"default": passengers.MODEL_NAME, "help": "the name in the registry"},
     "--algorithms": {"nargs": "+", "choices": list(_ALGORITHMS), "default": list(_ALGORITHMS)},
     "--files": {"type": int, "help": "how many CSV files to write; by default one per task"},
+    "--bootstrap-units": {
+        "type": int,
+        "default": Forest.bootstrap_units,
+        "help": "with more training rows than this, the forest resamples equal rows in blocks",
+    },
+    "--folds": {"type": int, "default": 5},
     "--no-line-breaks": {
-        "action": "store_false",
+        "action": "store_const",
+        "const": False,
         "dest": "multiline",
-        "help": "no CSV value spans lines, so a large file can be read by many tasks",
+        "help": "no CSV value spans lines; saves the scan that would find that out",
     },
+    "--by": {"nargs": "+", "default": [], "help": "columns whose groups are counted apart"},
+    "--experiment": {"help": f"the name that groups runs; a new run's is {DEFAULT_EXPERIMENT!r} by default"},
     "--runs": {"help": "where to record the run; by default beside the metrics file"},
     "--published": {"help": "a folder with the saved_models and tree_nodes tables"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the requests"},
@@ -65,7 +76,19 @@ def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Export a saved model's predictions and report its metrics."""
     paths = (args.features, args.model, args.metrics, args.predictions)
     options = {"models": _models(spark, args), "runs_dir": args.runs, "n_files": args.files}
-    print(json.dumps(evaluate(spark, *paths, args.label, **options), indent=2))
+    experiment = args.experiment or DEFAULT_EXPERIMENT
+    print(json.dumps(evaluate(spark, *paths, args.label, experiment=experiment, **options), indent=2))
+
+
+def _runs(spark: SparkSession, args: Arguments) -> None:
+    """List the recorded evaluations."""
+    _deliver(read_runs(spark, args.runs_dir, args.experiment).orderBy("finished_at"), args)
+
+
+def _cross_validate(spark: SparkSession, args: Arguments) -> None:
+    """Choose the best candidate by cross-validation, and export it fitted on all rows."""
+    paths = (args.features, args.export, args.metrics)
+    cross_validate(spark, *paths, args.label, n_folds=args.folds, candidates=_candidates(args)).show(truncate=False)
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> None:
@@ -101,6 +124,21 @@ def _drift(spark: SparkSession, args: Arguments) -> None:
     _deliver(detect_drift(baseline, new, args.threshold), args)
 
 
+def _baseline(spark: SparkSession, args: Arguments) -> None:
+    """Store the profile of raw training passengers, for compare-statistics."""
+    store_baseline(read_raw(spark, args.raw, multiline=args.multiline), args.output_dir)
+
+
+def _statistics(spark: SparkSession, args: Arguments) -> None:
+    """Store the value counts of new raw passengers, for compare-statistics."""
+    store_statistics(read_raw(spark, args.raw, multiline=args.multiline), args.output_dir, args.by)
+
+
+def _compare_statistics(spark: SparkSession, args: Arguments) -> None:
+    """Check stored statistics against a stored baseline for drift, without reading any passenger."""
+    _deliver(detect_drift_in_statistics(spark, args.baseline, args.statistics, args.threshold), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run one of ballast.queries, such as metrics.roc_auc, on a data folder."""
     _deliver(all_queries()[args.name](spark, args.data_dir), args)
@@ -109,9 +147,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 # Each job with its positional arguments and its options.
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "preprocess": (_preprocess, "train_in test_in train_out test_out --label --files --no-line-breaks"),
-    "train": (_train, "features export metrics registry --model-name --label --algorithms"),
-    "evaluate": (_evaluate, "features model metrics predictions --label --published --runs --files"),
-    "workflow": (_workflow, "train_in test_in output_dir --model-name --label --algorithms --no-line-breaks"),
+    "train": (_train, "features export metrics registry --model-name --label --algorithms --bootstrap-units"),
+    "cross-validate": (_cross_validate, "features export metrics --label --folds --algorithms --bootstrap-units"),
+    "evaluate": (_evaluate, "features model metrics predictions --label --published --experiment --runs --files"),
+    "runs": (_runs, "runs_dir --experiment --output"),
+    "workflow": (
+        _workflow,
+        "train_in test_in output_dir --model-name --label --algorithms --bootstrap-units --no-line-breaks",
+    ),
     "promote": (_promote, "registry"),
     "serve": (_serve, "requests registry output_dir --model-name --published --format"),
     "serve-stream": (
@@ -119,6 +162,9 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
         "requests registry output_dir --model-name --published --format --every",
     ),
     "drift": (_drift, "baseline new --threshold --output --no-line-breaks"),
+    "baseline": (_baseline, "raw output_dir --no-line-breaks"),
+    "statistics": (_statistics, "raw output_dir --by --no-line-breaks"),
+    "compare-statistics": (_compare_statistics, "baseline statistics --threshold --output"),
     "query": (_query, "name data_dir --output"),
 }
 
@@ -137,7 +183,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _candidates(args: Arguments) -> list[Candidate]:
-    return [_ALGORITHMS[name] for name in args.algorithms]
+    forest = replace(_ALGORITHMS[Forest.algorithm], bootstrap_units=args.bootstrap_units)
+    return [forest if name == Forest.algorithm else _ALGORITHMS[name] for name in args.algorithms]
 
 
 def _models(spark: SparkSession, args: Arguments) -> ModelStore:

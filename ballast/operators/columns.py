@@ -26,6 +26,18 @@ def respell(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumnsRenamed(renames) if renames else rows
 
 
+def spelled_like(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Undo :func:`respell`: give each column its spelling among the names of an input.
+
+    If all of those are capitalized, as ``SibSp`` is, so are the new columns: ``FamilySize``.
+    """
+    names = list(names)
+    known = {column: found[0] for column in rows.columns if (found := spellings_of(column, names))}
+    if known and all(name[0].isupper() and "_" not in name for name in known.values()):
+        known = {column: "".join(map(str.capitalize, column.split("_"))) for column in rows.columns} | known
+    return rows.toDF(*(known.get(column, column) for column in rows.columns))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail with one error that names every absent column."""
     missing = [name for name in dict.fromkeys(names) if name not in rows.columns]

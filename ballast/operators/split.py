@@ -24,12 +24,15 @@ def side_by_key(key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) ->
     It depends on nothing but the key, so it is the same on any cluster, added rows move no other
     row, and copies of a row cannot leak from training into validation.
     """
-    digest = f"md5(concat({literal(f'{seed}:')}, STRING({quoted(key)})))"
-    bucket = F.expr(f"BIGINT(conv(substring({digest}, 1, 8), 16, 10)) % {_N_BUCKETS}")
-    in_train = bucket < round(train_share * _N_BUCKETS)
+    in_train = _bucket(key, seed) < round(train_share * _N_BUCKETS)
     return F.when(F.col(quoted(key)).isNull(), EXCLUDED).when(in_train, TRAIN).otherwise(VALID)
 
 
+def fold_by_key(key: str, n_folds: int, seed: int = SEED) -> Column:
+    """A fold from 0 by the hash of :func:`side_by_key`, so that one key lies in one fold."""
+    return F.floor(_bucket(key, seed) * n_folds / _N_BUCKETS).cast("int")
+
+
 def side_at_random(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """A side drawn per row, for rows without a key.
 
@@ -54,3 +57,8 @@ def split_examples(
     side = side_by_key(key, train_share, seed) if key else side_at_random(train_share, seed)
     usable = F.col(LABEL).isin(0, 1) & all_finite(rows, features)
     return rows.withColumn("side", F.when(usable, side).otherwise(EXCLUDED))
+
+
+def _bucket(key: str, seed: int) -> Column:
+    digest = f"md5(concat({literal(f'{seed}:')}, STRING({quoted(key)})))"
+    return F.expr(f"BIGINT(conv(substring({digest}, 1, 8), 16, 10)) % {_N_BUCKETS}")

@@ -86,9 +86,14 @@ class Cells:
 
 
 class Holdout:
-    """Labeled rows with a ``side``, computed once for all the fits and measurements that follow."""
+    """Labeled rows with a ``side``, computed once for all the fits and measurements that follow.
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> None:
+    Rows that come straight from storage, as ``are_stored`` says, are not stored again.
+    """
+
+    def __init__(
+        self, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), are_stored: bool = False
+    ) -> None:
         require_columns(rows, [*features, LABEL, "side"])
         self.features = tuple(features)
         counts = {
@@ -97,7 +102,8 @@ class Holdout:
             for name, labels in (("rows", "0, 1"), ("positive", "1"))
         }
         usable = rows.where(F.col("side") != EXCLUDED).select(*keep, *features, LABEL, "side")
-        usable, measured = materialize_with(usable, **counts)
+        usable = usable if are_stored else materialize(usable)
+        measured = usable.agg(*(count.alias(name) for name, count in counts.items())).first()
         self.train, self.valid = (
             Side(
                 side,

@@ -12,17 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast import passengers
-from ballast.operators.columns import LABEL, present, with_label
+from ballast.operators.columns import LABEL, present, spelled_like, with_label
 from ballast.operators.features import Recipe
 from ballast.operators.metrics import auc_and_f1
 from ballast.operators.models import SCORES, probability_text
 from ballast.plans.preprocess import read_feature_table
 from ballast.sources import files
-from ballast.sources.csv_folders import read_csv, write_csv
+from ballast.sources.csv_folders import column_names, read_csv, write_csv
 from ballast.sources.model_store import ModelStore
-from ballast.sources.tables import spread
+from ballast.sources.tables import local_table, spread
 from ballast.sources.workspace import materialize
 
+DEFAULT_EXPERIMENT = "evaluation"
+RUN_NAME = "EVALUATE_ON_TEST_DATA"
+
+_RUNS = (
+    "experiment STRING, model_dir STRING, run_id STRING, run_name STRING, finished_at TIMESTAMP, "
+    "input STRING, n_rows BIGINT, n_labeled BIGINT, test_auc DOUBLE, test_f1 DOUBLE, n_predictions BIGINT"
+)
+
 
 def evaluate(
     spark: SparkSession,
@@ -34,17 +42,22 @@ def evaluate(
     *,
     recipe: Recipe = passengers.RECIPE,
     models: ModelStore | None = None,
+    experiment: str = DEFAULT_EXPERIMENT,
     runs_dir: str | None = None,
     also_export: Sequence[str] = (),
     n_files: int | None = None,
 ) -> dict[str, Any]:
     """Score every row once, replace the predictions and the metrics, and return the run's record.
 
-    The predictions are a headed CSV folder of the id (if present), ``prediction`` and
-    ``probability_str``, in one file per task unless ``n_files`` is set. The metrics file holds
-    ``test_auc`` and ``test_f1`` if the table has the label column, else ``n_predictions``. The
-    record of the run is added to ``runs_dir``, by default ``evaluations`` beside the metrics file.
+    The predictions are a headed CSV folder of the id (if present, and spelled as in the table),
+    ``prediction`` and ``probability_str``, in one file per task unless ``n_files`` is set. The metrics
+    file holds ``test_auc`` and ``test_f1`` if the table has the label column, else ``n_predictions``.
+    The run is added under its ``experiment`` to ``runs_dir``, by default ``evaluations`` beside the
+    metrics file; see :func:`read_runs`.
     """
+    runs_dir = runs_dir or posixpath.join(posixpath.dirname(metrics_file), "evaluations")
+    on_disk = [model_dir] if files.is_on_a_file_system(spark, model_dir) else []
+    files.require_apart(spark, [predictions_dir, metrics_file], [features_path, runs_dir, *on_disk])
     model = (models or ModelStore(spark, recipe.features)).load(model_dir)
     table = read_feature_table(spark, features_path, label, recipe)
     rows = spread(table, features_path)
@@ -55,8 +68,9 @@ def evaluate(
     else:
         scored = model.score(rows)
 
+    spellings = spelled_like(table, column_names(spark, features_path)).columns
     predictions = scored.select(
-        *exported,
+        *(F.col(name).alias(spellings[table.columns.index(name)]) for name in exported),
         F.col("prediction").cast("double").alias("prediction"),
         probability_text(F.col("probability")).alias("probability_str"),
     )
@@ -65,25 +79,40 @@ def evaluate(
     if labeled:
         measured = auc_and_f1(scored).first()
         n_labeled = measured.n_positive + measured.n_negative
-        counts = {"n_predictions": measured.n_rows, "n_labeled": n_labeled}
+        counts = {"n_rows": measured.n_rows, "n_labeled": n_labeled}
         metrics = {"test_auc": measured.auc, "test_f1": measured.f1}
     else:
-        counts = metrics = {"n_predictions": table.count()}
+        counts = {"n_rows": table.count()}
+        metrics = {"n_predictions": counts["n_rows"]}
     files.write_json(spark, metrics_file, metrics)
 
     run = {
+        "experiment": experiment,
+        "model_dir": model_dir,
         "run_id": uuid.uuid4().hex,
+        "run_name": RUN_NAME,
         "finished_at": datetime.now(timezone.utc).isoformat(),
-        "model_dir": model_dir,
         "input": features_path,
         **counts,
         **metrics,
     }
-    runs_dir = runs_dir or posixpath.join(posixpath.dirname(metrics_file), "evaluations")
     files.write_json(spark, f"{runs_dir}/{run['run_id']}.json", run)
     return run
 
 
+def read_runs(spark: SparkSession, runs_dir: str, experiment: str | None = None) -> DataFrame:
+    """The runs that :func:`evaluate` recorded, all or one experiment's; metrics they lack are null.
+
+    Each run is a file of its own, so evaluations can run side by side. A file that a stop cut off
+    is no run.
+    """
+    if not files.exists(spark, runs_dir):
+        return local_table(spark, [], _RUNS)
+    runs = spark.read.json(runs_dir, _RUNS, multiLine=True, mode="DROPMALFORMED")
+    runs = runs.where(F.col("run_id").isNotNull())
+    return runs if experiment is None else runs.where(F.col("experiment") == experiment)
+
+
 def read_predictions(
     spark: SparkSession, predictions_dir: str, recipe: Recipe = passengers.RECIPE
 ) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast import passengers
-from ballast.operators.columns import require_columns
+from ballast.operators.columns import require_columns, spelled_like
 from ballast.operators.distributions import medians
 from ballast.operators.features import Recipe, featurize
 from ballast.sources import files
-from ballast.sources.csv_folders import read_rows, write_csv
+from ballast.sources.csv_folders import column_names, read_rows, write_csv
 
 
 def preprocess(
@@ -24,20 +24,31 @@ def preprocess(
     *,
     recipe: Recipe = passengers.RECIPE,
     keep_test_label: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
     n_files: int | None = None,
 ) -> None:
     """Apply one recipe to both inputs, and replace both outputs by headed CSV folders.
 
     An input is a headed CSV file or folder, or Parquet. An output holds the id, the features
-    and, for training, the label; id and label may be absent. No row is dropped. Both inputs'
-    columns are checked before anything is written. ``multiline`` is that of :func:`read_csv`
-    and ``n_files`` that of :func:`write_csv`.
+    and, for training, the label, spelled as in its input; id and label may be absent. No row is
+    dropped. All paths and columns are checked before anything is written. ``multiline`` is that of
+    :func:`read_csv` and ``n_files`` that of :func:`write_csv`.
     """
-    train = read_raw(spark, train_in, label, recipe, multiline=multiline)
-    test = read_raw(spark, test_in, label, recipe, multiline=multiline)
-    write_csv(featurize(train, recipe, keep=[label]), train_out, n_files=n_files)
-    write_csv(featurize(test, recipe, keep=[label] if keep_test_label else []), test_out, n_files=n_files)
+    files.require_apart(spark, [train_out, test_out], [train_in, test_in])
+    for path in (train_out, test_out):
+        files.require_replaceable(spark, path)
+    train = prepare(spark, train_in, label, recipe, keep_label=True, multiline=multiline)
+    test = prepare(spark, test_in, label, recipe, keep_label=keep_test_label, multiline=multiline)
+    write_csv(train, train_out, n_files=n_files)
+    write_csv(test, test_out, n_files=n_files)
+
+
+def prepare(
+    spark: SparkSession, path: str, label: str, recipe: Recipe, *, keep_label: bool, multiline: bool | None
+) -> DataFrame:
+    """The feature table of one raw list, under the list's own column names."""
+    raw = read_raw(spark, path, label, recipe, multiline=multiline)
+    return spelled_like(featurize(raw, recipe, keep=[label] if keep_label else []), column_names(spark, path))
 
 
 def read_raw(
@@ -46,7 +57,7 @@ def read_raw(
     label: str = passengers.LABEL,
     recipe: Recipe = passengers.RECIPE,
     *,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """A raw list with its id, label and source columns typed; fails if a source column is absent."""
     types = {**recipe.id_type, **recipe.source_types, label: "int"}

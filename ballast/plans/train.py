@@ -109,6 +109,7 @@ def train(
     algorithms = [candidate.algorithm for candidate in candidates]
     if len(set(algorithms)) != len(algorithms) or not algorithms:
         raise ValueError(f"the candidates must be of different algorithms, not {algorithms}")
+    files.require_apart(spark, [export_dir, metrics_file], [features_path, registry_dir])
     files.require_replaceable(spark, export_dir)
     table = read_feature_table(spark, features_path, label, recipe)
     holdout = hold_out(table, recipe.features, recipe.key, label)

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from ballast import passengers
-from ballast.operators.features import Recipe, featurize
+from ballast.operators.features import Recipe
 from ballast.operators.training import CANDIDATES, Candidate
 from ballast.plans.evaluate import evaluate
-from ballast.plans.preprocess import read_raw
+from ballast.plans.preprocess import prepare
 from ballast.plans.train import train
 from ballast.sources import files
 from ballast.sources.csv_folders import write_csv
@@ -72,7 +72,7 @@ def run_workflow(
     candidates: Sequence[Candidate] = CANDIDATES,
     registry_dir: str | None = None,
     also_export: Sequence[str] = (),
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> list[str]:
     """Go from raw passengers to exported test predictions; return the stages that had to run.
 
@@ -82,11 +82,12 @@ def run_workflow(
     """
     out = Outputs(output_dir.rstrip("/"))
     registry_dir = registry_dir or out.registry
+    written = (out.train_features, out.test_features, out.model, out.predictions)
+    files.require_apart(spark, [*written, out.train_metrics, out.test_metrics], [train_in, test_in, registry_dir])
 
-    def prepare(step: str, source: str, target: str, keep: Sequence[str]) -> bool:
+    def prepare_list(step: str, source: str, target: str, keep_label: bool) -> bool:
         def work() -> None:
-            raw = read_raw(spark, source, label, recipe, multiline=multiline)
-            write_csv(featurize(raw, recipe, keep), target)
+            write_csv(prepare(spark, source, label, recipe, keep_label=keep_label, multiline=multiline), target)
 
         settings = (label, recipe, multiline)
         return _run_unless_current(
@@ -94,8 +95,8 @@ def run_workflow(
         )
 
     prepared = [
-        prepare("train_features", train_in, out.train_features, keep=[label]),
-        prepare("test_features", test_in, out.test_features, keep=[]),
+        prepare_list("train_features", train_in, out.train_features, keep_label=True),
+        prepare_list("test_features", test_in, out.test_features, keep_label=False),
     ]
     training = (out.train_features, out.model, out.train_metrics, model_name, registry_dir, label)
     trained = _run_unless_current(

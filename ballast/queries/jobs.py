@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballast.operators.training import concurrently
 from ballast.passengers import FEATURES, KEY, MODEL_NAME
-from ballast.plans.evaluate import evaluate, read_predictions
+from ballast.plans.cross_validate import cross_validate
+from ballast.plans.evaluate import evaluate, read_predictions, read_runs
 from ballast.plans.preprocess import preprocess, read_feature_table
+from ballast.plans.serve import serve_requests
 from ballast.plans.train import train
 from ballast.plans.workflow import Outputs, run_workflow
 from ballast.queries import inputs
 from ballast.sources import files
 from ballast.sources.csv_folders import write_csv
+from ballast.sources.model_store import ModelStore
 from ballast.sources.registry import RegistryFolder
 from ballast.sources.tables import local_table, read_spread_table, table_path
 from ballast.sources.workspace import new_folder
 
+_EXPERIMENTS = {"labeled_check": "passengers_train", "test_scoring": "passengers_test"}
+
 
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature tables, prepared from CSV exports of the passengers and read back."""
@@ -40,6 +46,46 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(spark, out.train_features, out.model, out.train_metrics, MODEL_NAME, out.registry)
 
 
+def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three candidates' metrics on each of five folds, and which of them was exported."""
+    out = Outputs(new_folder(spark, "cross-validation"))
+    inputs.features_of(spark, data_dir, "passengers_train").write.parquet(out.train_features)
+    return cross_validate(spark, out.train_features, out.model, out.train_metrics)
+
+
+def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request's answer from the model that a training job has just put in Production."""
+    out = Outputs(new_folder(spark, "train-and-serve"))
+    inputs.features_of(spark, data_dir, "passengers_train").write.parquet(out.train_features)
+    train(spark, out.train_features, out.model, out.train_metrics, MODEL_NAME, out.registry)
+    registry = RegistryFolder(spark, out.registry, ModelStore(spark, FEATURES)).read()
+    log = inputs.request_log(spark, data_dir)
+    answers = serve_requests(log, registry, MODEL_NAME, f"{out.root}/answers", also=[*FEATURES, "probability"])
+    metrics = files.read_json(spark, out.train_metrics)
+    return answers.select(
+        *("request_id", "accepted", *FEATURES, "version_no"),
+        *(F.lit(metrics[name]).alias(name) for name in ("best_model", "val_auc")),
+        *("probability", "prediction", "prediction_label"),
+    )
+
+
+def evaluation_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded runs, after every saved model was evaluated on the labeled and the test passengers."""
+    folder, models = new_folder(spark, "evaluations"), inputs.saved_models(spark, data_dir)
+    model_dirs = list(models.published())
+
+    def run_experiment(experiment: str) -> None:
+        features = f"{folder}/{experiment}/features"
+        inputs.features_of(spark, data_dir, _EXPERIMENTS[experiment], spread=True).write.parquet(features)
+        for number, model_dir in enumerate(model_dirs):
+            out = Outputs(f"{folder}/{experiment}/{number}")
+            paths = (features, model_dir, out.test_metrics, out.predictions)
+            evaluate(spark, *paths, models=models, experiment=experiment, runs_dir=f"{folder}/runs")
+
+    concurrently(spark, run_experiment, _EXPERIMENTS)
+    return read_runs(spark, f"{folder}/runs").drop("finished_at", "input", "n_rows", "n_labeled")
+
+
 def evaluate_job_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's exported predictions for the test passengers, and the count it reported."""
     out, _ = _evaluate(spark, data_dir, "passengers_test", "forest_a")
@@ -52,7 +98,7 @@ def evaluate_job_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's AUC and F1 on the labeled passengers, as the evaluation recorded them."""
     _, run = _evaluate(spark, data_dir, "passengers_train", "boosted_a")
     schema = "n_predictions BIGINT, n_labeled BIGINT, test_auc DOUBLE, test_f1 DOUBLE"
-    return local_table(spark, [run], schema)
+    return local_table(spark, [run | {"n_predictions": run["n_rows"]}], schema)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import json
 import random
 from datetime import date, timedelta
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from ballast.cli import main
 from ballast.operators.training import Boosting, Forest, Logistic
 from ballast.passengers import FEATURES, MODEL_NAME, REQUEST_FIELDS
-from ballast.plans.evaluate import evaluate, read_predictions
+from ballast.plans.cross_validate import cross_validate
+from ballast.plans.evaluate import evaluate, read_predictions, read_runs
 from ballast.plans.preprocess import preprocess, read_feature_table
 from ballast.plans.retrain import RetrainingPolicy, retrain_on_drift
 from ballast.plans.serve import serve_requests, shadow_requests, sort_requests
@@ -28,11 +30,22 @@ from ballast.queries import jobs, training
 from ballast.queries.sql import statement
 from ballast.sources.model_store import ModelNotFoundError, ModelStore
 from ballast.sources.registry import Registry, RegistryFolder
-from ballast.sources.tables import SCHEMAS, read_table
+from ballast.sources.tables import SCHEMAS, read_table, table_path
 from tests.awkward_tables import HEADER, body_with
 from tests.passenger_sides import COLUMNS, Sides, prepared_test_rows
-from tests.support import MaximumLikelihood, assert_rows, f1_of, pairwise_auc, rows_of, run_sql, table, utc
-
+from tests.support import (
+    MaximumLikelihood,
+    assert_matches_sql,
+    assert_rows,
+    f1_of,
+    pairwise_auc,
+    rows_of,
+    run_sql,
+    table,
+    utc,
+)
+
+FILE_NAMES = [field.name for field in REQUEST_FIELDS]
 SMALL_CANDIDATES = (Logistic(), Forest(n_trees=3, max_depth=3), Boosting(n_rounds=2, max_depth=2))
 
 
@@ -81,14 +94,32 @@ def prepared(spark, tmp_path_factory) -> Outputs:
 
 class TestPreprocess:
     def test_only_the_training_output_keeps_the_label(self, prepared):
-        assert header_of(prepared.train_features) == ["passenger_id", *FEATURES, "Survived"]
-        assert header_of(prepared.test_features) == ["passenger_id", *FEATURES]
+        assert header_of(prepared.train_features) == ["PassengerId", *FILE_NAMES, "Survived"]
+        assert header_of(prepared.test_features) == ["PassengerId", *FILE_NAMES]
+
+    def test_lower_case_names_stay_lower_case(self, spark, small_dir, out):
+        tables = (table_path(small_dir, name) for name in ("passengers_train", "passengers_test"))
+        preprocess(spark, *tables, out.train_features, out.test_features)
+        assert header_of(out.train_features) == ["passenger_id", *FEATURES, "survived"]
+
+    @pytest.mark.parametrize("output", ["raw/day=1", "raw", "raw/../raw/", "link"])
+    def test_no_output_may_be_or_hold_an_input(self, spark, tmp_path, output):
+        source, raw = write_list(tmp_path / "list.csv", 5), str(tmp_path / "raw" / "day=1")
+        spark.read.csv(source, header=True).write.csv(raw, header=True)
+        (tmp_path / "link").symlink_to(raw)
+        before = sorted(tmp_path.rglob("*"))
+        for inputs in ((raw, source), (source, raw)):
+            with pytest.raises(FileExistsError, match="would destroy"):
+                preprocess(spark, *inputs, f"{tmp_path}/{output}", str(tmp_path / "test"))
+        with pytest.raises(FileExistsError, match="would destroy"):
+            preprocess(spark, source, source, str(tmp_path / "same"), str(tmp_path / "same"))
+        assert sorted(tmp_path.rglob("*")) == before
 
     def test_id_and_label_may_be_absent_and_a_rerun_replaces_the_outputs(self, spark, tmp_path, out):
         for n_rows in (9, 4):
             source = write_list(tmp_path / "list.csv", n_rows, without=("PassengerId", "Survived"))
             preprocess(spark, source, source, out.train_features, out.test_features)
-        assert header_of(out.train_features) == list(FEATURES)
+        assert header_of(out.train_features) == FILE_NAMES
         for path in (out.train_features, out.test_features):
             assert spark.read.csv(path, header=True).count() == 4
 
@@ -150,6 +181,50 @@ class TestTrain:
             assert (row.is_best, row.stage) == ((True, stage) if row is winner else (False, None))
             assert row.champion_auc == champion_auc
 
+    def test_requests_are_answered_by_the_model_just_trained(self, spark, small_dir):
+        answers = jobs.train_and_serve_job(spark, small_dir)
+        checked = f"SELECT * EXCLUDE (errors) FROM ({statement('validate_requests')})"
+        assert_rows(answers.select("request_id", "accepted", *FEATURES), rows_of(run_sql(small_dir, checked)[1]))
+
+        answers, sides = answers.toPandas(), Sides.of(small_dir)
+        assert set(answers.version_no) == {1} and answers.val_auc.min() >= sides.best_metrics()[0] - 0.005
+        assert (answers.probability.isna() == answers.prediction_label.isna()).all()
+        assert (answers.probability.isna() == ~answers.accepted).all()
+        usual = answers[answers.family_size == answers.sibsp + answers.parch + 1]
+        assert np.corrcoef(usual.probability, sides.best_model().probability(usual[COLUMNS]))[0, 1] >= 0.7
+        assert ((usual.prediction_label == "Survived") == (usual.probability > 0.5)).all()
+
+
+class TestCrossValidate:
+    def test_each_fold_is_measured_by_a_fit_on_the_others(self, spark, prepared, out):
+        candidates = (Boosting(n_rounds=1, max_depth=0), Logistic())
+        paths = (prepared.train_features, out.model, out.train_metrics)
+        report = cross_validate(spark, *paths, candidates=candidates).collect()
+
+        rows = read_feature_table(spark, prepared.train_features).toPandas()
+        digests = (hashlib.md5(f"42:{key}".encode()).hexdigest() for key in rows.passenger_id)
+        folds = np.array([int(digest[:8], 16) % 10_000 // 2_000 for digest in digests])
+        pairs = [(algorithm, fold_no) for algorithm in ("GBT", "LogReg") for fold_no in range(5)]
+        assert sorted((row.algorithm, row.fold_no) for row in report) == pairs
+        for row in report:
+            fitted, held = rows[folds != row.fold_no], rows[folds == row.fold_no]
+            best = MaximumLikelihood(fitted[COLUMNS], fitted.survived.to_numpy()).probability(held[COLUMNS])
+            assert (row.n_train, row.n_valid, row.is_best) == (len(fitted), len(held), row.algorithm == "LogReg")
+            assert row.val_auc == pytest.approx(pairwise_auc(held.survived, best) if row.is_best else 0.5, abs=0.005)
+            assert row.mean_auc == pytest.approx(np.mean([r.val_auc for r in report if r.is_best == row.is_best]))
+
+        winner = next(row for row in report if row.is_best)
+        metrics = {"best_model": "LogReg", "mean_auc": winner.mean_auc, "mean_f1": winner.mean_f1}
+        assert json.loads(Path(out.train_metrics).read_text()) == metrics
+        exported = ModelStore(spark, FEATURES).load(out.model).score(read_feature_table(spark, paths[0])).toPandas()
+        on_all = MaximumLikelihood(rows[COLUMNS], rows.survived.to_numpy()).probability(exported[COLUMNS])
+        assert exported.probability.to_numpy() == pytest.approx(on_all, abs=0.001)
+
+    def test_a_fold_without_a_class_is_an_error(self, spark, prepared, out):
+        with pytest.raises(ValueError, match="lack a class"):
+            cross_validate(spark, prepared.train_features, out.model, out.train_metrics, n_folds=60)
+        assert not Path(out.root).exists()
+
 
 class TestEvaluate:
     def test_the_label_column_decides_what_is_reported(self, spark, prepared, awkward_dir, out):
@@ -162,9 +237,30 @@ class TestEvaluate:
         metrics, n_exported = run(prepared.train_features)
         assert (set(metrics), n_exported) == ({"test_auc", "test_f1"}, 300)
         assert run(prepared.test_features) == ({"n_predictions": 40}, 40)
-        assert header_of(out.predictions) == ["passenger_id", "prediction", "probability_str"]
-        recorded = [json.loads(path.read_text()) for path in Path(out.root, "evaluations").glob("*.json")]
-        assert sorted(run["n_predictions"] for run in recorded) == [40, 300]
+        assert header_of(out.predictions) == ["PassengerId", "prediction", "probability_str"]
+        recorded = read_runs(spark, f"{out.root}/evaluations")
+        assert_rows(recorded.select("n_rows", "n_predictions"), [(40, 40), (300, None)])
+
+    def test_runs_are_added_and_read_by_experiment(self, spark, prepared, awkward_dir, out):
+        runs_dir, models = f"{out.root}/runs", ModelStore(spark, FEATURES, awkward_dir)
+        assert read_runs(spark, runs_dir).isEmpty()
+        paths = (prepared.test_features, "logreg_a", out.test_metrics, out.predictions)
+        made = [evaluate(spark, *paths, models=models, experiment=name, runs_dir=runs_dir) for name in "aba"]
+        # A record that a stop cut off.
+        Path(runs_dir, "cut.json").write_text('{"experiment": "a", "run_id": "x", "n_ro')
+        for experiment, runs in ((None, made), ("a", made[::2])):
+            recorded = read_runs(spark, runs_dir, experiment).where("finished_at IS NOT NULL")
+            assert_rows(recorded.select("experiment", "run_id"), [(run["experiment"], run["run_id"]) for run in runs])
+
+    def test_the_run_log_of_all_saved_models(self, spark, small_dir):
+        log = jobs.evaluation_run_log(spark, small_dir)
+        assert_matches_sql(log.drop("run_id"), small_dir, "evaluation_metrics")
+        assert log.select("run_id").dropna().distinct().count() == log.count()
+
+    def test_the_predictions_may_not_replace_the_features_or_the_model(self, spark, prepared, out):
+        for predictions in (prepared.test_features, out.model):
+            with pytest.raises(FileExistsError, match="would destroy"):
+                evaluate(spark, prepared.test_features, out.model, out.test_metrics, predictions)
 
     def test_a_pipeline_that_other_code_fitted_scores_alike(self, spark, prepared, out):
         names = {field.column: field.name for field in REQUEST_FIELDS}
@@ -282,6 +378,31 @@ class TestRetrain:
         drifted = {date(2025, 3, day) for day in (1, 2, *range(4, 15))}
         assert RetrainingPolicy().retraining_days(drifted) == [date(2025, 3, 6), date(2025, 3, 13)]
 
+    @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+    def test_all_logged_traffic_is_watched_however_little_a_day_has(self, spark, request, folder):
+        data_dir = request.getfixturevalue(folder)
+        days = training.drift_triggered_retraining(spark, data_dir).orderBy("request_day").collect()
+        worst = f"SELECT request_day, max(n_new), max(psi) FROM ({statement('stream_drift_daily')}) GROUP BY 1"
+        expected = rows_of(run_sql(data_dir, worst)[1])
+        assert [(row.request_day, row.n_requests, pytest.approx(row.psi)) for row in days] == expected
+        assert all(row.n_skipped == 0 and row.drifted == (row.psi > 0.1) for row in days)
+        assert all(row.excess_psi < row.psi and row.alarm == (row.excess_psi > 0.1) for row in days)
+        due = RetrainingPolicy().retraining_days({row.request_day for row in days if row.alarm})
+        assert [row.request_day for row in days if row.n_train] == due != []
+
+    def test_contradictory_requests_are_skipped_only_on_request(self, spark, awkward_dir, tmp_path):
+        log = [(1, utc(2025, 4, 1), None, body_with()), (2, utc(2025, 4, 1), None, body_with(FamilySize=9))]
+        day = retrain_on_drift(
+            read_table(spark, awkward_dir, "passengers_train"),
+            table(spark, SCHEMAS["score_requests"], log),
+            table(spark, SCHEMAS["request_outcomes"], []),
+            RegistryFolder.copy_of(Registry.from_tables(spark, awkward_dir, FEATURES), str(tmp_path / "registry")),
+            MODEL_NAME,
+            str(tmp_path),
+            RetrainingPolicy(skip_contradictory=True),
+        ).first()
+        assert (day.n_requests, day.n_skipped) == (2, 1)
+
     def test_after_drift_the_better_model_is_promoted_and_served(self, spark, awkward_dir, tmp_path):
         # Made-up traffic: on the third day fares jump, and from then on the fare decides who survives.
         chance, passengers = random.Random(1), Sides.of(awkward_dir).train
@@ -339,3 +460,15 @@ def test_the_command_line_from_training_to_serving(spark, tmp_path, small_dir, o
     main(["query", "metrics.confusion_f1", small_dir, "--output", str(tmp_path / "f1")])
     assert spark.read.parquet(str(tmp_path / "drift")).count() == len(FEATURES)
     assert "f1" in spark.read.parquet(str(tmp_path / "f1")).columns
+
+    stored = [str(tmp_path / name) for name in ("baseline", "statistics")]
+    main(["baseline", lists[0], stored[0]])
+    main(["statistics", lists[1], stored[1]])
+    for path in lists:
+        Path(path).write_text("")
+    main(["compare-statistics", *stored, "--output", str(tmp_path / "stored-drift")])
+    from_rows, from_stored = (spark.read.parquet(str(tmp_path / name)) for name in ("drift", "stored-drift"))
+    assert_rows(from_stored.drop("drifted"), rows_of(from_rows.drop("ks", "drifted")))
+
+    main(["runs", f"{out.root}/evaluations", "--experiment", "evaluation"])
+    assert "EVALUATE_ON_TEST_DATA" in capsys.readouterr().out
