@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_VALUES = 1_000_000
 
+_MAX_TASKS = 100_000
 _BYTES_PER_CALL = 4 << 20
 
 
@@ -36,6 +37,15 @@ def bucket(n_buckets: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
 
 
+def task_per_group(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Deal out groups that an int column numbers from 0, in turn.
+
+    For groups that are costly for their size. Hashing would put several in one task and leave other
+    tasks idle, and adaptive execution would merge them by bytes.
+    """
+    return rows.repartitionById(min(n_groups, _MAX_TASKS), group)
+
+
 def with_computed(
     rows: DataFrame, fields: str, compute: Callable[..., Sequence], text: Column, *others: Column
 ) -> DataFrame:

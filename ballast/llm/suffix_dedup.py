@@ -18,22 +18,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ballast.llm.anchors import MIN_SPAN, Pieces, cut_at_anchors, single_windows
 from ballast.llm.arrays import binaries, flat_bytes, offsets_of, opens_run, ranges, slices_within
-from ballast.llm.frames import bucket
+from ballast.llm.frames import bucket, task_per_group
 from ballast.llm.suffix_array import first_owners
 
 _NO_ID = np.iinfo(np.int64).max
 _MIN_PART_BYTES = 1 << 18
 
-_PARCEL = "receiver LONG, sender LONG"
+_PARCEL = "receiver INT, sender LONG"
 _COUNTS = f"{_PARCEL}, anchor BINARY, n_docs BINARY"
 _SHARED = f"{_PARCEL}, anchor BINARY, is_hot BINARY"
 _PIECES = f"{_PARCEL}, start BINARY, n_windows BINARY, owner BINARY, text BINARY, settled BINARY"
@@ -72,13 +73,16 @@ def remove_repeated_passages(
     steps = _Steps(span, n_parts, shard_bytes, hot_documents)
 
     # All three passes over the documents read this one shuffle.
-    parts = texts.withColumn("part", bucket(n_parts, "id")).repartition("part")
+    parts = task_per_group(texts.withColumn("part", bucket(n_parts, "id").cast("int")), "part", n_parts)
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return task_per_group(parcels, "receiver", n_parts).groupBy("receiver")
 
     def in_lanes(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return parcels.groupBy("receiver").applyInArrow(lambda received: step(received), schema)
+        return delivered(parcels).applyInArrow(lambda received: step(received), schema)
 
     def in_parts(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        both = parts.groupBy("part").cogroup(parcels.groupBy("receiver"))
+        both = parts.groupBy("part").cogroup(delivered(parcels))
         return both.applyInArrow(lambda part, received: step(part, received), schema)
 
     counts = parts.groupBy("part").applyInArrow(lambda part: steps.count_anchors(part), _COUNTS)
@@ -168,7 +172,7 @@ class _Steps:
         settled, settled_senders = _unpack(parcels, "settled", np.int64)
         runs, receivers = [settled], [settled_senders]
         if len(starts):
-            texts = binaries(flat_bytes(parcels["text"])[0], offsets_of(n_windows + self.span - 1))
+            texts = binaries(_unpack_texts(parcels, "text"), offsets_of(n_windows + self.span - 1))
             # Distinct pieces are numbered as they first appear, which is now in the order of owners.
             order = np.argsort(owners, kind="stable")
             starts, senders, n_windows, owners = starts[order], senders[order], n_windows[order], owners[order]
@@ -230,9 +234,12 @@ def _joined_runs(groups: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def _parcels(sender: int, receivers: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """One row per receiver, with its entries of each column packed into one binary value."""
+    """One row per receiver, with its entries of each column packed into one binary value.
+
+    Columns of texts are compressed, by about twice as much as the shuffle would do it.
+    """
     order = np.argsort(receivers, kind="stable")
-    receivers = receivers[order].astype(np.int64)
+    receivers = receivers[order].astype(np.int32)
     heads = np.flatnonzero(opens_run(receivers))
     bounds = np.append(heads, len(order))
     packed = {"receiver": receivers[heads], "sender": np.full(len(heads), sender, np.int64)}
@@ -241,10 +248,21 @@ def _parcels(sender: int, receivers: np.ndarray, **columns: np.ndarray | pa.Arra
             packed[name] = binaries(values[order], bounds).cast(pa.binary())
         else:
             data, offsets = flat_bytes(values.take(order))
-            packed[name] = binaries(data, offsets[bounds]).cast(pa.binary())
+            packed[name] = pa.array([_compressed(data[a:b]) for a, b in pairwise(offsets[bounds])], pa.binary())
     return pa.table(packed)
 
 
+def _compressed(data: np.ndarray) -> bytes:
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack_texts(parcels: pa.Table, name: str) -> np.ndarray:
+    """The bytes of all texts in a column of parcels."""
+    packed = parcels[name].drop_null().to_pylist()
+    texts = (pa.decompress(value[4:], int.from_bytes(value[:4], "little"), "zstd") for value in packed)
+    return np.frombuffer(b"".join(texts), np.uint8)
+
+
 def _unpack(parcels: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """All entries of a column of parcels, and the sender of each."""
     data, offsets = flat_bytes(parcels[name])

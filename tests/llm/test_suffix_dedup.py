@@ -104,7 +104,8 @@ def test_tables_without_repeats(spark, rows):
 
 
 def test_the_texts_are_shuffled_once(spark):
-    result = remove_repeated_passages(documents(spark, [(1, prose(1, 50)), (2, prose(1, 50))]))
+    result = remove_repeated_passages(documents(spark, [(i, prose(1, 50)) for i in range(9)]), part_bytes=900)
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert len([line for line in final_plan.splitlines() if "- Exchange hashpartitioning(part" in line]) == 1
+    shuffles = [line for line in final_plan.splitlines() if "- Exchange" in line and "part#" in line]
+    assert len(shuffles) == 1, final_plan
