@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 from ballast.llm.arrays import ranges
@@ -12,41 +10,45 @@ from ballast.llm.arrays import ranges
 PADDING = 0xFF
 
 
-class PhraseCounter(NamedTuple):
-    """A reference's suffix automaton as a table that opens a new phrase wherever a match ends.
+class PhraseCounter:
+    """A reference's suffix automaton, run so that a new phrase opens wherever a match ends.
 
-    ``symbols`` maps a byte to its column: 0 for padding, 1 for any byte that the reference lacks.
-    ``moves[state + column]`` is the next state, where states are numbered in multiples of the number
-    of columns. State 0 is between texts, and the states up to ``last_opening`` begin a phrase.
+    Only its edges are kept and sent to tasks. The table of all moves is twenty times larger, and is
+    filled in where it is first used.
     """
 
-    symbols: np.ndarray
-    moves: np.ndarray
-    last_opening: int
+    def __init__(self, reference: bytes) -> None:
+        edges, alphabet = suffix_automaton(reference), sorted(set(reference))
+        self._n_states, self._width, self._moves = len(edges), len(alphabet) + 2, None
+        # Symbol 0 is the padding, and symbol 1 is any byte that the reference lacks.
+        self._symbols = np.ones(256, np.int32)
+        self._symbols[alphabet], self._symbols[PADDING] = np.arange(2, self._width), 0
+        self._degrees = np.array([len(out) for out in edges], np.uint8)
+        self._labels = np.array([byte for out in edges for byte in out], np.uint8)
+        self._targets = np.array([target for out in edges for target in out.values()], np.int32)
 
     def count(self, segments: np.ndarray) -> np.ndarray:
         """The phrases in each column of a matrix of bytes. All columns are walked at once."""
-        state, n_phrases = np.zeros((2, segments.shape[1]), np.int32)
+        if self._moves is None:
+            self._moves = self._table()
+        state, n_openings = np.zeros((2, segments.shape[1]), np.int32)
         for row in segments:
-            state = self.moves.take(state + self.symbols.take(row))
-            n_phrases += state <= self.last_opening
-        return n_phrases - np.count_nonzero(segments == PADDING, axis=0)
-
-
-def phrase_counter(reference: bytes) -> PhraseCounter:
-    """Compile a reference text."""
-    edges, alphabet = suffix_automaton(reference), sorted(set(reference))
-    width = len(alphabet) + 2
-    symbols = np.ones(256, np.int32)
-    symbols[alphabet], symbols[PADDING] = np.arange(2, width), 0
-
-    # Row c is the state after symbol c has opened a phrase; the automaton's own states follow.
-    moves = np.tile(np.arange(width, dtype=np.int32), (width + len(edges), 1))
-    sources = np.repeat(np.arange(len(edges)), [len(out) for out in edges])
-    labels = symbols[[byte for out in edges for byte in out]]
-    moves[width + sources, labels] = [width + target for out in edges for target in out.values()]
-    moves[2:width] = moves[moves[width, 2:]]
-    return PhraseCounter(symbols, (moves * width).ravel(), (width - 1) * width)
+            state = self._moves.take(state + self._symbols.take(row))
+            n_openings += state < self._width**2
+        return n_openings - np.count_nonzero(segments == PADDING, axis=0)
+
+    def _table(self) -> np.ndarray:
+        """``table[state + symbol]`` is the next state, where a state is the offset of its row.
+
+        Row c is the state after symbol c has opened a phrase. The automaton's own states follow.
+        """
+        width = self._width
+        moves = np.tile(np.arange(width, dtype=np.int32), (width + self._n_states, 1))
+        sources = np.repeat(np.arange(self._n_states), self._degrees)
+        moves[width + sources, self._symbols[self._labels]] = width + self._targets
+        moves[2:width] = moves[moves[width, 2:]]
+        moves *= width
+        return moves.ravel()
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:

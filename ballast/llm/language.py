@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.llm.arrays import flat_bytes
-from ballast.llm.cross_parsing import PhraseCounter, in_segments, phrase_counter
+from ballast.llm.cross_parsing import PhraseCounter, in_segments
 from ballast.llm.frames import bucket, with_computed
 
 UNDETERMINED = "und"
@@ -44,7 +44,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a letter.
 
-    The languages share ``reference_bytes`` equally, and the model takes some 300 times that in
+    The languages share ``reference_bytes`` equally, and a task needs some 300 times that in
     memory. A reference joins excerpts that a hash of the text picks, so it does not depend on ids
     or row order, and repeated texts enter once. More than 1,000 languages are an error.
     """
@@ -68,7 +68,7 @@ def fit_language_model(
     references = [_normalized(pa.array([" ".join(parts)]))[0].tobytes()[:share] for parts in texts.values()]
     return LanguageModel(
         tuple(texts),
-        tuple(map(phrase_counter, references)),
+        tuple(map(PhraseCounter, references)),
         tuple(np.log(len(reference) + 1) for reference in references),
         tuple(np.log(n_docs[lang]) for lang in texts),
     )
@@ -83,17 +83,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    # Plain tuples, since executors can unpickle those without this library.
-    tables = docs.sparkSession.sparkContext.broadcast([tuple(counter) for counter in model.counters])
-    names, phrase_costs, log_priors = np.array(model.languages), model.phrase_costs, model.log_priors
 
     def identify(texts: pa.Array, has_letter: pa.Array) -> list[np.ndarray]:
         segments, text = in_segments(*_normalized(texts), _SEGMENT_BYTES)
-        n_phrases = [np.bincount(text, PhraseCounter(*table).count(segments), len(texts)) for table in tables.value]
-        nats = np.column_stack(n_phrases) * phrase_costs - log_priors
+        n_phrases = [np.bincount(text, counter.count(segments), len(texts)) for counter in model.counters]
+        nats = np.column_stack(n_phrases) * model.phrase_costs - model.log_priors
         score = 1 / np.exp(nats.min(axis=1, keepdims=True) - nats).sum(axis=1)
-        is_known = has_letter.to_numpy(zero_copy_only=False)
-        return [np.where(is_known, names[nats.argmin(axis=1)], UNDETERMINED), np.where(is_known, score, 0.0)]
+        best, is_known = np.array(model.languages)[nats.argmin(axis=1)], has_letter.to_numpy(zero_copy_only=False)
+        return [np.where(is_known, best, UNDETERMINED), np.where(is_known, score, 0.0)]
 
     text = F.col(text_col)
     return with_computed(docs, "lang_pred STRING, score DOUBLE", identify, text, _has_letter(text))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ballast.llm.arrays import offsets_of
-from ballast.llm.cross_parsing import in_segments, phrase_counter
+from ballast.llm.cross_parsing import PhraseCounter, in_segments
 from ballast.llm.language import fit_language_model, identify_language
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import table
@@ -32,7 +32,7 @@ def test_phrase_counts_equal_greedy_substring_search(reference, texts):
     segments, owner = in_segments(data, offsets, 16)
     cuts = [(i, text[at : at + 16]) for i, text in enumerate(texts) for at in range(0, len(text), 16)]
     expected = [(i, n_phrases(segment, reference)) for i, segment in cuts]
-    assert list(zip(owner, phrase_counter(reference).count(segments))) == expected
+    assert list(zip(owner, PhraseCounter(reference).count(segments))) == expected
 
 
 def test_held_out_texts_get_their_language(spark):
