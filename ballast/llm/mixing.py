@@ -24,6 +24,7 @@ from ballast.sources.workspace import materialize, materialize_with
 
 # Fractions of a word are whole multiples of one over this, so that trades are exact.
 _UNITS_PER_WORD = 1 << 16
+_SPARE_GROUPS = 256
 
 
 def mix_sources(
@@ -74,7 +75,8 @@ def mix_sources(
         n_nodes.alias("n_nodes"),
     )
 
-    n_groups = max(docs.sparkSession.sparkContext.defaultParallelism, (whole["n_docs"] or 0) // 100_000)
+    # With more groups than large nodes, a group holds about one of them, or several small sources.
+    n_groups = _SPARE_GROUPS + (whole["n_docs"] or 0) // node_size
     decided, largest_source = [], whole["most"] or 0
     while largest_source > node_size:
         level = materialize(_settle_nodes(undecided, n_groups, seed))
