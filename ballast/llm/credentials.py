@@ -94,7 +94,8 @@ def scan_secrets(docs: DataFrame, *, reach: int = 256, text_col: str = "text") -
     access key id) and ``hex`` (24 or more hex digits) are always reported. ``identifier``, ``secret``
     and ``endpoint`` need a complementary part at most ``reach`` code points away in their scope.
     Spans are ordered by start, then by kind as listed here. Each row is scanned alone and whole; a
-    null or empty text has no spans.
+    null or empty text has no spans, repeated rows have the same, and an empty table gives no rows.
+    An input column named ``spans`` is replaced.
     """
 
     def scan(texts: pa.Array) -> list[list]:

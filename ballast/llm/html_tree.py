@@ -56,6 +56,7 @@ class Element:
     n_chars: int = 0
     n_link_chars: int = 0
     has_headline: bool = False
+    has_article: bool = False
     has_main: bool = False
     content: list[str] = field(default_factory=list)
 
@@ -93,7 +94,7 @@ class Page:
             # A form or a badly named wrapper may enclose the whole page.
             encloses = element.has_main or (element.has_headline and 2 * element.n_chars > n_chars)
             is_menu = element.tag in ("ul", "ol", "div") and element.n_link_chars > 0.8 * element.n_chars
-            is_clutter = element.is_clutter or (is_menu and not element.in_article)
+            is_clutter = element.is_clutter or (is_menu and not element.in_article and not element.has_article)
             if element.digest in template or (is_clutter and not encloses):
                 removed.append(element)
             elif element.is_article and not (articles and articles[-1].first <= element.first):
@@ -152,6 +153,7 @@ class Page:
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_link_chars
             parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.has_article |= element.has_article or element.is_article
             parent.has_main |= element.has_main or element.tag == "main"
             self.elements.append(element)
         if element.tag in _BLOCK_TAGS:

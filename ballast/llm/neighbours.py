@@ -72,7 +72,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, which is computed in
     double precision from the original vectors. Ties go to the smaller id. If there are fewer
     candidates, all are returned. Unusable queries, as in :func:`build_index`, have no rows. An id
-    that repeats, on either side, counts once with its best score.
+    that repeats, on either side, counts once with its best score. Other columns are ignored, and an
+    empty index or query table gives no rows.
 
     Each block of about ``block_size`` queries searches each shard, and a wider ``beam`` finds more.
     """

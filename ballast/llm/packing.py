@@ -37,6 +37,7 @@ def tokenize_pieces(
     Returns per piece the id, ``piece`` (from 0), ``start`` (the document's tokens before it),
     ``length`` and ``ids``, as little-endian unsigned 32-bit numbers. The last piece may be shorter.
     A null or empty text is the end id alone. Each row is a document, even if its id is null or repeats.
+    Other columns are ignored, and an empty table gives no rows.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -67,6 +68,7 @@ def pack_pieces(
     corpus's mix of lengths and costs half a sequence per shard on average. A shard is packed by
     :func:`ballast.llm.bin_completion.pack` within ``steps_per_piece`` steps per piece. Pieces of equal
     length are placed in id order. Repeated rows are each placed, and are spread over the shards.
+    Input columns of the two new names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     carried = [f"c{number}" for number in range(len(pieces.columns))]

@@ -84,6 +84,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList, *, text_col: str = "text
     ``base_failed`` marks texts of under 50 words, null and empty ones included, and texts with over
     half of their words repeated. ``rejected_by`` spells out the first learned rule that another text
     meets. Each row is judged alone and on its whole text, so repeated rows get the same verdict.
+    A value equal to a threshold is not above it. Input columns are kept unless a new one has their
+    name, and an empty table gives no rows.
     """
     judged = text_statistics(docs, text_col).withColumn("base_failed", _fails_fixed_tests())
     judged = judged.withColumn("rejected_by", F.when(~F.col("base_failed"), rules.first_match(_features())))

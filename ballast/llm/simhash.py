@@ -46,7 +46,8 @@ def near_duplicates(
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Equal ones enter the search
     once, so exact copies cost no pairs. ``block_size`` bounds a task's memory, not the result.
-    See :func:`fingerprints` for null, short and repeated rows.
+    See :func:`fingerprints` for null, short, long and repeated rows. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, so that linked fingerprints share a byte")

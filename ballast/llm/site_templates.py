@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ballast.llm.frames import broadcast_if_small, with_computed
 from ballast.llm.html_tree import Page
-from ballast.sources.workspace import materialize_with
+from ballast.sources.workspace import materialize, materialize_with
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 
@@ -39,16 +39,15 @@ def site_templates(
     hashed = with_computed(hosted, "content LONG, outside ARRAY<LONG>, inside ARRAY<LONG>", _hash_pages, F.col("html"))
     # Of pages with equal content, the least one stands for all, whichever task reads it.
     distinct = hashed.groupBy("host", "content").agg(F.min(F.struct("outside", "inside")).alias("page"))
+    # Place 0 holds one mark per page, so that the same pass counts the host's pages.
     groups = F.array(F.array(F.lit(0).cast("long")), "page.outside", "page.inside")
     counts = (
         distinct.select("host", F.posexplode(groups).alias("place", "subtrees"))
         .select("host", "place", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "place", "subtree")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
     )
-    # Place 0 holds one mark per page, so that the same pass counts the host's pages.
-    counts, _ = materialize_with(counts, n=F.count("*"))
+    counts = materialize(counts.where(F.col("n") >= min_pages))
     n_pages = counts.where("place = 0").select("host", F.col("n").alias("n_pages"))
     share = F.when(F.col("place") == 1, min_share).otherwise(min_share_in_article)
     recurring = counts.where("place > 0").join(n_pages, "host").where(F.col("n") >= share * F.col("n_pages"))
@@ -63,7 +62,8 @@ def extract_main_text(
     The text is what is left of the page's articles, or of its ``<main>`` or body if it has none.
     Character references are decoded, and white space and block ends become single spaces. A null or
     empty page gives the empty text, and a page of any length is read whole. A page without a host
-    has no template. Repeated rows get the same text.
+    has no template. Repeated rows get the same text, and an empty table gives no rows. Other columns
+    are carried along, except that one named ``text`` is replaced.
     """
     if templates is None:
         templates = site_templates(pages, url_col=url_col, html_col=html_col)

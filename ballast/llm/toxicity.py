@@ -77,7 +77,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
     Each row is scored alone, on all windows of its text, so repeated rows score alike. A null text
-    scores as the empty text: one window without words.
+    scores as the empty text: one window without words. Input columns of the two names are replaced,
+    and an empty table gives no rows.
     """
     scored = with_computed(docs, "score DOUBLE", lambda texts: [model.scores(texts)], F.col(text_col))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

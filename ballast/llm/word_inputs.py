@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,7 +107,7 @@ def choose_vocabulary(
     return vocabulary, np.concatenate([word_evidence[words], *evidence])
 
 
-def _grams(words: pa.Array):
+def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length, all n-grams of the words as numbers, with the word that each comes from."""
     data, offsets = flat_bytes(pc.binary_join_element_wise("<", words, ">", ""))
     eights = np.ascontiguousarray(octets(data))

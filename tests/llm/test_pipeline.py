@@ -47,6 +47,24 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in results["sequence_packing"] if row.piece == 0) == ids["source_mix"]
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.keep_good_documents, [3, 3]),
+        (corpus_pipeline.keep_one_of_each_group, [1, 3, None]),
+        (corpus_pipeline.hide_secrets, [1, 2, 3, 3, None]),
+        (corpus_pipeline.mix_to_weights, [3, 3, 3, 3]),
+        (corpus_pipeline.pack_into_sequences, [1, 2, 3, 3, None]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_each_stage_alone_on_null_empty_and_repeated_rows(spark, tmp_path, stage, ids):
+    rows = [(1, None, "en", "a", 0), (2, "", None, None, None), *[(3, prose(3, 60), None, None, None)] * 2]
+    data_dir = write_tables(spark, tmp_path, [*rows, (None,) * 5], [(None, None, None), (1, None, None)])
+    result = stage(spark, read_table(spark, data_dir, "documents"), data_dir)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
 

@@ -30,6 +30,7 @@ SCHEMA = "page_id BIGINT, url STRING, html STRING"
         ("<div>outside</div><main><p>kept</p></main>", "kept"),
         ('<form class="has-sidebar"><h1>Title</h1><p>kept<button>b</button></form>', "Title kept"),
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a href=/b>this</a></p>", "see this"),
+        (f"<div><a href=/>{'long menu ' * 9}</a><article>kept</article></div>", "kept"),
         ("<article><b>one<div>two</b> three</div></span></article>", "one two three"),
     ],
 )
