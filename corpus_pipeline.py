@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. It
 works on all that the stage before it kept, and all but the last return the columns that they got.
-A stage handles null, empty, long and repeated rows as its operator in :mod:`ballast.llm` states, and
-gives an empty table for an empty one.
+Extra columns pass through whatever their names, texts of any length are read whole, and an empty
+table gives an empty one. Each stage says what becomes of null, empty and repeated rows.
 """
 
 from __future__ import annotations
@@ -21,27 +21,42 @@ from ballast.sources.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed tests or the rules learned from ``labels`` reject, null texts included."""
+    """Drop what the fixed tests or the rules learned from ``labels`` reject.
+
+    Null and empty texts go. Other nulls do not matter, and repeated rows stay or go together.
+    """
     return filter_quality(docs, fit_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by SimHash fingerprints within 3 bits, keep the one of smallest id."""
+    """Of documents linked by SimHash fingerprints within 3 bits, keep the one of smallest id.
+
+    Null and empty texts are copies of each other, and so are repeated rows. Rows without an id stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret; ``n_chars`` follows a changed text."""
+    """Keep every row, with a placeholder for each secret; ``n_chars`` follows a changed text.
+
+    Rows without a secret, null and empty texts among them, are unchanged.
+    """
     return redact_secrets(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document no, one or two rows, so that its source reaches its share of the words."""
+    """Give each document no, one or two rows, so that its source reaches its share of the words.
+
+    A null source is a source. Null and empty texts go, and repeated rows are taken together.
+    """
     return apply_mix(docs, mix_documents(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a document that the mix repeats is placed twice."""
+    """Place every piece of every row in a sequence; a document that the mix repeats is placed twice.
+
+    A null or empty text is one end token. Only the id and the text are read.
+    """
     return pack_documents(docs)
 
 
