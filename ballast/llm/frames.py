@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ MAX_BROADCAST_VALUES = 1_000_000
 
 _MAX_TASKS = 100_000
 _BYTES_PER_CALL = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words(text: Column) -> Column:
@@ -46,6 +47,15 @@ def task_per_group(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     return rows.repartitionById(min(n_groups, _MAX_TASKS), group)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held several times over outside the heap, and the default allows 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BYTES_PER_CALL - _BYTES_PER_CALL // 8)
+
+
 def with_computed(
     rows: DataFrame, fields: str, compute: Callable[..., Sequence], text: Column, *others: Column
 ) -> DataFrame:
@@ -54,6 +64,7 @@ def with_computed(
     ``compute`` gets Arrow arrays of a few megabytes of whole texts, a null as the empty text, and of
     the other inputs. It returns one array or list per field.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ballast.llm.arrays import binaries, ranges, slices_within
 from ballast.llm.bin_completion import pack
-from ballast.llm.frames import bucket
+from ballast.llm.frames import bucket, use_small_batches
 from ballast.llm.tokens import Encoder
 from ballast.sources.workspace import materialize_with
 
@@ -39,6 +39,7 @@ def tokenize_pieces(
     A null or empty text is the end id alone. Each row is a document, even if its id is null or repeats.
     Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +48,8 @@ def tokenize_pieces(
             encoder = encoder or Encoder(tokenizer_json)
             for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_PER_STEP):
                 yield _cut(batch["id"][rows], *encoder.encode(batch["text"][rows]), max_length, end_id)
+            # The worker outlives the task, and would keep its largest buffers.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     fields = StructType.fromDDL("piece INT, start LONG, length LONG, ids BINARY").fields

@@ -15,7 +15,7 @@ from ballast.llm.arrays import flat_bytes
 # Words of Latin-1 letters, which no normalization recombines, and the stops after them.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<stops>[.,]*)$"
 _PROBE = " The CAFÉ's  o'clock,\tgoes on...\r\nÜber 12.5 (x),y \u00a0e\u0301\x0b\x0cEnd. \n"
-_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORDS = 450_000
 _TEXTS_PER_CALL = 256
 
 
