@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, from a table of two id columns.
 
     Roots themselves have no row. The number of steps grows with the logarithm of the largest
-    component. Neighbours are only ever aggregated or joined, so a hub is never gathered in one task.
+    component. Neighbours are aggregated or joined with salt, so a hub is never gathered in one task.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -28,7 +29,7 @@ def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
+    joined = look_up(edges, _smallest_neighbours(edges, "root"), ["root"], "left")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.llm.frames import broadcast_if_small, bucket, words
+from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize, materialize_with
 
 # Fractions of a word are whole multiples of one over this, so that trades are exact.
@@ -60,14 +61,17 @@ def mix_sources(
     )
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets, whole = materialize_with(
-        source_targets(totals, weights, budget, max_copies), n_docs=F.sum("n_docs"), most=F.max("n_docs")
+        source_targets(totals, weights, budget, max_copies),
+        n_docs=F.sum("n_docs"),
+        most=F.max("n_docs"),
+        n_values=_n_values(4, "source"),
     )
 
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     n_nodes = F.ceil(F.col("n_docs") / node_size)
-    undecided = sizes.join(
-        targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
-    ).select(
+    # Inside a struct, a null source equals itself.
+    sizes, targets = (side.withColumn("key", F.struct("source")) for side in (sizes, targets))
+    undecided = look_up(sizes, targets.drop("source"), ["key"], n_values=whole["n_values"] or 0).select(
         *("id", "source", "size", "source_size", "target", "source_no"),
         F.when(F.col("size") > 0, F.floor(due)).otherwise(0).alias("copies"),
         F.round((due - F.floor(due)) * F.col("size") * _UNITS_PER_WORD).cast("long").alias("mass"),
@@ -123,8 +127,7 @@ def apply_mix(
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as :func:`mix_sources` decided."""
     mix, whole = materialize_with(
-        mix.where("copies > 0").select(id_col, source_col, "copies"),
-        n_values=F.sum(2 + F.coalesce(F.octet_length(F.col(source_col).cast("string")), F.lit(0)) / 8),
+        mix.where("copies > 0").select(id_col, source_col, "copies"), n_values=_n_values(2, source_col)
     )
     same = [F.col(f"doc.{name}").eqNullSafe(F.col(f"mix.{name}")) for name in (id_col, source_col)]
     joined = docs.alias("doc").join(broadcast_if_small(mix, whole["n_values"] or 0).alias("mix"), same)
@@ -132,6 +135,11 @@ def apply_mix(
     return joined.select("doc.*", repeats).select("doc.*")
 
 
+def _n_values(n_numbers: int, source_col: str) -> Column:
+    """The size, in numbers, of a table whose rows hold some numbers and the name of a source."""
+    return F.sum(n_numbers + F.coalesce(F.octet_length(F.col(source_col).cast("string")), F.lit(0)) / 8)
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     values = [float(value) for value in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

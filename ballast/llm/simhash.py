@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ballast.llm.arrays import opens_run, ranges, slices_within
 from ballast.llm.components import connected_components
 from ballast.llm.frames import broadcast_if_small, bucket, words
+from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize, materialize_with
 
 _TILE = ("mask", "cell", "low_block", "high_block")
@@ -55,7 +56,7 @@ def near_duplicates(
     distinct, whole = materialize_with(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), n=F.count("*"))
     roots = connected_components(_links(distinct, whole["n"], max_distance, block_size))
     classes = distinct.join(roots, "node", "left")
-    return prints.join(classes, "fingerprint").select(
+    return look_up(prints, classes, ["fingerprint"]).select(
         F.col("id").alias(id_col), "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
 
@@ -125,7 +126,7 @@ def _links(distinct: DataFrame, n_distinct: int, max_distance: int, block_size:
 
     n_blocks = F.ceil(F.col("n") / block_size)
     tiles = (
-        members.join(shared, ["mask", "cell"])
+        look_up(members, shared, ["mask", "cell"])
         .withColumn("block", bucket(n_blocks, "fingerprint"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})

@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.frames import broadcast_if_small, with_computed
+from ballast.llm.frames import with_computed
 from ballast.llm.html_tree import Page
+from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize, materialize_with
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -69,7 +70,7 @@ def extract_main_text(
         templates = site_templates(pages, url_col=url_col, html_col=html_col)
     templates, whole = materialize_with(templates, n_values=F.sum(F.size("subtrees") + F.length("host")))
     packed = pages.select(F.struct("*").alias("row"), _host(url_col).alias("host"))
-    joined = packed.join(broadcast_if_small(templates, whole["n_values"] or 0), "host", "left")
+    joined = look_up(packed, templates, ["host"], "left", n_values=whole["n_values"] or 0)
     extracted = with_computed(joined, "text STRING", _main_texts, F.col("row")[html_col], F.col("subtrees"))
     carried = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text")
     return extracted.select(*carried, "text")
