@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.functions.sql_text import quoted
@@ -39,6 +39,8 @@ from ballast.sources.workspace import materialize, materialize_with
 
 MAX_BINS = 32
 
+# A cut is off by at most one over this share of the rows.
+_QUANTILE_ACCURACY = 1000
 # Each partition sends a histogram per tree node and pass, so partitions should not be tiny.
 _ROWS_PER_TREE_TASK = 20_000
 _MAX_TREE_TASKS = 2_000
@@ -218,14 +220,19 @@ def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
 
 def _count_cells(rows: DataFrame, features: Sequence[str]) -> Cells:
     """Cut features with many values at their quantiles; those with few keep every value."""
-    n_values = rows.agg(*(F.approx_count_distinct(quoted(name)) for name in features)).first()
-    to_cut = [name for name, count in zip(features, n_values) if count > MAX_BINS]
+    shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
+
+    def cuts_if_many(name: str) -> Column:
+        cuts = F.approx_percentile(quoted(name), shares, _QUANTILE_ACCURACY)
+        return F.when(F.approx_count_distinct(quoted(name)) > MAX_BINS, cuts)
+
+    found = rows.agg(*map(cuts_if_many, features)).first()
+    to_cut = {name: cuts for name, cuts in zip(features, found) if cuts is not None}
     stages = []
     if to_cut:
-        shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
         binning = Bucketizer(
-            splitsArray=[open_ended(cuts) for cuts in rows.approxQuantile(to_cut, shares, 0.001)],
-            inputCols=to_cut,
+            splitsArray=[open_ended(cuts) for cuts in to_cut.values()],
+            inputCols=list(to_cut),
             outputCols=[name + BINNED_SUFFIX for name in to_cut],
             handleInvalid="keep",
         )
