@@ -104,22 +104,25 @@ def source_targets(
     """Add ``source_no`` and ``target`` to one row per ``source`` with its ``source_size``.
 
     Sources share the budget by weight. A target stops at ``max_copies`` times the source's size,
-    and the excess is shared among the others until none is above its limit.
+    and the excess is shared among the others until none is above its limit. There may be as many
+    sources as documents: they are only sorted and summed, never gathered in one task.
     """
-    numbered = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))))
-    weighted = numbered.withColumn("weight", _weight(weights))
-    weight, limit = F.col("weight"), (F.col("source_size") * max_copies).cast("double")
-
-    # Sources fill up in the order of limit per weight. Supposing that just the first k are full
-    # gives a number of words per unit of weight, and the true one is the largest of these.
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_no")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words_left = budget * F.sum("source_size").over(everything) - (F.sum(limit).over(so_far) - limit)
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(so_far) + weight
-    supposed = weighted.withColumn("level", F.when(weight > 0, words_left / weight_left).otherwise(0.0))
-    target = F.least(limit, weight * F.max("level").over(everything))
-    return supposed.withColumn("target", target).drop("level", "weight")
+    weight, limit = _weight(weights), (F.col("source_size") * max_copies).cast("double")
+    numbered = _numbered(totals)
+
+    # The level is the number of words per unit of weight. It rises until no further source fills up.
+    level, n_full = 0.0, -1
+    while True:
+        is_full = (weight > 0) & (limit <= weight * level)
+        sums = numbered.agg(
+            F.count_if(is_full).alias("n_full"),
+            (budget * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0.0))).alias("words_left"),
+            # As decimals, fractional weights have the same sum in any order.
+            F.sum(F.when(~is_full, weight).cast("decimal(38, 18)")).cast("double").alias("weight_left"),
+        ).first()
+        if sums.n_full == n_full or not sums.weight_left:
+            return numbered.withColumn("target", F.least(limit, weight * level))
+        level, n_full = max(level, sums.words_left / sums.weight_left), sums.n_full
 
 
 def apply_mix(
@@ -140,6 +143,16 @@ def _n_values(n_numbers: int, source_col: str) -> Column:
     return F.sum(n_numbers + F.coalesce(F.octet_length(F.col(source_col).cast("string")), F.lit(0)) / 8)
 
 
+def _numbered(totals: DataFrame) -> DataFrame:
+    """Add ``source_no``, from 1 in code point order, null last. The window holds a row per partition."""
+    ordered = totals.orderBy(F.asc_nulls_last("source"))
+    placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}))
+    parts = placed.groupBy("part").agg(F.count("*").alias("n"), F.max("at").alias("last"))
+    shifts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
+    shifted = placed.join(F.broadcast(materialize(shifts)), "part")
+    return shifted.select(*totals.columns, (F.col("at") + F.col("shift")).alias("source_no"))
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     values = [float(value) for value in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
