@@ -51,7 +51,7 @@ def site_templates(
     counts = materialize(counts.where(F.col("n") >= min_pages))
     n_pages = counts.where("place = 0").select("host", F.col("n").alias("n_pages"))
     share = F.when(F.col("place") == 1, min_share).otherwise(min_share_in_article)
-    recurring = counts.where("place > 0").join(n_pages, "host").where(F.col("n") >= share * F.col("n_pages"))
+    recurring = look_up(counts.where("place > 0"), n_pages, ["host"]).where(F.col("n") >= share * F.col("n_pages"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
 
 
