@@ -35,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, "node"), "node")
+    joined = look_up(edges, _smallest_neighbours(edges, "node"), ["node"])
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 

@@ -62,6 +62,11 @@ def test_a_hub_hands_all_its_neighbours_on(spark, as_if_crowded):
     assert roots == {5: 1, 51: 50} | dict.fromkeys(range(10, 40), 1)
 
 
+def test_a_hub_above_all_its_neighbours_ties_them_together(spark, as_if_crowded):
+    links = table(spark, "a LONG, b LONG", [(node, 99) for node in range(10, 40)])
+    assert dict(connected_components(links).collect()) == dict.fromkeys([*range(11, 40), 99], 10)
+
+
 def test_a_large_group_of_copies_keeps_every_member(spark, as_if_crowded):
     docs = documents(spark, [(number, prose(1 if number < 30 else number, 60)) for number in range(34)])
     groups = near_duplicates(docs).select("doc_id", "component_id").collect()
