@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Intermediate checkpoints are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch on its way to Python is held several times over outside the heap. The default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3584k",
     # Recording each Column's Python call site triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
