@@ -3,8 +3,6 @@
 Nothing else in the library imports this package. Every operator takes and returns DataFrames.
 Where an operator adds columns, each replaces an input column of the same name; other input columns
 never affect a result. An empty table gives an empty result with the usual columns.
-
-Operators that pass texts to Python lower the session's Arrow batch size, unless it has been set.
 """
 
 import sys

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,13 +48,21 @@ def task_per_group(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     return rows.repartitionById(min(n_groups, _MAX_TASKS), group)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run inside send texts to Python a few megabytes at a time.
 
-    A batch is held several times over outside the heap, and the default allows 64 MB.
+    A batch is held several times over outside the heap, and Spark's default allows 64 MB. A session
+    that sets its own size keeps it.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BYTES_PER_CALL - _BYTES_PER_CALL // 8)
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BYTES_PER_CALL - _BYTES_PER_CALL // 8)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
 
 
 def with_computed(
@@ -64,7 +73,6 @@ def with_computed(
     ``compute`` gets Arrow arrays of a few megabytes of whole texts, a null as the empty text, and of
     the other inputs. It returns one array or list per field.
     """
-    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm.credentials import BASE_KINDS, scan_secrets
+from ballast.llm.filter_audit import ExactCopies, audit_filters
+from ballast.llm.frames import small_batches, words
+from ballast.llm.infilling import fill_in_middle, restored_text
 from ballast.llm.language import fit_language_model, identify_language
 from ballast.llm.mixing import mix_sources
 from ballast.llm.neighbours import build_index, nearest_neighbours
@@ -104,6 +107,35 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, with digests of the output and its undoing."""
+    docs = read_spread_table(spark, data_dir, "documents")
+    return fill_in_middle(docs, percent=50, spm_percent=80, unit="word", seed=42).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and how many good or toxic texts.
+
+    A fails short texts, B repetitive ones, C shouting, D symbols and E exact copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    n_words, n_distinct = (F.size(array).cast("long") for array in (words(text), F.array_distinct(words(text))))
+    filters = {
+        "A": n_words < 50,
+        "B": 100 * n_distinct < 65 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": ExactCopies(),
+    }
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    docs, labels = read_spread_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return audit_filters(docs, filters, labels, losses).drop("filter")
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The production mix: weights 3, 1, 2 in turn, 150% of the words, no document more than twice."""
     return mix_sources(docs, (3, 1, 2), budget=1.5, max_copies=2)
@@ -116,7 +148,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, path, max_length=4096, end_id=1)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_length=4096)
+    with small_batches(docs.sparkSession):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_length=4096)
 
 
 def _in_fold(fold: int, of: int) -> Column:

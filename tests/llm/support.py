@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import table
+from tests.support import assert_rows, rows_of, run_sql, table
 
 # Names that the operators use for their results or for intermediate columns.
 CLASHING = "id size words copies score kept spans row part node shard host n_words length offset label".split()
@@ -37,3 +37,10 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in result.collect()}
+
+
+def assert_matches_statement(actual: DataFrame, data_dir: str, sql: str) -> None:
+    """The result has the columns, the types and the rows of a DuckDB statement over the same tables."""
+    columns, expected = run_sql(data_dir, sql)
+    assert actual.dtypes == columns
+    assert_rows(actual, rows_of(expected))
