@@ -1,7 +1,8 @@
-"""Tree ensembles as Arrow functions that walk a whole batch of rows through each tree.
+"""Tree ensembles: small ones as SQL, large ones as Arrow functions that walk a batch through each tree.
 
-As SQL, an ensemble of tens of thousands of nodes is too large to compile; as joins, it would
-multiply the rows by the number of trees. Flat arrays keep scoring a narrow, shuffle-free step.
+As SQL, an ensemble of thousands of nodes is more code than the JVM compiles well; as joins, it would
+multiply the rows by the number of trees. Both forms here are narrow, shuffle-free steps, and they add
+the same numbers in the same order.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ballast.functions.sql_text import literal
+
 # The functions travel with the job, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,6 +64,19 @@ def build_tree(nodes: dict[str, np.ndarray]) -> Tree:
     )
 
 
+def ensemble_sum_sql(trees: Sequence[Tree], features: Sequence[str]) -> str:
+    """SQL text for the sum over all trees, from the SQL text of each feature."""
+
+    def below(tree: Tree, node: int) -> str:
+        left = tree.left[node]
+        if left == node:
+            return literal(tree.value[node])
+        goes_right = f"{features[tree.feature[node]]} > {literal(tree.threshold[node])}"
+        return f"IF({goes_right}, {below(tree, left + 1)}, {below(tree, left)})"
+
+    return " + ".join(below(tree, 0) for tree in trees)
+
+
 def leaf_values(trees: Sequence[Tree], rows: np.ndarray) -> Iterator[np.ndarray]:
     """Tree by tree, the weighted value of the leaf that each row of a matrix reaches."""
     cells = np.ascontiguousarray(rows).ravel()

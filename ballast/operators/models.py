@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -24,19 +25,28 @@ from pyspark.sql import functions as F
 
 from ballast.functions.numeric import all_finite, sigmoid
 from ballast.functions.sql_text import literal
-from ballast.functions.trees import Tree, ensemble_partial_sums, ensemble_sum
+from ballast.functions.trees import Tree, ensemble_partial_sums, ensemble_sum, ensemble_sum_sql
 from ballast.operators.columns import spellings_of
 from ballast.operators.features import Recipe
 from ballast.operators.metrics import DEFAULT_THRESHOLD
 from ballast.operators.scaling import scaled_features_sql
 from ballast.sources import files
+from ballast.sources.tables import local_table
+from ballast.sources.versioned_folder import current_folder, stage_version
 
 LOGISTIC, FOREST, BOOSTING = "LogReg", "RandomForest", "GBT"
 SCORES = ("raw_score", "probability", "prediction")
 BINNED_SUFFIX = "__bin"
+# Up to this size, trees run as one SQL expression and need no Python worker. Beyond it, Arrow is faster.
+MAX_SQL_NODES = 600
 
 Stage = TypeVar("Stage")
 
+_PARAMETERS = (
+    "algorithm STRING, features ARRAY<STRING>, feature_std ARRAY<DOUBLE>, intercept DOUBLE, "
+    "coefficients ARRAY<DOUBLE>, trees ARRAY<STRUCT<depth: LONG, feature: ARRAY<LONG>, "
+    "threshold: ARRAY<DOUBLE>, left: ARRAY<LONG>, value: ARRAY<DOUBLE>>>"
+)
 _ALGORITHMS = {
     LogisticRegressionModel: LOGISTIC,
     RandomForestClassificationModel: FOREST,
@@ -58,6 +68,14 @@ class Model(ABC):
         scored = self._with_probability(rows, F.lit(True) if only is None else only)
         return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
+    def save(self, path: str) -> None:
+        """Store the model for :func:`load_model`. An earlier one there stays usable until this one is whole."""
+        stage_version(SparkSession.active(), path, self.write).publish()
+
+    @abstractmethod
+    def write(self, folder: str) -> None:
+        """Write the model, with its scaling, to a folder that does not exist yet."""
+
     @abstractmethod
     def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
         """Add ``raw_score`` and ``probability``, null as :meth:`score` describes."""
@@ -73,6 +91,9 @@ class LinearModel(Model):
     coefficients: Sequence[float]
     algorithm = LOGISTIC
 
+    def write(self, folder: str) -> None:
+        _write_parameters(self, folder, intercept=self.intercept, coefficients=list(self.coefficients))
+
     def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
         scaled = scaled_features_sql(self.features, self.feature_std)
         terms = (f"{literal(c)} * {x}" for c, x in zip(self.coefficients, scaled, strict=True))
@@ -90,6 +111,10 @@ class TreeModel(Model):
     feature_std: Sequence[float]
     trees: Sequence[Tree]
 
+    def write(self, folder: str) -> None:
+        trees = [{name: np.asarray(part).tolist() for name, part in tree._asdict().items()} for tree in self.trees]
+        _write_parameters(self, folder, trees=trees)
+
     def margins_by_round(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per boosting round, with the log-odds ``margin`` after ``n_trees``."""
         if self.algorithm != BOOSTING:
@@ -100,7 +125,11 @@ class TreeModel(Model):
         )
 
     def _with_probability(self, rows: DataFrame, only: Column) -> DataFrame:
-        total = ensemble_sum(self.trees, F.when(only, self._vector(rows)), len(self.features))
+        if sum(len(tree.left) for tree in self.trees) <= MAX_SQL_NODES:
+            in_sql = ensemble_sum_sql(self.trees, scaled_features_sql(self.features, self.feature_std))
+            total = F.when(only & all_finite(rows, self.features), F.expr(in_sql))
+        else:
+            total = ensemble_sum(self.trees, F.when(only, self._vector(rows)), len(self.features))
         raw = F.col("raw_score")
         probability = raw / len(self.trees) if self.algorithm == FOREST else sigmoid(2 * raw)
         return rows.withColumn("raw_score", total).withColumn("probability", probability)
@@ -125,7 +154,7 @@ class FittedPipeline(Model):
 
         It reads its inputs under the spellings in ``features``, and passes over rows that lack one.
         """
-        saved = cls(PipelineModel.load(path))
+        saved = cls(PipelineModel.load(current_folder(SparkSession.active(), path)))
         assembler = saved._stage(VectorAssembler).setHandleInvalid("keep")
         if assembler is saved.pipeline.stages[0]:
             inputs = assembler.getInputCols()
@@ -136,10 +165,8 @@ class FittedPipeline(Model):
         """The same model, taking raw rows and deriving the features itself."""
         return FittedPipeline(PipelineModel([recipe.as_stage(), *self.pipeline.stages]))
 
-    def save(self, path: str) -> None:
-        """Write all stages in MLlib's format, replacing an earlier model in that folder."""
-        files.require_replaceable(SparkSession.active(), path)
-        self.pipeline.write().overwrite().save(path)
+    def write(self, folder: str) -> None:
+        self.pipeline.save(folder)
 
     def as_linear(self) -> LinearModel:
         """The scaling and coefficients of a logistic pipeline."""
@@ -167,6 +194,25 @@ class FittedPipeline(Model):
         raise ValueError(f"this {self.algorithm} pipeline has no {kind.__name__}")
 
 
+def load_model(spark: SparkSession, path: str, features: Sequence[str] = ()) -> Model | None:
+    """The model that was last saved at a path in full, if any. ``features`` are those of a pipeline's load."""
+    folder = current_folder(spark, path)
+    if files.exists(spark, f"{folder}/metadata"):
+        return FittedPipeline.load(folder, features)
+    if not files.exists(spark, f"{folder}/parameters"):
+        return None
+    saved = spark.read.schema(_PARAMETERS).parquet(f"{folder}/parameters").first()
+    if saved.algorithm == LOGISTIC:
+        return LinearModel(saved.features, saved.feature_std, saved.intercept, saved.coefficients)
+    trees = [Tree(depth, *map(np.array, arrays)) for depth, *arrays in saved.trees]
+    return TreeModel(saved.algorithm, saved.features, saved.feature_std, trees)
+
+
+def _write_parameters(model: LinearModel | TreeModel, folder: str, **own: object) -> None:
+    record = {"algorithm": model.algorithm, "features": list(model.features), "feature_std": list(model.feature_std)}
+    local_table(SparkSession.active(), [record | own], _PARAMETERS).write.parquet(f"{folder}/parameters")
+
+
 def score_side_by_side(
     rows: DataFrame, models: Mapping[str, Model], only: Mapping[str, Column] | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterable
 from typing import Any
 from urllib.parse import unquote
@@ -62,6 +63,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _matches(spark, folder, pattern)]
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is a folder whose entries all match a glob pattern."""
+    system, location = _locate(spark, path)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return system.isDirectory(location) and all(matching.accept(each.getPath()) for each in system.listStatus(location))
+
+
 def require_replaceable(spark: SparkSession, path: str, rows: DataFrame | None = None) -> None:
     """Fail unless the path is free, or a folder in which every entry is part of an earlier output.
 
@@ -121,19 +129,108 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write one record as a JSON file, replacing an earlier file."""
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The beginning of a file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.open(location)
     try:
-        stream.write((json.dumps(record, indent=2) + "\n").encode())
+        return bytes(stream.readNBytes(n_bytes))
     finally:
         stream.close()
 
 
+class NewFolder:
+    """A place below a folder that no other writer uses."""
+
+    PREFIX = "write="
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = f"{self.PREFIX}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def discard(self) -> None:
+        """Remove what this writer has put there."""
+        self._system.delete(self._location, True)
+
+
+class Draft:
+    """A small file, written in full under a hidden name beside its target. It counts once it takes that name.
+
+    Taking the name is one atomic step on HDFS and on local and NFS folders. An object store that
+    renames by copying shows no half file either, but lets two claims at the same moment both succeed.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, content: bytes) -> None:
+        system, location = _locate_unchecked(spark, target)
+        if system.isDirectory(location):
+            raise FileExistsError(f"{target} is a folder, so it is not replaced by a file")
+        self._spark, self._target = spark, system.makeQualified(location)
+        self._is_local = self._target.toUri().getScheme() == "file"
+        # A checksum that the earlier file has must be renewed with it.
+        self._has_checksum = self._is_local and os.path.exists(_checksum_file(self._target))
+        hidden = f"{self._target.getParent().toString()}/.{location.getName()}.{uuid.uuid4().hex}"
+        self._system, self._draft = (_locate if self._has_checksum else _locate_unchecked)(spark, hidden)
+        stream = self._system.create(self._draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def publish(self) -> None:
+        """Take the target's name, in place of any file that has it."""
+        if self._is_local:
+            os.replace(self._draft.toUri().getPath(), self._target.toUri().getPath())
+            if self._has_checksum:
+                os.replace(_checksum_file(self._draft), _checksum_file(self._target))
+        elif not self._system.rename(self._draft, self._target):
+            modes = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._target.toUri(), self._system.getConf())
+            context.rename(self._draft, self._target, overwrite)
+
+    def claim(self) -> bool:
+        """Take the target's name if no file has it. Of drafts that try at once, one succeeds."""
+        try:
+            if self._is_local:
+                os.link(self._draft.toUri().getPath(), self._target.toUri().getPath())
+                return True
+            if not self._system.exists(self._target) and self._system.rename(self._draft, self._target):
+                return True
+            if not self._system.exists(self._target):
+                raise OSError(f"{self._target.toString()} could not be written")
+            return False
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(self._draft, False)
+
+
+def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop keeps a local file's checksum in a second file, which cannot change in the same step."""
+    system, location = _locate(spark, path)
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location
+
+
+def _checksum_file(location: JavaObject) -> str:
+    return f"{location.getParent().toUri().getPath()}/.{location.getName()}.crc"
+
+
+def draft_json(spark: SparkSession, path: str, record: dict[str, Any]) -> Draft:
+    """One record as the draft of a JSON file."""
+    return Draft(spark, path, (json.dumps(record, indent=2) + "\n").encode())
+
+
+def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write one record as a JSON file. An earlier file is replaced whole or not at all."""
+    draft_json(spark, path, record).publish()
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The record that :func:`write_json` wrote."""
-    system, location = _locate(spark, path)
+    system, location = _locate_unchecked(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -18,10 +18,10 @@ from ballast.operators.models import (
     BOOSTING,
     FOREST,
     LOGISTIC,
-    FittedPipeline,
     LinearModel,
     Model,
     TreeModel,
+    load_model,
     score_with_named,
 )
 from ballast.sources import files
@@ -40,7 +40,7 @@ class ModelNotFoundError(LookupError):
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Saved models: MLlib pipeline folders, and those published as parameters in tables.
+    """Saved models: those in folders, and those published as parameters in tables.
 
     Published models lie in the ``saved_models`` and ``tree_nodes`` tables of ``published_dir``
     and refer to ``features`` by position.
@@ -64,8 +64,8 @@ class ModelStore:
         for model_dir in wanted:
             if model_dir in found or not files.is_on_a_file_system(self.spark, model_dir):
                 continue
-            if files.exists(self.spark, f"{model_dir}/metadata"):
-                found[model_dir] = FittedPipeline.load(model_dir, self.features)
+            if model := load_model(self.spark, model_dir, self.features):
+                found[model_dir] = model
         return found
 
     def score_with_named(self, rows: DataFrame) -> DataFrame:

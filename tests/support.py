@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ballast.operators import as_of, deliveries, grouped_training, running
+from ballast.operators import as_of, deliveries, grouped_training, models, running
 from ballast.queries.sql import statement
 from ballast.sources.tables import local_table
 
@@ -33,21 +33,36 @@ def lowered_size_checks() -> Iterator[None]:
         patch.setattr(grouped_training, "MAX_ROWS_PER_TASK", 100)
         patch.setattr(grouped_training, "MAX_BROADCAST_GROUPS", 1)
         patch.setattr(deliveries, "LARGE_FILE_BYTES", 3_000)
+        patch.setattr(models, "MAX_SQL_NODES", 0)
         yield
 
 
-@contextmanager
-def foreign_settings(spark: SparkSession) -> Iterator[None]:
+def foreign_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings that results must not depend on: a zone with odd offsets and summer time, no ANSI."""
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in settings}
+    return settings_of(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"})
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_: object) -> None:
+    raise Stop
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
