@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ballast.functions.csv_text import leaves_a_quote_open_sql
 from ballast.functions.sql_text import literal, quoted
 from ballast.operators.columns import respell
-from ballast.sources import files
+from ballast.sources import csv_ranges, files
+from ballast.sources.line_ranges import range_size
 
-# The rows of a larger file that only one task can parse are dealt out in shares of this size.
+# How much of a file with line breaks inside values one task takes.
 BYTES_PER_TASK = 32 * 1024 * 1024
 
 
@@ -41,6 +42,7 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     *,
     multiline: bool | None = None,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
@@ -48,28 +50,31 @@ def read_csv(
     job if a value does not fit; other columns stay text. Without ``types``, Spark infers them
     in an extra pass. Files whose headers differ are an error instead of being read askew.
 
-    A file with line breaks inside values cannot be split between tasks. Unless ``multiline`` says
-    whether there are any, a parallel scan looks for a line that leaves a quote open. If there is
-    one, each file is parsed by one task, and the rows of large files are dealt out afterwards.
+    Spark cannot split a file with line breaks inside values. Unless ``multiline`` says whether there
+    are any, a parallel scan looks for a line that leaves a quote open. If there is one and a file is
+    large, it is parsed in ranges of up to ``range_bytes`` (:mod:`ballast.sources.csv_ranges`), with the
+    same result. Only a compressed file, or one whose lines end with a bare CR, is then left to one
+    task, and its rows are dealt out afterwards.
     """
     if multiline is None:
         multiline = not spark.read.text(path).where(leaves_a_quote_open_sql("value")).isEmpty()
-    rows = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
+    options = {
+        "escape": '"',
         # Left unset, this is the NUL character, which would then vanish from quoted values.
-        charToEscapeQuoteEscaping='"',
-        multiLine=multiline,
-        inferSchema=types is None,
-        enforceSchema=False,
-        mode="FAILFAST",
+        "charToEscapeQuoteEscaping": '"',
+        "multiLine": str(multiline).lower(),
+        "mode": "FAILFAST",
         # With the default marker, a quoted empty string would be read as null too.
-        nullValue=uuid.uuid4().hex,
-    )
-    if multiline:
-        n_tasks = math.ceil(files.size_in_bytes(spark, path) / BYTES_PER_TASK)
-        rows = rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) else rows
+        "nullValue": uuid.uuid4().hex,
+    }
+    size = range_size(spark, path, range_bytes or BYTES_PER_TASK) if multiline else None
+    if multiline and csv_ranges.can_split(spark, path, size):
+        rows = csv_ranges.read_in_ranges(spark, path, size, options, infer_types=types is None)
+    else:
+        rows = spark.read.options(**options).csv(path, header=True, inferSchema=types is None, enforceSchema=False)
+        if multiline:
+            n_tasks = math.ceil(files.size_in_bytes(spark, path) / BYTES_PER_TASK)
+            rows = rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) else rows
     if types is None:
         return rows
     rows = respell(rows, types)

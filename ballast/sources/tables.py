@@ -48,8 +48,8 @@ _MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Spark gives a task at least 4 MB of a file. Parsing or scoring a sixteenth of that already
 # takes longer than starting another task.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_COSTLY_TASK_BYTES = _MIN_SPLIT_BYTES // 16
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_COSTLY_TASK_BYTES = MIN_SPLIT_BYTES // 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,7 +72,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out rows read from too few bytes to give every core a split. More are not shuffled."""
     size = files.size_in_bytes(rows.sparkSession, path)
     n_tasks = tasks_for(rows.sparkSession, size)
-    n_splits = max(len(rows.inputFiles()), size // _MIN_SPLIT_BYTES)
+    n_splits = max(len(rows.inputFiles()), size // MIN_SPLIT_BYTES)
     return rows.repartition(n_tasks) if n_tasks > max(1, n_splits) else rows
 
 
