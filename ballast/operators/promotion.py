@@ -80,6 +80,23 @@ def gate(challengers: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFr
     ).drop("stored_auc", "n_in_stage", "last_version_no", "last_created_at")
 
 
+def gate_in_turn(challengers: DataFrame, versions: DataFrame, runs: DataFrame, order_by: str) -> DataFrame:
+    """Decide several challengers per name, as if each had met the :func:`gate` after the one before it.
+
+    ``order_by`` is a number that differs within a name. Adds the ``champion_auc`` that a challenger
+    meets, its ``version_no`` and ``created_at``, and its ``stage`` once all have had their turn.
+    """
+    alone = gate(_in_turn(challengers, order_by), versions, runs)
+    champion_auc = F.greatest("champion_auc", "val_auc_before")
+    return alone.select(
+        *challengers.drop("champion_auc").columns,
+        champion_auc.alias("champion_auc"),
+        (F.col("version_no") + F.col("n_versions_before")).alias("version_no"),
+        "created_at",
+        _final_stage(beats(F.col("val_auc"), champion_auc)).alias("stage"),
+    )
+
+
 def against_champions(candidates: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``champion_auc``, ``noise`` and a ``verdict`` to the rows of :func:`auc_with_error`.
 
@@ -131,15 +148,8 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
     A winner is promoted exactly if it beats all of its name's earlier winners, so the champion's
     AUC is a running maximum and the jobs need not be stepped through.
     """
-    winners = job_winners(runs).select(*JOB, "run_id", "val_auc", F.lit(1).alias("n_versions"))
-    history = running_aggregates(
-        winners, ["model_name"], "job_id", sums=["n_versions"], maxima=["val_auc"]
-    )
-    auc = F.col("val_auc")
-    promoted = beats(auc, F.col("val_auc_before"))
-    final_stage = (
-        F.when(~promoted, STAGING).when(auc == F.col("val_auc_overall"), PRODUCTION).otherwise(ARCHIVED)
-    )
+    history = _in_turn(job_winners(runs).select(*JOB, "run_id", "val_auc"), "job_id")
+    promoted = beats(F.col("val_auc"), F.col("val_auc_before"))
     return history.select(
         *JOB,
         "run_id",
@@ -147,7 +157,7 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
         "val_auc",
         F.col("val_auc_before").alias("champion_auc"),
         promoted.alias("promoted"),
-        final_stage.alias("final_stage"),
+        _final_stage(promoted).alias("final_stage"),
     )
 
 
@@ -173,3 +183,15 @@ def audit(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .select("model_name", "version_no", F.expr(f"explode(array({applying})) AS finding"), "stage")
         .where(F.col("finding").isNotNull())
     )
+
+
+def _in_turn(challengers: DataFrame, order_by: str) -> DataFrame:
+    """Add how many of its name's challengers come before each, their best AUC, and the best of all."""
+    counted = challengers.withColumn("n_versions", F.lit(1))
+    return running_aggregates(counted, ["model_name"], order_by, sums=["n_versions"], maxima=["val_auc"])
+
+
+def _final_stage(promoted: Column) -> Column:
+    """Of the challengers that were promoted in turn, the best is the last, and has archived the others."""
+    is_best = F.col("val_auc") == F.col("val_auc_overall")
+    return F.when(~promoted, STAGING).when(is_best, PRODUCTION).otherwise(ARCHIVED)

@@ -13,9 +13,11 @@ from ballast.operators.columns import LABEL, require_columns, with_label
 from ballast.operators.features import Recipe
 from ballast.operators.split import EXCLUDED, TRAIN, VALID, fold_by_key, split_examples
 from ballast.operators.training import CANDIDATES, Candidate, Holdout, concurrently, validate
+from ballast.plans.export import export
 from ballast.plans.preprocess import read_feature_table
 from ballast.sources import files
 from ballast.sources.tables import local_table
+from ballast.sources.versioned_folder import require_versioned
 from ballast.sources.workspace import materialize
 
 _REPORT = (
@@ -46,7 +48,7 @@ def cross_validate(
     if not 0 < len(by_algorithm) == len(candidates) or n_folds < 2:
         raise ValueError("there must be two folds or more, and candidates of different algorithms")
     files.require_apart(spark, [export_dir, metrics_file], [features_path])
-    files.require_replaceable(spark, export_dir)
+    require_versioned(spark, export_dir)
     table = with_label(read_feature_table(spark, features_path, label, recipe), label)
     require_columns(table, [recipe.key or "an id"])
     usable = split_examples(table, recipe.features, recipe.key).where(F.col("side") != EXCLUDED)
@@ -75,7 +77,7 @@ def cross_validate(
         for name in by_algorithm
     }
     best = max(by_algorithm, key=lambda name: (means[name]["mean_auc"], means[name]["mean_f1"]))
-    by_algorithm[best].fit(hold_out(F.lit(False))).save(export_dir)
-    files.write_json(spark, metrics_file, {"best_model": best, **means[best]})
+    winner = by_algorithm[best].fit(hold_out(F.lit(False)))
+    export(spark, winner, {"best_model": best, **means[best]}, export_dir, metrics_file)
     report = [row | means[row["algorithm"]] | {"is_best": row["algorithm"] == best} for row in results]
     return local_table(spark, report, _REPORT)

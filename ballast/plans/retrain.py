@@ -20,7 +20,7 @@ from ballast.operators.requests import accepted_requests, with_outcomes
 from ballast.operators.split import TRAIN, VALID, side_by_key, split_examples
 from ballast.operators.training import Candidate, Holdout, Logistic, validate
 from ballast.plans.drift import store_baseline
-from ballast.sources import files
+from ballast.plans.export import export
 from ballast.sources.registry import RegistryFolder, Release
 from ballast.sources.tables import local_table, store
 from ballast.sources.workspace import materialize
@@ -80,9 +80,8 @@ def retrain(
     spark = training.sparkSession
     holdout = _examples(training, labeled_requests, F.col("received_at") >= validate_from)
     challenger = candidate.fit(holdout)
-    challenger.save(model_dir)
     measured = _compare(holdout, challenger, incumbent)
-    files.write_json(spark, metrics_file, {"model_dir": model_dir, **measured[CHALLENGER]})
+    export(spark, challenger, {"model_dir": model_dir, **measured[CHALLENGER]}, model_dir, metrics_file)
 
     new_auc, old_auc = (measured[role]["val_auc"] for role in (CHALLENGER, INCUMBENT))
     wins = new_auc is not None and old_auc is not None and new_auc > old_auc
@@ -163,7 +162,7 @@ class _Retraining:
         recorded = self.registry.record_job(self.model_name, [run], [measured[CHALLENGER]])
         champion_auc = F.lit(measured[INCUMBENT]["val_auc"]).cast("double").alias("champion_auc")
         challenger = recorded.select("model_name", "run_id", "val_auc", champion_auc)
-        decision = self.registry.register(challenger).first()
+        decision = self.registry.register(challenger).decisions.first()
         attempt |= {
             "champion_auc": decision.champion_auc,
             "challenger_auc": decision.val_auc,

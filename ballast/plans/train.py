@@ -16,10 +16,12 @@ from ballast.operators.metrics import auc_and_f1
 from ballast.operators.selection import rank_candidates
 from ballast.operators.split import EXCLUDED, VALID, split_examples
 from ballast.operators.training import CANDIDATES, Candidate, Holdout, Logistic, concurrently, validate
+from ballast.plans.export import export
 from ballast.plans.preprocess import read_feature_table
 from ballast.sources import files
 from ballast.sources.registry import RegistryFolder, Run
 from ballast.sources.tables import local_table, store, table_path
+from ballast.sources.versioned_folder import require_versioned
 from ballast.sources.workspace import materialize
 
 _REPORT = (
@@ -104,13 +106,13 @@ def train(
     Every candidate becomes a run in the registry, with its metrics and saved model. The winner is
     not refitted. It replaces the export whether or not it is promoted, and its metrics are
     written as JSON. The registry's versions change last, so a job that stops earlier has
-    released nothing. Returns one row per candidate.
+    released nothing, and other jobs may use the same registry meanwhile. Returns one row per candidate.
     """
     algorithms = [candidate.algorithm for candidate in candidates]
     if len(set(algorithms)) != len(algorithms) or not algorithms:
         raise ValueError(f"the candidates must be of different algorithms, not {algorithms}")
     files.require_apart(spark, [export_dir, metrics_file], [features_path, registry_dir])
-    files.require_replaceable(spark, export_dir)
+    require_versioned(spark, export_dir)
     table = read_feature_table(spark, features_path, label, recipe)
     holdout = hold_out(table, recipe.features, recipe.key, label)
     holdout.valid.require_both_classes()
@@ -128,11 +130,10 @@ def train(
     winner = runs[best.algorithm]
 
     recorded = registry.record_job(model_name, list(runs.values()), [ranked[name] for name in runs])
-    winner.model.save(export_dir)
     metrics = {"best_model": best.algorithm, "val_auc": best.val_auc, "val_f1": best.val_f1}
-    files.write_json(spark, metrics_file, metrics)
+    export(spark, winner.model, metrics, export_dir, metrics_file)
     challenger = recorded.where(F.col("run_id") == winner.run_id)
-    decision = registry.register(challenger.select("model_name", "run_id", "val_auc")).first()
+    decision = registry.register(challenger.select("model_name", "run_id", "val_auc")).decisions.first()
 
     report = [
         ranked[name].asDict()

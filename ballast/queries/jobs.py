@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.operators.training import concurrently
+from ballast.operators.split import VALID
+from ballast.operators.training import concurrently, validate
 from ballast.passengers import FEATURES, KEY, MODEL_NAME
 from ballast.plans.cross_validate import cross_validate
 from ballast.plans.evaluate import evaluate, read_predictions, read_runs
+from ballast.plans.export import export, stage_export
 from ballast.plans.preprocess import preprocess, read_feature_table
 from ballast.plans.serve import serve_requests
 from ballast.plans.train import train
@@ -19,7 +21,7 @@ from ballast.sources.csv_folders import write_csv
 from ballast.sources.model_store import ModelStore
 from ballast.sources.registry import RegistryFolder
 from ballast.sources.tables import local_table, read_spread_table, table_path
-from ballast.sources.workspace import new_folder
+from ballast.sources.workspace import materialize, new_folder
 
 _EXPERIMENTS = {"labeled_check": "passengers_train", "test_scoring": "passengers_test"}
 
@@ -69,6 +71,30 @@ def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds after an export, after a replacement that stops midway, and after its rerun.
+
+    Each row has the metrics as stored, and those that the loaded model scores on the held-out rows.
+    """
+    out, saved = Outputs(new_folder(spark, "export")), inputs.saved_models(spark, data_dir)
+    models = {name: saved.load(name) for name in ("logreg_a", "forest_a")}
+    held_out = materialize(inputs.split_passengers(spark, data_dir, spread=True).where(F.col("side") == VALID))
+    metrics = {
+        row.name: {"best_model": models[row.name].algorithm, "val_auc": row.val_auc, "val_f1": row.val_f1}
+        for row in validate(held_out, models, "name").collect()
+    }
+    # The second job stops after both writes have stored their data, and cleans nothing up.
+    phases = {"first": ("logreg_a", export), "stopped": ("forest_a", stage_export), "rerun": ("forest_a", export)}
+    stored, loaded = [], {}
+    for phase, (name, write) in phases.items():
+        write(spark, models[name], metrics[name], out.model, out.train_metrics)
+        stored.append({"phase": phase, **files.read_json(spark, out.train_metrics)})
+        loaded[phase] = ModelStore(spark).load(out.model)
+    measured = validate(held_out, loaded, "phase").withColumnsRenamed({"val_auc": "loaded_auc", "val_f1": "loaded_f1"})
+    found = local_table(spark, stored, "phase STRING, best_model STRING, val_auc DOUBLE, val_f1 DOUBLE")
+    return found.join(measured, "phase")
+
+
 def evaluation_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded runs, after every saved model was evaluated on the labeled and the test passengers."""
     folder, models = new_folder(spark, "evaluations"), inputs.saved_models(spark, data_dir)

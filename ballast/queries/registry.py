@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.operators import metrics, promotion, selection
+from ballast.operators.training import concurrently
 from ballast.passengers import LABEL
-from ballast.plans.promote import register_and_promote
+from ballast.plans.promote import register_and_promote, register_jobs
 from ballast.queries import inputs
 from ballast.queries.metrics import CANDIDATE, compare_candidates
 from ballast.sources.registry import RegistryFolder
 from ballast.sources.tables import read_table, store
 from ballast.sources.workspace import new_folder
 
+N_WRITERS = 4
+
 
 def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training job's winner, as read back from the JSON metrics written for it."""
@@ -62,6 +65,21 @@ def register_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_and_promote(copy).select("model_name", "version_no", "run_id", "stage", "change")
 
 
+def concurrent_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new registry after four writers, which share nothing but its folder, registered their jobs at once."""
+    path, runs = new_folder(spark, "registry"), read_table(spark, data_dir, "training_runs")
+    writer_no = F.pmod("job_id", F.lit(N_WRITERS)).cast("int")
+
+    def write(number: int) -> None:
+        register_jobs(RegistryFolder(spark, path), runs.where(writer_no == number))
+
+    concurrently(spark, write, range(N_WRITERS))
+    written = RegistryFolder(spark, path).read()
+    return written.versions.join(written.runs, ["model_name", "run_id"]).select(
+        "model_name", "job_id", "run_id", writer_no.alias("writer_no"), "val_auc", "version_no", "stage"
+    )
+
+
 def promotion_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as the promotion rule alone would have built it."""
     return promotion.replay_promotions(read_table(spark, data_dir, "training_runs"))

@@ -1,18 +1,18 @@
-"""A Parquet table that takes upserts and is readable at every moment."""
+"""A Parquet table that takes upserts from any number of writers and is readable at every moment."""
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from ballast.functions.sql_text import quoted
 from ballast.operators.latest import latest_per_key
-from ballast.sources import files
+from ballast.sources import files, sorted_keys
 from ballast.sources.tables import local_table
 
 # Reading merges all changes since the last snapshot, so they are folded in at this count.
@@ -21,7 +21,6 @@ MAX_PENDING_COMMITS = 32
 IDS_PER_RUN = 1 << 16
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
-_PARTS_FILE = "_parts.json"
 
 
 def by_hash(n_parts: int = 1024) -> Callable[[Column], Column]:
@@ -34,20 +33,33 @@ def by_day(key: Column) -> Column:
     return F.coalesce(F.unix_date(key), F.lit(-(2**31)))
 
 
+class State(NamedTuple):
+    """What a commit says: the folder of each partition of the snapshot, and those of the changes since.
+
+    ``n_bytes`` adds up the starting rows and all changes, as an estimate of the table's size.
+    """
+
+    number: int = 0
+    snapshot: dict[str, str] | None = None
+    changes: Sequence[str] = ()
+    n_bytes: int = 0
+
+
 class KeyedTable:
-    """A snapshot plus numbered folders of changed rows, merged when read.
+    """A snapshot plus folders of changed rows, merged when read.
 
-    An upsert writes only its own rows, so it costs the same however large the table is. A folder
-    counts once it is marked complete: a writer that stops midway leaves the table as it was. No
-    complete folder is ever touched again, so readers are never disturbed. There must be one writer
-    at a time.
+    An upsert writes only its own rows, so it costs the same however large the table is. It puts them
+    in a folder of its own, and then claims the next commit number for a small file that lists the
+    table's folders. One writer gets each number, and the others try the next. Nobody holds a lock,
+    so a writer that stops midway blocks no other and leaves the table as it was. No listed folder is
+    ever touched again, so readers are never disturbed.
 
     Of the rows for a key, the one with the greatest ``precedence`` columns wins, and then the
     one written last. Applying the same changes twice therefore changes nothing. The starting
     rows may repeat a key or lack one; a change replaces all rows of its key.
 
     ``part`` numbers the partitions of a large table by its first key. A new snapshot then holds only
-    the partitions that changed, and a list of where the others are.
+    the partitions that changed.
     """
 
     def __init__(
@@ -66,50 +78,102 @@ class KeyedTable:
         self.precedence = list(precedence)
         self.part = None if part is None else part(F.col(self.keys[0])).cast("long")
 
+    def state(self) -> State:
+        """The last commit. Numbers have no gaps, so it is found by bisection, without listing a folder."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        last = bound // 2 + bisect_left(range(bound // 2 + 1, bound), True, key=is_free)
+        return State(**files.read_json(self.spark, self._commit_file(last))) if last else State()
+
     def start_with(self, rows: DataFrame) -> None:
         """Write the starting rows, unless the table has some. Absent columns become null."""
-        if self._state()[0] is None:
-            self._write_snapshot(rows, 0, {})
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Apply rows with non-null keys, all of them or none, and return them as written."""
-        _, pending = self._state()
-        folder = self._folder(_CHANGES, pending.stop)
-        self._write(self._typed(changes), folder)
-        if len(pending) + 1 >= MAX_PENDING_COMMITS:
+        if self.state().snapshot is not None:
+            return
+        folder, parts = self._write_snapshot(rows)
+        n_bytes = files.size_in_bytes(self.spark, folder.path)
+
+        def started(now: State) -> State | None:
+            return now._replace(snapshot=parts, n_bytes=now.n_bytes + n_bytes) if now.snapshot is None else None
+
+        self._commit(folder, started)
+
+    def upsert(self, changes: DataFrame, *, if_still: State | None = None) -> DataFrame | None:
+        """Apply rows with non-null keys, all of them or none, and return them as written.
+
+        Changes that were worked out from a :meth:`state` pass it as ``if_still``. If another writer
+        has committed since, they are not applied, and the result is ``None``.
+        """
+        folder = files.NewFolder(self.spark, f"{self.path}/{_CHANGES}")
+        sorted_keys.write_sorted(self._typed(changes), folder.path, self.keys)
+        n_bytes = files.size_in_bytes(self.spark, folder.path)
+
+        def with_changes(now: State) -> State | None:
+            if if_still is not None and now.number != if_still.number:
+                return None
+            return now._replace(changes=[*now.changes, folder.name], n_bytes=now.n_bytes + n_bytes)
+
+        committed = self._commit(folder, with_changes)
+        if committed is None:
+            return None
+        if len(committed.changes) >= MAX_PENDING_COMMITS:
             self.compact()
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder.path)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was ever written."""
-        snapshot, pending = self._state()
-        return self._merge(self._snapshot(snapshot), self._changes(pending))
+    def read(self, state: State | None = None) -> DataFrame:
+        """The rows of a state, by default the current ones; none if nothing was ever written."""
+        state = state or self.state()
+        return self._merge(self._snapshot(state), self._changes(state))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key is among those of ``wanted``, which is read twice.
+        """The current rows whose first key is among those of ``wanted``, which is read several times.
 
-        Only the partitions and the range of keys that it touches are scanned.
+        Only the partitions and the range of keys that it touches are scanned. A few integer keys
+        that are spread all over a large table cost a page each (:mod:`ballast.sources.sorted_keys`).
         """
-        key, (snapshot, pending) = self.keys[0], self._state()
-        parts, low, high = wanted.agg(
-            F.collect_set(F.lit(0) if self.part is None else self.part), F.min(key), F.max(key)
-        ).first()
+        key, state = self.keys[0], self.state()
+        keys, part = wanted.select(key).dropna(), F.lit(0) if self.part is None else self.part
+        parts, low, high, n_keys = keys.agg(F.collect_set(part), F.min(key), F.max(key), F.count(key)).first()
+        may_match = F.col(key).between(low, high)
+        if isinstance(self.schema[key].dataType, IntegralType) and sorted_keys.is_worth_seeking(n_keys, state.n_bytes):
+            may_match = sorted_keys.is_among(key, list({row[key] for row in keys.collect()}))
 
         def narrowed(rows: DataFrame | None) -> DataFrame | None:
-            if rows is None:
-                return None
-            return rows.where(F.col(key).between(low, high)).join(wanted.select(key).distinct(), key, "left_semi")
+            return None if rows is None else rows.where(may_match).join(keys.distinct(), key, "left_semi")
 
-        return self._merge(narrowed(self._snapshot(snapshot, parts)), narrowed(self._changes(pending)))
+        return self._merge(narrowed(self._snapshot(state, parts)), narrowed(self._changes(state)))
 
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot of plain Parquet folders."""
-        snapshot, pending = self._state()
-        if pending:
-            changes = self._changes(pending)
-            parts = None if self.part is None else changes.agg(F.collect_set(self.part)).first()[0]
-            merged = self._merge(self._snapshot(snapshot, parts), changes)
-            self._write_snapshot(merged, pending[-1], self._homes(snapshot) or {})
+        """Fold the pending changes into a new snapshot. Those that arrive meanwhile stay pending."""
+        seen = self.state()
+        if not seen.changes:
+            return
+        changes = self._changes(seen)
+        touched = None if self.part is None else changes.agg(F.collect_set(self.part)).first()[0]
+        folder, parts = self._write_snapshot(self._merge(self._snapshot(seen, touched), changes))
+
+        def folded(now: State) -> State | None:
+            if now.snapshot != seen.snapshot or now.changes[: len(seen.changes)] != seen.changes:
+                return None
+            return now._replace(snapshot=(now.snapshot or {}) | parts, changes=now.changes[len(seen.changes) :])
+
+        self._commit(folder, folded)
+
+    def _commit(self, folder: files.NewFolder, advance: Callable[[State], State | None]) -> State | None:
+        """Commit what ``advance`` makes of the last state. If it gives up, the folder is discarded."""
+        while (proposed := advance(self.state())) is not None:
+            proposed = proposed._replace(number=proposed.number + 1)
+            if files.draft_json(self.spark, self._commit_file(proposed.number), proposed._asdict()).claim():
+                return proposed
+        folder.discard()
+        return None
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
 
     def _merge(self, stored: DataFrame | None, changes: DataFrame | None) -> DataFrame:
         if changes is None:
@@ -124,60 +188,22 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, "commit"]).select(self.schema.names)
 
-    def _state(self) -> tuple[int | None, range]:
-        """The newest snapshot's number and the numbers of the changes made since.
-
-        Changes are numbered without gaps, so the last is found by bisection, and the newest snapshot
-        lies shortly before it. No folder is listed, however many commits there have been.
-        """
-        bound = 1
-        while self._is_complete(_CHANGES, bound):
-            bound *= 2
-        numbers = range(bound // 2 + 1, bound)
-        last = bound // 2 + bisect_left(numbers, True, key=lambda number: not self._is_complete(_CHANGES, number))
-        snapshot = None
-        if files.exists(self.spark, f"{self.path}/{_SNAPSHOTS}"):
-            snapshot = next((n for n in range(last, -1, -1) if self._homes(n) is not None), None)
-        return snapshot, range((snapshot or 0) + 1, last + 1)
-
-    def _is_complete(self, kind: str, commit: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(kind, commit)}/_SUCCESS")
-
-    def _homes(self, snapshot: int | None) -> dict[str, int] | None:
-        """Which snapshot holds each partition of this one; ``None`` unless this one is complete."""
-        if snapshot is None or not self._is_complete(_SNAPSHOTS, snapshot):
-            return None
-        if self.part is None:
-            return {}
-        path = f"{self._folder(_SNAPSHOTS, snapshot)}/{_PARTS_FILE}"
-        try:
-            return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
-        except json.JSONDecodeError:
+    def _changes(self, state: State) -> DataFrame | None:
+        if not state.changes:
             return None
+        order = F.find_in_set(F.concat(F.lit(files.NewFolder.PREFIX), "write"), F.lit(",".join(state.changes)))
+        return self._read(_CHANGES, state.changes).select(*self.schema.names, order.alias("commit"))
 
-    def _folder(self, kind: str, commit: int) -> str:
-        return f"{self.path}/{kind}/commit={commit:010d}"
+    def _snapshot(self, state: State, parts: Sequence[int] | None = None) -> DataFrame | None:
+        homes = state.snapshot or {}
+        names = homes if self.part is None or parts is None else homes.keys() & {f"part={part}" for part in parts}
+        folders = [f"{homes[name]}/{name}" for name in sorted(names)]
+        return self._read(_SNAPSHOTS, folders).select(self.schema.names) if folders else None
 
-    def _changes(self, commits: range) -> DataFrame | None:
-        return self._read(_CHANGES, [self._folder(_CHANGES, commit) for commit in commits], "commit")
-
-    def _snapshot(self, snapshot: int | None, parts: Sequence[int] | None = None) -> DataFrame | None:
-        if snapshot is None:
-            return None
-        if self.part is None:
-            return self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOTS, snapshot))
-        folders = [f"{self._folder(_SNAPSHOTS, home)}/{name}" for name, home in self._homes(snapshot).items()]
-        rows = self._read(_SNAPSHOTS, folders, "commit", "part")
-        if rows is None:
-            return None
-        return (rows if parts is None else rows.where(F.col("part").isin(parts))).select(self.schema.names)
-
-    def _read(self, kind: str, folders: Sequence[str], *numbered_by: str) -> DataFrame | None:
-        schema = StructType(list(self.schema))
-        for name in numbered_by:
-            schema.add(name, "long")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*folders) if folders else None
+    def _read(self, kind: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))
+        base = f"{self.path}/{kind}"
+        return reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))
 
     def _typed(self, rows: DataFrame, optional: bool = False) -> DataFrame:
         return rows.selectExpr(
@@ -188,17 +214,12 @@ class KeyedTable:
             )
         )
 
-    def _write_snapshot(self, rows: DataFrame, commit: int, homes: dict[str, int]) -> None:
-        typed, folder = self._typed(rows, optional=True), self._folder(_SNAPSHOTS, commit)
+    def _write_snapshot(self, rows: DataFrame) -> tuple[files.NewFolder, dict[str, str]]:
+        """The new folder, and its name for each partition that it holds. A table without any has one, unnamed."""
+        typed, folder = self._typed(rows, optional=True), files.NewFolder(self.spark, f"{self.path}/{_SNAPSHOTS}")
         if self.part is None:
-            self._write(typed, folder)
-            return
+            sorted_keys.write_sorted(typed, folder.path, self.keys)
+            return folder, {"": folder.name}
         parted = typed.withColumn("part", self.part).hint("rebalance", "part")
-        self._write(parted.sortWithinPartitions("part", *self.keys), folder, "part")
-        written = dict.fromkeys(files.names_in(self.spark, folder, "part=*"), commit)
-        files.write_json(self.spark, f"{folder}/{_PARTS_FILE}", homes | written)
-
-    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-        """The folder is new, or one that a stopped writer left incomplete."""
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-        rows.write.options(**options).parquet(folder, "overwrite", partition_by)
+        sorted_keys.write_sorted(parted, folder.path, self.keys, "part")
+        return folder, dict.fromkeys(files.names_in(self.spark, folder.path, "part=*"), folder.name)

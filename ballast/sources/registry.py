@@ -72,8 +72,21 @@ class Run:
     started_at: datetime
 
 
+@dataclass(frozen=True)
+class Registration:
+    """The gate's decisions, and the version rows that carried them out, each with its ``change``."""
+
+    decisions: DataFrame
+    changes: DataFrame
+
+
 class RegistryFolder:
-    """A registry that jobs write to, one job at a time. It is empty until they do."""
+    """A registry that any number of jobs write to at once. It is empty until they do.
+
+    A job works out its change from the registry as it stands, and commits it only if nobody else has
+    committed meanwhile. Otherwise it works it out again. Each such repeat means that another job has
+    got through, and a job that stops has nothing to release.
+    """
 
     def __init__(self, spark: SparkSession, path: str, models: ModelStore | None = None) -> None:
         self.spark = spark
@@ -107,11 +120,9 @@ class RegistryFolder:
         self, model_name: str, runs: Sequence[Run], metrics: Sequence[Mapping[str, float]]
     ) -> DataFrame:
         """Record the runs of a new job, in candidate order, with ``val_auc`` and ``val_f1`` each."""
-        job_id = (self.runs.read().agg(F.max("job_id")).first()[0] or 0) + 1
         records = [
             {
                 "run_id": run.run_id,
-                "job_id": job_id,
                 "model_name": model_name,
                 "algorithm": run.model.algorithm,
                 "candidate_no": number,
@@ -123,14 +134,29 @@ class RegistryFolder:
             }
             for number, (run, measured) in enumerate(zip(runs, metrics, strict=True), start=1)
         ]
-        return self.runs.upsert(local_table(self.spark, records, self.runs.schema).coalesce(1))
-
-    def register(self, challengers: DataFrame) -> DataFrame:
-        """Add one challenger per name as a version, and return the decisions of the gate.
-
-        New versions and the archiving that their promotion causes are a single write.
+        unnumbered = local_table(self.spark, records, self.runs.schema).coalesce(1)
+        while True:
+            seen = self.runs.state()
+            job_id = (self.runs.read(seen).agg(F.max("job_id")).first()[0] or 0) + 1
+            recorded = self.runs.upsert(unnumbered.withColumn("job_id", F.lit(job_id)), if_still=seen)
+            if recorded is not None:
+                return recorded
+
+    def register(self, challengers: DataFrame, order_by: str | None = None) -> Registration:
+        """Put recorded runs before the gate and add them as versions, unless they are versions already.
+
+        There is one challenger per name, or several that take turns by the column ``order_by``. New
+        versions and the archiving that their promotion causes are a single commit.
         """
-        before = self.read()
-        decisions = materialize(promotion.gate(challengers, before.versions, before.runs))
-        self.versions.upsert(promotion.registry_changes(decisions, before.versions))
-        return decisions
+        while True:
+            seen = self.versions.state()
+            # A run is recorded before its version, so runs that are read later include the champion's.
+            versions, runs = self.versions.read(seen), self.runs.read()
+            new = challengers.join(versions, ["model_name", "run_id"], "left_anti")
+            if order_by is None:
+                decisions = materialize(promotion.gate(new, versions, runs))
+            else:
+                decisions = materialize(promotion.gate_in_turn(new, versions, runs, order_by))
+            changes = promotion.registry_changes(decisions, versions)
+            if self.versions.upsert(changes, if_still=seen) is not None:
+                return Registration(decisions, changes)

@@ -14,7 +14,7 @@ from ballast.operators.metrics import confusion_metrics
 from ballast.operators.models import Model
 from ballast.operators.requests import drop_copies, latest_outcomes, usable_outcomes, validate_requests
 from ballast.sources.keyed_table import KeyedTable, by_day, by_hash
-from ballast.sources.workspace import materialize, new_folder
+from ballast.sources.workspace import materialize
 from ballast.streaming.sinks import apply_batches
 
 REPORTING_WINDOW = timedelta(days=7)
@@ -79,14 +79,17 @@ def track_f1(
 ) -> StreamingQuery:
     """Keep each day's confusion counts and F1 current for a table of requests, as outcomes arrive.
 
-    The requests are scored once per start, into a table where a batch looks up its own. Another
-    table, partitioned by day, holds each one's latest label, and only the days that a batch touches
-    are counted again from it: a correction withdraws the earlier label, and an older report that
-    arrives late changes nothing.
+    The requests are scored into a table where a batch looks up its own, and a restart scores only
+    those that are new. Another table, partitioned by day, holds each one's latest label, and only the
+    days that a batch touches are counted again from it: a correction withdraws the earlier label, and
+    an older report that arrives late changes nothing.
     """
     spark = outcomes.sparkSession
-    answered = KeyedTable(spark, new_folder(spark, "answered"), _PREDICTIONS, ["request_id"], part=by_hash())
-    answered.start_with(drop_copies(_predictions(requests, model), ["request_id"]))
+    answered = KeyedTable(spark, f"{output_dir}/requests", _PREDICTIONS, ["request_id"], part=by_hash())
+    if answered.state().snapshot is None:
+        answered.start_with(drop_copies(_predictions(requests, model), ["request_id"]))
+    else:
+        answered.upsert(_predictions(requests.join(answered.read(), "request_id", "left_anti"), model))
     labels = KeyedTable(
         spark,
         f"{output_dir}/labels",

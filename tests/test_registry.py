@@ -87,7 +87,7 @@ def test_a_second_run_registers_nothing_twice(folder):
 def test_a_stop_before_the_write_completes_changes_no_stage(folder, tmp_path):
     before = rows_of(folder.read().versions)
     stages = rows_of(register_and_promote(folder).drop("created_at"))
-    max(tmp_path.glob("versions/changes/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("versions/commits/*.json")).unlink()
     assert rows_of(folder.read().versions) == before
     assert rows_of(register_and_promote(folder).drop("created_at")) == stages
 
@@ -97,7 +97,7 @@ def test_a_failed_lookup_stops_the_job_instead_of_promoting(folder, tmp_path):
         path.write_text("made-up bytes that are no Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         register_and_promote(folder)
-    assert not list(tmp_path.glob("versions/changes/*/_SUCCESS"))
+    assert not folder.versions.state().changes
 
 
 def test_the_served_model_is_the_newest_production_version(folder):

@@ -92,7 +92,7 @@ def test_a_partitioned_output_is_replaced_but_never_by_rows_read_from_it(spark,
 
 
 @pytest.mark.parametrize("name", ['"Doe, ""J"""', '"two\nlines"', '"bare\rreturn"'])
-def test_one_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, name):
+def test_one_large_file_is_parsed_by_many_tasks_where_it_lies(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(csv_folders, "BYTES_PER_TASK", 10_000)
     path, names = tmp_path / "list.csv", ['Joe "Red" Smith'] * 2999 + [name]
     path.write_bytes(("id,name\n" + "".join(f"{i},{text}\n" for i, text in enumerate(names))).encode())
@@ -100,8 +100,7 @@ def test_one_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark,
     try:
         rows = read_csv(spark, str(path), {"id": "int"})
         assert rows.select(F.spark_partition_id()).distinct().count() > 3
-        is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
-        assert is_shuffled == ("Doe" not in name)
+        assert not re.search(r"\bExchange", rows._jdf.queryExecution().executedPlan().toString())
         assert_rows(rows, [*enumerate(names[:-1]), (2999, name[1:-1].replace('""', '"'))])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -183,7 +182,7 @@ class TestKeyedTable:
         stored = self.open(spark, tmp_path)
         stored.upsert(self.rows(spark, (1, "first", 1)))
         stored.upsert(self.rows(spark, (1, "half", 2), (2, "half", 2)))
-        max(tmp_path.glob("changes/*/_SUCCESS")).unlink()
+        max(tmp_path.glob("commits/*.json")).unlink()
         assert_rows(stored.read(), [(1, "first", 1)])
         stored.upsert(self.rows(spark, (1, "whole", 2)))
         assert_rows(stored.read(), [(1, "whole", 2)])
@@ -196,17 +195,18 @@ class TestKeyedTable:
         for change in [(1, "a", 2), (5, "b", 1), (2, "c", 1), (1, "older", 1), (11, "added", 1)]:
             stored.upsert(self.rows(spark, change))
             expected[change[0]] = expected[1] if change[1] == "older" else change
-        written = sorted(f"{int(path.parent.name[7:])}:{path.name}" for path in tmp_path.glob("snapshots/*/part=*"))
-        assert written == [*(f"0:part={part}" for part in range(4)), "2:part=1", "4:part=1", "4:part=2"]
+        written = (sorted(int(part.name[5:]) for part in path.glob("part=*")) for path in tmp_path.glob("snapshots/*"))
+        assert sorted(written) == [[0, 1, 2, 3], [1], [1, 2]]
         assert_rows(stored.read(), expected.values())
 
         found = stored.lookup(self.rows(spark, (1, "", 0), (1, "", 0), (11, "", 0), (99, "", 0)))
         assert_rows(found, [expected[1], expected[11]])
-        assert re.search(r"PartitionFilters: \[part#\d+L IN \((1,3|3,1)\)", found._jdf.queryExecution().toString())
+        assert sorted(re.findall(r"/part=(\d+)/", " ".join(found.inputFiles()))) == ["1", "3"]
         assert stored.lookup(self.rows(spark)).isEmpty()
 
-        # A compaction that stopped before it listed its partitions does not count.
-        max(tmp_path.glob("snapshots/*/_parts.json")).unlink()
+        # A compaction that stopped before its commit does not count.
+        stored.compact()
+        max(tmp_path.glob("commits/*.json")).unlink()
         assert_rows(stored.read(), expected.values())
 
     def test_a_partitioned_table_may_start_empty_or_with_null_keys(self, spark, tmp_path):
