@@ -6,6 +6,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,24 +16,27 @@ from ballast.operators.training import CANDIDATES, Candidate, Forest
 from ballast.plans.cross_validate import cross_validate
 from ballast.plans.drift import detect_drift, detect_drift_in_statistics, store_baseline, store_statistics
 from ballast.plans.evaluate import DEFAULT_EXPERIMENT, evaluate, read_runs
-from ballast.plans.preprocess import preprocess, read_raw
-from ballast.plans.promote import register_and_promote
+from ballast.plans.history import FeatureHistory
+from ballast.plans.preprocess import preprocess, read_feature_table, read_raw
+from ballast.plans.promote import register_and_promote, register_jobs
 from ballast.plans.serve import serve_requests
 from ballast.plans.train import train
 from ballast.plans.workflow import run_workflow
 from ballast.queries import all_queries
 from ballast.session import session_builder
+from ballast.sources.delivery_folder import read_deliveries
 from ballast.sources.model_store import ModelStore
 from ballast.sources.registry import RegistryFolder
 from ballast.sources.tables import SCHEMAS, store
-from ballast.streaming import serving
-from ballast.streaming.inbox import watch
+from ballast.streaming import deliveries, serving
+from ballast.streaming.inbox import watch, watch_csv_files
 
 Arguments = argparse.Namespace
 
 _ALGORITHMS = {candidate.algorithm: candidate for candidate in CANDIDATES}
 _OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "moment": {"type": datetime.fromisoformat, "help": "such as 2025-03-17T12:00; UTC unless it names an offset"},
     "--label": {"default": passengers.LABEL, "help": "the label column"},
     "--model-name": {"default": passengers.MODEL_NAME, "help": "the name in the registry"},
     "--algorithms": {"nargs": "+", "choices": list(_ALGORITHMS), "default": list(_ALGORITHMS)},
@@ -104,6 +108,30 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
     register_and_promote(RegistryFolder(spark, args.registry)).groupBy("change").count().show()
 
 
+def _register(spark: SparkSession, args: Arguments) -> None:
+    """Add a Parquet table of training runs to the registry, and put each job's winner before the gate."""
+    runs = spark.read.schema(SCHEMAS["training_runs"]).parquet(args.training_runs)
+    register_jobs(RegistryFolder(spark, args.registry), runs).groupBy("stage").count().show()
+
+
+def _ingest_stream(spark: SparkSession, args: Arguments) -> None:
+    """Turn CSV files into feature rows as they arrive, resuming where the last run stopped."""
+    deliveries.preprocess(watch_csv_files(spark, args.inbox), args.output_dir, args.every).awaitTermination()
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Merge a folder of delivered CSV files into the history of a training feature table."""
+    history = FeatureHistory(spark, args.history)
+    history.start_with(read_feature_table(spark, args.features))
+    history.merge(read_deliveries(spark, args.inbox))
+
+
+def _as_of(spark: SparkSession, args: Arguments) -> None:
+    """Write the training feature table as it was at a moment, for train to read."""
+    moment = args.moment.replace(tzinfo=args.moment.tzinfo or timezone.utc)
+    FeatureHistory(spark, args.history).write_as_of(moment, args.output_dir)
+
+
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Answer a log of requests with the Production model."""
     requests = spark.read.load(args.requests, args.format, SCHEMAS["score_requests"])
@@ -156,6 +184,10 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
         "train_in test_in output_dir --model-name --label --algorithms --bootstrap-units --no-line-breaks",
     ),
     "promote": (_promote, "registry"),
+    "register": (_register, "training_runs registry"),
+    "ingest-stream": (_ingest_stream, "inbox output_dir --every"),
+    "history": (_history, "features inbox history"),
+    "as-of": (_as_of, "history moment output_dir"),
     "serve": (_serve, "requests registry output_dir --model-name --published --format"),
     "serve-stream": (
         _serve_stream,

@@ -1,4 +1,7 @@
-"""CSV files held as rows (``file_id``, ``delivered_at``, ``csv_text``), each with its own header.
+"""Delivered CSV files, each with its own header.
+
+Files come as a row each (``file_id``, ``delivered_at``, ``csv_text``), or, if they lie in a folder, as
+the row per line that :mod:`ballast.sources.delivery_folder` reads. Every function takes either.
 
 Line 1 is the header, and columns are matched by exact name. Fields are separated by commas, may
 be double-quoted and are never trimmed. Quotes that close inside a field are text. A value cannot
@@ -10,18 +13,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions import csv_text
 from ballast.functions.sql_text import literal, quoted
+from ballast.operators.columns import present
 from ballast.operators.latest import latest_per_key
 from ballast.operators.records import Field, compute_once
+from ballast.sources.line_ranges import RANGE
+from ballast.sources.workspace import materialize_with
 
 OK = "ok"
 # Of the lines for one id, the one that is greatest in these columns counts.
 DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 LARGE_FILE_BYTES = 4 * 1024 * 1024
+MAX_BROADCAST_RANGES = 500_000
 
 _TYPES_NARROWEST_FIRST = ("int", "bigint", "double", "string")
 
@@ -47,7 +54,8 @@ class Layout:
 
 def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
     """Per file, what its header has and lacks, and whether it serves training, scoring or nothing."""
-    checked = _with_header(files).selectExpr(
+    firsts = files if _is_whole(files) else _ranges(files).where("range_start = 0")
+    checked = _with_header(firsts).selectExpr(
         "file_id",
         "size(header) AS n_columns",
         f"{layout.holds_sql(layout.key)} AS has_id",
@@ -66,16 +74,14 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     ``ok``. Fields are null if empty, absent or on a line that is not ``ok``.
     """
     names = ", ".join(literal(field.name) for field in layout.fields)
-    headed = _with_header(files).selectExpr(
-        "file_id",
-        "delivered_at",
-        "csv_text",
+    lines = _data_lines(
+        files,
         "size(header) AS n_columns",
         f"{layout.holds_sql(layout.label)} AS has_label",
         f"{layout.missing_sql()} = '' AS header_ok",
         f"transform(array({names}), name -> INT(array_position(header, name)) - 1) AS positions",
     )
-    texts = _data_lines(headed).selectExpr(
+    texts = lines.selectExpr(
         "*",
         *(
             f"nullif({csv_text.unquoted_sql(f'get(raw_fields, positions[{i}])')}, '') AS text_{i}"
@@ -114,11 +120,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Badly shaped lines and repeats of the header are left out. Without values a column is text.
     """
     # A header is as unbounded as any line, so lines are compared with its digest, not a copy.
-    headed = _with_header(files).selectExpr(
-        "file_id", "csv_text", "size(header) AS n_columns", "xxhash64(header_line) AS header_digest"
-    )
+    lines = _data_lines(files, "size(header) AS n_columns", "xxhash64(header_line) AS header_digest", first_line=1)
     counted = "well_shaped AND (line_no = 1 OR xxhash64(line) != header_digest)"
-    fields = _data_lines(headed, with_header=True).selectExpr(
+    fields = lines.selectExpr(
         "file_id", "line_no", f"posexplode(IF({counted}, raw_fields, NULL)) AS (position, raw)"
     )
     texts = fields.withColumn("field", F.expr(csv_text.unquoted_sql("raw")))
@@ -141,32 +145,74 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole(files: DataFrame) -> bool:
+    return "csv_text" in files.columns
+
+
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``header_line`` and its names as ``header``, empty if the line is or is badly quoted."""
+    """Add the names of ``header_line`` as ``header``, empty if the line is or is badly quoted."""
+    if _is_whole(files):
+        files = files.withColumn("header_line", F.expr(csv_text.first_line_sql("csv_text")))
     raw_names = csv_text.raw_fields_sql("header_line")
     readable = f"header_line != '' AND {csv_text.well_quoted_sql('header_line', raw_names)}"
     names = f"transform({raw_names}, raw -> {csv_text.unquoted_sql('raw')})"
-    return files.withColumn("header_line", F.expr(csv_text.first_line_sql("csv_text"))).withColumn(
-        "header", F.expr(f"IF({readable}, {names}, array())")
-    )
+    return files.withColumn("header", F.expr(f"IF({readable}, {names}, array())"))
 
 
-def _data_lines(files: DataFrame, with_header: bool = False) -> DataFrame:
-    """Replace ``csv_text`` by ``line_no``, ``line``, ``raw_fields`` and ``well_shaped``.
+def _data_lines(files: DataFrame, *facts: str, first_line: int = 2) -> DataFrame:
+    """Per non-empty line: ``line_no``, ``line``, ``raw_fields``, ``well_shaped``, and SQL facts about its header."""
+    wanted = f"line_no >= {first_line} AND line != ''"
+    lines = _cut_up(files, facts, wanted) if _is_whole(files) else _numbered(files, facts).where(wanted)
+    shaped = f"{csv_text.well_quoted_sql('line', 'raw_fields')} AND size(raw_fields) = n_columns"
+    return lines.withColumn("raw_fields", F.expr(csv_text.raw_fields_sql("line"))).withColumn(
+        "well_shaped", F.expr(shaped)
+    )
 
-    The lines of a large file are dealt out before they are parsed; others are not shuffled.
-    """
-    keep = [name for name in files.columns if name != "csv_text"]
+
+def _cut_up(files: DataFrame, facts: Sequence[str], wanted: str) -> DataFrame:
+    """The lines of whole files. Those of a large file are dealt out before they are parsed; others stay."""
+    headed = _with_header(files).selectExpr(*present(files, ["file_id", "delivered_at"]), "csv_text", *facts)
+    keep = [name for name in headed.columns if name != "csv_text"]
 
     def lines_of(some: DataFrame) -> DataFrame:
         lines = some.selectExpr(*keep, f"posexplode({csv_text.lines_sql('csv_text')}) AS (i, line)")
-        wanted = lines.where(f"i >= {0 if with_header else 1} AND line != ''")
-        return wanted.selectExpr(*keep, "i + 1 AS line_no", "line")
+        return lines.selectExpr(*keep, "i + 1 AS line_no", "line").where(wanted)
 
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    dealt_out = lines_of(files.where(is_large)).repartition("file_id", "line_no")
-    split = lines_of(files.where(~is_large)).unionByName(dealt_out)
-    shaped = f"{csv_text.well_quoted_sql('line', 'raw_fields')} AND size(raw_fields) = n_columns"
-    return split.withColumn("raw_fields", F.expr(csv_text.raw_fields_sql("line"))).withColumn(
-        "well_shaped", F.expr(shaped)
+    dealt_out = lines_of(headed.where(is_large)).repartition("file_id", "line_no")
+    return lines_of(headed.where(~is_large)).unionByName(dealt_out)
+
+
+def _numbered(lines: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """The lines of byte ranges, each numbered by its place in its range and the lines of the earlier ones.
+
+    Only a row per range is moved. If there are too many to broadcast, the lines are shuffled by
+    range, so that a large file still spreads over many tasks.
+    """
+    in_order = Window.partitionBy("file_id").orderBy("range_start")
+    counted = _ranges(lines).withColumns(
+        {"last_line_no": F.sum("n_lines").over(in_order), "header_line": F.first("header_line").over(in_order)}
+    )
+    ranges, whole = materialize_with(
+        _with_header(counted).selectExpr(*RANGE, "last_line_no", "last_line_no - last_row AS shift", *facts),
+        n_ranges=F.count("*"),
+        n_too_long=F.count_if(F.col("last_line_no") >= 2**31),
+    )
+    if whole["n_too_long"]:
+        raise ValueError("a delivered file has more lines than an integer can number")
+    ranges = F.broadcast(ranges) if whole["n_ranges"] <= MAX_BROADCAST_RANGES else ranges
+    placed = _in_reading_order(lines).join(ranges, RANGE)
+    return placed.withColumn("line_no", F.expr("INT(row + shift)")).drop("range_start", "row", "shift", "last_line_no")
+
+
+def _ranges(lines: DataFrame) -> DataFrame:
+    """Per range ``n_lines`` and its ``last_row``, and for a file's first range the ``header_line``."""
+    rows = _in_reading_order(lines).withColumn("line", F.expr("IF(range_start = 0, line, NULL)"))
+    return rows.groupBy(*RANGE).agg(
+        F.count("*").alias("n_lines"), F.max("row").alias("last_row"), F.min_by("line", "row").alias("header_line")
     )
+
+
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    """Add ``row``, which counts up within a task, and does so again if the task is repeated."""
+    return lines.withColumn("row", F.monotonically_increasing_id())

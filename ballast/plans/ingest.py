@@ -51,15 +51,17 @@ def upsert_deliveries(
     The parsed lines are kept by status in ``lines_dir``, where bad lines and those without an id
     (``no_id``) stay in quarantine. Files may be applied in any order, in parts, or again.
     """
-    lacks_id = (F.col("status") == OK) & F.col(layout.key).isNull()
-    parsed = parse_lines(files, layout)
-    lines = _store_by_status(
-        parsed.withColumn("status", F.when(lacks_id, NO_ID).otherwise(F.col("status"))), lines_dir
-    )
-    changes = latest_lines(lines.where("has_label"), layout.key)
+    changes = latest_lines(keyed_lines(files, lines_dir, layout).where("has_label"), layout.key)
     table.upsert(featurize(changes, recipe, keep=[layout.label, *DELIVERY_ORDER]))
 
 
+def keyed_lines(files: DataFrame, lines_dir: str, layout: Layout = passengers.DELIVERY) -> DataFrame:
+    """:func:`scan_deliveries` for a table keyed by id: a good line without an id gets the status ``no_id``."""
+    lacks_id = (F.col("status") == OK) & F.col(layout.key).isNull()
+    status = F.when(lacks_id, NO_ID).otherwise(F.col("status"))
+    return _store_by_status(parse_lines(files, layout).withColumn("status", status), lines_dir)
+
+
 def evaluate_deliveries(
     files: DataFrame,
     model: Model,

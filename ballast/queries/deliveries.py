@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.operators.deliveries import check_headers, infer_column_types
 from ballast.passengers import DELIVERY
 from ballast.plans import ingest
+from ballast.plans.history import FeatureHistory
 from ballast.queries import inputs
 from ballast.sources.tables import read_table
 from ballast.sources.workspace import new_folder
+from ballast.streaming.deliveries import keep_history
+from ballast.streaming.inbox import replay
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,19 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("delivered_at", "line_no")
 
 
+def training_data_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the training features, after the deliveries were merged in several runs."""
+    return _merged_history(spark, data_dir).read()
+
+
+def training_data_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that a training job read halfway between the first and the last delivery, from that history."""
+    halfway = "(unix_micros(min(delivered_at)) + unix_micros(max(delivered_at))) DIV 2"
+    micros = read_table(spark, data_dir, "manifest_files").selectExpr(halfway).first()[0] or 0
+    moment = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+    return _merged_history(spark, data_dir).write_as_of(moment, new_folder(spark, "features"))
+
+
 def evaluate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines the logistic model scored, and its AUC and F1 if they have labels."""
     folder = new_folder(spark, "deliveries")
@@ -44,3 +62,10 @@ def evaluate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.evaluate_deliveries(
         inputs.delivered_files(spark, data_dir), model, f"{folder}/predictions", f"{folder}/metrics"
     )
+
+
+def _merged_history(spark: SparkSession, data_dir: str) -> FeatureHistory:
+    history = FeatureHistory(spark, new_folder(spark, "history"))
+    history.start_with(inputs.features_of(spark, data_dir, "passengers_train"))
+    keep_history(replay(spark, data_dir, "manifest_files"), history).awaitTermination()
+    return history

@@ -10,9 +10,10 @@ from ballast import passengers
 from ballast.operators.deliveries import DELIVERY_ORDER, OK, latest_lines, parse_lines
 from ballast.operators.features import featurize
 from ballast.operators.models import Model
+from ballast.plans.history import FeatureHistory
 from ballast.plans.ingest import DELIVERY_COLUMNS
 from ballast.sources.keyed_table import KeyedTable, by_hash
-from ballast.streaming.sinks import append_to, apply_batches, rows_path
+from ballast.streaming.sinks import append_batches, apply_batches, read_batches
 
 QUARANTINE = "quarantine"
 
@@ -29,18 +30,7 @@ def preprocess(files: DataFrame, output_dir: str, every: str | None = None) -> S
     Other lines go to the ``quarantine`` dataset with their text and status. The three datasets
     are folders of one table, so a batch shows up in all of them or in none.
     """
-    keep = [passengers.LABEL, "file_id", "line_no", "has_label", "status", "line"]
-    lines = featurize(parse_lines(files, passengers.DELIVERY), passengers.RECIPE, keep)
-    is_ok = f"status = '{OK}'"
-    rows = lines.selectExpr(
-        "file_id",
-        "line_no",
-        *(f"IF({is_ok}, {name}, NULL) AS {name}" for name in _VALUE_TYPES),
-        "status",
-        f"IF({is_ok}, NULL, line) AS line",
-        f"IF({is_ok}, IF(has_label, 'train', 'test'), '{QUARANTINE}') AS dataset",
-    )
-    return append_to(rows, output_dir, every, partition_by="dataset")
+    return append_batches(files, _feature_lines, output_dir, every, partition_by="dataset")
 
 
 def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -72,15 +62,33 @@ def update_predictions(
     table = prediction_table(files.sparkSession, output_dir)
     table.start_with(model.score(featurize(start, passengers.RECIPE)))
 
-    def apply(lines: DataFrame) -> None:
-        changes = latest_lines(lines, passengers.KEY)
+    def apply(batch: DataFrame) -> None:
+        changes = latest_lines(parse_lines(batch, passengers.DELIVERY).where(~F.col("has_label")), passengers.KEY)
         table.upsert(model.score(featurize(changes, passengers.RECIPE, DELIVERY_ORDER)))
 
-    unlabeled = parse_lines(files, passengers.DELIVERY).where(~F.col("has_label"))
-    return apply_batches(unlabeled, apply, output_dir, every)
+    return apply_batches(files, apply, output_dir, every)
+
+
+def keep_history(files: DataFrame, history: FeatureHistory, every: str | None = None) -> StreamingQuery:
+    """Merge each batch of files into the history of the training features."""
+    return apply_batches(files, history.merge, history.path, every)
+
+
+def _feature_lines(files: DataFrame) -> DataFrame:
+    keep = [passengers.LABEL, "file_id", "line_no", "has_label", "status", "line"]
+    lines = featurize(parse_lines(files, passengers.DELIVERY), passengers.RECIPE, keep)
+    is_ok = f"status = '{OK}'"
+    return lines.selectExpr(
+        "file_id",
+        "line_no",
+        *(f"IF({is_ok}, {name}, NULL) AS {name}" for name in _VALUE_TYPES),
+        "status",
+        f"IF({is_ok}, NULL, line) AS line",
+        f"IF({is_ok}, IF(has_label, 'train', 'test'), '{QUARANTINE}') AS dataset",
+    )
 
 
 def _read_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     values = ", ".join(f"{name} {dtype}" for name, dtype in _VALUE_TYPES.items())
     schema = f"file_id BIGINT, line_no INT, {values}, status STRING, line STRING, dataset STRING"
-    return spark.read.schema(schema).parquet(rows_path(output_dir))
+    return read_batches(spark, output_dir, schema)

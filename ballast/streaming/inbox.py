@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ballast.sources import files
+from ballast.sources.delivery_folder import stream_deliveries
 from ballast.sources.tables import SCHEMAS, read_table, table_path, tasks_for
 from ballast.sources.workspace import new_folder
 
@@ -31,13 +31,8 @@ def watch(
 def watch_csv_files(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """CSV files arriving in a folder, as deliveries. A file's id is the hash of its path."""
-    texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True)
-    return texts.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("value").alias("csv_text"),
-    )
+    """CSV files arriving in a folder, as deliveries of a row per line. Large files are read by many tasks."""
+    return stream_deliveries(spark, path, files_per_batch)
 
 
 def replay(

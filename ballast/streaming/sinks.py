@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ballast.sources import files
+from ballast.sources.tables import local_table, store
+
 # Without watermarks, state grows with the keys seen. RocksDB keeps it off the heap, and its
 # change log spares uploading the whole state after each batch. Counting the state's rows would
 # cost a lookup per write.
@@ -17,6 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BATCHES_FILE = "batches.json"
 
 
 def rows_path(output_dir: str) -> str:
@@ -32,6 +36,30 @@ def append_to(
     return _start(rows, writer.partitionBy(partition_by) if partition_by else writer, output_dir, every)
 
 
+def append_batches(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output_dir: str, every: str | None, partition_by: str
+) -> StreamingQuery:
+    """Append what ``transform`` makes of each batch exactly once, for work that reads a batch twice.
+
+    A batch fills a folder of its own, and then raises the count of batches that :func:`read_batches` sees.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        if number >= _n_batches(batch.sparkSession, output_dir):
+            store(transform(batch), f"{rows_path(output_dir)}/batch={number}", partition_by=partition_by)
+            files.write_json(batch.sparkSession, f"{output_dir}/{_BATCHES_FILE}", {"n_batches": number + 1})
+
+    return _start(rows, rows.writeStream.foreachBatch(append), output_dir, every)
+
+
+def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The rows of the batches that :func:`append_batches` has finished."""
+    folders = [f"{rows_path(output_dir)}/batch={number}" for number in range(_n_batches(spark, output_dir))]
+    if not folders:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", rows_path(output_dir)).parquet(*folders).drop("batch")
+
+
 def apply_batches(
     rows: DataFrame, apply: Callable[[DataFrame], object], output_dir: str, every: str | None
 ) -> StreamingQuery:
@@ -40,6 +68,11 @@ def apply_batches(
     return _start(rows, writer, output_dir, every)
 
 
+def _n_batches(spark: SparkSession, output_dir: str) -> int:
+    path = f"{output_dir}/{_BATCHES_FILE}"
+    return files.read_json(spark, path)["n_batches"] if files.exists(spark, path) else 0
+
+
 def _start(
     rows: DataFrame, writer: DataStreamWriter, output_dir: str, every: str | None
 ) -> StreamingQuery:
