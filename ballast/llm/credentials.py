@@ -27,7 +27,10 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _SERVICE = r"\b(?:postgres(?:ql)?|mysql|mariadb|sqlserver|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|smtps?|ldaps?)"
-_URL_USER, _URL_PASSWORD, _URL_REST = r"[^\s:/@]{1,128}", r"[^\s/@]{1,256}", r"""[^\s"'<>@]+"""
+# User and password hold no slash, so a failed attempt ends before the next "://" and the scan stays linear.
+_URL_USER, _URL_PASSWORD, _URL_REST = r"[^\s:/@]+", r"[^\s/@]+", r"""[^\s"'<>@]+"""
+# After a non-letter, or at a change of case: db_pass, secretKey and DBPass, but not Compass.
+_NAME_START = r"(?:(?<!(?u:[^\W\d_]))|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
 
 
 class _Pattern(NamedTuple):
@@ -48,7 +51,7 @@ _PATTERNS = (
     _Pattern(
         "identifier",
         IDENTIFIER,
-        rf"(?i:user(?:_?name)?|login|(?:client|account|app|key|user)_?s?id){_IS}([A-Za-z0-9@_.+-]+)",
+        rf"{_NAME_START}(?i:user(?:_?name)?|login|(?:client|account|app|key|user)_?s?id){_IS}([A-Za-z0-9@_.+-]+)",
         3,
         (SECRET,),
     ),
@@ -57,7 +60,7 @@ _PATTERNS = (
     _Pattern(
         "secret",
         SECRET,
-        rf"""(?i:pass(?:word|wd|phrase)?|pwd?|key|auth|credential){_IS}([^\s"',;]+)""",
+        rf"""{_NAME_START}(?i:pass(?:word|wd|phrase)?|pwd?|key|auth|credential){_IS}([^\s"',;]+)""",
         4,
         (IDENTIFIER, ENDPOINT),
     ),
@@ -70,14 +73,22 @@ _PATTERNS = (
         (IDENTIFIER,),
     ),
     _Pattern("endpoint", ENDPOINT, rf"{_SERVICE}://(?:{_URL_USER}(?::{_URL_PASSWORD})?@)?({_URL_REST})", 1, (SECRET,)),
-    _Pattern("endpoint", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint(?:_?url)?){_IS}({_URL_REST})", 4, (SECRET,)),
+    _Pattern(
+        "endpoint",
+        ENDPOINT,
+        rf"{_NAME_START}(?i:host(?:name)?|server|endpoint(?:_?url)?){_IS}({_URL_REST})",
+        4,
+        (SECRET,),
+    ),
 )
 KINDS = tuple(dict.fromkeys(pattern.kind for pattern in _PATTERNS))
 BASE_KINDS = tuple(pattern.kind for pattern in _PATTERNS if not pattern.needs)
 
 # A weak secret is never reported without a match of one of these, so other texts need no closer look.
-_TRIGGER = "|".join(pattern.regex for pattern in _PATTERNS if not (pattern.needs and pattern.role == SECRET))
-_SCOPE_BREAK = r"\n[ \t\r]*\n|\n[ \t]*\[[^\]\n]{1,80}\][ \t\r]*(?=\n)"
+_TRIGGER = "|".join(
+    pattern.regex.removeprefix(_NAME_START) for pattern in _PATTERNS if not (pattern.needs and pattern.role == SECRET)
+)
+_SCOPE_BREAK = r"\n[ \t\r]*\n|\n[ \t]*\[[^\]\n]+\][ \t\r]*(?=\n)"
 _SPANS = "spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>"
 
 
@@ -93,9 +104,9 @@ def scan_secrets(docs: DataFrame, *, reach: int = 256, text_col: str = "text") -
     The kinds ``assign`` (the value given to a password, secret, token or API key), ``access`` (an
     access key id) and ``hex`` (24 or more hex digits) are always reported. ``identifier``, ``secret``
     and ``endpoint`` need a complementary part at most ``reach`` code points away in their scope.
-    Spans are ordered by start, then by kind as listed here. Each row is scanned alone and whole; a
-    null or empty text has no spans, repeated rows have the same, and an empty table gives no rows.
-    An input column named ``spans`` is replaced.
+    Spans are ordered by start, then by kind as listed here. Each row is scanned alone and whole, and a
+    part may be of any length. A null or empty text has no spans, repeated rows have the same, and an
+    empty table gives no rows. An input column named ``spans`` is replaced.
     """
 
     def scan(texts: pa.Array) -> list[list]:

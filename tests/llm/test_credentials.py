@@ -54,7 +54,13 @@ def test_certain_spans_equal_a_plain_scan(spark):
         ("login: alice password: hunter2", ["identifier alice", "assign hunter2"]),
         ("postgres://bob:pw@db.example/x", ["identifier bob", "secret pw", "endpoint db.example/x"]),
         (f"commit {HEX} at https://code.example/x", [f"hex {HEX}"]),
+        ("Host: Germany\nTurkey: second place", []),
+        ("User: which way?\nCompass: north", []),
+        ("Ghost: white, Bläßpass: none, COMPASS: north, abuser: nobody, pwd: alone", []),
+        ("db_user=alice db_pass=hunter2", ["identifier alice", "secret hunter2"]),
+        ("DBHost: db.example secretKey: hunter2", ["endpoint db.example", "secret hunter2"]),
         ("user = alice\n\npwd = hunter2", []),
+        (f"user = alice\n[{'long ' * 30}]\npwd = hunter2", []),
         ("[one]\nuser = alice\n[two]\npwd = hunter2", []),
         (f"user = alice{' ' * 250}pwd = hunter2", ["identifier alice", "secret hunter2"]),
         (f"user = alice{' ' * 251}pwd = hunter2", []),
@@ -64,6 +70,46 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(text, found):
     assert [f"{kind} {text[start:end]}" for kind, start, end in find_secrets(text, 256)] == found
 
 
+def test_linking_equals_a_comparison_of_all_pairs():
+    chance, reach, n_linked = random.Random(0), 30, 0
+    # The text before a value, the value, its kind, its role, and the roles that it needs.
+    known = [
+        ("user=", "alice", "identifier", "identifier", {"secret"}),
+        ("db_pass: ", "hunter2", "secret", "secret", {"identifier", "endpoint"}),
+        ("", RANDOM_WORD, "secret", "secret", {"identifier"}),
+        ("mailServer=", "db.example", "endpoint", "endpoint", {"secret"}),
+        ("", ACCESS, "access", "identifier", None),
+        ("", HEX, "hex", "secret", None),
+    ]
+    for _ in range(1000):
+        text, scope, parts = "", 0, []
+        for name, value, *facts in chance.choices(known, [3, 3, 2, 3, 1, 1], k=6):
+            parts.append((len(text + name), len(text + name + value), scope, *facts))
+            gap = chance.choice(["\n\n", "\n[next]\n", " Turkey: second\n", *(" " * n for n in range(1, 36, 2))])
+            text, scope = text + name + value + gap, scope + gap.startswith("\n")
+
+        def is_reported(part, partners):
+            start, end, own_scope, *_, needs = part
+            near = (other for other in partners if max(other[0] - end, start - other[1]) <= reach)
+            return not needs or any(other[2] == own_scope and other[4] in needs for other in near)
+
+        secrets = [part for part in parts if part[4] == "secret" and is_reported(part, parts)]
+        reported = [part for part in parts if part in secrets or (part[4] != "secret" and is_reported(part, secrets))]
+        assert find_secrets(text, reach) == [(kind, start, end) for start, end, _, kind, *_ in reported]
+        n_linked += sum(bool(part[5]) for part in reported)
+    assert 1000 < n_linked < 4000
+
+
+def test_parts_of_any_length_are_redacted(spark):
+    docs = documents(spark, [(1, f"see postgres://{'u' * 5000}:{'p' * 5000}@db.example/x now")])
+    assert redact_secrets(docs).first().text == "see postgres://[REDACTED]:[REDACTED]@[REDACTED] now"
+
+
+@pytest.mark.parametrize("unit", ["ssh://a:", "a:", "://", "\n[", "user ", "aA"])
+def test_endless_beginnings_of_parts_are_scanned_in_one_go(unit):
+    assert find_secrets("ftp://" + unit * 100_000, 256) == []
+
+
 def test_a_text_full_of_parts_is_joined_without_pairing_them_all():
     assert len(find_secrets("user=alice pwd=hunter2 " * 20_000, 256)) == 40_000
 
