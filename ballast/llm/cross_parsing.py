@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 
-from ballast.llm.arrays import ranges
+from ballast.llm.arrays import opens_run, ranges
 
 # No UTF-8 text holds this byte.
 PADDING = 0xFF
 
+# Two greedy parses that start apart have nearly always met after this many bytes.
+_RUN_UP = 64
+
 
 class PhraseCounter:
     """A reference's suffix automaton, run so that a new phrase opens wherever a match ends.
 
     Only its edges are kept and sent to tasks. The table of all moves is twenty times larger, and is
-    filled in where it is first used.
+    filled in where it is used.
     """
 
     def __init__(self, reference: bytes) -> None:
@@ -27,15 +30,40 @@ class PhraseCounter:
         self._labels = np.array([byte for out in edges for byte in out], np.uint8)
         self._targets = np.array([target for out in edges for target in out.values()], np.int32)
 
-    def count(self, segments: np.ndarray) -> np.ndarray:
-        """The phrases in each column of a matrix of bytes. All columns are walked at once."""
-        if self._moves is None:
-            self._moves = self._table()
-        state, n_openings = np.zeros((2, segments.shape[1]), np.int32)
+    @property
+    def table_bytes(self) -> int:
+        return 4 * self._width * (self._width + self._n_states)
+
+    def count(self, segments: np.ndarray, text: np.ndarray, keep_table: bool = True) -> np.ndarray:
+        """The phrases that open in each column of :func:`in_segments`. A phrase runs on across columns.
+
+        All columns are walked at once, each from a guess at the state that the one before it ends in.
+        Where a guess proves wrong, the text is walked on byte by byte until the states agree again.
+        """
+        moves = self._table() if self._moves is None else self._moves
+        self._moves = moves if keep_table else None
+        continues = ~opens_run(text)
+        guesses = self._walk(moves, segments[-_RUN_UP:], np.zeros(len(text), np.int32))[0]
+        starts = np.where(continues, np.roll(guesses, 1), 0)
+        ends, n_openings = self._walk(moves, segments, starts)
+        table, first_inner = memoryview(moves), self._width**2
+        for at in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while at < len(text) and continues[at] and starts[at] != ends[at - 1]:
+                starts[at] = state = int(ends[at - 1])
+                n_opened = 0
+                for symbol in self._symbols.take(segments[:, at]).tolist():
+                    state = table[state + symbol]
+                    n_opened += state < first_inner
+                ends[at], n_openings[at] = state, n_opened
+                at += 1
+        return n_openings - np.count_nonzero(segments == PADDING, axis=0)
+
+    def _walk(self, moves: np.ndarray, segments: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_openings = np.zeros(segments.shape[1], np.int32)
         for row in segments:
-            state = self._moves.take(state + self._symbols.take(row))
+            state = moves.take(state + self._symbols.take(row))
             n_openings += state < self._width**2
-        return n_openings - np.count_nonzero(segments == PADDING, axis=0)
+        return state, n_openings
 
     def _table(self) -> np.ndarray:
         """``table[state + symbol]`` is the next state, where a state is the offset of its row.

@@ -8,6 +8,8 @@ language, and the lowest estimate wins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,16 @@ from pyspark.sql import functions as F
 
 from ballast.llm.arrays import flat_bytes
 from ballast.llm.cross_parsing import PhraseCounter, in_segments
-from ballast.llm.frames import bucket, with_computed
+from ballast.llm.frames import broadcast_if_small, with_computed
+from ballast.sources.tables import local_table
+from ballast.sources.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
-_EXCERPT_CHARS = 256
-# Phrases end with a segment, in every language alike, which lets a long text be walked in parallel.
+# Texts are laid out in columns of this length, to be walked side by side. It changes no count.
 _SEGMENT_BYTES = 256
+# A task keeps the tables of the first languages up to this size, and makes the others anew for each batch.
+_KEPT_TABLE_BYTES = 128 << 20
 # ASCII characters other than letters tell little about a language, and all count as a space.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -40,32 +44,39 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, reference_bytes: int = 200_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    *,
+    bytes_per_language: int = 50_000,
+    texts_per_language: int = 1024,
+    max_languages: int = 1000,
+    text_col: str = "text",
+    lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the rows that have a language and a letter.
+    """Learn every language that has a text with a letter, from a bounded sample of whole texts.
 
-    The languages share ``reference_bytes`` equally, and a task needs some 300 times that in
-    memory. A reference joins excerpts that a hash of the text picks, so it does not depend on ids
-    or row order, and repeated texts enter once. More than 1,000 languages are an error.
+    A hash of the text draws up to ``texts_per_language``, so ids and row order do not matter and
+    repeated texts enter once. In the order of the draw, each joins its language's reference if it
+    still fits ``bytes_per_language``, where a run of digits, stops and spaces is one byte. A language
+    whose drawn texts are all longer gets the shortest of them. An automaton takes some 300 times its
+    reference in memory. More than ``max_languages`` are an error, and an empty table has none.
     """
-    known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    counts = known.where("lang IS NOT NULL").groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
-    n_docs, share = dict(counts), reference_bytes // max(1, len(counts))
-
-    start = bucket(F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1, "text") + 1
-    excerpts = known.select("lang", F.col("text").substr(start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("text"))
-    # Each place keeps the excerpt of smallest hash among those that fall on it, so copies take one.
-    drawn = (
-        excerpts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        .groupBy("lang", bucket(2 * share // _EXCERPT_CHARS + 1, "text").alias("place"))
-        .agg(F.min(F.struct(F.hash("text"), "text"))["text"].alias("text"))
-    )
-    texts = {}
-    for row in sorted(drawn.collect()):
-        texts.setdefault(row.lang, []).append(row.text)
-    references = [_normalized(pa.array([" ".join(parts)]))[0].tobytes()[:share] for parts in texts.values()]
+    known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
+    known = known.where(_has_letter(F.col("text"))).withColumn("draw", F.xxhash64("text"))
+    # Each place keeps the smallest draw that falls on it, so even the largest language is combined where it lies.
+    places = known.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)).alias("place"))
+    drawn = materialize(places.agg(F.min("draw").alias("draw"), F.count("*").alias("n_docs")))
+    n_docs = dict(sorted(drawn.groupBy("lang").agg(F.sum("n_docs")).take(max_languages + 1)))
+    if len(n_docs) > max_languages:
+        raise ValueError(f"{lang_col} holds more than {max_languages} languages")
+
+    wanted = broadcast_if_small(drawn.select("lang", "draw"), 2 * len(n_docs) * texts_per_language)
+    sample = materialize(known.join(wanted, ["lang", "draw"], "left_semi").distinct())
+    n_bytes = F.octet_length(F.regexp_replace("text", r"[\x00-\x7F&&[^A-Za-z]]+", " ")) + 1
+    chosen = _filling(sample.select("lang", "draw", n_bytes), bytes_per_language)
+    texts = {lang: [] for lang in n_docs}
+    for row in sorted(sample.join(chosen, ["lang", "draw"], "left_semi").collect()):
+        texts[row.lang].append(row.text)
+    references = [_normalized(pa.array([" ".join(parts)]))[0].tobytes() for parts in texts.values()]
     return LanguageModel(
         tuple(texts),
         tuple(map(PhraseCounter, references)),
@@ -77,17 +88,16 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the share of the likelihood that it takes, from 0 to 1.
 
-    Each row is judged alone, on all of its text. A tie goes to the language that was more frequent,
-    then to the first by name. A null text, a text without a letter, and any text under a model of no
-    languages, is ``und`` with score 0.
+    Each row is judged alone, on all of its text, and a match may be of any length; repeated rows
+    agree. A tie goes to the language that was more frequent, then to the first by name. A null or
+    empty text, one without a letter, and any text under a model of no languages, is ``und`` with
+    score 0. Input columns of the two names are replaced, and an empty table gives no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
     def identify(texts: pa.Array, has_letter: pa.Array) -> list[np.ndarray]:
-        segments, text = in_segments(*_normalized(texts), _SEGMENT_BYTES)
-        n_phrases = [np.bincount(text, counter.count(segments), len(texts)) for counter in model.counters]
-        nats = np.column_stack(n_phrases) * model.phrase_costs - model.log_priors
+        nats = count_phrases(model, texts) * model.phrase_costs - model.log_priors
         score = 1 / np.exp(nats.min(axis=1, keepdims=True) - nats).sum(axis=1)
         best, is_known = np.array(model.languages)[nats.argmin(axis=1)], has_letter.to_numpy(zero_copy_only=False)
         return [np.where(is_known, best, UNDETERMINED), np.where(is_known, score, 0.0)]
@@ -96,6 +106,28 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     return with_computed(docs, "lang_pred STRING, score DOUBLE", identify, text, _has_letter(text))
 
 
+def count_phrases(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """How many phrases each text (a row) needs in each language (a column)."""
+    segments, text = in_segments(*_normalized(texts), _SEGMENT_BYTES)
+    is_kept = np.cumsum([counter.table_bytes for counter in model.counters]) <= _KEPT_TABLE_BYTES
+    counts = (counter.count(segments, text, keep) for counter, keep in zip(model.counters, is_kept))
+    return np.column_stack([np.bincount(text, count, len(texts)) for count in counts])
+
+
+def _filling(sizes: DataFrame, budget: int) -> DataFrame:
+    """``lang`` and ``draw`` of the texts that make up the references, from the sample's language, draw and size."""
+    chosen = []
+    for lang, rows in groupby(sorted(sizes.collect()), itemgetter(0)):
+        texts, left = [(size, draw) for _, draw, size in rows], budget
+        for size, draw in texts:
+            if size <= left:
+                chosen.append({"lang": lang, "draw": draw})
+                left -= size
+        if left == budget:
+            chosen.append({"lang": lang, "draw": min(texts)[1]})
+    return local_table(sizes.sparkSession, chosen, "lang STRING, draw LONG")
+
+
 def _has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 

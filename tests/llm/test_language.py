@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ballast.llm import language
 from ballast.llm.arrays import offsets_of
 from ballast.llm.cross_parsing import PhraseCounter, in_segments
-from ballast.llm.language import fit_language_model, identify_language
+from ballast.llm.language import count_phrases, fit_language_model, identify_language
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import table
 
@@ -19,8 +22,10 @@ LETTERS = {"aa": "aaabcdeefg", "bb": "abbbcddefgg", "cyrillic": "абвгдеж
 def n_phrases(text: bytes, reference: bytes) -> int:
     count = at = 0
     while at < len(text):
-        at += max([1, *(n for n in range(len(text) - at + 1) if text[at : at + n] in reference)])
-        count += 1
+        stop = at + 1
+        while stop < len(text) and text[at : stop + 1] in reference:
+            stop += 1
+        at, count = stop, count + 1
     return count
 
 
@@ -29,10 +34,33 @@ def n_phrases(text: bytes, reference: bytes) -> int:
 def test_phrase_counts_equal_greedy_substring_search(reference, texts):
     reference, texts = reference.encode(), [text.encode() for text in texts]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(np.array([len(text) for text in texts], int))
-    segments, owner = in_segments(data, offsets, 16)
-    cuts = [(i, text[at : at + 16]) for i, text in enumerate(texts) for at in range(0, len(text), 16)]
-    expected = [(i, n_phrases(segment, reference)) for i, segment in cuts]
-    assert list(zip(owner, PhraseCounter(reference).count(segments))) == expected
+    segments, owner = in_segments(data, offsets, 4)
+    counts = np.bincount(owner, PhraseCounter(reference).count(segments, owner), len(texts))
+    assert counts.tolist() == [n_phrases(text, reference) for text in texts]
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 1 << 30])
+def test_matches_run_on_through_long_texts(spark, monkeypatch, kept_bytes):
+    monkeypatch.setattr(language, "_KEPT_TABLE_BYTES", kept_bytes)
+    references = {"periodic": "ab" * 350 + "a", "prose": prose(0, 2000)}
+    model = fit_language_model(table(spark, SCHEMA, [(0, text, lang) for lang, text in references.items()]))
+    texts = [references["prose"], "ab" * 20_000, f"{prose(1, 3000)} {references['prose'][500:4000].strip()} end"]
+    expected = [[n_phrases(f" {text} ".encode(), f" {own} ".encode()) for own in references.values()] for text in texts]
+    assert expected[0][1] == 1 and count_phrases(model, pa.array(texts)).tolist() == expected
+
+
+def test_texts_that_are_mostly_numbers_or_too_long_still_teach_their_language(spark):
+    rows = [(i, prose(i, 30, LETTERS["aa"]) + " 12,5" * 20_000, "aa") for i in range(8)]
+    rows += [(i, prose(i, 500 + i, LETTERS["bb"]), "bb") for i in range(3)]
+    rows += [(i, prose(i, 9, LETTERS["han"]), "han") for i in range(300)]
+    model = fit_language_model(table(spark, SCHEMA, rows), bytes_per_language=2000)
+    sizes = np.exp(model.phrase_costs).round() - 2
+    assert sizes[0] == sum(len(prose(i, 30, LETTERS["aa"])) + 1 for i in range(8)) and 1900 < sizes[2] <= 2000
+    assert sizes[1] == min(len(text) + 1 for _, text, lang in rows if lang == "bb")
+    unseen = documents(spark, [(i, prose(99, 60, LETTERS[lang])) for i, lang in enumerate(model.languages)])
+    assert [row.lang_pred for row in sorted(identify_language(unseen, model).collect())] == ["aa", "bb", "han"]
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_language_model(table(spark, SCHEMA, rows), max_languages=2)
 
 
 def test_held_out_texts_get_their_language(spark):
