@@ -1,68 +1,114 @@
-"""Approximate nearest neighbours by inner product, over one robust-pruned graph per shard."""
+"""Approximate nearest neighbours by inner product, over one robust-pruned graph per shard.
+
+Vectors are dealt into cells by length and direction, and a crowded cell into several shards. A query
+searches only its most promising cells. How many it takes depends on the data: a few if the vectors
+form clusters, however many there are, and a large share if they have no structure at all. So that
+number is measured, on a sample of the queries whose true neighbours are found by brute force.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.llm.arrays import offsets_of, opens_run, ranges
-from ballast.llm.frames import bucket
-from ballast.llm.pruned_graph import beam_search, build_graph, on_sphere
-from ballast.sources.workspace import materialize
+from ballast.llm.frames import broadcast_if_small, bucket, task_per_group
+from ballast.llm.pruned_graph import beam_search, build_graph
+from ballast.llm.vector_cells import Cells, inner_products, most_promising, polar, relative_lengths
+from ballast.sources.workspace import materialize, materialize_with
+
+# Long vectors are the likeliest answers from any direction, so searches start at these too.
+_LONGEST_STARTS = 16
+_ROWS_PER_STEP = 1024
+
 
-_INDEX = "shard LONG, node INT, ids ARRAY<LONG>, vector ARRAY<DOUBLE>, neighbours ARRAY<INT>"
+class Index(NamedTuple):
+    """Three tables, which can be stored like any others.
+
+    ``cells`` has a row per cell and ``nodes`` one per distinct vector, with its smallest id and its
+    edges. ``copies`` lists all ids of the vectors that have several.
+    """
+
+    cells: DataFrame
+    nodes: DataFrame
+    copies: DataFrame
 
 
 def build_index(
     vectors: DataFrame,
     *,
     shard_size: int = 6000,
+    sample_size: int = 32_768,
     degree: int = 32,
     beam: int = 64,
     relaxation: float = 1.2,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-) -> DataFrame:
-    """Index every usable row. The result, one row per graph node, can be stored like any table.
+) -> Index:
+    """Index every usable row, in shards of about ``shard_size`` distinct vectors.
 
-    Rows are dealt into shards of about ``shard_size`` by their integer id, so copies of one vector
-    never crowd a task; within a shard they share a node. Rows take no part if the id is null or the
-    vector is null, zero, or has a null or non-finite component. Shorter vectors are padded with zeros.
+    The cells are fitted on at most ``sample_size`` vectors, which allows for a sixteenth as many
+    cells. Copies of a vector share one node, so they crowd neither a cell nor a task. Rows take no
+    part if the integer id is null or the vector is null, zero, or has a null or non-finite component.
+    Shorter vectors are padded with zeros. Other columns are ignored, and an empty table is an empty index.
     """
     usable = _usable(vectors, id_col, vector_col)
+    n_distinct = usable.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
+    sample = _matrix(_sample(usable, sample_size)["vector"]) if n_distinct else np.ones((1, 1))
+    fitted = Cells.fit(sample, max(1, math.ceil(n_distinct / shard_size)))
+
+    @F.arrow_udf("cell INT, log_length DOUBLE")
+    def place(lists: pa.Array) -> pa.Array:
+        directions, log_lengths = polar(_matrix(lists))
+        return pa.StructArray.from_arrays([fitted.assign(directions, log_lengths), log_lengths], ["cell", "log_length"])
+
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+    placed = materialize(distinct.select("*", F.inline(F.array(place("vector")))))
+    sizes = placed.groupBy("cell").agg(
+        F.count("*").alias("n_nodes"),
+        F.count_if(F.col("id") < F.col("last_id")).alias("n_copied"),
+        F.min("log_length").alias("log_shortest"),
+        F.max("log_length").alias("log_longest"),
+    )
+    sizes = sizes.toArrow().sort_by("cell")
+    n_shards = np.maximum(1, np.round(sizes["n_nodes"].to_numpy() / shard_size)).astype(np.int64)
+    centres = _lists(fitted.centres[sizes["cell"].to_numpy()].ravel(), np.full(len(sizes), sample.shape[1]))
+    cells = sizes.append_column("n_shards", [n_shards]).append_column("centre", centres)
 
-    def index_shard(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        matrix, node = np.unique(_matrix(table["vector"]), axis=0, return_inverse=True)
-        points, order = on_sphere(matrix), np.random.default_rng(0).permutation(len(matrix))
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("draw")
+        directions = polar(_matrix(table["vector"]))[0]
         # Searches start at the most central point.
-        order = np.roll(order, -np.argmax(points[order] @ points.mean(axis=0)))
-        graph, node = build_graph(points[order], degree, beam, relaxation), np.argsort(order)[node]
-        members = np.unique(np.column_stack([node, table["id"].to_numpy()]), axis=0)
-        columns = {
-            "shard": np.full(len(graph), table["shard"][0].as_py()),
-            "node": np.arange(len(graph), dtype=np.int32),
-            "ids": _lists(members[:, 1], np.bincount(members[:, 0])),
-            "vector": _lists(matrix[order].ravel(), np.full(len(graph), matrix.shape[1])),
-            "neighbours": _lists(graph[graph < len(graph)], (graph < len(graph)).sum(axis=1)),
-        }
-        return pa.table(columns)
-
-    n_shards = max(1, math.ceil(vectors.count() / shard_size))
-    return usable.withColumn("shard", bucket(n_shards, "id")).groupBy("shard").applyInArrow(index_shard, _INDEX)
+        order = np.roll(np.arange(len(table)), -np.argmax(directions @ directions.mean(axis=0)))
+        graph = build_graph(directions[order], degree, beam, relaxation)
+        nodes = table.select(kept).take(order).append_column("node", [np.arange(len(graph), dtype=np.int32)])
+        return nodes.append_column("neighbours", _lists(graph[graph < len(graph)], (graph < len(graph)).sum(axis=1)))
+
+    kept = ["cell", "shard", "id", "vector"]
+    dealt = _per_cell(placed, cells, n_shards=n_shards, first=offsets_of(n_shards)[:-1])
+    dealt = dealt.withColumn("shard", bucket(F.col("n_shards"), "vector"))
+    dealt = dealt.select(*kept, F.xxhash64("vector", "id").alias("draw"), F.expr("INT(first + shard) AS task"))
+    schema = f"{dealt.select(kept).schema.toNullable().toDDL()}, node INT, neighbours ARRAY<INT>"
+    nodes = task_per_group(dealt, "task", max(1, int(n_shards.sum()))).groupBy("task").applyInArrow(link, schema)
+    copied = broadcast_if_small(placed.where("id < last_id").select(_key()), 2 * sum(cells["n_copied"].to_pylist()))
+    copies = usable.select(_key(), "id").join(copied, "key", "left_semi")
+    return Index(vectors.sparkSession.createDataFrame(cells), materialize(nodes), copies)
 
 
 def nearest_neighbours(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int,
     *,
-    beam: int = 96,
+    probes: int | None = None,
+    beam: int = 128,
     block_size: int = 4096,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -75,55 +121,153 @@ def nearest_neighbours(
     that repeats, on either side, counts once with its best score. Other columns are ignored, and an
     empty index or query table gives no rows.
 
-    Each block of about ``block_size`` queries searches each shard, and a wider ``beam`` finds more.
+    A query searches its ``probes`` most promising cells, by default :func:`probes_needed`, and more
+    if those hold too few vectors; a number as large as the index probes all. A shard's queries are
+    searched in blocks of about ``block_size``, and a wider ``beam`` finds more.
     """
-    index, asked = materialize(index), _usable(queries, id_col, vector_col)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    n_blocks = max(1, math.ceil(queries.count() / block_size))
-    nodes = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))))
-    asked = asked.withColumn("block", bucket(n_blocks, "id")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard).cast("long")))
+    cells, asked = index.cells.toArrow().sort_by("cell"), _usable(queries, id_col, vector_col).distinct()
+    if not len(cells):
+        return asked.limit(0).selectExpr("id AS query_id", "0 AS rank", f"id AS `{id_col}`", "0D AS score")
+    probes = probes or probes_needed(index, asked, k, id_col="id", vector_col="vector")
+
+    @F.arrow_udf("array<int>")
+    def probed(lists: pa.Array) -> pa.Array:
+        chosen = []
+        for at in range(0, len(lists), _ROWS_PER_STEP):
+            order = _in_order_of_promise(cells, _matrix(lists[at : at + _ROWS_PER_STEP]))
+            n_nodes = cells["n_nodes"].to_numpy()[order]
+            wanted = (np.arange(len(cells)) < probes) | (np.cumsum(n_nodes, axis=1) - n_nodes <= k)
+            chosen.append(_lists(cells["cell"].to_numpy()[order[wanted]], wanted.sum(axis=1)))
+        return pa.concat_arrays(chosen)
+
+    routed = materialize(asked.withColumn("cell", probed("vector"))).withColumn("cell", F.explode("cell"))
+    n_asking = dict(routed.groupBy("cell").count().collect())
+    n_blocks = np.array([math.ceil(n_asking.get(cell, 0) / block_size) for cell in cells["cell"].to_pylist()])
+    first = offsets_of(n_blocks * cells["n_shards"].to_numpy())
+    nodes, routed = (
+        _per_cell(side, cells, n_shards=cells["n_shards"], n_blocks=n_blocks, first=first[:-1]).where("n_blocks > 0")
+        for side in (_with_smallest_ids(index, k + 1), routed)
+    )
+    nodes = nodes.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    routed = routed.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    routed = routed.withColumn("block", bucket(F.col("n_blocks"), "id", "vector"))
+    task = F.expr("INT(first + shard * n_blocks + block) AS task")
+    shards, blocks = (
+        task_per_group(side.select(task, *columns), "task", max(1, int(first[-1]))).groupBy("task")
+        for side, columns in ((nodes, ("node", "ids", "vector", "neighbours")), (routed, ("id", "vector")))
     )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard.sort_by("node"), block, k, max(beam, 2 * (k + 1)))
 
-    found = nodes.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    found = shards.cogroup(blocks).applyInArrow(search, "query_id LONG, id LONG, score DOUBLE")
+    best = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return (
-        found.applyInArrow(search, "query_id LONG, id LONG, score DOUBLE")
-        .select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
-        .where(F.col("rank") <= k)
-    )
+    return best.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+
+
+def probes_needed(
+    index: Index,
+    queries: DataFrame,
+    k: int,
+    *,
+    share: float = 0.98,
+    sample_size: int = 256,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> int:
+    """How many of their most promising cells hold ``share`` of the queries' true ``k`` nearest vectors.
+
+    At most ``sample_size`` queries are compared with every node, in one pass over the index.
+    """
+    cells = index.cells.toArrow().sort_by("cell")
+    if len(cells) < 2 or not len(sample := _sample(_usable(queries, id_col, vector_col), sample_size)):
+        return 1
+    directions, own_ids = polar(_matrix(sample["vector"]))[0], sample["id"].to_numpy()
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, cell = np.full((len(sample), k), -np.inf), np.zeros((len(sample), k), np.int32)
+        for batch in batches:
+            new = inner_products(directions, _matrix(batch["vector"]))
+            scores = np.hstack([scores, np.where(own_ids[:, None] == batch["id"].to_numpy(), -np.inf, new)])
+            cell = np.hstack([cell, np.broadcast_to(batch["cell"].to_numpy(), new.shape)])
+            best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            scores, cell = np.take_along_axis(scores, best, 1), np.take_along_axis(cell, best, 1)
+        met = scores > -np.inf
+        yield pa.record_batch({"query": np.nonzero(met)[0], "score": scores[met], "cell": cell[met]})
+
+    scored = index.nodes.select("id", "cell", "vector").mapInArrow(best_of_task, "query LONG, score DOUBLE, cell INT")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "cell"))
+    true = scored.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+    turn = np.argsort(_in_order_of_promise(cells, _matrix(sample["vector"])), axis=1)
+    turns = turn[true["query"].to_numpy(), np.searchsorted(cells["cell"].to_numpy(), true["cell"].to_numpy())]
+    return int(np.quantile(turns, share, method="higher")) + 1 if len(turns) else 1
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    """``id`` and ``vector``. Single precision is kept as it is, so that it takes half the room on its way."""
+    dtype = "array<float>" if dict(rows.dtypes)[vector_col] == "array<float>" else "array<double>"
+    named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(dtype).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def _key() -> Column:
+    """128 bits that stand for a vector."""
+    return F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low"))).alias("key")
+
+
+def _sample(usable: DataFrame, size: int) -> pa.Table:
+    """``id`` and ``vector`` for the distinct vectors of smallest hash. Only hashes are shuffled to find them."""
+    drawn = usable.withColumn("draw", _key()["high"])
+    smallest = broadcast_if_small(drawn.select("draw").distinct().orderBy("draw").limit(size), size)
+    sample = drawn.join(smallest, "draw", "left_semi").groupBy("draw", "vector").agg(F.min("id").alias("id"))
+    return sample.toArrow().sort_by("draw")
+
+
+def _per_cell(rows: DataFrame, cells: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> DataFrame:
+    """Add values that are given per cell. The sample's size bounds the number of cells."""
+    table = rows.sparkSession.createDataFrame(pa.table({"cell": cells["cell"], **columns}))
+    return rows.join(F.broadcast(table), "cell")
+
+
+def _in_order_of_promise(cells: pa.Table, queries: np.ndarray) -> np.ndarray:
+    lengths = (cells[name].to_numpy() for name in ("log_shortest", "log_longest"))
+    return most_promising(polar(queries)[0], _matrix(cells["centre"]), *lengths)
+
+
+def _with_smallest_ids(index: Index, n: int) -> DataFrame:
+    """The nodes, each with its ``n`` smallest ``ids``. A vector's ids tie, so no later one can be a result."""
+    copies = index.copies.distinct()
+    # The first round spreads a vector that has very many ids.
+    for group in (["key", bucket(1024, "id")], ["key"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
+        copies = copies.withColumn("place", place).where(F.col("place") <= n)
+    listed = copies.groupBy("key").agg(F.collect_list("id").alias("ids"))
+    listed, whole = materialize_with(listed, n_values=F.sum(F.size("ids") + 2))
+    nodes = index.nodes.select("*", _key()).join(broadcast_if_small(listed, whole["n_values"] or 0), "key", "left")
+    return nodes.withColumn("ids", F.coalesce("ids", F.array("id")))
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
     if not len(shard) or not len(block):
         return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()
     vectors = _matrix(shard["vector"])
-    queries = _matrix(block["vector"], vectors.shape[1])[:, : vectors.shape[1]]
-    scale = np.maximum(np.abs(queries).max(axis=1, keepdims=True), np.finfo(float).tiny)
-    directions = np.pad(queries / scale, ((0, 0), (0, 1))).astype(np.float32)
-    met = beam_search(on_sphere(vectors), _matrix(shard["neighbours"], 1, len(shard)), directions, beam)
+    queries, (directions, log_lengths) = _matrix(block["vector"], vectors.shape[1]), polar(vectors)
+    points, graph = directions * relative_lengths(log_lengths)[:, None], _matrix(shard["neighbours"], 1, len(shard))
+    starts = np.union1d(0, np.argsort(-log_lengths, kind="stable")[:_LONGEST_STARTS])
+    met = beam_search(points, graph, polar(queries)[0][:, : vectors.shape[1]], beam, starts)
 
     query, node = np.nonzero(met < len(shard))[0], met[met < len(shard)]
-    # Summing in one fixed order gives equal vectors equal scores in every shard.
+    # Summing in one fixed order gives a pair the same score however it is batched.
     score = np.zeros(len(node))
     for of_queries, of_nodes in zip(queries.T, vectors.T):
         score += of_queries[query] * of_nodes[node]
 
-    # A node's ids ascend and tie, so its first k + 1 hold all that can be among the best k.
     n_ids = pc.list_value_length(shard["ids"]).to_numpy()
-    n_taken = np.minimum(n_ids, k + 1)[node]
-    ids = pc.list_flatten(shard["ids"]).to_numpy()[ranges(offsets_of(n_ids)[node], n_taken)]
-    query_ids = block["id"].take(np.repeat(query, n_taken))
-    pairs = pa.table({"query_id": query_ids, "id": ids, "score": np.repeat(score, n_taken)})
+    ids = pc.list_flatten(shard["ids"]).to_numpy()[ranges(offsets_of(n_ids)[node], n_ids[node])]
+    query_ids = block["id"].take(np.repeat(query, n_ids[node]))
+    pairs = pa.table({"query_id": query_ids, "id": ids, "score": np.repeat(score, n_ids[node])})
     best = pairs.filter(pc.field("query_id") != pc.field("id")).group_by(["query_id", "id"], use_threads=False)
     best = best.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
     best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("id", "ascending")])
@@ -131,9 +275,11 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     return best.filter(np.arange(len(best)) - np.flatnonzero(opens)[np.cumsum(opens) - 1] < k)
 
 
-def _matrix(lists: pa.ChunkedArray, min_width: int = 1, padding: int = 0) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 1, padding: int = 0) -> np.ndarray:
+    """Lists as the padded rows of a matrix; fractions in double precision."""
     lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.full((len(lengths), max(min_width, lengths.max())), padding, values.dtype)
+    dtype = float if values.dtype.kind == "f" else values.dtype
+    matrix = np.full((len(lengths), lengths.max(initial=min_width)), padding, dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 

@@ -1,11 +1,14 @@
 """A robust-pruned proximity graph (Vamana) for largest inner products, in NumPy.
 
-A graph is a matrix with one row of neighbours per node. Searches start at node 0. The number of
-nodes stands for "no neighbour".
+A graph is a matrix with one row of neighbours per node. The number of nodes stands for "no neighbour".
+It is built on the vectors' directions, so that short and long vectors are linked alike, and can then
+be searched with the vectors at their true lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from ballast.llm.arrays import opens_run
@@ -16,16 +19,6 @@ _EXPANDED_PER_STEP = 4
 _LARGEST_INSERTION = 1024
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale the vectors together, and add the coordinate that gives each length 1.
-
-    For a query with 0 in that coordinate, the nearest point then has the largest inner product.
-    """
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1, keepdims=True)
-    return (np.hstack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
-
-
 def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
     """Insert unit vectors, which come in random order, in batches of growing size.
 
@@ -45,11 +38,13 @@ def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -
     return np.hstack([graph, np.where((graph == following).any(axis=1, keepdims=True), n, following)])
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """For each query the best ``beam`` nodes met, after all of them have been expanded; unordered."""
+def beam_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, starts: Sequence[int] = (0,)
+) -> np.ndarray:
+    """For each query the best ``beam`` nodes met from the distinct ``starts``, all of them expanded; unordered."""
     padded = np.vstack([points, np.zeros_like(points[:1])]), np.vstack([graph, np.full_like(graph[:1], len(graph))])
-    beam = max(beam, _EXPANDED_PER_STEP)
-    return np.vstack([_search(*padded, queries[at : at + _BATCH], beam) for at in range(0, len(queries), _BATCH)])
+    beam, batches = max(beam, _EXPANDED_PER_STEP, len(starts)), range(0, len(queries), _BATCH)
+    return np.vstack([_search(*padded, queries[at : at + _BATCH], beam, list(starts)) for at in batches])
 
 
 def robust_prune(
@@ -78,13 +73,13 @@ def robust_prune(
     return kept
 
 
-def _search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def _search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, starts: list[int]) -> np.ndarray:
     none = len(graph) - 1
     seen = np.zeros((len(queries), len(graph)), bool)
-    seen[:, [0, none]] = True
+    seen[:, [*starts, none]] = True
     nodes, costs = np.full((len(queries), beam), none, np.int32), np.full((len(queries), beam), np.inf, np.float32)
-    nodes[:, 0], costs[:, 0] = 0, -queries @ points[0]
-    waiting, seen = nodes == 0, seen.ravel()
+    nodes[:, : len(starts)], costs[:, : len(starts)] = starts, -queries @ points[starts].T
+    waiting, seen = nodes < none, seen.ravel()
     while len(active := np.flatnonzero(waiting.any(axis=1))):
         rows = active[:, None]
         best = np.argpartition(np.where(waiting[active], costs[active], np.inf), _EXPANDED_PER_STEP - 1, axis=1)

@@ -8,42 +8,73 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ballast.llm.neighbours import build_index, nearest_neighbours
+from ballast.llm.neighbours import build_index, nearest_neighbours, probes_needed
 from ballast.llm.pruned_graph import robust_prune
 from tests.llm.support import with_clashes
 from tests.support import table
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
+LENGTHS = {
+    "equal": lambda chance, n: np.ones(n),
+    "lognormal 0.25": lambda chance, n: chance.lognormal(0, 0.25, n),
+    "lognormal 0.5": lambda chance, n: chance.lognormal(0, 0.5, n),
+    "lognormal 1": lambda chance, n: chance.lognormal(0, 1, n),
+    "uniform": lambda chance, n: chance.uniform(0.1, 1, n),
+    "one huge": lambda chance, n: np.where(np.arange(n) == 77, 1e6, 1),
+}
 
 
-def search(spark, rows, k, queries="true", shard_size=6000, block_size=4096):
+def search(spark, rows, k, queries="true", shard_size=6000, **options):
     vectors, found = with_clashes(table(spark, SCHEMA, rows)), defaultdict(list)
     index = build_index(vectors, shard_size=shard_size)
-    for row in sorted(nearest_neighbours(index, vectors.where(queries), k, block_size=block_size).collect()):
+    for row in sorted(nearest_neighbours(index, vectors.where(queries), k, **options).collect()):
         assert row.rank == len(found[row.query_id]) + 1
         found[row.query_id].append((row.vec_id, row.score))
     return found
 
 
-@pytest.mark.parametrize("shape", ["sphere", "clusters of uneven length"])
-def test_recall_against_brute_force(spark, shape):
-    chance = np.random.default_rng(0)
-    vectors = chance.normal(size=(4000, 48))
-    if shape == "sphere":
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    else:
-        vectors += 3 * chance.normal(size=(30, 48))[np.arange(4000) % 30]
-        vectors *= chance.lognormal(0, 0.5, (4000, 1))
-    found = search(spark, list(enumerate(vectors.tolist())), 20, "vec_id % 20 = 0", shard_size=2000, block_size=80)
-
+def recall(vectors, found) -> float:
     recalls = []
-    for query in range(0, 4000, 20):
-        scores = np.where(np.arange(4000) == query, -np.inf, vectors @ vectors[query])
+    for query in range(0, len(vectors), 20):
+        scores = np.where(np.arange(len(vectors)) == query, -np.inf, vectors @ vectors[query])
         ids, reported = zip(*found[query])
         assert len(set(ids)) == 20 and list(reported) == sorted(reported, reverse=True)
         assert reported == pytest.approx(scores[list(ids)], rel=1e-12)
         recalls.append(len(set(ids) & set(np.argsort(-scores)[:20])) / 20)
-    assert np.mean(recalls) >= 0.95
+    return np.mean(recalls)
+
+
+@pytest.mark.parametrize("lengths", LENGTHS)
+def test_recall_on_unclustered_vectors_in_several_shards(spark, lengths):
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(4000, 48))
+    vectors *= (LENGTHS[lengths](chance, 4000) / np.linalg.norm(vectors, axis=1))[:, None]
+    found = search(spark, list(enumerate(vectors.tolist())), 20, "vec_id % 20 = 0", shard_size=1200, block_size=120)
+    assert recall(vectors, found) >= 0.95
+
+
+def test_clustered_vectors_need_no_more_probes_as_they_grow(spark):
+    chance, needed = np.random.default_rng(0), []
+    for n in (2000, 8000):
+        vectors = chance.normal(size=(n, 48)) + 3 * chance.normal(size=(n // 200, 48))[chance.integers(0, n // 200, n)]
+        vectors *= chance.lognormal(0, 0.5, (n, 1))
+        rows, found = table(spark, SCHEMA, enumerate(vectors.tolist())), defaultdict(list)
+        index, asked = build_index(rows, shard_size=250), rows.where("vec_id % 20 = 0")
+        needed.append(probes_needed(index, asked, 20))
+        for row in sorted(nearest_neighbours(index, asked, 20, probes=needed[-1]).collect()):
+            found[row.query_id].append((row.vec_id, row.score))
+        assert index.nodes.count() == n and recall(vectors, found) >= 0.95
+    assert needed[1] <= needed[0] + 3 and needed[1] < index.cells.count() / 3
+
+
+def test_a_crowded_cell_is_split_and_probing_all_cells_finds_everything(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    rows, found = table(spark, SCHEMA, enumerate(vectors.tolist())), defaultdict(list)
+    index = build_index(rows, shard_size=50, sample_size=48)
+    assert index.cells.count() <= 3 < index.nodes.select("cell", "shard").distinct().count()
+    for row in sorted(nearest_neighbours(index, rows.where("vec_id % 20 = 0"), 20, probes=600).collect()):
+        found[row.query_id].append((row.vec_id, row.score))
+    assert recall(vectors, found) == 1
 
 
 def test_copies_tie_towards_the_smaller_id_across_shards(spark):
