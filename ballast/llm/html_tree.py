@@ -1,15 +1,18 @@
-"""A forgiving HTML reader that gives each element a hash of its subtree and a stretch of the text."""
+"""A forgiving HTML reader that gives each element hashes of its subtree and a stretch of the text."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
-from collections.abc import Container
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
+# The fragment between blocks. It counts as white space.
+BLOCK_END = "\x1e"
+
 # Every branch also ends at the end of the page, so unclosed markup is read once.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -27,6 +30,8 @@ _BLOCK_TAGS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that group others, where a paragraph, list or table is part of the text around it.
+_CONTAINER_TAGS = frozenset("article aside body dialog div footer form header main menu nav section".split())
 # Elements that the next one of their kind ends.
 _SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -39,34 +44,57 @@ _CLUTTER_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe teaser".split()
 )
 _HEADER_WORDS = frozenset(("header", "masthead"))
+# Words that say where or how something is laid out, and nothing about its subject.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container form left links list main page post posts right "
+    "section site slot top widget wrap wrapper".split()
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """``first`` and ``last`` bound the element's stretch of the page's text fragments."""
+    """``first`` and ``last`` bound the element's stretch of the page's text fragments.
+
+    ``digest`` stands for the tags and text of its subtree. ``shape`` stands for its place in the
+    layout, whatever it says: the tags and classes that lead to it.
+    """
 
     tag: str
     first: int
-    in_article: bool = False
-    is_article: bool = False
-    is_clutter: bool = False
+    parent: Element | None = field(default=None, repr=False)
+    container: Element | None = field(default=None, repr=False)
+    names: str = ""
     last: int = 0
     digest: int = 0
+    shape: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
-    has_headline: bool = False
+    n_unnamed_children: int = 0
+    in_article: bool = False
+    in_main: bool = False
+    is_article: bool = False
+    is_clutter: bool = False
     has_article: bool = False
-    has_main: bool = False
     content: list[str] = field(default_factory=list)
 
 
+class Prose(NamedTuple):
+    """A fragment that is no link, with the innermost element that groups blocks around it."""
+
+    at: int
+    n_chars: int
+    container: Element
+    is_headline: bool
+
+
 class Page:
     """A parsed page. Its ``elements`` are those that hold text, children before their parents."""
 
     def __init__(self, markup: str) -> None:
         self.fragments: list[str] = []
         self.elements: list[Element] = []
+        self.prose: list[Prose] = []
         self._open, self._n_open = [Element("", 0)], Counter()
         done = 0
         for match in _MARKUP.finditer(markup):
@@ -81,41 +109,17 @@ class Page:
         while len(self._open) > 1:
             self._close()
 
-    def subtrees(self, in_article: bool) -> list[int]:
-        """The distinct hashes of the block elements inside articles, or of those outside."""
-        return list({e.digest for e in self.elements if e.in_article == in_article and e.tag in _BLOCK_TAGS})
-
-    def main_text(self, template: Container[int] = ()) -> str:
-        """The article's text, without clutter and without the subtrees of the site's template."""
-        n_chars, removed, articles, mains = self._open[0].n_chars, [], [], []
-        for element in reversed(self.elements):
-            if removed and removed[-1].first <= element.first:
-                continue
-            # A form or a badly named wrapper may enclose the whole page.
-            encloses = element.has_main or (element.has_headline and 2 * element.n_chars > n_chars)
-            is_menu = element.tag in ("ul", "ol", "div") and element.n_link_chars > 0.8 * element.n_chars
-            is_clutter = element.is_clutter or (is_menu and not element.in_article and not element.has_article)
-            if element.digest in template or (is_clutter and not encloses):
-                removed.append(element)
-            elif element.is_article and not (articles and articles[-1].first <= element.first):
-                articles.append(element)
-            elif element.tag == "main" and not (mains and mains[-1].first <= element.first):
-                mains.append(element)
-
-        fragments = list(self.fragments)
-        for element in removed:
-            fragments[element.first : element.last] = [""] * (element.last - element.first)
-        regions = [fragments[element.first : element.last] for element in reversed(articles or mains)]
-        return " ".join(" ".join(map("".join, regions or [fragments])).split())
-
     def _add_text(self, text: str) -> None:
         if text:
             self.fragments.append(text := html.unescape(text))
             if text := text.strip():
-                parent = self._open[-1]
+                parent, at = self._open[-1], len(self.fragments) - 1
                 parent.content.append(text)
                 parent.n_chars += len(text)
-                parent.n_link_chars += len(text) if self._n_open["a"] else 0
+                if self._n_open["a"]:
+                    parent.n_link_chars += len(text)
+                if self._n_open["h1"] or not self._n_open["a"]:
+                    self.prose.append(Prose(at, len(text), parent.container or parent, self._n_open["h1"] > 0))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -123,14 +127,24 @@ class Page:
                 self._end("p")
             if self._open[-1].tag in _SIBLINGS.get(tag, ()):
                 self._close()
-            self.fragments.append(" ")
+            self.fragments.append(BLOCK_END)
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
         parent = self._open[-1]
-        element = Element(tag, len(self.fragments), parent.in_article or parent.is_article, tag == "article")
+        element = Element(tag, len(self.fragments), parent, in_article=parent.in_article, is_article=tag == "article")
+        element.in_main = parent.in_main or tag == "main"
         element.is_clutter = tag in _CLUTTER_TAGS or (tag == "header" and not element.in_article)
         if attributes and tag not in ("html", "body") and (tag != "a" or "class" in attributes):
             _apply_attributes(element, attributes)
+        element.in_article |= element.is_article
+        if tag not in _CONTAINER_TAGS and not element.is_article:
+            element.container = parent.container or parent
+        element.shape = parent.shape
+        if tag in _BLOCK_TAGS:
+            # Nothing but their order tells unnamed divisions apart.
+            is_unnamed = tag == "div" and not element.names
+            parent.n_unnamed_children += is_unnamed
+            element.shape = hash_of(f"{parent.shape}>{tag}.{element.names}:{is_unnamed and parent.n_unnamed_children}")
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -140,32 +154,46 @@ class Page:
             while self._close() != tag:
                 pass
         elif tag in _BLOCK_TAGS:
-            self.fragments.append(" ")
+            self.fragments.append(BLOCK_END)
 
     def _close(self) -> str:
         element = self._open.pop()
         parent, element.last = self._open[-1], len(self.fragments)
         self._n_open[element.tag] -= 1
         if element.n_chars:
-            content = "\0".join([element.tag, str(element.in_article), *element.content])
-            element.digest, element.content = xxhash.xxh3_64_intdigest(content.encode(errors="replace")) >> 1, []
+            element.digest, element.content = hash_of("\0".join([element.tag, *element.content])), []
             parent.content.append(str(element.digest))
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_link_chars
-            parent.has_headline |= element.has_headline or element.tag == "h1"
             parent.has_article |= element.has_article or element.is_article
-            parent.has_main |= element.has_main or element.tag == "main"
+            is_menu = element.tag in ("ul", "ol", "div") and element.n_link_chars > 0.8 * element.n_chars
+            element.is_clutter |= is_menu and not element.in_article and not element.has_article
             self.elements.append(element)
         if element.tag in _BLOCK_TAGS:
-            self.fragments.append(" ")
+            self.fragments.append(BLOCK_END)
         return element.tag
 
 
+def hash_of(text: str) -> int:
+    """63 bits, which fit Spark's long."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
+
+
+def is_block(element: Element) -> bool:
+    return element.tag in _BLOCK_TAGS
+
+
 def _apply_attributes(element: Element, attributes: str) -> None:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+    classes, identifier = values.get("class", ""), values.get("id", "")
+    element.names = re.sub(r"\d+", "", classes or identifier).strip()
     # An article's classes often name its topics, as in "tag-social", so only their first words count.
-    words = set(re.findall(r"(?<!\S)[a-z]+" if element.is_article else r"[a-z]+", names))
+    word = r"(?<!\S)[a-z]+" if element.is_article else r"[a-z]+"
+    words = set(re.findall(word, re.sub(r"(?<!\S)(?:has|no|with)[-_]\S*", "", classes)))
+    # Within a text, an id is mostly made from a heading, as "related-work" is.
+    id_words, may_be_topic = set(re.findall(word, identifier)), element.in_article or element.tag == "section"
+    if not re.fullmatch(r"h[1-6]", element.tag) and (not may_be_topic or id_words - _LAYOUT_WORDS <= _CLUTTER_WORDS):
+        words |= id_words
     element.is_article |= values.get("role") == "article" or values.get("itemprop") == "articlebody"
     element.is_clutter |= (
         values.get("role") in _CLUTTER_ROLES

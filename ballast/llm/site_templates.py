@@ -1,20 +1,25 @@
 """Main text of web pages, by removing each site's template.
 
-What a site repeats on many of its pages is its template, whatever the markup calls it. One scan
-hashes every block's subtree, and Spark counts the hashes per host. A second scan deletes the
-recurring subtrees, and the clutter that changes from page to page but that markup gives away.
+What a site repeats on many of its pages is its template, whatever the markup calls it. It may repeat
+the very words, as a menu does, or only the place in the layout, as an advert does. One scan hashes
+every block's subtree in both ways, and Spark counts the hashes per host. A second scan deletes the
+recurring subtrees. Markup then decides about what is left, which is everything on a host of few pages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballast.llm import frames
 from ballast.llm.frames import with_computed
-from ballast.llm.html_tree import Page
 from ballast.llm.joins import look_up
+from ballast.llm.page_layout import Layout, Subtrees
 from ballast.sources.workspace import materialize, materialize_with
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -24,71 +29,107 @@ def site_templates(
     pages: DataFrame,
     *,
     min_pages: int = 4,
-    min_share: float = 0.4,
-    min_share_in_article: float = 0.9,
+    min_share_in_story: float = 0.9,
+    use_markup: bool = True,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Per ``host`` that has a template, the hashes of its ``subtrees``.
+    """A row per ``host`` and hash of a ``subtree`` of its template, with its ``kind`` and ``n_pages``.
 
-    A subtree belongs to it if it is on ``min_pages`` and on ``min_share`` of the host's pages. Inside
-    an ``<article>`` the share must be higher, since authors also repeat themselves. Pages with the
-    same main text count once, so mirrors and repeated rows never turn an article into a template.
-    The shares keep a host's list to a small multiple of the subtrees on its average page.
+    A ``content`` belongs to the template if ``min_pages`` of the host have it beside their story.
+    Within the story it must also be on ``min_share_in_story`` of the pages, since authors repeat
+    themselves. A ``shape`` must be beside the story on ``min_pages``, and twice as often as in it.
+    Exact and near copies of a page count once, so they never turn an article into a template.
     """
-    hosted = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).where("host != ''")
-    hashed = with_computed(hosted, "content LONG, outside ARRAY<LONG>, inside ARRAY<LONG>", _hash_pages, F.col("html"))
-    # Of pages with equal content, the least one stands for all, whichever task reads it.
-    distinct = hashed.groupBy("host", "content").agg(F.min(F.struct("outside", "inside")).alias("page"))
-    # Place 0 holds one mark per page, so that the same pass counts the host's pages.
-    groups = F.array(F.array(F.lit(0).cast("long")), "page.outside", "page.inside")
-    counts = (
-        distinct.select("host", F.posexplode(groups).alias("place", "subtrees"))
-        .select("host", "place", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "place", "subtree")
-        .agg(F.count("*").alias("n"))
+    hashed = _hashed(pages.select(_host(url_col), F.col(html_col).alias("html")), use_markup)
+    # Of the copies of a page, the least one stands for all, whichever task reads it.
+    distinct = hashed.groupBy("host", "identity").agg(F.min(F.array(*Subtrees._fields)).alias("hashes"))
+    # One more group holds a mark per page, so that the same pass counts the host's pages.
+    groups = F.posexplode(F.array_append("hashes", F.array(F.lit(0).cast("long")))).alias("group", "subtrees")
+    marks = distinct.select("host", groups).select("host", "group", F.explode("subtrees").alias("subtree"))
+    names = (*Subtrees._fields, "of_host")
+    counts = marks.groupBy("host", "subtree").agg(
+        *(F.count_if(F.col("group") == group).alias(name) for group, name in enumerate(names))
+    )
+    counts = counts.withColumn("n_pages", F.expr("content_beside + content_within + shapes_beside + of_host"))
+    is_host = F.col("of_host") > 0
+    counts, whole = materialize_with(
+        counts.where(F.col("n_pages") >= min_pages), n_values=F.sum(F.when(is_host, F.length("host")))
+    )
+    hosts, recurring = counts.where(is_host).select("host", "of_host"), counts.where(~is_host).drop("of_host")
+    within = F.col("content_within")
+    return (
+        look_up(recurring, hosts, ["host"], n_values=whole["n_values"] or 0)
+        .where("shapes_beside >= 2 * shapes_within")
+        .where((within == 0) | (within >= min_share_in_story * F.col("of_host")))
+        .selectExpr("host", "subtree", "IF(shapes_beside > 0, 'shape', 'content') AS kind", "n_pages")
     )
-    counts = materialize(counts.where(F.col("n") >= min_pages))
-    n_pages = counts.where("place = 0").select("host", F.col("n").alias("n_pages"))
-    share = F.when(F.col("place") == 1, min_share).otherwise(min_share_in_article)
-    recurring = look_up(counts.where("place > 0"), n_pages, ["host"]).where(F.col("n") >= share * F.col("n_pages"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame | None = None, *, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    *,
+    use_markup: bool = True,
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """Add each page's main ``text``, using the given :func:`site_templates` or those of these pages.
 
-    The text is what is left of the page's articles, or of its ``<main>`` or body if it has none.
-    Character references are decoded, and white space and block ends become single spaces. A null or
-    empty page gives the empty text, and a page of any length is read whole. A page without a host
+    After the template, ``use_markup`` also removes what tags, roles and names give away as clutter, and
+    all outside the page's articles or ``<main>``. Character references are decoded, and white space
+    and block ends become single spaces. A null or empty page gives the empty text, and a page of any
+    length is read whole. Of blocks that tie for the story, the first is taken. A page without a host
     has no template. Repeated rows get the same text, and an empty table gives no rows. Other columns
     are carried along, except that one named ``text`` is replaced.
     """
     if templates is None:
-        templates = site_templates(pages, url_col=url_col, html_col=html_col)
-    templates, whole = materialize_with(templates, n_values=F.sum(F.size("subtrees") + F.length("host")))
-    packed = pages.select(F.struct("*").alias("row"), _host(url_col).alias("host"))
-    joined = look_up(packed, templates, ["host"], "left", n_values=whole["n_values"] or 0)
-    extracted = with_computed(joined, "text STRING", _main_texts, F.col("row")[html_col], F.col("subtrees"))
+        templates = site_templates(pages, use_markup=use_markup, url_col=url_col, html_col=html_col)
+    recurring, whole = materialize_with(templates.select("subtree"), n_values=F.count("*"))
+    packed = pages.select(F.struct("*").alias("row"), _host(url_col))
+    html, known, inputs = F.col("row")[html_col], None, [F.col("host")]
+    if whole["n_values"] <= frames.MAX_BROADCAST_VALUES:
+        known = _SortedHashes(np.sort(recurring.toArrow()["subtree"].to_numpy()))
+    else:
+        packed, inputs = _with_own_template(packed, html, recurring, use_markup), [*inputs, F.col("subtrees")]
+
+    def extract(markup: pa.Array, hosts: pa.Array, own: pa.Array | None = None) -> list[list[str]]:
+        found = [known] * len(hosts) if own is None else [frozenset(hashes or ()) for hashes in own.to_pylist()]
+        return [[page.main_text(template) for page, template in zip(_layouts(markup, hosts, use_markup), found)]]
+
     carried = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text")
-    return extracted.select(*carried, "text")
+    return with_computed(packed, "text STRING", extract, html, *inputs).select(*carried, "text")
+
+
+@dataclass(frozen=True)
+class _SortedHashes:
+    values: np.ndarray
+
+    def __contains__(self, value: int) -> bool:
+        at = self.values.searchsorted(value)
+        return at < len(self.values) and self.values[at] == value
+
+
+def _with_own_template(packed: DataFrame, html: Column, recurring: DataFrame, use_markup: bool) -> DataFrame:
+    """Add ``subtrees``: those of a page's own hashes that recur. Nothing is ever gathered per host."""
+    keyed = packed.withColumn("page", F.xxhash64("host", html))
+    hashed = _hashed(keyed.select("page", "host", html.alias("html")), use_markup)
+    own = materialize(hashed.select("page", F.concat(*Subtrees._fields).alias("subtrees")))
+    found = look_up(own.select("page", F.explode("subtrees").alias("subtree")), recurring, ["subtree"])
+    return look_up(keyed, found.groupBy("page").agg(F.collect_set("subtree").alias("subtrees")), ["page"], "left")
 
 
 def _host(url_col: str) -> Column:
-    return F.lower(F.regexp_extract(url_col, _HOST, 1))
+    return F.coalesce(F.lower(F.regexp_extract(url_col, _HOST, 1)), F.lit("")).alias("host")
+
 
+def _hashed(pages: DataFrame, use_markup: bool) -> DataFrame:
+    def hash_pages(markup: pa.Array, hosts: pa.Array) -> Iterator[tuple]:
+        return zip(*((page.identity(), *page.subtrees()) for page in _layouts(markup, hosts, use_markup)))
 
-def _hash_pages(markup: pa.Array) -> list[list]:
-    content, outside, inside = [], [], []
-    for page in map(Page, markup.to_pylist()):
-        content.append(xxhash.xxh3_64_intdigest(page.main_text().encode(errors="replace")) >> 1)
-        outside.append(sorted(page.subtrees(in_article=False)))
-        inside.append(sorted(page.subtrees(in_article=True)))
-    return [content, outside, inside]
+    fields = ", ".join(["identity LONG", *(f"{name} ARRAY<LONG>" for name in Subtrees._fields)])
+    return with_computed(pages.where("host != ''"), fields, hash_pages, F.col("html"), F.col("host"))
 
 
-def _main_texts(markup: pa.Array, templates: pa.Array) -> list[list]:
-    pairs = zip(markup.to_pylist(), templates.to_pylist())
-    return [[Page(page).main_text(frozenset(template or ())) for page, template in pairs]]
+def _layouts(markup: pa.Array, hosts: pa.Array, use_markup: bool) -> Iterator[Layout]:
+    return (Layout(page, host, use_markup) for page, host in zip(markup.to_pylist(), hosts.to_pylist()))

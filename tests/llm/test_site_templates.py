@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import html
+import re
+from collections import Counter
+
 import pytest
 
-from ballast.llm import frames
-from ballast.llm.html_tree import Page
-from ballast.llm.site_templates import extract_main_text
+from ballast.llm import frames, joins
+from ballast.llm.page_layout import Layout
+from ballast.llm.site_templates import extract_main_text, site_templates
+from ballast.sources.tables import read_table
 from tests.llm.support import by_id, prose, with_clashes
 from tests.support import table
 
@@ -31,21 +36,29 @@ SCHEMA = "page_id BIGINT, url STRING, html STRING"
         ('<form class="has-sidebar"><h1>Title</h1><p>kept<button>b</button></form>', "Title kept"),
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a href=/b>this</a></p>", "see this"),
         (f"<div><a href=/>{'long menu ' * 9}</a><article>kept</article></div>", "kept"),
+        ('<div class="layout with-sidebar"><article><h2>Title</h2><p>kept</article><aside>a</aside>', "Title kept"),
+        ('<nav>a long menu</nav><div class="sidebar-left"><article>kept</article></div><footer>long notice', "kept"),
+        ("<form><nav>n</nav><article><p>kept</article><button>b</button></form>", "kept"),
+        (f"<form><nav>n</nav><div>{'kept ' * 50}</div></form>", ("kept " * 50).strip()),
+        ("<h1>Title</h1><p>kept</p><div id=comments><article>a much longer comment than the story", "Title kept"),
+        ('<article><section id="related-work">one</section><h2 id="social-impact">two</h2><p id=comments>c', "one two"),
+        ("<main><h1>Title</h1><p>the story</p></main><div><article>small</article></div>", "Title the story"),
         ("<article><b>one<div>two</b> three</div></span></article>", "one two three"),
     ],
 )
 def test_markup(markup, text):
-    assert Page(markup).main_text() == text
+    assert Layout(markup).main_text() == text
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<a ", "<b>", "</i>", '<a b="', "<!--", "<", "<p>x", "&"])
 def test_endless_broken_markup_is_read_in_one_go(unit):
-    assert Page("<p>kept</p>" + unit * 50_000).main_text().startswith("kept")
+    assert Layout("<p>kept</p>" + unit * 50_000).main_text().startswith("kept")
 
 
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
 def test_what_a_host_repeats_is_removed_from_that_host_alone(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", max_broadcast)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 3)
     blurb, pages, expected = "<div><p>All about us</p></div>", [], []
 
     def add(url, markup, text):
@@ -61,6 +74,19 @@ def test_what_a_host_repeats_is_removed_from_that_host_alone(spark, monkeypatch,
         add(f"//blog.example/{i}", f"<article><p>{body}<p>{licence}<p>Tell a friend</article>", body + licence)
         add(f"http://mirror.example/{i}", f"<nav>{i}</nav><p>One page, many addresses</p>", "One page, many addresses")
         add(None if i % 2 else "no host", f"{blurb}<p>{body}</p>", f"All about us {body}")
+        # Only the places of this host's clutter recur. Its lead and its short last section belong to the story.
+        noise = [prose(100 * i + n, 5) for n in range(3)]
+        story = f"<h1>T{i}</h1><div class=x>lead{i}</div><div class=y><p>{body}</div><div class=y>end{i}</div>"
+        layout = f"<div>{noise[0]}</div><div class=q{i}>{noise[1]}</div><div>{story}</div><div>{noise[2]}</div>"
+        add(f"//shapes.example/{i}", layout, f"T{i} lead{i} {body} end{i}")
+        add(f"//terms.example/{i}", f"<div class=a>{prose(99, 70)}</div><div class=b>{body}</div>", body)
+        # Near copies, which differ in a counter or in a whole paragraph.
+        copied = prose(98, 80)
+        add(f"//counter.example/{i}", f"<article><p>{copied}<p>Read {i} times</article>", f"{copied} Read {i} times")
+        add(f"//bare.example/{i}", f"<div>{copied}</div><div>Read {i} times</div>", f"{copied} Read {i} times")
+        add(f"//edited.example/{i}", f"<article><p>{copied}<p>{body}</article>", f"{copied} {body}")
+    for i in range(300):
+        add(f"//large.example/{i}", "<div>Sport News Weather</div>" * (i < 100) + f"<p>{prose(i, 9)}", prose(i, 9))
     add("http://small.example/", f"{blurb}<p>Alone</p>", "All about us Alone")
     add("http://plain.example/null", None, "")
     add("http://plain.example/long", f"{blurb}<p>{prose(0, 50_000)}", prose(0, 50_000))
@@ -72,5 +98,29 @@ def test_what_a_host_repeats_is_removed_from_that_host_alone(spark, monkeypatch,
     assert [found[i].text for i in range(len(pages))] == expected
 
 
+def test_counts_equal_counting_the_markup_itself(spark):
+    def blocks(i: int) -> list[str]:
+        return [f'<div class="{name}">{name} {i % n}</div>' for name, n in (("a", 1), ("b", 3), ("c", 7)) if i % 5 != n]
+
+    pages = [(i, f"//host{i % 2}/", f"<article>{prose(i, 20)}</article>{''.join(blocks(i))}") for i in range(50)]
+    contents = Counter((f"host{i % 2}", "content", block) for i in range(50) for block in blocks(i))
+    shapes = Counter((f"host{i % 2}", "shape", block.partition(">")[0]) for i in range(50) for block in blocks(i))
+    found = site_templates(table(spark, SCHEMA, pages + pages[:9])).select("host", "kind", "n_pages").collect()
+    assert sorted(found) == sorted((host, kind, n) for (host, kind, _), n in (contents + shapes).items() if n >= 4)
+
+
+def test_recurrence_alone_finds_the_articles_of_the_sample_pages(spark, medium_dir):
+    def article(markup: str) -> str:
+        inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    pages = read_table(spark, medium_dir, "pages")
+    alone = extract_main_text(pages, use_markup=False).collect()
+    n_stories = Counter(host for host, _ in {(row.url.split("/")[2].lower(), article(row.html)) for row in alone})
+    of_large_hosts = [row for row in alone if n_stories[row.url.split("/")[2].lower()] >= 4]
+    assert len(of_large_hosts) > len(alone) / 2 and all(row.text == article(row.html) for row in of_large_hosts)
+    assert all(row.text == article(row.html) for row in extract_main_text(pages).collect())
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(table(spark, SCHEMA, [])).collect() == []
