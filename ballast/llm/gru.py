@@ -31,7 +31,10 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Pass:
-    """The network run over windows: ``logits`` has one value each. ``present`` is false for padding."""
+    """The network run over windows: ``logits`` has one value each. ``present`` is false for padding.
+
+    Padding holds the update gate open, so that the state passes it unchanged, and gets no attention.
+    """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray, *, learning: bool = False) -> None:
         self._weights, self._inputs, self._steps = weights, inputs, []
@@ -44,6 +47,7 @@ class Pass:
             carried = weights["recurrent"] @ state
             gates = sigmoid(fed[:, : 2 * n_hidden] + carried[:, : 2 * n_hidden])
             reset, update, recalled = gates[:, :n_hidden], gates[:, n_hidden:], carried[:, 2 * n_hidden :]
+            update = np.maximum(update, ~present[[step, -1 - step], None])
             candidate = np.tanh(fed[:, 2 * n_hidden :] + reset * recalled)
             previous, state = state, candidate + update * (state - candidate)
             forward, backward = weights["heads"] @ state
@@ -92,9 +96,9 @@ class Pass:
 
 
 class Adam:
-    """Adam updates of named arrays, in place, with a step size per name."""
+    """Adam updates of named arrays, in place, with a step size per name or per row."""
 
-    def __init__(self, weights: Weights, rates: dict[str, float]) -> None:
+    def __init__(self, weights: Weights, rates: dict[str, float | np.ndarray]) -> None:
         self._weights, self._rates, self._n_steps = weights, rates, 0
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 

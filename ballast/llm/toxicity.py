@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional GRU with attention pooling over words and their characters.
 
-The network scores windows of 32 words that overlap by 8, and a text is as toxic as its worst
-window. Labels mark whole texts, so each training step learns from each text's worst window.
+The network scores overlapping windows of words, and a text is as toxic as its worst window.
+Labels mark whole texts, so each training step learns from each text's worst window.
 """
 
 from __future__ import annotations
@@ -18,19 +18,39 @@ from ballast.llm.frames import labelled_sample, with_computed
 from ballast.llm.gru import Adam, Pass, Weights, initial_weights, sigmoid
 from ballast.llm.word_inputs import Tokens, Vocabulary, choose_vocabulary
 
-WINDOW, STRIDE = 32, 24
-
-_EMBEDDING, _HIDDEN = 4, 8
-_SIGN_WORDS, _SIGN_GRAMS, _COMMON_WORDS = 2048, 3072, 64
 _TEXTS_PER_CLASS_AND_STEP = 16
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.005
+# Rows that many rare words share learn slowly, or they would just memorize the labelled texts.
+_BUCKET_RATE = 0.0005
+_COMMON_SPREAD, _OTHER_SPREAD = 0.2, 0.02
 _WINDOWS_PER_PASS = 1024
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """The network's sizes. A word and its characters each give ``embedding`` numbers.
+
+    Windows hold ``window`` words and start every ``stride``. Beside all signs of toxicity, the
+    ``common_words`` have embeddings of their own; other words, and other n-grams, share ``buckets``.
+    """
+
+    window: int = 32
+    stride: int = 24
+    embedding: int = 4
+    hidden: int = 8
+    common_words: int = 64
+    buckets: int = 1 << 14
+
+    def __post_init__(self) -> None:
+        if not 0 < self.stride <= self.window:
+            raise ValueError("a stride longer than the window would skip words")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``embeddings`` has a row per vocabulary entry. Words fill its left half and n-grams its right."""
+    """``embeddings`` has a row per row of the vocabulary."""
 
+    sizes: Sizes
     vocabulary: Vocabulary
     embeddings: np.ndarray
     network: Weights
@@ -38,8 +58,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         tokens = Tokens.of(texts)
-        windows, offsets = tokens.windows(WINDOW, STRIDE)
-        vectors = _word_vectors(self.embeddings, *self.vocabulary.lookup(tokens.words), len(tokens.words))
+        windows, offsets = tokens.windows(self.sizes.window, self.sizes.stride)
+        vectors = self.vocabulary.lookup(tokens.words).vectors(self.embeddings)
         return sigmoid(np.maximum.reduceat(_logits(self.network, vectors, windows), offsets[:-1]).astype(float))
 
 
@@ -50,6 +70,7 @@ def fit_toxicity_model(
     label_col: str = "toxic",
     sample_per_class: int = 2000,
     bytes_per_class: int = 8 << 20,
+    sizes: Sizes = Sizes(),
     n_steps: int = 250,
     seed: int = 42,
     id_col: str = "doc_id",
@@ -70,7 +91,7 @@ def fit_toxicity_model(
     label = F.col(label_col).cast("int")
     n_clean, n_toxic = labels.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
     prior_log_odds = float(np.log((n_toxic + 1) / (n_clean + 1)))
-    return train(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, prior_log_odds, n_steps, seed)
+    return train(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, prior_log_odds, sizes, n_steps, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -84,28 +105,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def train(texts: pa.Array, is_toxic: np.ndarray, prior_log_odds: float, n_steps: int, seed: int) -> ToxicityModel:
+def train(
+    texts: pa.Array, is_toxic: np.ndarray, prior_log_odds: float, sizes: Sizes, n_steps: int, seed: int
+) -> ToxicityModel:
     """Fit embeddings and network by Adam on batches that hold both labels equally."""
     random = np.random.default_rng(seed)
-    network = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
+    network = initial_weights(2 * sizes.embedding, sizes.hidden, random)
     if is_toxic.all() or not is_toxic.any():
         network["heads"][:], network["offset"][:] = 0, 2 if is_toxic.any() else -2
-        return ToxicityModel(Vocabulary((), np.zeros(0, np.uint64)), np.zeros((0, 2 * _EMBEDDING)), network)
+        return ToxicityModel(sizes, Vocabulary((), np.zeros(0, np.uint64), 1), np.zeros((2, sizes.embedding)), network)
 
     tokens = Tokens.of(texts)
     classes = np.array([tokens.originals(~is_toxic), tokens.originals(is_toxic)])
-    vocabulary, evidence = choose_vocabulary(tokens, classes, _SIGN_WORDS, _SIGN_GRAMS, _COMMON_WORDS)
-    # An embedding starts as its evidence, so that even a few labels lead to the words that matter.
-    is_gram = np.arange(len(evidence)) >= len(vocabulary.words)
-    own_half = np.repeat(np.column_stack([~is_gram, is_gram]), _EMBEDDING, axis=1)
-    embeddings = (random.normal(0, 0.02, own_half.shape) * own_half).astype(np.float32)
-    embeddings[np.arange(len(evidence)), is_gram * _EMBEDDING] = evidence / 4
-
-    owner, row, share = vocabulary.lookup(tokens.words)
-    entries = np.searchsorted(owner, np.arange(len(tokens.words) + 1))
-    windows, offsets = tokens.windows(WINDOW, STRIDE)
-    rates = dict.fromkeys(network, _NETWORK_RATE) | {"embeddings": _EMBEDDING_RATE}
-    adam = Adam(network | {"embeddings": embeddings}, rates)
+    vocabulary, evidence = choose_vocabulary(tokens, classes, sizes.common_words, sizes.buckets)
+    kind = np.repeat(range(4), [len(vocabulary.words), sizes.buckets, len(vocabulary.grams), sizes.buckets])
+    spread = np.where((kind == 0) & (evidence == 0), _COMMON_SPREAD, _OTHER_SPREAD)[:, None]
+    embeddings = random.normal(0, spread, (len(kind), sizes.embedding)).astype(np.float32)
+    # An embedding starts from its evidence, so that even a few labels lead to the words that matter.
+    embeddings[:, 0] += evidence / 4
+
+    windows, offsets = tokens.windows(sizes.window, sizes.stride)
+    row_rates = np.where(kind % 2, _BUCKET_RATE, _EMBEDDING_RATE).astype(np.float32)[:, None]
+    adam = Adam(network | {"embeddings": embeddings}, dict.fromkeys(network, _NETWORK_RATE) | {"embeddings": row_rates})
     targets = np.repeat(np.float32([0, 1]), _TEXTS_PER_CLASS_AND_STEP)
     for step in range(n_steps):
         batch = np.concatenate([random.choice(np.flatnonzero(marks), _TEXTS_PER_CLASS_AND_STEP) for marks in classes])
@@ -113,28 +134,19 @@ def train(texts: pa.Array, is_toxic: np.ndarray, prior_log_odds: float, n_steps:
         seen = windows[:, ranges(offsets[batch], n_windows)]
         words, local = np.unique(np.maximum(seen, 0), return_inverse=True)
         local = np.where(seen < 0, -1, local.reshape(seen.shape))
-        used = ranges(entries[words], np.diff(entries)[words])
-        used_by = np.repeat(np.arange(len(words)), np.diff(entries)[words])
-        vectors = _word_vectors(embeddings, used_by, row[used], share[used], len(words))
+        rows = vocabulary.lookup(tokens.words.take(words))
+        vectors = rows.vectors(embeddings)
 
         by_text = np.lexsort((_logits(network, vectors, local), np.repeat(np.arange(len(batch)), n_windows)))
         worst = local[:, by_text[np.cumsum(n_windows) - 1]]
         run = Pass(network, vectors[worst], worst >= 0, learning=True)
         gradients, by_inputs = run.gradients((sigmoid(run.logits) - targets) / len(batch))
-        by_vector, by_embedding = np.zeros_like(vectors), np.zeros_like(embeddings)
+        by_vector = np.zeros_like(vectors)
         np.add.at(by_vector, worst, by_inputs)
-        np.add.at(by_embedding, row[used], by_vector[used_by] * share[used, None])
-        adam.step(gradients | {"embeddings": by_embedding * own_half}, min(1.0, 2 * (1 - step / n_steps)))
+        by_embedding = rows.gradient(by_vector, len(embeddings))
+        adam.step(gradients | {"embeddings": by_embedding}, min(1.0, 2 * (1 - step / n_steps)))
     network["offset"] += prior_log_odds
-    return ToxicityModel(vocabulary, embeddings, network)
-
-
-def _word_vectors(
-    embeddings: np.ndarray, owner: np.ndarray, row: np.ndarray, share: np.ndarray, n_words: int
-) -> np.ndarray:
-    """Each word's summed embeddings, and a last row of zeros for padding."""
-    columns = [np.bincount(owner, column[row] * share, n_words + 1) for column in embeddings.T]
-    return np.column_stack(columns).astype(np.float32)
+    return ToxicityModel(sizes, vocabulary, embeddings, network)
 
 
 def _logits(network: Weights, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:

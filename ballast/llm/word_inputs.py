@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from ballast.llm.arrays import binaries, flat_bytes, octets, offsets_of, opens_run, ranges, scramble
 
 # Lengths in bytes, counting the marks at a word's ends. The longest fits one 64-bit number.
 _GRAM_LENGTHS = (4, 6, 8)
+# Beyond this many, a word's n-grams are averaged, so that endless repeats of one cannot swamp the network.
+_GRAMS_OF_A_LONG_WORD = 48
 # ASCII punctuation separates words.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
@@ -61,30 +65,61 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words and n-grams that have an embedding: words first, then n-grams in ascending order."""
+    """The embedding rows of all words and n-grams. Words have the first ``n_word_rows``.
+
+    The listed ones have a row each. Every other is hashed to one of ``n_buckets`` rows of its kind,
+    so no word goes unread, and no harmless one can share the row of an insult.
+    """
 
     words: tuple[str, ...]
     grams: np.ndarray
+    n_buckets: int
+
+    @property
+    def n_word_rows(self) -> int:
+        return len(self.words) + self.n_buckets
+
+    def lookup(self, words: pa.Array) -> WordRows:
+        """The rows of the words and of their n-grams."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64)
+        owner, grams = map(np.concatenate, zip(*_grams(words)))
+        n_grams = np.maximum(1, np.bincount(owner, minlength=len(words)))[:, None]
+        return WordRows(
+            self._rows(words, pa.array(self.words, pa.string()), hashes),
+            self._rows(pa.array(grams), pa.array(self.grams), scramble(grams)) + self.n_word_rows,
+            owner,
+            np.sqrt(np.minimum(n_grams, _GRAMS_OF_A_LONG_WORD)) / n_grams,
+        )
+
+    def _rows(self, values: pa.Array, listed: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        own = pc.index_in(values, listed).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, len(listed) + (hashes % self.n_buckets).astype(np.int64))
+
+
+class WordRows(NamedTuple):
+    """A row per word; a row and an owning word per n-gram; and per word the weight of each of its n-grams."""
+
+    of_words: np.ndarray
+    of_grams: np.ndarray
+    owner: np.ndarray
+    weight: np.ndarray
+
+    def vectors(self, embeddings: np.ndarray) -> np.ndarray:
+        """Each word's embedding beside the weighted sum of its n-grams', and a last row of zeros for padding."""
+        of_characters = self.weight * _sums(self.owner, embeddings, self.of_grams, len(self.of_words))
+        return np.pad(np.hstack([embeddings[self.of_words], of_characters]), ((0, 1), (0, 0))).astype(np.float32)
 
-    def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which word has which embedding row, and with what share; ordered by word."""
-        known = pc.index_in(words, pa.array(self.words, pa.string())).fill_null(-1).to_numpy()
-        owners, rows = [np.flatnonzero(known >= 0)], [known[known >= 0]]
-        for owner, grams in _grams(words):
-            found = pc.index_in(grams, pa.array(self.grams))
-            owners.append(owner[found.is_valid().to_numpy(zero_copy_only=False)])
-            rows.append(len(self.words) + found.drop_null().to_numpy())
-        owner, row = np.concatenate(owners), np.concatenate(rows)
-        is_gram = row >= len(self.words)
-        share = np.where(is_gram, np.maximum(1, np.bincount(owner, is_gram))[owner] ** -0.5, 1)
-        order = np.argsort(owner, kind="stable")
-        return owner[order], row[order], share[order].astype(np.float32)
+    def gradient(self, by_vector: np.ndarray, n_rows: int) -> np.ndarray:
+        """A loss's gradient by the embeddings, from that by :meth:`vectors`."""
+        by_word, by_characters = np.hsplit(by_vector[:-1], 2)
+        of_words = _sums(self.of_words, by_word, np.arange(len(by_word)), n_rows)
+        return (of_words + _sums(self.of_grams, self.weight * by_characters, self.owner, n_rows)).astype(np.float32)
 
 
 def choose_vocabulary(
-    tokens: Tokens, weights: np.ndarray, n_words: int, n_grams: int, n_common: int
+    tokens: Tokens, weights: np.ndarray, n_common: int, n_buckets: int
 ) -> tuple[Vocabulary, np.ndarray]:
-    """The strongest signs of toxicity and the most common words, with the evidence of each.
+    """List all signs of toxicity and the most common words; and the evidence for each row.
 
     ``weights`` has two rows that mark the clean and the toxic texts. A word counts once per text.
     """
@@ -95,16 +130,16 @@ def choose_vocabulary(
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
 
     word_evidence = _evidence(counts, shares)
-    words = np.union1d(_strongest(word_evidence, n_words), _strongest(counts.sum(axis=0), n_common))
+    words = np.union1d(np.flatnonzero(word_evidence), np.argsort(-counts.sum(axis=0), kind="stable")[:n_common])
     grams, evidence = [], []
     for owner, keys in _grams(tokens.words):
         distinct, index = np.unique(keys, return_inverse=True)
         strength = _evidence(np.array([np.bincount(index, row[owner], len(distinct)) for row in counts]), shares)
-        chosen = np.sort(_strongest(strength, n_grams // len(_GRAM_LENGTHS)))
+        chosen = np.flatnonzero(strength)
         grams.append(distinct[chosen])
         evidence.append(strength[chosen])
-    vocabulary = Vocabulary(tuple(tokens.words.take(words).to_pylist()), np.concatenate(grams))
-    return vocabulary, np.concatenate([word_evidence[words], *evidence])
+    vocabulary = Vocabulary(tuple(tokens.words.take(words).to_pylist()), np.concatenate(grams), n_buckets)
+    return vocabulary, np.concatenate([word_evidence[words], np.zeros(n_buckets), *evidence, np.zeros(n_buckets)])
 
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,6 +161,6 @@ def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.where(is_sign, log_odds * np.minimum(1, significance / _FULL_SIGNIFICANCE), 0)
 
 
-def _strongest(values: np.ndarray, n: int) -> np.ndarray:
-    top = np.argsort(-values, kind="stable")[:n]
-    return top[values[top] > 0]
+def _sums(targets: np.ndarray, values: np.ndarray, sources: np.ndarray, n_targets: int) -> np.ndarray:
+    """Per target, the sum of the rows of ``values`` that are paired with it."""
+    return np.column_stack([np.bincount(targets, column.take(sources), n_targets) for column in values.T])

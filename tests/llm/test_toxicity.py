@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 
 from ballast.llm.gru import Pass, initial_weights
-from ballast.llm.toxicity import STRIDE, WINDOW, fit_toxicity_model, score_toxicity
+from ballast.llm.toxicity import Sizes, fit_toxicity_model, score_toxicity, train
 from ballast.llm.word_inputs import Tokens
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import table
 
 LABELS = "doc_id BIGINT, toxic INT"
+WINDOW, STRIDE = Sizes.window, Sizes.stride
 
 
 def insulting(seed: int, n_words: int) -> str:
@@ -53,6 +54,45 @@ def test_windows_overlap_and_cover_each_text_alone(n_words):
     assert own[-1][-1] == f"w{n_words - 1}"
 
 
+@pytest.fixture(scope="module")
+def ordered():
+    """Pairs of texts with the very same words, of which the one that says "you zurkwit" is toxic."""
+    phrases = ("zurkwit you", "you zurkwit")
+    texts = [f"{prose(i, i % 23)} {phrase} {prose(i + 999, i % 17)}" for i in range(450) for phrase in phrases]
+    sizes = Sizes(window=16, stride=12, embedding=3, hidden=6, common_words=10, buckets=512)
+    return train(pa.array(texts[:700]), np.arange(700) % 2 == 1, 0.0, sizes, 250, 0), texts[700:]
+
+
+def test_word_order_decides_where_no_word_list_could(ordered):
+    model, unseen = ordered
+    assert np.mean((model.scores(pa.array(unseen)) >= 0.5) == (np.arange(200) % 2 == 1)) >= 0.98
+
+
+def test_scores_equal_a_plain_loop_over_windows_and_words(ordered):
+    model, unseen = ordered
+    weights, n = model.network, model.sizes.hidden
+
+    def heads(vectors: list[np.ndarray], direction: int) -> np.ndarray:
+        state, outputs = np.zeros(n), []
+        for vector in vectors:
+            fed = weights["input"][direction] @ vector + weights["bias"][direction, :, 0]
+            carried = weights["recurrent"][direction] @ state
+            reset, update = (1 / (1 + np.exp(-fed - carried)))[: 2 * n].reshape(2, n)
+            state = update * state + (1 - update) * np.tanh(fed[2 * n :] + reset * carried[2 * n :])
+            outputs.append(weights["heads"][direction] @ state)
+        return np.array(outputs)
+
+    def probability(window: list[str]) -> float:
+        vectors = [model.vocabulary.lookup(pa.array([word])).vectors(model.embeddings)[0] for word in window]
+        assert all(vector.all() for vector in vectors)
+        attention, values = (heads(vectors, 0) + heads(vectors[::-1], 1)[::-1]).T
+        return 1 / (1 + np.exp(-np.average(values, weights=np.exp(attention)) - weights["offset"][0]))
+
+    texts = [*unseen[:10], "unheard", prose(5, 200)]
+    windows = [[words[at : at + 16] for at in range(0, max(1, len(words) - 4), 12)] for words in map(str.split, texts)]
+    assert model.scores(pa.array(texts)) == pytest.approx([max(map(probability, own)) for own in windows], rel=1e-3)
+
+
 def test_held_out_texts_are_told_apart(spark):
     rows = [(i, insulting(i, 30 + i % 150) if i % 5 == 0 else prose(i, 30 + i % 150)) for i in range(700)]
     labels = [(i, None if i % 41 == 1 else int(i % 5 == 0)) for i in range(500)]
