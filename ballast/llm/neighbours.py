@@ -24,8 +24,6 @@ from ballast.llm.pruned_graph import beam_search, build_graph
 from ballast.llm.vector_cells import Cells, inner_products, most_promising, polar, relative_lengths
 from ballast.sources.workspace import materialize, materialize_with
 
-# Long vectors are the likeliest answers from any direction, so searches start at these too.
-_LONGEST_STARTS = 16
 _ROWS_PER_STEP = 1024
 
 
@@ -255,7 +253,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     vectors = _matrix(shard["vector"])
     queries, (directions, log_lengths) = _matrix(block["vector"], vectors.shape[1]), polar(vectors)
     points, graph = directions * relative_lengths(log_lengths)[:, None], _matrix(shard["neighbours"], 1, len(shard))
-    starts = np.union1d(0, np.argsort(-log_lengths, kind="stable")[:_LONGEST_STARTS])
+    # Long vectors are the likeliest answers from any direction, so the beam starts out filled with them.
+    starts = np.union1d(0, np.argsort(-log_lengths, kind="stable")[: beam - 1])
     met = beam_search(points, graph, polar(queries)[0][:, : vectors.shape[1]], beam, starts)
 
     query, node = np.nonzero(met < len(shard))[0], met[met < len(shard)]

@@ -53,6 +53,13 @@ def test_recall_on_unclustered_vectors_in_several_shards(spark, lengths):
     assert recall(vectors, found) >= 0.95
 
 
+def test_recall_in_a_full_shard_of_very_uneven_lengths(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(6000, 64)) * chance.lognormal(0, 1, (6000, 1))
+    found = search(spark, list(enumerate(vectors.tolist())), 20, "vec_id % 20 = 0", shard_size=9000)
+    assert recall(vectors, found) >= 0.95
+
+
 def test_clustered_vectors_need_no_more_probes_as_they_grow(spark):
     chance, needed = np.random.default_rng(0), []
     for n in (2000, 8000):
