@@ -47,18 +47,17 @@ def mix_sources(
     misses its target by at most half of one document. ``node_size`` is the number of documents that
     a node of the tree expects; apart from it, the result depends only on the rows and the seed.
 
-    Returns the id, the source, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken``
-    (``copies * size``). A null source is a source. A null or empty text has size 0 and no copies; a
-    text of any length is taken or left whole. Rows that share id and source, null ids too, form one
-    document of their summed size. Documents of equal size are paired in id order.
+    Returns the id, the source, ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken``
+    (``copies * size``) and ``row_hash``, which tells apart rows that share an id or lack one. A null
+    source is a source. A null or empty text has size 0 and no copies; a text of any length is taken
+    or left whole. Rows that repeat id, source and text form one document of their summed size.
+    Documents of equal size are paired in id order. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if node_size < 2 or max_copies < 1:
         raise ValueError("node_size must be at least 2 and max_copies at least 1")
-    sizes = materialize(
-        docs.groupBy(F.col(id_col).alias("id"), F.col(source_col).alias("source")).agg(
-            F.sum(F.size(words(F.col(text_col)))).alias("size")
-        )
-    )
+    rows = docs.groupBy(F.col(id_col).alias("id"), F.col(source_col).alias("source"), _row_hash(source_col, text_col))
+    sizes = materialize(rows.agg(F.sum(F.size(words(F.col(text_col)))).alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets, whole = materialize_with(
         source_targets(totals, weights, budget, max_copies),
@@ -72,10 +71,10 @@ def mix_sources(
     # Inside a struct, a null source equals itself.
     sizes, targets = (side.withColumn("key", F.struct("source")) for side in (sizes, targets))
     undecided = look_up(sizes, targets.drop("source"), ["key"], n_values=whole["n_values"] or 0).select(
-        *("id", "source", "size", "source_size", "target", "source_no"),
+        *("id", "row_hash", "source", "size", "source_size", "target", "source_no"),
         F.when(F.col("size") > 0, F.floor(due)).otherwise(0).alias("copies"),
         F.round((due - F.floor(due)) * F.col("size") * _UNITS_PER_WORD).cast("long").alias("mass"),
-        bucket(n_nodes, "id").alias("node"),
+        bucket(n_nodes, "id", "row_hash").alias("node"),
         n_nodes.alias("n_nodes"),
     )
 
@@ -95,6 +94,7 @@ def mix_sources(
         F.col("source").alias(source_col),
         *("size", "source_size", "target", "copies"),
         (F.col("copies") * F.col("size")).alias("taken"),
+        "row_hash",
     )
 
 
@@ -126,16 +126,18 @@ def source_targets(
 
 
 def apply_mix(
-    docs: DataFrame, mix: DataFrame, *, id_col: str = "doc_id", source_col: str = "source"
+    docs: DataFrame, mix: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as :func:`mix_sources` decided."""
-    mix, whole = materialize_with(
-        mix.where("copies > 0").select(id_col, source_col, "copies"), n_values=_n_values(2, source_col)
-    )
-    same = [F.col(f"doc.{name}").eqNullSafe(F.col(f"mix.{name}")) for name in (id_col, source_col)]
-    joined = docs.alias("doc").join(broadcast_if_small(mix, whole["n_values"] or 0).alias("mix"), same)
-    repeats = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    return joined.select("doc.*", repeats).select("doc.*")
+    mix, whole = materialize_with(mix.where("copies > 0").select(id_col, "row_hash", "copies"), n=F.count("*"))
+    keyed = docs.select(F.struct("*").alias("row"), id_col, _row_hash(source_col, text_col))
+    same = [F.col(f"doc.{id_col}").eqNullSafe(F.col(f"mix.{id_col}")), F.col("doc.row_hash") == F.col("mix.row_hash")]
+    joined = keyed.alias("doc").join(broadcast_if_small(mix, 3 * whole["n"]).alias("mix"), same)
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
+def _row_hash(source_col: str, text_col: str) -> Column:
+    return F.xxhash64(source_col, F.isnull(text_col), text_col).alias("row_hash")
 
 
 def _n_values(n_numbers: int, source_col: str) -> Column:
@@ -168,7 +170,7 @@ def _settle_nodes(undecided: DataFrame, n_groups: int, seed: int) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         order = [("source_no", "ascending"), ("node", "ascending"), ("size", "descending"), ("id", "ascending")]
-        table = table.drop_columns("group").sort_by(order)
+        table = table.drop_columns("group").sort_by([*order, ("row_hash", "ascending")])
         nodes = np.column_stack([table[name].to_numpy() for name in ("source_no", "n_nodes", "node")])
         starts = np.unique(nodes, axis=0, return_index=True)[1].tolist()
         capacity, mass = table["size"].to_numpy() * _UNITS_PER_WORD, table["mass"].to_numpy().copy()

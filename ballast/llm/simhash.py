@@ -20,7 +20,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.llm.arrays import opens_run, ranges, slices_within
@@ -43,72 +43,85 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each integer id, its ``fingerprint`` (a long) and ``component_id``, the smallest id it reaches.
+    """Each row's integer id, ``fingerprint`` (a long) and ``component_id``, the smallest id it reaches.
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Equal ones enter the search
     once, so exact copies cost no pairs. ``block_size`` bounds a task's memory, not the result.
-    See :func:`fingerprints` for null, short, long and repeated rows. Other columns are ignored, and
-    an empty table gives no rows.
+    See :func:`fingerprints` for null, short, long and repeated rows. A row without an id links like
+    any other; its component is null if it reaches no id. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    if not 0 <= max_distance < 8:
-        raise ValueError("max_distance must be from 0 to 7, so that linked fingerprints share a byte")
-    prints = materialize(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct, whole = materialize_with(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), n=F.count("*"))
-    roots = connected_components(_links(distinct, whole["n"], max_distance, block_size))
-    classes = distinct.join(roots, "node", "left")
-    return look_up(prints, classes, ["fingerprint"]).select(
-        F.col("id").alias(id_col), "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
+    groups = _with_first_of_group(fingerprints(docs, shingle_words, id_col, text_col), max_distance, block_size)
+    return groups.select(F.col("key.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    block_size: int = 256,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """One unchanged row of each group of :func:`near_duplicates`: that of its smallest id.
+    """One unchanged row of each group of :func:`near_duplicates`: that of its smallest id, null last.
 
-    If rows share that id, one of them stays. Rows without an id all stay.
+    Rows are judged by their text, so those that share an id or lack one all stay if they are unlike.
     """
-    groups = near_duplicates(
-        docs, shingle_words=shingle_words, max_distance=max_distance, id_col=id_col, text_col=text_col
-    )
+    groups = _with_first_of_group(fingerprints(docs, shingle_words, id_col, text_col), max_distance, block_size)
     verdicts, whole = materialize_with(
-        groups.select(id_col, (F.col(id_col) != F.col("component_id")).alias("is_copy")),
-        n_ids=F.count("*"),
+        groups.select("key", (F.col("key") != F.col("first")).alias("is_copy")),
+        n_keys=F.count("*"),
         n_copies=F.count_if("is_copy"),
     )
-    copies = broadcast_if_small(verdicts.where("is_copy").select(id_col), whole["n_copies"])
-    kept = docs.join(copies, id_col, "left_anti").select(docs["*"])
-    has_id = F.col(id_col).isNotNull()
-    if docs.where(has_id).count() == whole["n_ids"]:
-        return kept
-    return kept.where(has_id).dropDuplicates([id_col]).union(kept.where(~has_id))
+    copies = broadcast_if_small(verdicts.where("is_copy").select("key"), 2 * whole["n_copies"])
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(*_row_key(id_col, text_col)).alias("key"))
+    kept = keyed.join(copies, "key", "left_anti")
+    return (kept if docs.count() == whole["n_keys"] else kept.dropDuplicates(["key"])).select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and ``fingerprint``, whose bits are set where over half of the shingles' XXH64 set them.
+    """Each row's ``key`` and ``fingerprint``, whose bits are set where over half of the shingles' XXH64 set them.
 
     Only A to Z are lower-cased. All shingles of the whole text vote, repeats too, and a tie gives 0.
     A text of fewer words than a shingle is one shingle; a null or wordless text has fingerprint 0.
-    Rows that share an id pool their shingles. Rows without an id take no part.
+    The key holds the id and a hash of the text. Rows that repeat both are listed once.
     """
     lowered = F.translate(text_col, string.ascii_uppercase, string.ascii_lowercase)
-    tokens = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), words(lowered).alias("words")
-    )
+    # Repeated rows vote together only within a task, so that no count can overflow.
+    row = ["id", "text_hash", "task"]
+    tokens = docs.select(*_row_key(id_col, text_col), F.spark_partition_id(), words(lowered)).toDF(*row, "words")
     n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     shifted = (F.slice("words", place + 1, n_shingles).alias(f"w{place}") for place in range(shingle_words))
-    shingles = tokens.select("id", F.inline_outer(F.arrays_zip(*shifted)))
+    shingles = tokens.select(*row, F.inline_outer(F.arrays_zip(*shifted)))
     hashed = shingles.select(
-        "id", F.when(F.col("w0").isNotNull(), F.xxhash64(F.concat_ws(" ", *shingles.columns[1:]))).alias("h")
+        *row, F.when(F.col("w0").isNotNull(), F.xxhash64(F.concat_ws(" ", *shingles.columns[3:]))).alias("h")
     )
     # Each sum counts two bits: one in its lower half, and the bit 32 places up in its upper half.
     sums = (F.sum(F.shiftright("h", bit).bitwiseAND(0x1_0000_0001)).alias(f"s{bit}") for bit in range(32))
-    votes = hashed.groupBy("id").agg(F.count("h").alias("n"), *sums)
+    votes = hashed.groupBy(*row).agg(F.count("h").alias("n"), *sums)
     bits = []
     for bit in range(64):
         n_set = F.shiftright(f"s{bit % 32}", bit - bit % 32).bitwiseAND(0xFFFF_FFFF)
         bits.append(F.when(2 * n_set > F.col("n"), _signed(1 << bit)).otherwise(0).cast("long"))
-    return votes.select("id", reduce(add, bits).alias("fingerprint"))
+    return votes.select(F.struct("id", "text_hash").alias("key"), reduce(add, bits).alias("fingerprint")).distinct()
+
+
+def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
+    return F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash")
+
+
+def _with_first_of_group(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Add ``first``, the least key that a row's fingerprint leads to."""
+    if not 0 <= max_distance < 8:
+        raise ValueError("max_distance must be from 0 to 7, so that linked fingerprints share a byte")
+    prints, least = materialize(prints), F.min(F.struct(F.isnull("key.id"), "key")).alias("least")
+    distinct, whole = materialize_with(prints.groupBy("fingerprint").agg(least), n=F.count("*"))
+    roots = connected_components(_links(distinct.select("fingerprint"), whole["n"], max_distance, block_size))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    firsts = members.groupBy("root").agg(F.min("least")["key"].alias("first"))
+    return look_up(prints, look_up(members, firsts, ["root"]).select("fingerprint", "first"), ["fingerprint"])
 
 
 def _signed(value: int) -> int:
@@ -116,7 +129,7 @@ def _signed(value: int) -> int:
 
 
 def _links(distinct: DataFrame, n_distinct: int, max_distance: int, block_size: int) -> DataFrame:
-    """Links between ``node`` ids that connect whatever the close pairs connect."""
+    """Links between fingerprints that connect whatever the close pairs connect."""
     n_fixed = math.ceil((8 - max_distance) / 2)
     choices = (choice for half in (range(4), range(4, 8)) for choice in combinations(half, n_fixed))
     masks = [F.lit(_signed(sum(0xFF << 8 * place for place in choice))).cast("long") for choice in choices]
@@ -132,7 +145,7 @@ def _links(distinct: DataFrame, n_distinct: int, max_distance: int, block_size:
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     )
     n_groups = max(distinct.sparkSession.sparkContext.defaultParallelism, n_distinct // _FINGERPRINTS_PER_GROUP)
-    groups = tiles.select(bucket(n_groups, *_TILE).alias("group"), *_TILE, "fingerprint", "node").groupBy("group")
+    groups = tiles.select(bucket(n_groups, *_TILE).alias("group"), *_TILE, "fingerprint").groupBy("group")
     return groups.applyInArrow(lambda table: _link_tiles(table, max_distance), "a LONG, b LONG")
 
 
@@ -141,7 +154,7 @@ def _link_tiles(table: pa.Table, max_distance: int) -> pa.Table:
     opens = np.any([opens_run(table[name].to_numpy()) for name in _TILE], axis=0)
     tile, bounds = np.cumsum(opens), np.append(np.flatnonzero(opens), len(opens))
     prints, masks = (table[name].to_numpy().view(np.uint64) for name in ("fingerprint", "mask"))
-    nodes, index = np.unique(table["node"].to_numpy(), return_inverse=True)
+    nodes, index = np.unique(table["fingerprint"].to_numpy(), return_inverse=True)
     root = np.arange(len(nodes))
     for part in slices_within(np.diff(bounds) ** 2, _PAIRS_PER_STEP):
         rows = slice(bounds[part.start], bounds[part.stop])

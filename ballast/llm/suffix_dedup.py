@@ -33,13 +33,15 @@ from ballast.llm.suffix_array import first_owners
 
 _NO_ID = np.iinfo(np.int64).max
 _MIN_PART_BYTES = 1 << 18
+_SLOTS = 1 << 16
 
 _PARCEL = "receiver INT, sender LONG"
 _COUNTS = f"{_PARCEL}, anchor BINARY, n_docs BINARY"
 _SHARED = f"{_PARCEL}, anchor BINARY, is_hot BINARY"
 _PIECES = f"{_PARCEL}, start BINARY, n_windows BINARY, owner BINARY, text BINARY, settled BINARY"
 _REPEATS = f"{_PARCEL}, runs BINARY"
-_RESULT = "id LONG, n_bytes LONG, n_removed LONG, removed ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY"
+_SPANS = "ARRAY<STRUCT<start: LONG, end: LONG>>"
+_RESULT = f"id LONG, n_bytes LONG, n_removed LONG, removed {_SPANS}, kept BINARY, n_rows LONG"
 
 
 def remove_repeated_passages(
@@ -59,7 +61,8 @@ def remove_repeated_passages(
     a cut can fall inside a character. Strings are judged on the input and never cross documents.
 
     A null text is empty, and a text of any length is searched whole. Repeats within a document stay,
-    and so do those among rows that share an id. A null id counts as larger than all others.
+    and so do those among rows that share an id. A null id counts as larger than all others. Repeated
+    rows each get their result. Other columns are ignored, and an empty table gives no rows.
 
     The other sizes only shape the work. A part should hold ``part_bytes`` of text and a suffix array
     ``shard_bytes``. Text around an anchor of ``hot_documents`` or more is spread over all lanes.
@@ -67,13 +70,13 @@ def remove_repeated_passages(
     if span < MIN_SPAN:
         raise ValueError(f"span must be at least {MIN_SPAN} bytes")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, n_bytes = _with_crowds_counted(texts, part_bytes)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_parts = max(1, math.ceil(n_bytes / part_bytes), min(n_cores, n_bytes // _MIN_PART_BYTES))
     steps = _Steps(span, n_parts, shard_bytes, hot_documents)
 
     # All three passes over the documents read this one shuffle.
-    parts = task_per_group(texts.withColumn("part", bucket(n_parts, "id").cast("int")), "part", n_parts)
+    parts = task_per_group(texts.withColumn("part", bucket(n_parts, "id", "text").cast("int")), "part", n_parts)
 
     def delivered(parcels: DataFrame) -> GroupedData:
         return task_per_group(parcels, "receiver", n_parts).groupBy("receiver")
@@ -88,7 +91,29 @@ def remove_repeated_passages(
     counts = parts.groupBy("part").applyInArrow(lambda part: steps.count_anchors(part), _COUNTS)
     pieces = in_parts(in_lanes(counts, steps.find_shared_anchors, _SHARED), steps.send_pieces, _PIECES)
     result = in_parts(in_lanes(pieces, steps.find_repeats, _REPEATS), steps.cut_out, _RESULT)
-    return result.withColumnRenamed("id", id_col)
+    return _repeated(result).withColumnRenamed("id", id_col)
+
+
+def _with_crowds_counted(texts: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``n_rows``, and give the corpus's bytes. Rows so often repeated as to crowd a part become one.
+
+    Bytes are summed per slot of a hash, which bounds what is collected. Only crowded slots are shuffled.
+    """
+    slot = bucket(_SLOTS, "id", "text")
+    sizes = texts.groupBy(slot.alias("slot")).agg(F.sum(F.octet_length("text")).alias("n")).fillna(0).toArrow()
+    n_bytes = int(sizes["n"].to_numpy().sum())
+    crowded = sizes.filter(pc.field("n") > max(part_bytes, 16 * n_bytes // _SLOTS))["slot"].to_pylist()
+    single = texts.withColumn("n_rows", F.lit(1).cast("long"))
+    if not crowded:
+        return single, n_bytes
+    counted = texts.where(slot.isin(crowded)).groupBy("id", "text").count()
+    return single.where(~slot.isin(crowded)).union(counted), n_bytes
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row ``n_rows`` times, in two steps so that no array holds them all."""
+    runs = rows.selectExpr("*", f"explode(sequence(0, n_rows - 1, {_SLOTS})) AS done")
+    return runs.selectExpr("*", f"explode(sequence(1, least(n_rows - done, {_SLOTS})))").select(rows.columns[:-1])
 
 
 class _Part:
@@ -96,7 +121,7 @@ class _Part:
 
     def __init__(self, table: pa.Table) -> None:
         table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        self.number, self.ids = table["part"][0].as_py(), table["id"]
+        self.number, self.ids, self.n_rows = table["part"][0].as_py(), table["id"], table["n_rows"]
         self.data, self.offsets = flat_bytes(table["text"])
 
     def owners(self, starts: np.ndarray) -> np.ndarray:
@@ -208,7 +233,8 @@ class _Steps:
         spans = pa.StructArray.from_arrays([starts - part.offsets[doc], ends - part.offsets[doc]], ["start", "end"])
         removed = pa.ListArray.from_arrays(np.searchsorted(doc, np.arange(len(n_bytes) + 1)), spans)
         kept = binaries(part.data[stays], offsets_of(n_bytes - n_removed)).cast(pa.binary())
-        return pa.table({"id": part.ids, "n_bytes": n_bytes, "n_removed": n_removed, "removed": removed, "kept": kept})
+        counts = {"n_bytes": n_bytes, "n_removed": n_removed}
+        return pa.table({"id": part.ids, **counts, "removed": removed, "kept": kept, "n_rows": part.n_rows})
 
     def _keys(self, anchors: np.ndarray) -> np.ndarray:
         """The lane in the upper half, and in the lower the 32 bits that tell a lane's anchors apart."""

@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by SimHash fingerprints within 3 bits, keep the one of smallest id.
 
-    Null and empty texts are copies of each other, and so are repeated rows. Rows without an id stay.
+    Null and empty texts are copies of each other, and so are repeated rows. A null id counts as largest.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 

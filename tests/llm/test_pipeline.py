@@ -51,7 +51,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     ("stage", "ids"),
     [
         (corpus_pipeline.keep_good_documents, [3, 3]),
-        (corpus_pipeline.keep_one_of_each_group, [1, 3, None]),
+        (corpus_pipeline.keep_one_of_each_group, [1, 3]),
         (corpus_pipeline.hide_secrets, [1, 2, 3, 3, None]),
         (corpus_pipeline.mix_to_weights, [3, 3, 3, 3]),
         (corpus_pipeline.pack_into_sequences, [1, 2, 3, 3, None]),

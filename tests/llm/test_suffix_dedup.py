@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ballast.llm.anchors import cut_at_anchors
 from ballast.llm.arrays import offsets_of, ranges
@@ -97,6 +98,15 @@ def test_removal_equals_brute_force(spark, sizes):
     assert found == brute_force(rows, sizes["span"])
 
 
+def test_rows_without_an_id_are_spread_and_endless_repeats_are_searched_once(spark):
+    rows = [(1, prose(0, 12)), *((None, prose(i, 40)) for i in range(200)), *[(None, prose(0, 20))] * 70_000]
+    result = remove_repeated_passages(documents(spark, rows), part_bytes=1 << 20)
+    counts = result.groupBy("doc_id", "n_removed", F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in counts if row.n_removed == len(prose(0, 12))) == 70_001
+    untouched = [row["count"] for row in counts if not row.n_removed]
+    assert sum(untouched) == 200 and max(untouched) < 70
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1, 50)), (2, prose(2, 50))]])
 def test_tables_without_repeats(spark, rows):
     result = remove_repeated_passages(documents(spark, rows)).collect()
