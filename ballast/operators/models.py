@@ -38,7 +38,7 @@ LOGISTIC, FOREST, BOOSTING = "LogReg", "RandomForest", "GBT"
 SCORES = ("raw_score", "probability", "prediction")
 BINNED_SUFFIX = "__bin"
 # Up to this size, trees run as one SQL expression and need no Python worker. Beyond it, Arrow is faster.
-MAX_SQL_NODES = 600
+MAX_SQL_NODES = 128
 
 Stage = TypeVar("Stage")
 

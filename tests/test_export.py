@@ -82,6 +82,7 @@ def test_saved_parameters_score_exactly_as_before(spark, tmp_path, published, pa
 @pytest.mark.parametrize("name", ["forest_a", "boosted_a"])
 def test_small_ensembles_run_in_the_jvm_with_the_same_scores(published, passengers, monkeypatch, name):
     model = replace(published[name], trees=published[name].trees[:3])
+    monkeypatch.setattr(models, "MAX_SQL_NODES", sum(len(tree.left) for tree in model.trees))
     in_sql = model.score(passengers)
     monkeypatch.setattr(models, "MAX_SQL_NODES", 0)
     in_arrow = model.score(passengers)
