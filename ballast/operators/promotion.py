@@ -97,28 +97,31 @@ def gate_in_turn(challengers: DataFrame, versions: DataFrame, runs: DataFrame, o
     )
 
 
-def against_champions(candidates: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``champion_auc``, ``noise`` and a ``verdict`` to the rows of :func:`auc_with_error`.
+def against_champions(
+    candidates: DataFrame, versions: DataFrame, runs: DataFrame, splits: DataFrame | None = None
+) -> DataFrame:
+    """Add ``champion_auc``, ``champion_error``, ``noise`` and a ``verdict`` to the rows of :func:`auc_with_error`.
 
     The gate promotes on any gain. Here a candidate is ``better`` or ``worse`` only if the gap
-    exceeds the ``noise`` of its own sample, and else ``unclear``. The verdict is null if a figure is
-    missing. The champion's AUC counts as exact, because the size of its sample is not recorded.
+    exceeds the ``noise`` of the two samples, and else ``unclear``. The verdict is null if an AUC or
+    the candidate's error is missing. The champion's error follows from the validation rows that
+    ``splits`` records for its job. Without a usable record it is null, and its AUC counts as exact.
 
     A sample that is perfectly separated, or constant, shows no error however small it is. So the
-    error is at least that of an equally good candidate on as many rows (Hanley and McNeil 1982, in
-    Newcombe's symmetric form).
+    candidate's error is at least that of an equally good one on as many rows.
     """
-    standing = champions(versions, runs).select("model_name", "champion_auc")
-    auc, n_positive, n_negative = F.col("champion_auc"), F.col("n_positive"), F.col("n_negative")
-    overlap = F.try_divide(1 - auc, 2 - auc) + F.try_divide(auc, 1 + auc)
-    spread = auc * (1 - auc) * (1 + ((n_positive + n_negative) / 2 - 1) * overlap)
-    if_equal = F.sqrt(F.greatest(F.try_divide(spread, n_positive.cast("double") * n_negative), F.lit(0.0)))
-    is_measured = F.col("std_error").isNotNull() & auc.isNotNull()
+    standing, error = champions(versions, runs), F.lit(None).cast("double")
+    auc, n_positive = F.col("champion_auc"), F.col("n_valid_positive")
+    if splits is not None:
+        standing = standing.join(runs.select("run_id", "job_id").join(splits, "job_id"), "run_id", "left")
+        error = _expected_error(auc, n_positive, F.col("n_valid").cast("double") - n_positive)
+    own_error = F.greatest("std_error", _expected_error(auc, F.col("n_positive"), F.col("n_negative")))
+    both_errors = F.hypot(own_error, F.coalesce("champion_error", F.lit(0.0)))
     gap, noise = F.col("auc") - auc, F.col("noise")
     verdict = F.when(gap > noise, "better").when(gap < -noise, "worse").when(gap <= noise, "unclear")
     return (
-        candidates.join(standing, "model_name", "left")
-        .withColumn("noise", F.when(is_measured, _NOISE_MARGIN * F.greatest("std_error", if_equal)))
+        candidates.join(standing.select("model_name", auc, error.alias("champion_error")), "model_name", "left")
+        .withColumn("noise", F.when(F.col("std_error").isNotNull() & auc.isNotNull(), _NOISE_MARGIN * both_errors))
         .withColumn("verdict", verdict)
     )
 
@@ -185,6 +188,13 @@ def audit(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _expected_error(auc: Column, n_positive: Column, n_negative: Column) -> Column:
+    """The standard error of an AUC on so many rows (Hanley and McNeil 1982, in Newcombe's symmetric form)."""
+    n_positive, overlap = n_positive.cast("double"), F.try_divide(1 - auc, 2 - auc) + F.try_divide(auc, 1 + auc)
+    spread = auc * (1 - auc) * (1 + ((n_positive + n_negative) / 2 - 1) * overlap)
+    return F.when((n_positive > 0) & (n_negative > 0) & (spread >= 0), F.sqrt(spread / (n_positive * n_negative)))
+
+
 def _in_turn(challengers: DataFrame, order_by: str) -> DataFrame:
     """Add how many of its name's challengers come before each, their best AUC, and the best of all."""
     counted = challengers.withColumn("n_versions", F.lit(1))

@@ -52,11 +52,12 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each candidate's AUC differs from its champion's by more than its own sampling noise."""
+    """Whether each candidate's AUC differs from its champion's by more than their sampling noise."""
     registry = inputs.registry(spark, data_dir)
     scores = read_table(spark, data_dir, "holdout_scores")
     measured = metrics.auc_with_error(scores, CANDIDATE, LABEL, "score")
-    return promotion.against_champions(measured, registry.versions, registry.runs)
+    splits = read_table(spark, data_dir, "training_splits")
+    return promotion.against_champions(measured, registry.versions, registry.runs, splits)
 
 
 def register_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:

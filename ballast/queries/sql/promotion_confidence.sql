@@ -24,19 +24,32 @@ errors AS (
     FROM shares
     GROUP BY ALL
 ),
+champions AS (
+    SELECT
+        champion.model_name,
+        champion_auc,
+        CASE WHEN n_valid_positive > 0 AND n_valid > n_valid_positive AND champion_auc BETWEEN 0 AND 1 THEN sqrt(
+            champion_auc * (1 - champion_auc) / n_valid_positive / (n_valid - n_valid_positive) * (
+                1 + (n_valid / 2 - 1) * ((1 - champion_auc) / (2 - champion_auc) + champion_auc / (1 + champion_auc))
+            )
+        ) END AS champion_error
+    FROM {{champion_lookup}} AS champion
+    LEFT JOIN training_runs USING (run_id)
+    LEFT JOIN training_splits USING (job_id)
+),
 margins AS (
     SELECT
-        model_name, algorithm, n_positive, n_negative, auc, std_error, champion_auc,
+        model_name, algorithm, n_positive, n_negative, auc, std_error, champion_auc, champion_error,
         champion_auc * (1 - champion_auc) / nullif(n_positive * n_negative, 0) * (
             1 + ((n_positive + n_negative) / 2 - 1)
             * ((1 - champion_auc) / (2 - champion_auc) + champion_auc / (1 + champion_auc))
         ) AS variance_if_equal,
         CASE WHEN std_error + champion_auc IS NOT NULL
-            THEN 1.96 * sqrt(greatest(std_error ** 2, variance_if_equal))
+            THEN 1.96 * sqrt(greatest(std_error ** 2, variance_if_equal) + coalesce(champion_error, 0) ** 2)
         END AS noise
     FROM {{roc_auc}}
     LEFT JOIN errors USING (model_name, algorithm)
-    LEFT JOIN {{champion_lookup}} USING (model_name)
+    LEFT JOIN champions USING (model_name)
 )
 SELECT
     * EXCLUDE (variance_if_equal),

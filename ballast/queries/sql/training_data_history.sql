@@ -5,7 +5,7 @@ WITH versions AS (
     UNION ALL
     SELECT
         passenger_id, pclass, sex, age, sibsp, parch, fare, embarked, family_size, is_alone, survived,
-        file_id, delivered_at
+        file_id, make_timestamp(epoch_us(delivered_at))
     FROM {{delivered_features}}
     WHERE has_label AND passenger_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY passenger_id, delivered_at ORDER BY file_id DESC, line_no DESC) = 1

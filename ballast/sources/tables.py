@@ -30,6 +30,7 @@ SCHEMAS = {
         "run_id STRING, job_id BIGINT, model_name STRING, algorithm STRING, candidate_no INT, "
         "run_status STRING, started_at TIMESTAMP, val_auc DOUBLE, val_f1 DOUBLE, model_dir STRING"
     ),
+    "training_splits": "job_id BIGINT, n_train BIGINT, n_valid BIGINT, n_valid_positive BIGINT",
     "model_versions": (
         "model_name STRING, version_no BIGINT, run_id STRING, stage STRING, created_at TIMESTAMP"
     ),

@@ -81,6 +81,7 @@ def write_awkward_tables(folder: Path, empty: Sequence[str] = ()) -> None:
         "orders": _orders(chance),
         "customer": _customers(chance),
         "events": _events(chance),
+        "training_splits": _splits(chance, runs),
     }
     for name, rows in tables.items():
         write_table(folder, name, [] if name in empty else rows)
@@ -277,6 +278,12 @@ def _runs(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def _splits(chance: random.Random, runs: Sequence[tuple]) -> list[tuple]:
+    odd = [(None, None), (0, 0), (2, 1), (50, 50), (50, 60), (2**62, 2**61)]
+    jobs = sorted({run[1] for run in runs})
+    return [(job, 800, *_mostly(chance, (200, 80), odd, 0.4)) for job in jobs if chance.random() < 0.9]
+
+
 def _versions(chance: random.Random, runs: Sequence[tuple]) -> list[tuple]:
     def run_with(model_dir: str) -> str:
         return next(run[0] for run in runs if run[-1] == model_dir)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from ballast.operators.metrics import auc_with_error
 from ballast.operators.promotion import against_champions
+from ballast.operators.split import VALID, side_by_key
 from ballast.passengers import MODEL_NAME
-from ballast.queries import deliveries, drift, metrics, registry, requests, scoring
+from ballast.queries import deliveries, drift, metrics, preparation, registry, requests, scoring, streams
 from ballast.sources import model_store
 from ballast.sources.tables import SCHEMAS, local_table, table_path
 from tests.awkward_tables import HEADER, body_with
@@ -215,6 +216,22 @@ class TestRegistry:
         by_hand = 1.96 * math.sqrt(0.8 * 0.2 * (1 + 7 * (0.2 / 1.2 + 0.8 / 1.8)) / 64)
         assert judged.where("model_name = 'few'").first().noise == pytest.approx(by_hand)
 
+    def test_a_champion_that_was_measured_on_few_rows_is_not_clearly_beaten(self, spark):
+        splits = {"few": (16, 8), "many": (16_000, 8000), "one class": (16, 16)}
+        measured = "model_name STRING, auc DOUBLE, std_error DOUBLE, n_positive LONG, n_negative LONG"
+        judged = against_champions(
+            table(spark, measured, [(name, 0.9, 0.01, 5000, 5000) for name in splits]),
+            local_table(spark, [version(1, 1, "Production", name, name) for name in splits], SCHEMAS["model_versions"]),
+            local_table(spark, [run(name, n, 0.8) for n, name in enumerate(splits)], SCHEMAS["training_runs"]),
+            table(spark, SCHEMAS["training_splits"], [(n, 0, *sizes) for n, sizes in enumerate(splits.values())]),
+        )
+        variance = 0.8 * 0.2 * (1 + 7 * (0.2 / 1.2 + 0.8 / 1.8)) / 64
+        assert_rows(
+            judged.where("model_name != 'many'").select("champion_error", "noise", "verdict"),
+            [(math.sqrt(variance), 1.96 * math.sqrt(variance + 0.01**2), "unclear"), (None, 0.0196, "better")],
+        )
+        assert judged.where("model_name = 'many'").first().verdict == "better"
+
 
 class TestMetrics:
     def test_segments(self, spark, folder_of):
@@ -336,3 +353,84 @@ class TestRequests:
             saved_models=[by_sex("men", 1), by_sex("women", 0)],
         )
         assert_rows(requests.shadow_score_requests(spark, data_dir), [(date(2025, 3, 1), 3, 2, 1, 3, HIGH - LOW)])
+
+
+class TestPassengers:
+    def test_default_fills(self, spark, folder_of):
+        known = {"pclass": 1, "sex": "male", "age": 1.0, "sibsp": 0, "parch": 0, "fare": 1.0, "embarked": "S"}
+        odd = known | {"sex": "Male", "age": math.nan, "embarked": ""}
+        folder = folder_of(passengers_train=[known, odd, odd, {}], passengers_test=[])
+        counts = dict.fromkeys(known, (1, 0)) | {"sex": (1, 2), "age": (3, 0), "embarked": (1, 2)}
+        expected = [("train", name, 4, *own, sum(own) / 4) for name, own in counts.items()]
+        expected += [("test", name, 0, 0, 0, None) for name in known]
+        assert_rows(preparation.default_fill_report(spark, folder), expected)
+
+    def test_baseline_bins_keep_ties_together(self, spark, folder_of):
+        ages = [float(age) for age in range(1, 9)] + [None] * 10 + [70.0, 80.0]
+        profile = drift.baseline_statistics(spark, folder_of(passengers_train=[{"age": age} for age in ages]))
+        pairs = [("age", n, 2 * n + 1, 2 * n + 2, 2 * n + 1.5, 2, 0.1) for n in range(4)]
+        rest = [("age", 4, 28, 28, 28, 10, 0.5), ("age", 5, 70, 80, 75, 2, 0.1), ("pclass", 0, 3, 3, 3, 20, 1)]
+        assert_rows(profile.where("feature IN ('age', 'pclass')"), pairs + rest)
+
+    def test_saved_models_on_the_held_out_rows(self, spark, folder_of):
+        key = spark.range(50).where(side_by_key("id") == VALID).first().id
+        people = [("male", 1), ("male", 1), ("male", 0), ("female", 0), ("female", None)]
+        # Each tree asks for the sex. The second undoes the first, and the third changes nothing.
+        steps = [(-0.5, 0.5), (0.5, -0.5), (0.0, 0.0)]
+        nodes = [
+            {"model_dir": "boosted_a", "tree_no": tree, "node_no": node, "tree_weight": 1.0, "leaf_value": value}
+            | {"feature_no": -1 if node else 1, "split_at": 0.0, "left_no": 1, "right_no": 2}
+            for tree, leaves in enumerate(steps)
+            for node, value in enumerate([0.0, *leaves])
+        ]
+        folder = folder_of(
+            passengers_train=[{"passenger_id": key, "sex": sex, "survived": label} for sex, label in people],
+            saved_models=[by_sex("men", 1), by_sex("women", 0), by_sex("boosted_a", 1) | {"algorithm": "GBT"}],
+            tree_nodes=nodes,
+            model_versions=[version(1, 1, "Production", "r")],
+            training_runs=[run("r", model_dir="boosted_a")],
+        )
+        first_loss = -(3 * math.log(HIGH) + math.log(LOW)) / 4
+        rounds = [(1, first_loss, 0.8, True), (2, math.log(2), 0.0, False), (3, math.log(2), 0.0, False)]
+        assert_rows(scoring.boosting_round_metrics(spark, folder), rounds)
+        assert_rows(
+            scoring.rescore_saved_models(spark, folder),
+            [
+                ("men", "LogReg", 4, 0.75, 0.8, False, True),
+                ("women", "LogReg", 4, 0.25, 0.0, False, False),
+                ("boosted_a", "GBT", 4, 0.5, 0.0, True, False),
+            ],
+        )
+
+
+class TestOutcomes:
+    """Requests 1 and 2 come on a Sunday and are predicted to survive. Request 3 comes on Monday and is not."""
+
+    @pytest.fixture
+    def folder(self, folder_of):
+        reports = [
+            *[(1, 0, utc(2025, 3, 16))] * 2,
+            (1, 1, utc(2025, 3, 9)),
+            (1, None, utc(2025, 3, 20)),
+            *((2, label, utc(2025, 3, 10)) for label in (1, 0, 2)),
+            (3, 1, utc(2025, 3, 17) + timedelta(microseconds=1)),
+            (3, 0, utc(2025, 3, 9)),
+            *((unanswered, 1, utc(2025, 3, 11)) for unanswered in (4, 5)),
+        ]
+        return folder_of(
+            score_requests=[*(request(n, 9, Sex=1) for n in (1, 1, 2)), request(3, 10, Sex=0), request(4, 10, Sex="?")],
+            request_outcomes=[dict(zip(("request_id", "survived", "reported_at"), report)) for report in reports],
+            saved_models=[by_sex("logreg_b", 1)],
+        )
+
+    def test_weekly_backtest(self, spark, folder):
+        weeks = [("logreg_b", date(2025, 3, 3), 2, 1, 0.5, 2 / 3), ("logreg_b", date(2025, 3, 10), 1, 1, None, 0.0)]
+        assert_rows(scoring.backtest_saved_models(spark, folder), weeks)
+
+    def test_live_f1(self, spark, folder):
+        days = [(date(2025, 3, 9), 2, 1, 1, 0, 2 / 3), (date(2025, 3, 10), 1, 0, 0, 1, 0.0)]
+        assert_rows(streams.stream_live_f1(spark, folder), days)
+
+    def test_pairs_within_seven_days(self, spark, folder):
+        pairs = streams.stream_outcome_join(spark, folder).selectExpr("request_id", "day(reported_at)", "correct")
+        assert_rows(pairs, [(1, 16, False), (1, 9, True), (2, 10, True), (2, 10, False)])
