@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ballast.llm.arrays import flat_bytes
+from ballast.llm.arrays import binaries, flat_bytes
 
 # Words of Latin-1 letters, which no normalization recombines, and the stops after them.
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<stops>[.,]*)$"
+_STEM = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = f"^(?P<stem>{_STEM})(?P<stops>[.,]*)$"
 _PROBE = " The CAFÉ's  o'clock,\tgoes on...\r\nÜber 12.5 (x),y \u00a0e\u0301\x0b\x0cEnd. \n"
 _MAX_CACHED_WORDS = 450_000
 _TEXTS_PER_CALL = 256
@@ -32,7 +33,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         probe = pa.array([_PROBE])
         self._is_wordwise = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
@@ -42,28 +47,46 @@ class Encoder:
         return data.view(np.uint32), offsets // 4
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(pa.array(self._packed_ids(texts.to_pylist()), pa.binary()))
+        return flat_bytes(self._one_by_one(texts))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         plain = pc.extract_regex(words.dictionary, _PLAIN_WORD)
         stems = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "stem")), words.dictionary)
-        stops = pc.fill_null(pc.struct_field(plain, "stops"), "")
-        ids = pc.binary_join_element_wise(self._looked_up(stems), self._looked_up(stops), b"")
+        stops = pc.fill_null(pc.struct_field(plain, "stops"), "").dictionary_encode()
+        of_stops = self._one_by_one(stops.dictionary).take(stops.indices)
+        ids = pc.binary_join_element_wise(self._looked_up(stems.cast(pa.string())), of_stops, b"")
         data, offsets = flat_bytes(ids.take(words.indices))
         return data, offsets[split.offsets.to_numpy()]
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
+        # The words that came first are the frequent ones, so those are kept.
+        self._words, self._ids = self._words[:_MAX_CACHED_WORDS], self._ids[:_MAX_CACHED_WORDS]
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._packed_ids(new)))
-        return pa.array([self._known[word] for word in distinct], pa.binary()).take(encoded.indices)
+        distinct, place = encoded.dictionary, np.full(len(encoded.dictionary), -1)
+        known = pc.index_in(self._words, distinct)
+        place[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        batches = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        new = np.flatnonzero(place < 0)
+        is_stem = np.asarray(pc.match_substring_regex(distinct.take(new), f"^{_STEM}$"))
+        stems, others = distinct.take(new[is_stem]), distinct.take(new[~is_stem])
+        place[np.append(new[is_stem], new[~is_stem])] = len(self._words) + np.arange(len(new))
+        of_stems = (self._together(stems[at : at + _TEXTS_PER_CALL]) for at in range(0, len(stems), _TEXTS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, stems, others])
+        self._ids = pa.concat_arrays([self._ids, *of_stems, self._one_by_one(others)])
+        return self._ids.take(place[encoded.indices.to_numpy()])
+
+    def _together(self, stems: pa.Array) -> pa.Array:
+        """Encode words as one text, at half the cost, if its tokens then mark exactly one end per word."""
+        if len(self._ends_word):
+            ids = flat_bytes(self._one_by_one(pa.array([" ".join(stems.to_pylist())])))[0].view(np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(stems) and ends[-1] == len(ids):
+                return binaries(ids, np.append(0, ends)).cast(pa.binary())
+        return self._one_by_one(stems)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        batches = (texts[at : at + _TEXTS_PER_CALL].to_pylist() for at in range(0, len(texts), _TEXTS_PER_CALL))
         encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return [array("I", encoding.ids).tobytes() for batch in encoded for encoding in batch]
+        return pa.array([array("I", encoding.ids).tobytes() for batch in encoded for encoding in batch], pa.binary())
