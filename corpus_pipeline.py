@@ -9,7 +9,6 @@ table gives an empty one. Each stage says what becomes of null, empty and repeat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ballast.llm.credentials import redact_secrets
 from ballast.llm.mixing import apply_mix

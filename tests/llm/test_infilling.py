@@ -56,7 +56,7 @@ def test_an_array_gives_way_to_a_bitmap_when_it_would_be_larger(n_members, kind)
 
 @pytest.mark.parametrize("unit", PATTERNS)
 def test_outputs_equal_splitting_and_joining_and_can_be_undone(spark, unit):
-    chance, pieces = random.Random(0), ["a", "é😀", " ", "\n", "\r\n", "\x0b", " ", "<", "P>", "<M", "S", ">"]
+    chance, pieces = random.Random(0), ["a", "é😀", " ", "\n", "\r\n", "\x0b", "\u00a0", "<", "P>", "<M", "S", ">"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
     texts += [*ODD_TEXTS * 3, *[prose(0, 40_000).replace("ab", "\n")] * 4, "has <S> inside", " lead and trail \n"]
     rows = [*enumerate(texts, -20), (None, "no id at all"), (None, None), (5, texts[25])]

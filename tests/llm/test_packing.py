@@ -52,7 +52,7 @@ def test_without_steps_the_best_fit_packing_stands():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_the_tokenizers_own(name):
     chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path(name))
-    pieces = [*"aAéÉßÿ×İΣJ.,'1 \t\n\x1c\x85 ́̌😀", " ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+    pieces = [*"aAéÉßÿ×İΣJ.,'1 \t\n\x1c\x85\u00a0́̌😀", " ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
     ids, offsets = Encoder(tokenizer.to_str()).encode(pa.array(texts))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
