@@ -24,7 +24,7 @@ from ballast.sources.workspace import materialize, materialize_with
 
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 # from_csv takes this noncharacter for the end of a record.
-_RECORD_END = "￿"
+_RECORD_END = "\uffff"
 
 
 def can_split(spark: SparkSession, path: str, range_bytes: int) -> bool:

@@ -211,7 +211,11 @@ class Draft:
 def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop keeps a local file's checksum in a second file, which cannot change in the same step."""
     system, location = _locate(spark, path)
-    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location
+    if system.getUri().getScheme() != "file":
+        return system, location
+    unchecked = getattr(spark._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+    unchecked.initialize(system.getUri(), system.getConf())
+    return unchecked, location
 
 
 def _checksum_file(location: JavaObject) -> str:

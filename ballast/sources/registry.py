@@ -113,7 +113,7 @@ class RegistryFolder:
         """Save a model under a new run id. The run counts once :func:`record_job` lists it."""
         run_id = uuid.uuid4().hex
         run = Run(run_id, f"{self.path}/models/{run_id}", model, started_at)
-        model.save(run.model_dir)
+        model.write(run.model_dir)
         return run
 
     def record_job(

@@ -64,6 +64,15 @@ def test_of_many_claims_at_once_exactly_one_succeeds(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 10
 
 
+def test_claims_and_replacements_on_a_file_system_that_is_not_local(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drafts.link./mounted", tmp_path.as_uri())
+    target = "viewfs://drafts/mounted/record.json"
+    assert [files.draft_json(spark, target, {"writer": n}).claim() for n in (1, 2)] == [True, False]
+    assert files.read_json(spark, target) == {"writer": 1}
+    files.write_json(spark, target, {"writer": 3})
+    assert files.read_json(spark, target) == {"writer": 3}
+
+
 @pytest.mark.parametrize(
     ("own_auc", "expected"), [(0.8, ["Production", "Staging"]), (0.9, ["Archived", "Production"])]
 )
