@@ -5,6 +5,7 @@ Counting quotes would not do, since one inside an unquoted field, as in ``5'11"`
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
@@ -26,6 +27,13 @@ _PLAIN = r'(?:[^",][^,]*)?'
 _REST_OF_QUOTED = rf'(?:[^"]|"")*"{_PLAIN}'
 _FIELD = rf'(?:"{_REST_OF_QUOTED}|{_PLAIN})'
 _ENDS_CLOSED = tuple(rf"\A{first}(?:,{_FIELD})*\z" for first in (_FIELD, _REST_OF_QUOTED))
+# Nearly every line with a quoted value settles the state, so this many at the end mostly tell it.
+_TAIL_LINES = 64
+
+
+def has_bare_cr(head: bytes) -> bool:
+    """Whether the first line end of a file that begins like this is a CR without an LF."""
+    return re.match(rb"[^\r\n]*\r[^\n]", head) is not None
 
 
 def open_after(lines: pa.Array) -> np.ndarray:
@@ -40,12 +48,18 @@ def open_after(lines: pa.Array) -> np.ndarray:
     return np.where(settled >= 0, (opens ^ flipped)[settled], [[False], [True]]) ^ flipped
 
 
+def open_at_end(lines: pa.Array) -> np.ndarray:
+    """The last column of :func:`open_after`, from the last lines alone if nothing before them matters."""
+    states = open_after(lines[-_TAIL_LINES:])[:, -1]
+    return states if states[0] == states[1] else open_after(lines)[:, -1]
+
+
 def summarize_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A ``SUMMARY`` per range: whether a quote is open at its end if none, or one, is at its start."""
     for first, parts in _ranges(batches):
         states, has_text = np.array([0, 1]), False
         for part in parts:
-            states = open_after(part["line"])[states, -1].astype(int)
+            states = open_at_end(part["line"])[states].astype(int)
             has_text = has_text or pc.any(pc.match_substring_regex(part["line"], r"[^\r]")).as_py()
         place = {name: first[name] for name in ("file_id", "range_start")}
         quotes = {"opens": bool(states[0]), "stays_open": bool(states[1])}
@@ -89,9 +103,16 @@ def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[
 
     for _, own in groupby(parts(), lambda part: (part["file_id"][0], part["range_start"][0])):
         first = next(own)
+        if first["range_start"][0].as_py() == 0 and has_bare_cr(first["line"][0].as_py()):
+            first, own = _cut_at_cr(first), map(_cut_at_cr, own)
         yield {name: first[name][0].as_py() for name in first.schema.names}, chain([first], own)
 
 
+def _cut_at_cr(part: pa.RecordBatch) -> pa.RecordBatch:
+    lines = pc.split_pattern(part["line"], "\r")
+    return part.drop_columns(["line"]).take(lines.value_parent_indices()).append_column("line", lines.flatten())
+
+
 def _ends_in_cr(row: dict) -> bool:
     return row["line"].endswith(b"\r")
 

@@ -53,8 +53,8 @@ def read_csv(
     Spark cannot split a file with line breaks inside values. Unless ``multiline`` says whether there
     are any, a parallel scan looks for a line that leaves a quote open. If there is one and a file is
     large, it is parsed in ranges of up to ``range_bytes`` (:mod:`ballast.sources.csv_ranges`), with the
-    same result. Only a compressed file, or one whose lines end with a bare CR, is then left to one
-    task, and its rows are dealt out afterwards.
+    same result. Only a file that is compressed by other means than bzip2 is then left to one task. If
+    no other is large, its rows are dealt out afterwards.
     """
     if multiline is None:
         multiline = not spark.read.text(path).where(leaves_a_quote_open_sql("value")).isEmpty()

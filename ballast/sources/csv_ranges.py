@@ -4,15 +4,19 @@ Spark gives such a file to one task, because a task that starts in the middle ca
 is inside quotes. Here each range is first followed under both assumptions. A prefix scan over those
 summaries, a few bytes each, then tells every range its true start. Records are put together and
 parsed where they lie; only the one that crosses the end of a range is shuffled.
+
+Each file may end its lines with LF, CRLF or a bare CR, and may be packed with bzip2, whose blocks are
+unpacked independently. Other compression can only be read from the start, and makes a file one range.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,20 +26,17 @@ from ballast.sources import files
 from ballast.sources.line_ranges import RANGE, read_lines
 from ballast.sources.workspace import materialize, materialize_with
 
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+# How far into a file its first line end is looked for, and in how many files at a time.
+_HEAD_BYTES, _OPEN_FILES = 1 << 16, 32
 # from_csv takes this noncharacter for the end of a record.
 _RECORD_END = "\uffff"
 
 
 def can_split(spark: SparkSession, path: str, range_bytes: int) -> bool:
-    """Whether the largest file has over two ranges, is not compressed, and ends its lines with LF or CRLF."""
-    if files.size_in_bytes(spark, path) <= 2 * range_bytes:
-        return False
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    n_bytes, largest = listing.agg(F.max(F.struct("length", "path"))).first()[0] or (0, "")
-    if n_bytes <= 2 * range_bytes or largest.endswith(_COMPRESSED):
-        return False
-    return not re.match(rb"[^\r\n]*\r[^\n]", files.first_bytes(spark, largest, 1 << 16))
+    """Whether some file can be cut into over two ranges."""
+    n_bytes = 2 * range_bytes
+    return files.size_in_bytes(spark, path) > n_bytes and not _splittable_files(spark, path, n_bytes).isEmpty()
 
 
 def read_in_ranges(
@@ -48,7 +49,7 @@ def read_in_ranges(
     folders = spark.read.text(path).columns[1:]
     names = [name for name in spark.read.options(**options).csv(path, header=True).columns if name not in folders]
     carried = {f"folder_{number}": name for number, name in enumerate(folders)}
-    lines = read_lines(spark, path, range_bytes, *(F.col(quoted(name)).alias(alias) for alias, name in carried.items()))
+    lines = _lines(spark, path, range_bytes, [F.col(quoted(name)).alias(alias) for alias, name in carried.items()])
     records = _records(lines.withColumn("line", F.col("line").cast("binary")), list(carried), path)
     # With a field before it, no record is taken for blank or for starting with a byte order mark.
     records = records.withColumn("text", F.concat(F.lit("0,"), F.col("text").cast("string")))
@@ -56,6 +57,35 @@ def read_in_ranges(
     return _parsed(records, names, dtypes or ["string"] * len(names), options, list(carried)).toDF(*names, *folders)
 
 
+def _splittable_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
+    """The ``path`` of each that is longer than this, and its ``file_path`` as a scan spells it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    is_cut = (F.col("length") > over_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)
+    return listing.where(is_cut).select("path", "_metadata.file_path")
+
+
+def _lines(spark: SparkSession, path: str, range_bytes: int, more: Sequence[Column]) -> DataFrame:
+    """The lines of all files. One of several ranges is cut at its own kind of line end.
+
+    Only the heads of those files are looked at here, and they are no more than the cuts, whose number
+    is bounded. A file of one range shows its line end to the task that reads it.
+    """
+
+    def has_bare_cr(file: Row) -> bool:
+        return csv_quotes.has_bare_cr(files.first_bytes(spark, file["path"], _HEAD_BYTES))
+
+    large = _splittable_files(spark, path, range_bytes).collect()
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        with_cr = [file["file_path"] for file in compress(large, pool.map(has_bare_cr, large))]
+    if not with_cr:
+        return read_lines(spark, path, range_bytes, *more)
+    is_cr = F.col("_metadata.file_path").isin(with_cr)
+    by_cr = read_lines(spark, path, range_bytes, *more, line_end="\r", only=is_cr)
+    # In such a file, Spark takes an LF for a line end as well.
+    by_either = by_cr.withColumn("line", F.explode(F.split("line", "\n")))
+    return read_lines(spark, path, range_bytes, *more, only=~is_cr).union(by_either)
+
+
 def _records(lines: DataFrame, carried: Sequence[str], path: str) -> DataFrame:
     """``text``, ``is_header`` and the carried columns of every record."""
     starts, whole = materialize_with(

@@ -130,10 +130,12 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The beginning of a file."""
+    """The beginning of a file, unpacked if its name says that it is compressed."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
     try:
+        stream = stream if codec is None else codec.createInputStream(stream)
         return bytes(stream.readNBytes(n_bytes))
     finally:
         stream.close()

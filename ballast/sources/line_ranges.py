@@ -27,9 +27,13 @@ def range_size(spark: SparkSession, path: str, at_most: int) -> int:
     return max(min(at_most, per_core), math.ceil(n_bytes / MAX_CUTS))
 
 
-def read_lines(spark: SparkSession, path: str, range_bytes: int, *more: Column) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, range_bytes: int, *more: Column, line_end: str = "\n", only: Column | None = None
+) -> DataFrame:
     """:func:`placed_lines` of a file or folder, in ranges that are the same in every pass.
 
+    ``only`` is a condition on a file's ``_metadata``. Files that fail it are not opened.
+
     Spark sizes its splits anew for each job, from the cores that it has then. A scan keeps the
     settings of the session that made it, so this one gets a session in which the size is fixed.
     """
@@ -39,7 +43,8 @@ def read_lines(spark: SparkSession, path: str, range_bytes: int, *more: Column)
         session.conf.set(key, value)
     for key, value in fixed.items():
         session.conf.set(f"spark.sql.files.{key}", value)
-    lines = placed_lines(session.read.text(path, lineSep="\n"), *more)
+    text = session.read.text(path, lineSep=line_end)
+    lines = placed_lines(text if only is None else text.where(only), *more)
     # A union belongs to the session of its first part.
     return local_table(spark, [], lines.schema).union(lines)
 
