@@ -22,11 +22,19 @@ HIGH, LOW = 1 / (1 + math.exp(-1)), 1 / (1 + math.exp(1))
 
 @pytest.fixture
 def folder_of(spark, tmp_path):
-    """Writes tables given as lists of dicts. Other columns are null."""
+    """Writes tables given as lists of dicts. Other columns are null.
 
-    def write(**tables: list[dict]) -> str:
+    A tuple of three lists becomes three files, which a stream takes as its batches in that order.
+    """
+
+    def write(**tables: list[dict] | tuple[list[dict], ...]) -> str:
         for name, records in tables.items():
-            local_table(spark, records, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+            path = table_path(str(tmp_path), name)
+            if isinstance(records, list):
+                local_table(spark, records, SCHEMAS[name]).write.parquet(path)
+                continue
+            for batch in records:
+                local_table(spark, batch, SCHEMAS[name]).coalesce(1).write.parquet(path, mode="append")
         return str(tmp_path)
 
     return write
@@ -434,3 +442,144 @@ class TestOutcomes:
     def test_pairs_within_seven_days(self, spark, folder):
         pairs = streams.stream_outcome_join(spark, folder).selectExpr("request_id", "day(reported_at)", "correct")
         assert_rows(pairs, [(1, 16, False), (1, 9, True), (2, 10, True), (2, 10, False)])
+
+
+class TestRequestStreams:
+    """Request 1 comes in every batch, 3 and 6 are rejected, and 4 and 5 arrive a week and more late."""
+
+    JUST_BEFORE = streams.ROLLOUT_AT - timedelta(microseconds=1)
+
+    @pytest.fixture
+    def folder(self, folder_of):
+        first, early = request(1, 17, 9, Sex=1), request(4, 16, Sex=1) | {"received_at": self.JUST_BEFORE}
+        return folder_of(
+            score_requests=(
+                [first, first, request(2, 17, Sex=0), request(3, 25, Age=None)],
+                [first, early, request(6, 17) | {"body": None}],
+                [request(5, 17, Sex=1), first],
+            ),
+            saved_models=[by_sex("logreg_a", 1), by_sex("logreg_b", 1), by_sex("boosted_a", 0)],
+            model_versions=[version(1, 1, "Production", "logreg_a"), version(2, 2, "Staging", "boosted_a")],
+            training_runs=[run("logreg_a"), run("boosted_a")],
+            passengers_train=[{"sex": "male"}, {"sex": "male"}, {"sex": None}],
+        )
+
+    def test_serving_answers_every_copy(self, spark, folder):
+        answers = streams.serve_stream_job(spark, folder).select("request_id", "accepted", "prediction")
+        accepted = [*[(1, True, 1)] * 4, (2, True, 0), (4, True, 1), (5, True, 1)]
+        assert_rows(answers, [*accepted, (3, False, None), (6, False, None)])
+
+    def test_one_answer_however_far_apart_the_copies_are(self, spark, folder):
+        survivors = [(1, 9, 1, "Survived"), (4, None, 1, "Survived"), (5, None, 1, "Survived")]
+        answers = streams.stream_score_once(spark, folder).drop("received_at")
+        assert_rows(answers, [*survivors, (2, None, 0, "Did not survive")])
+
+    def test_the_new_model_takes_over_at_the_very_moment(self, spark, folder):
+        later = [*[(1, True, 0)] * 4, (2, True, 1), (5, True, 0), (3, False, None), (6, False, None)]
+        expected = [(4, "logreg_a", True, 1), *((n, "boosted_a", *answer) for n, *answer in later)]
+        assert_rows(streams.stream_restart_new_model(spark, folder), expected)
+
+    def test_late_requests_count_in_their_own_hour(self, spark, folder):
+        assert_rows(
+            streams.stream_serving_stats(spark, folder),
+            [
+                (datetime(2025, 3, 16, 23), 1, 0, 1, HIGH),
+                (datetime(2025, 3, 17), 4, 1, 2, (2 * HIGH + LOW) / 3),
+                (datetime(2025, 3, 25), 1, 1, 0, None),
+            ],
+        )
+
+    def test_a_late_request_withdraws_a_drift_alarm(self, spark, folder):
+        assert term(2 / 3, 1 / 2) + term(1 / 3, 1 / 2) > 0.1
+        assert_rows(
+            streams.stream_drift_daily(spark, folder).where("feature IN ('sex', 'pclass')"),
+            [
+                (date(2025, 3, 16), "sex", 1, term(2 / 3, 1) + term(1 / 3, 0), True),
+                (date(2025, 3, 17), "sex", 3, 0.0, False),
+                (date(2025, 3, 16), "pclass", 1, 2 * term(1, 0), True),
+                (date(2025, 3, 17), "pclass", 3, 2 * term(1, 0), True),
+            ],
+        )
+
+
+def test_the_best_run_across_batches(spark, folder_of):
+    runs = (
+        [run("nan f1", 1, 0.8, val_f1=math.nan), run("failed", 1, 0.9, run_status="FAILED"), run("nan", 1, math.nan)],
+        [run("a later job", 3, 0.8, val_f1=0.1), run("b", 2, 0.8, val_f1=0.1), run("c", 2, 0.8, val_f1=0.1)],
+        [
+            run("a later candidate", 2, 0.8, val_f1=0.1, candidate_no=2),
+            run("lower auc", 1, 0.7, val_f1=0.9),
+            run("only", 1, 0.5, val_f1=math.nan, model_name="other"),
+            run("no auc", model_name="unmeasured"),
+        ],
+    )
+    best = streams.stream_best_run(spark, folder_of(training_runs=runs))
+    assert_rows(best, [(MODEL_NAME, 6, "b", None, 0.8, 0.1), ("other", 1, "only", None, 0.5, None)])
+
+
+class TestDeliveryStreams:
+    """Files 1 and 2 tie in time. File 3 is older but comes last, and file 4 has labels."""
+
+    @pytest.fixture
+    def folder(self, folder_of):
+        def delivery(file_id: int, day: int, *people: tuple, header: str = HEADER.replace("Survived", "Other")) -> dict:
+            lines = [header, *(f"{key},1,3,,{sex},,1,0,,8,,C" for key, sex in people)]
+            return {"file_id": file_id, "delivered_at": utc(2025, 1, day), "csv_text": "\n".join(lines)}
+
+        return folder_of(
+            manifest_files=(
+                [delivery(2, 5, (1, "female"), (1, "male"), ("", "male"))],
+                [delivery(1, 5, (1, "female"), (3, "male"), ("x", "male"))],
+                [delivery(3, 4, (3, "female")), delivery(4, 9, (2, "male"), header=HEADER)],
+            ),
+            passengers_test=[{"passenger_id": key} for key in (1, 1, 2, 2, None)],
+            passengers_train=[{"sex": "male"}] * 3 + [{}] * 2,
+            saved_models=[by_sex("logreg_b", 1)],
+        )
+
+    def test_the_newest_unlabeled_line_wins_whenever_it_arrives(self, spark, folder):
+        untouched = [(key, LOW, 0, None) for key in (2, 2, None)]
+        assert_rows(streams.stream_prediction_upsert(spark, folder), [(1, HIGH, 1, 2), (3, HIGH, 1, 1), *untouched])
+
+    def test_each_good_line_gives_one_feature_row(self, spark, folder):
+        rows = streams.stream_preprocess_deliveries(spark, folder)
+        people = [(2, 1, 0), (2, 1, 1), (2, None, 1), (1, 1, 0), (1, 3, 1), (3, 3, 0), (4, 2, 1)]
+        shown = rows.select("file_id", "passenger_id", "sex", "age", "embarked", "family_size")
+        assert_rows(shown, [(*person, 28.0, 1, 2) for person in people])
+
+    def test_stored_statistics_compare_each_day_alone(self, spark, folder):
+        assert_rows(
+            drift.drift_from_stored_statistics(spark, folder).where("feature = 'sex'").drop("feature"),
+            [
+                (date(2025, 1, 4), 5, 1, term(0.6, 0) + term(0.4, 1), True),
+                (date(2025, 1, 5), 5, 5, 0.0, False),
+                (date(2025, 1, 9), 5, 1, term(0.6, 1) + term(0.4, 0), True),
+            ],
+        )
+
+
+def test_drift_by_event_type_with_missing_values_and_empty_sides(spark, tmp_path):
+    start = utc(2024, 1, 16)
+    sides = {
+        "tied": ([1.0, 1.0, 1.0, 2.0], [1.0, 1.5, 2.0, 3.0]),
+        "missing": ([5.0, None], [math.nan, None]),
+        "gone": ([1.0], []),
+        None: ([1.0, math.nan], [1.0, None]),
+    }
+    rows = [
+        (kind, moment, value)
+        for kind, both in sides.items()
+        for moment, values in zip((start - timedelta(microseconds=1), start), both)
+        for value in values
+    ]
+    events = table(spark, "event_type STRING, ts TIMESTAMP, value DOUBLE", [*rows, ("undated", None, 1.0)])
+    events.write.parquet(table_path(str(tmp_path), "events"))
+    assert_rows(
+        drift.drift_by_event_type(spark, str(tmp_path)),
+        [
+            ("tied", 4, 4, term(0.75, 0.25) + term(0.25, 0.5) + term(0, 0.25), 0.5, True),
+            ("missing", 2, 2, term(0.5, 0) + term(0.5, 1), None, True),
+            ("gone", 1, 0, None, None, False),
+            (None, 2, 2, 0.0, 0.0, False),
+        ],
+    )
