@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.llm.frames import broadcast_if_small, bucket, words
+from ballast.llm.decisions import with_decisions
+from ballast.llm.frames import bucket, words
 from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize, materialize_with
 
@@ -129,11 +130,9 @@ def apply_mix(
     docs: DataFrame, mix: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as :func:`mix_sources` decided."""
-    mix, whole = materialize_with(mix.where("copies > 0").select(id_col, "row_hash", "copies"), n=F.count("*"))
-    keyed = docs.select(F.struct("*").alias("row"), id_col, _row_hash(source_col, text_col))
-    same = [F.col(f"doc.{id_col}").eqNullSafe(F.col(f"mix.{id_col}")), F.col("doc.row_hash") == F.col("mix.row_hash")]
-    joined = keyed.alias("doc").join(broadcast_if_small(mix, 3 * whole["n"]).alias("mix"), same)
-    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    copies = mix.select(F.struct(id_col, "row_hash").alias("key"), F.col("copies").alias("decision"))
+    taken = with_decisions(docs, F.struct(id_col, _row_hash(source_col, text_col)), copies).where("decision > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("decision")))).select("row.*")
 
 
 def _row_hash(source_col: str, text_col: str) -> Column:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ballast.llm.arrays import opens_run, ranges, slices_within
 from ballast.llm.components import connected_components
-from ballast.llm.frames import broadcast_if_small, bucket, words
+from ballast.llm.decisions import with_decisions
+from ballast.llm.frames import bucket, words
 from ballast.llm.joins import look_up
 from ballast.sources.workspace import materialize, materialize_with
 
@@ -70,13 +71,9 @@ def drop_near_duplicates(
     """
     groups = _with_first_of_group(fingerprints(docs, shingle_words, id_col, text_col), max_distance, block_size)
     verdicts, whole = materialize_with(
-        groups.select("key", (F.col("key") != F.col("first")).alias("is_copy")),
-        n_keys=F.count("*"),
-        n_copies=F.count_if("is_copy"),
+        groups.select("key", (F.col("key") != F.col("first")).cast("int").alias("decision")), n_keys=F.count("*")
     )
-    copies = broadcast_if_small(verdicts.where("is_copy").select("key"), 2 * whole["n_copies"])
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(*_row_key(id_col, text_col)).alias("key"))
-    kept = keyed.join(copies, "key", "left_anti")
+    kept = with_decisions(docs, F.struct(*_row_key(id_col, text_col)), verdicts).where("decision = 0")
     return (kept if docs.count() == whole["n_keys"] else kept.dropDuplicates(["key"])).select("row.*")
 
 
