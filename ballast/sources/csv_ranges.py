@@ -26,6 +26,9 @@ from ballast.sources import files
 from ballast.sources.line_ranges import RANGE, read_lines
 from ballast.sources.workspace import materialize, materialize_with
 
+# A cluster that grows on demand has few cores when a job is planned, so it is taken to have this many.
+MIN_CORES = 256
+
 _UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 # How far into a file its first line end is looked for, and in how many files at a time.
 _HEAD_BYTES, _OPEN_FILES = 1 << 16, 32
@@ -39,6 +42,15 @@ def can_split(spark: SparkSession, path: str, range_bytes: int) -> bool:
     return files.size_in_bytes(spark, path) > n_bytes and not _splittable_files(spark, path, n_bytes).isEmpty()
 
 
+def is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is more than one core's share of the input, and would keep the others waiting.
+
+    Ranges take several times the work of Spark's own reader, so many files of like size are left to that.
+    """
+    share = files.size_in_bytes(spark, path) // max(MIN_CORES, spark.sparkContext.defaultParallelism)
+    return not _splittable_files(spark, path, share).isEmpty()
+
+
 def read_in_ranges(
     spark: SparkSession, path: str, range_bytes: int, options: Mapping[str, str], infer_types: bool
 ) -> DataFrame:
