@@ -70,10 +70,10 @@ def read_in_ranges(
 
 
 def _splittable_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
-    """The ``path`` of each that is longer than this, and its ``file_path`` as a scan spells it."""
+    """The ``path`` and ``length`` of each that is longer than this, and its ``file_path`` as a scan spells it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     is_cut = (F.col("length") > over_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)
-    return listing.where(is_cut).select("path", "_metadata.file_path")
+    return listing.where(is_cut).select("path", "length", "_metadata.file_path")
 
 
 def _lines(spark: SparkSession, path: str, range_bytes: int, more: Sequence[Column]) -> DataFrame:
@@ -89,13 +89,15 @@ def _lines(spark: SparkSession, path: str, range_bytes: int, more: Sequence[Colu
     large = _splittable_files(spark, path, range_bytes).collect()
     with ThreadPoolExecutor(_OPEN_FILES) as pool:
         with_cr = [file["file_path"] for file in compress(large, pool.map(has_bare_cr, large))]
-    if not with_cr:
-        return read_lines(spark, path, range_bytes, *more)
-    is_cr = F.col("_metadata.file_path").isin(with_cr)
-    by_cr = read_lines(spark, path, range_bytes, *more, line_end="\r", only=is_cr)
-    # In such a file, Spark takes an LF for a line end as well.
-    by_either = by_cr.withColumn("line", F.explode(F.split("line", "\n")))
-    return read_lines(spark, path, range_bytes, *more, only=~is_cr).union(by_either)
+    is_cr = F.col("_metadata.file_path").isin(with_cr) if with_cr else F.lit(False)
+    lines = read_lines(spark, path, range_bytes, *more, only=~is_cr)
+    if with_cr:
+        by_cr = read_lines(spark, path, range_bytes, *more, line_end="\r", only=is_cr)
+        # In such a file, Spark takes an LF for a line end as well.
+        lines = lines.union(by_cr.withColumn("line", F.explode(F.split("line", "\n"))))
+    # Unpacking bzip2 anew in each pass would cost more than storing its lines.
+    n_packed = sum(file["length"] for file in large if file["path"].endswith(".bz2"))
+    return materialize(lines) if 2 * n_packed > sum(file["length"] for file in large) else lines
 
 
 def _records(lines: DataFrame, carried: Sequence[str], path: str) -> DataFrame:
