@@ -1,14 +1,15 @@
-"""Tree ensembles: small ones as SQL, large ones as Arrow functions that walk a batch through each tree.
+"""Tree ensembles: small ones as SQL, large ones as Arrow functions of whole batches.
 
 As SQL, an ensemble of thousands of nodes is more code than the JVM compiles well; as joins, it would
-multiply the rows by the number of trees. Both forms here are narrow, shuffle-free steps, and they add
-the same numbers in the same order.
+multiply the rows by the number of trees. A batch finds its leaves through :mod:`~ballast.functions.leaf_masks`,
+or is walked through each tree if those would be too large. All three forms are narrow, shuffle-free
+steps, and they add the same numbers in the same order.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ballast.functions.leaf_masks import leaf_masks
 from ballast.functions.sql_text import literal
 
 # The functions travel with the job, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The masks of this many rows stay in the processor's cache.
+_ROWS_PER_STEP = 128
+
 
 class Tree(NamedTuple):
     """One tree in breadth-first order: a node's right child directly follows its left child.
@@ -89,6 +94,21 @@ def leaf_values(trees: Sequence[Tree], rows: np.ndarray) -> Iterator[np.ndarray]
         yield tree.value.take(node)
 
 
+def summing(trees: Sequence[Tree], width: int, *, by_round: bool) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a matrix to each row's sum over all trees, or ``by_round`` to its sums after each tree."""
+    masks, wanted = leaf_masks(trees, width), slice(None) if by_round else -1
+
+    def walked(rows: np.ndarray) -> np.ndarray:
+        values = leaf_values(trees, rows)
+        return np.stack(list(values), 1).cumsum(1) if by_round else sum(values)
+
+    def masked(rows: np.ndarray) -> np.ndarray:
+        steps = np.array_split(rows, len(rows) // _ROWS_PER_STEP + 1)
+        return np.concatenate([masks.partial_sums(step, wanted) for step in steps])
+
+    return walked if masks is None else masked
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The non-null vectors as the rows of a matrix."""
     return vectors.flatten().to_numpy().reshape(-1, width)
@@ -96,12 +116,13 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 def ensemble_sum(trees: Sequence[Tree], vector: Column, width: int) -> Column:
     """The sum over all trees for a feature array; a null array costs nothing and gives null."""
+    sums_of = summing(trees, width, by_round=False)
 
     @F.arrow_udf("double")
     def sum_of_trees(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         sums = np.zeros(len(vectors))
-        sums[present] = sum(leaf_values(trees, _matrix(vectors, width)))
+        sums[present] = sums_of(_matrix(vectors, width))
         return pa.array(sums, mask=~present)
 
     return sum_of_trees(vector)
@@ -109,11 +130,12 @@ def ensemble_sum(trees: Sequence[Tree], vector: Column, width: int) -> Column:
 
 def ensemble_partial_sums(trees: Sequence[Tree], vector: Column, width: int) -> Column:
     """An array of the sums over the first tree, the first two trees and so on."""
+    sums_of = summing(trees, width, by_round=True)
 
     @F.arrow_udf("array<double>")
     def partial_sums_of_trees(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        sums = np.stack(list(leaf_values(trees, _matrix(vectors, width))), 1).cumsum(1)
+        sums = sums_of(_matrix(vectors, width))
         offsets = pa.array(np.append(0, present.cumsum()) * len(trees), pa.int32())
         return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=pa.array(~present))
 
