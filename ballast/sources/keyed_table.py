@@ -15,8 +15,10 @@ from ballast.operators.latest import latest_per_key
 from ballast.sources import files, sorted_keys
 from ballast.sources.tables import local_table
 
-# Reading merges all changes since the last snapshot, so they are folded in at this count.
+# Reading merges all changes since the last snapshot, so their folders are made fewer at this count.
 MAX_PENDING_COMMITS = 32
+# Changes are folded into partitions of at most this many times their size.
+MAX_REWRITE_RATIO = 8
 # Consecutive ids stay together in runs of this many, so that recent ones lie in few partitions.
 IDS_PER_RUN = 1 << 16
 
@@ -59,7 +61,8 @@ class KeyedTable:
     rows may repeat a key or lack one; a change replaces all rows of its key.
 
     ``part`` numbers the partitions of a large table by its first key. A new snapshot then holds only
-    the partitions that changed.
+    the partitions that changed. Spread keys change them all, so it waits until the changes are a fair
+    share of those partitions. Until then they are only merged with each other.
     """
 
     def __init__(
@@ -121,7 +124,7 @@ class KeyedTable:
         if committed is None:
             return None
         if len(committed.changes) >= MAX_PENDING_COMMITS:
-            self.compact()
+            self.compact(MAX_REWRITE_RATIO)
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
     def read(self, state: State | None = None) -> DataFrame:
@@ -147,13 +150,20 @@ class KeyedTable:
 
         return self._merge(narrowed(self._snapshot(state, parts)), narrowed(self._changes(state)))
 
-    def compact(self) -> None:
-        """Fold the pending changes into a new snapshot. Those that arrive meanwhile stay pending."""
+    def compact(self, max_ratio: float | None = None) -> None:
+        """Fold the pending changes into a new snapshot. Those that arrive meanwhile stay pending.
+
+        If that would rewrite over ``max_ratio`` times their size, the latest are merged into one folder instead.
+        """
         seen = self.state()
         if not seen.changes:
             return
         changes = self._changes(seen)
         touched = None if self.part is None else changes.agg(F.collect_set(self.part)).first()[0]
+        if max_ratio is not None:
+            sizes = self._sizes(_CHANGES, seen.changes)
+            if sum(self._sizes(_SNAPSHOTS, self._partitions(seen, touched))) > max_ratio * sum(sizes):
+                return self._merge_latest(seen, sizes)
         folder, parts = self._write_snapshot(self._merge(self._snapshot(seen, touched), changes))
 
         def folded(now: State) -> State | None:
@@ -163,6 +173,20 @@ class KeyedTable:
 
         self._commit(folder, folded)
 
+    def _merge_latest(self, seen: State, sizes: Sequence[int]) -> None:
+        """Folders that outweigh all later ones are left alone, so a row is rewritten only as often as they double."""
+        n_kept = next((n for n in range(len(sizes) // 2) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) // 2)
+        winners = self._winners(self._changes(seen._replace(changes=seen.changes[n_kept:])))
+        folder = files.NewFolder(self.spark, f"{self.path}/{_CHANGES}")
+        sorted_keys.write_sorted(winners.repartitionByRange(*self.keys), folder.path, self.keys)
+
+        def merged(now: State) -> State | None:
+            if now.changes[: len(sizes)] != seen.changes:
+                return None
+            return now._replace(changes=[*now.changes[:n_kept], folder.name, *now.changes[len(sizes) :]])
+
+        self._commit(folder, merged)
+
     def _commit(self, folder: files.NewFolder, advance: Callable[[State], State | None]) -> State | None:
         """Commit what ``advance`` makes of the last state. If it gives up, the folder is discarded."""
         while (proposed := advance(self.state())) is not None:
@@ -195,10 +219,16 @@ class KeyedTable:
         return self._read(_CHANGES, state.changes).select(*self.schema.names, order.alias("commit"))
 
     def _snapshot(self, state: State, parts: Sequence[int] | None = None) -> DataFrame | None:
+        folders = self._partitions(state, parts)
+        return self._read(_SNAPSHOTS, folders).select(self.schema.names) if folders else None
+
+    def _partitions(self, state: State, parts: Sequence[int] | None) -> list[str]:
         homes = state.snapshot or {}
         names = homes if self.part is None or parts is None else homes.keys() & {f"part={part}" for part in parts}
-        folders = [f"{homes[name]}/{name}" for name in sorted(names)]
-        return self._read(_SNAPSHOTS, folders).select(self.schema.names) if folders else None
+        return [f"{homes[name]}/{name}" for name in sorted(names)]
+
+    def _sizes(self, kind: str, folders: Sequence[str]) -> list[int]:
+        return [files.size_in_bytes(self.spark, f"{self.path}/{kind}/{folder}") for folder in folders]
 
     def _read(self, kind: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))

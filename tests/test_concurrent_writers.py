@@ -135,6 +135,26 @@ def test_no_upsert_is_lost_to_another_or_to_a_compaction(spark, tmp_path, before
     assert_rows(stored.read(), [(1, "slow"), (2, "during"), (3, "last")])
 
 
+def test_merging_changes_with_each_other_loses_no_upsert_and_keeps_their_order(spark, tmp_path, before_commit):
+    schema = "key INT, value STRING"
+    stored = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"])
+    stored.start_with(table(spark, schema, [(0, "start"), (1, "start")]))
+
+    def put(*rows) -> None:
+        stored.upsert(table(spark, schema, rows).coalesce(1))
+
+    put((1, "z"))
+    put((1, "y"), (2, "y"))
+    before_commit("table", lambda: put((2, "x")))
+    stored.compact(max_ratio=0)
+    assert len(stored.state().changes) == 2
+    assert_rows(stored.read(), [(0, "start"), (1, "y"), (2, "x")])
+    before_commit("table", lambda: (put((1, "w")), stored.compact()))
+    stored.compact(max_ratio=0)
+    assert not stored.state().changes
+    assert_rows(stored.read(), [(0, "start"), (1, "w"), (2, "x")])
+
+
 def test_four_writers_leave_the_registry_that_some_order_of_their_jobs_would(spark, awkward_dir):
     result = concurrent_promotion_job(spark, awkward_dir)
     assert [dtype for _, dtype in result.dtypes] == "string bigint string int double bigint string".split()

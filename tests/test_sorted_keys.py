@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ballast.sources import sorted_keys
+from ballast.sources import keyed_table, sorted_keys
 from ballast.sources.keyed_table import KeyedTable, by_hash
 from tests.support import assert_rows, rows_of, settings_of, table
 
@@ -46,3 +46,29 @@ def test_named_keys_find_the_same_rows_as_a_scan(spark, tmp_path, monkeypatch):
     assert_rows(stored.lookup(wanted), expected)
     monkeypatch.setattr(sorted_keys, "BYTES_PER_KEY", 0)
     assert_rows(stored.lookup(wanted), expected)
+
+
+def test_small_spread_changes_leave_a_large_snapshot_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", 4)
+    stored = KeyedTable(spark, str(tmp_path), "key LONG, value LONG", ["key"], part=by_hash(4))
+    stored.start_with(spread_ids(spark, 0, 100_000))
+    start, expected = stored.state(), dict(rows_of(spread_ids(spark, 0, 100_000)))
+
+    def change(first: int, stop: int, value: int) -> None:
+        rows = spread_ids(spark, first, stop).withColumn("value", F.lit(value)).coalesce(1)
+        expected.update(rows_of(stored.upsert(rows)))
+
+    change(0, 3000, 9)
+    [largest] = stored.state().changes
+    # Later values are smaller, so only the order of writing can make them win.
+    for number in range(6):
+        change(10 * number - 20, 10 * number, -number)
+        assert len(stored.state().changes) < 4
+    assert (stored.state().snapshot, stored.state().changes[0]) == (start.snapshot, largest)
+    assert dict(stored.read().collect()) == expected
+    wanted = spread_ids(spark, -20, 60)
+    assert_rows(stored.lookup(wanted), [(key, expected[key]) for key, _ in wanted.collect()])
+
+    change(20, 30_000, -7)
+    assert not stored.state().changes
+    assert dict(stored.read().collect()) == expected
