@@ -107,7 +107,7 @@ def stream_live_f1(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.saved_models(spark, data_dir).load(SERVED_MODEL),
         folder,
     ).awaitTermination()
-    return outcomes.daily_f1_table(spark, folder).read()
+    return outcomes.read_daily_f1(spark, folder)
 
 
 def stream_best_run(spark: SparkSession, data_dir: str) -> DataFrame:

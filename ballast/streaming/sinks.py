@@ -64,8 +64,14 @@ def apply_batches(
     rows: DataFrame, apply: Callable[[DataFrame], object], output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``apply``, which a restart may call again."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return _start(rows, writer, output_dir, every)
+    return apply_numbered_batches(rows, lambda batch, _: apply(batch), output_dir, every)
+
+
+def apply_numbered_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], object], output_dir: str, every: str | None
+) -> StreamingQuery:
+    """:func:`apply_batches` with each batch's number, which rises, and is the same when a batch is redone."""
+    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(apply), output_dir, every)
 
 
 def _n_batches(spark: SparkSession, output_dir: str) -> int:

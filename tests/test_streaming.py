@@ -140,7 +140,7 @@ def test_live_f1(spark, arrivals, model):
     arrivals.run(
         lambda reports: outcomes.track_f1(requests, reports, model, arrivals.output_dir), "request_outcomes"
     )
-    arrivals.check(outcomes.daily_f1_table(spark, arrivals.output_dir).read(), "stream_live_f1")
+    arrivals.check(outcomes.read_daily_f1(spark, arrivals.output_dir), "stream_live_f1")
 
 
 def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
