@@ -105,18 +105,27 @@ class KeyedTable:
 
         self._commit(folder, started)
 
-    def upsert(self, changes: DataFrame, *, if_still: State | None = None) -> DataFrame | None:
+    def upsert(self, changes: DataFrame, *, if_still: State | None = None, per: str | None = None) -> DataFrame | None:
         """Apply rows with non-null keys, all of them or none, and return them as written.
 
         Changes that were worked out from a :meth:`state` pass it as ``if_still``. If another writer
-        has committed since, they are not applied, and the result is ``None``.
+        has committed since, they are not applied, and the result is ``None``. If they were worked out
+        ``per`` value of a column, writers of other values do not count.
         """
         folder = files.NewFolder(self.spark, f"{self.path}/{_CHANGES}")
         sorted_keys.write_sorted(self._typed(changes), folder.path, self.keys)
         n_bytes = files.size_in_bytes(self.spark, folder.path)
+        written = self.spark.read.schema(self.schema).parquet(folder.path)
+
+        def is_overtaken(now: State) -> bool:
+            since = now.changes[len(if_still.changes) :]
+            # Each upsert adds one folder. After any other commit, the folders no longer tell what has changed.
+            if per is None or len(since) != now.number - if_still.number:
+                return True
+            return not self._read(_CHANGES, since).join(written, per, "left_semi").isEmpty()
 
         def with_changes(now: State) -> State | None:
-            if if_still is not None and now.number != if_still.number:
+            if if_still is not None and now.number != if_still.number and is_overtaken(now):
                 return None
             return now._replace(changes=[*now.changes, folder.name], n_bytes=now.n_bytes + n_bytes)
 
@@ -125,7 +134,7 @@ class KeyedTable:
             return None
         if len(committed.changes) >= MAX_PENDING_COMMITS:
             self.compact(MAX_REWRITE_RATIO)
-        return self.spark.read.schema(self.schema).parquet(folder.path)
+        return written
 
     def read(self, state: State | None = None) -> DataFrame:
         """The rows of a state, by default the current ones; none if nothing was ever written."""

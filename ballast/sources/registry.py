@@ -84,8 +84,8 @@ class RegistryFolder:
     """A registry that any number of jobs write to at once. It is empty until they do.
 
     A job works out its change from the registry as it stands, and commits it only if nobody else has
-    committed meanwhile. Otherwise it works it out again. Each such repeat means that another job has
-    got through, and a job that stops has nothing to release.
+    changed one of its model names meanwhile. Otherwise it works it out again. Each such repeat means that
+    another job has got through, and a job that stops has nothing to release.
     """
 
     def __init__(self, spark: SparkSession, path: str, models: ModelStore | None = None) -> None:
@@ -158,5 +158,5 @@ class RegistryFolder:
             else:
                 decisions = materialize(promotion.gate_in_turn(new, versions, runs, order_by))
             changes = promotion.registry_changes(decisions, versions)
-            if self.versions.upsert(changes, if_still=seen) is not None:
+            if self.versions.upsert(changes, if_still=seen, per="model_name") is not None:
                 return Registration(decisions, changes)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from threading import Barrier
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -89,6 +90,30 @@ def test_a_job_that_loses_the_race_decides_again_against_the_winner(spark, tmp_p
     assert len(list(tmp_path.glob("versions/changes/*"))) == 2
 
 
+@pytest.mark.parametrize(("rivals", "compacts", "n_gates"), [("b", False, 1), ("ba", False, 2), ("ab", True, 2)])
+def test_only_a_writer_of_the_same_name_makes_a_job_decide_again(
+    spark, tmp_path, before_commit, monkeypatch, rivals, compacts, n_gates
+):
+    registry, gate = RegistryFolder(spark, str(tmp_path)), Mock(wraps=promotion.gate)
+    monkeypatch.setattr(promotion, "gate", gate)
+
+    def register(name: str, job_id: int, auc: float):
+        recorded = registry.runs.upsert(jobs(spark, {job_id: auc}).replace("name", name))
+        return registry.register(recorded.select("model_name", "run_id", "val_auc")).decisions.first()
+
+    def interfere() -> None:
+        for job_id, name in enumerate(rivals, 2):
+            register(name, job_id, 0.9)
+        if compacts:
+            registry.versions.compact()
+
+    before_commit("versions", interfere)
+    decision = register("a", 1, 0.8)
+    assert (decision.version_no, decision.stage) == ((2, "Staging") if "a" in rivals else (1, "Production"))
+    assert gate.call_count == len(rivals) + n_gates
+    assert_rows(registry.versions.read().where("stage = 'Production'").select("model_name"), [("a",), ("b",)])
+
+
 def test_a_stopped_writer_blocks_nobody_and_its_reruns_register_once(spark, tmp_path, before_commit):
     registry, own = RegistryFolder(spark, str(tmp_path)), jobs(spark, {5: 0.9, 1: 0.6, 3: 0.8, 7: 0.9})
     before_commit("versions", stop)
