@@ -9,7 +9,9 @@ No words are needed, so code, logs and scripts without spaces are treated like p
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from ballast.llm.frames import with_computed
 
 SIGNATURE_SIZE = 128
 
+# If less of a text is shared with the next, that part is parsed again instead of taking back all the rest.
+_MIN_SHARED = 0.25
+
 
 def fingerprint_texts(
     docs: DataFrame, columns: Mapping[str, str] | None = None, *, size: int = SIGNATURE_SIZE
@@ -30,12 +35,13 @@ def fingerprint_texts(
     """Add fingerprints: the ``size`` smallest 31-bit hashes of a text's phrases, in ascending order.
 
     ``columns`` maps each new column to the text column that it stands for, by default
-    ``fingerprint`` to ``text``. Nothing is shuffled, and a text that a batch holds several times,
-    in any of the columns, is parsed once.
+    ``fingerprint`` to ``text``. Nothing is shuffled. A text that a batch holds several times, in any
+    of the columns, is parsed once, and so is the beginning that revisions of a text have in common.
 
-    Every text is parsed whole, however long, and equal texts and repeated rows get equal
-    fingerprints. A text of fewer phrases keeps them all; a null or empty one has none. Input columns
-    of the new names are replaced, others pass through, and an empty table gives no rows.
+    Every text counts whole, however long, and equal texts and repeated rows get equal fingerprints.
+    A text of fewer phrases keeps them all; a null or empty one has none. Bytes that are no UTF-8 count
+    as U+FFFD. Input columns of the new names are replaced, others pass through, and an empty table
+    gives no rows.
     """
     if size < 1:
         raise ValueError("a fingerprint must hold at least one hash")
@@ -43,7 +49,8 @@ def fingerprint_texts(
 
     def fingerprint(*texts: pa.Array) -> list[pa.Array]:
         distinct, n_rows = pa.concat_arrays(texts).dictionary_encode(), len(texts[0])
-        smallest = [signature(text.as_py(), size) for text in distinct.dictionary]
+        encoded = distinct.dictionary.cast(pa.large_binary())
+        smallest = signatures([text.as_py().decode(errors="replace") for text in encoded], size)
         lists = pa.ListArray.from_arrays(offsets_of([len(hashes) for hashes in smallest]), np.concatenate(smallest))
         return [lists.take(distinct.indices[at : at + n_rows]) for at in range(0, len(distinct), n_rows)]
 
@@ -69,19 +76,38 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda value: F.lpad(F.hex(value), 8, "0")), ""))
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary of a text. What is left over at its end is a phrase that is there already."""
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
+def signatures(texts: Sequence[str], size: int) -> list[np.ndarray]:
+    """The fingerprint of each text. They are parsed in sorted order, so those that begin alike follow each other."""
+    order, found = sorted(range(len(texts)), key=texts.__getitem__), [None] * len(texts)
+    hashes = np.zeros(0, np.int32)
+    for at, (dictionary, n_kept) in zip(order, dictionaries(map(texts.__getitem__, order))):
+        added = map(xxhash.xxh3_64_intdigest, map(str.encode, islice(dictionary, n_kept, None)))
+        hashes = np.concatenate([hashes[:n_kept], (np.fromiter(added, np.uint64) >> 33).astype(np.int32)])
+        ordered = np.sort(hashes)
+        found[at] = ordered[opens_run(ordered)][:size].copy()
+    return found
+
 
+def dictionaries(texts: Iterable[str]) -> Iterator[tuple[Collection[str], int]]:
+    """Each text's LZ78 phrases in order, and how many of them were taken over from the text before it.
 
-def signature(text: str, size: int) -> np.ndarray:
-    """The fingerprint of one text."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, phrases(text))), np.uint64)
-    ordered = np.sort((hashes >> 33).astype(np.int32))
-    return ordered[opens_run(ordered)][:size].copy()
+    A parse never looks ahead, so a text has the same phrases as its predecessor for as long as the two
+    agree, and only its rest is parsed. What is left over at its end is a phrase that is there already.
+    The phrases are valid until the next ones are asked for.
+    """
+    dictionary, covered = {}, ""
+    for text in texts:
+        start = len(covered)
+        if not text.startswith(covered[: int(_MIN_SHARED * start)]):
+            dictionary, start = {}, 0
+        n_shared = bisect_left(range(start), True, key=lambda last: not text.startswith(covered[: last + 1]))
+        while start > n_shared:
+            start -= len(dictionary.popitem()[0])
+        n_kept, phrase = len(dictionary), ""
+        for character in text[start:]:
+            phrase += character
+            if phrase not in dictionary:
+                dictionary[phrase] = None
+                phrase = ""
+        covered = text.removesuffix(phrase)
+        yield dictionary.keys(), n_kept

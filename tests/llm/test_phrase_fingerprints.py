@@ -7,12 +7,17 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ballast.llm.phrase_fingerprints import as_hex, fingerprint_texts, likeness, phrases
+from ballast.llm.phrase_fingerprints import as_hex, dictionaries, fingerprint_texts, likeness, signatures
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, table
 
 
+def phrases(text: str) -> set[str]:
+    return set(next(dictionaries([text]))[0])
+
+
 def sliced_phrases(text: str) -> set[str]:
     found, start = set(), 0
     for stop in range(1, len(text) + 1):
@@ -49,6 +54,26 @@ def test_each_phrase_extends_another_and_together_they_cover_the_text(text):
     assert text[sum(map(len, found)) :] in {"", *found}
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.text("ab😀", max_size=80), st.lists(st.tuples(st.integers(0, 80), st.text("ab😀", max_size=20)), max_size=8))
+def test_revisions_get_the_fingerprints_that_each_has_alone(text, edits):
+    revisions = [text, *(text[:kept] + ending for kept, ending in edits)]
+    assert [found.tolist() for found in signatures(revisions, 99)] == [smallest_hashes(each, 99) for each in revisions]
+
+
+def test_only_the_changed_end_of_a_revision_is_parsed():
+    text = prose(0, 2000)
+    common = text[: len(text) * 3 // 4]
+    n_kept = [n for _, n in dictionaries([text, f"{common}#{prose(1, 500)}", f"{common[:9]}#", ""])]
+    assert n_kept == [0, len(sliced_phrases(common)), 0, 0]
+
+
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # Text that is corrupted on purpose.
+    rows = table(spark, "raw BINARY", [(b"caf\xe9 noir",)]).select(F.col("raw").cast("string").alias("text"))
+    assert fingerprint_texts(rows).first().fingerprint == smallest_hashes("caf\ufffd noir", 128)
+
+
 def test_fingerprints_are_the_smallest_hashes_of_the_whole_text(spark):
     texts = [*ODD_TEXTS, prose(0, 60_000), prose(1, 200), prose(1, 200)]
     docs = documents(spark, [*enumerate(texts), (None, "no id"), (0, None)]).withColumnRenamed("size", "fingerprint")
