@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Mapping
 
@@ -53,9 +52,8 @@ def read_csv(
     Spark cannot split a file with line breaks inside values. Unless ``multiline`` says whether there
     are any, a parallel scan looks for a line that leaves a quote open. If there is one and a file is
     large, it is parsed in ranges of up to ``range_bytes`` (:mod:`ballast.sources.csv_ranges`), with the
-    same result. Only a file that is compressed by other means than bzip2 is then left to one task. If
-    no other is large, its rows are dealt out afterwards. Files that are enough to keep every core busy
-    are read whole, unless ``range_bytes`` is given.
+    same result, even if it is compressed. Files that are enough to keep every core busy are read whole,
+    unless ``range_bytes`` is given.
     """
     if multiline is None:
         multiline = not spark.read.text(path).where(leaves_a_quote_open_sql("value")).isEmpty()
@@ -74,9 +72,6 @@ def read_csv(
         rows = csv_ranges.read_in_ranges(spark, path, size, options, infer_types=types is None)
     else:
         rows = spark.read.options(**options).csv(path, header=True, inferSchema=types is None, enforceSchema=False)
-        if multiline and not has_large_file:
-            n_tasks = math.ceil(files.size_in_bytes(spark, path) / BYTES_PER_TASK)
-            rows = rows.repartition(n_tasks) if n_tasks > 2 * len(rows.inputFiles()) else rows
     if types is None:
         return rows
     rows = respell(rows, types)

@@ -6,15 +6,16 @@ summaries, a few bytes each, then tells every range its true start. Records are
 parsed where they lie; only the one that crosses the end of a range is shuffled.
 
 Each file may end its lines with LF, CRLF or a bare CR, and may be packed with bzip2, whose blocks are
-unpacked independently. Other compression can only be read from the start, and makes a file one range.
+unpacked independently. Other compression, such as gzip, can only be undone from the start. One task does
+no more than that, and deals out the lines as ranges for the others to parse.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,13 +24,16 @@ from pyspark.sql.types import StructType
 from ballast.functions import csv_quotes
 from ballast.functions.sql_text import quoted
 from ballast.sources import files
-from ballast.sources.line_ranges import RANGE, read_lines
+from ballast.sources.line_ranges import RANGE, deal_lines, read_lines
+from ballast.sources.tables import local_table
 from ballast.sources.workspace import materialize, materialize_with
 
 # A cluster that grows on demand has few cores when a job is planned, so it is taken to have this many.
 MIN_CORES = 256
 
-_UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_UNSPLITTABLE = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+# Such a file is taken to unpack to the first multiple of its size. Its last range takes all beyond the second.
+_USUAL_PACKING, _MAX_PACKING = 3, 24
 # How far into a file its first line end is looked for, and in how many files at a time.
 _HEAD_BYTES, _OPEN_FILES = 1 << 16, 32
 # from_csv takes this noncharacter for the end of a record.
@@ -39,7 +43,7 @@ _RECORD_END = "\uffff"
 def can_split(spark: SparkSession, path: str, range_bytes: int) -> bool:
     """Whether some file can be cut into over two ranges."""
     n_bytes = 2 * range_bytes
-    return files.size_in_bytes(spark, path) > n_bytes and not _splittable_files(spark, path, n_bytes).isEmpty()
+    return files.size_in_bytes(spark, path) > n_bytes and not _large_files(spark, path, n_bytes).isEmpty()
 
 
 def is_worth_splitting(spark: SparkSession, path: str) -> bool:
@@ -48,7 +52,7 @@ def is_worth_splitting(spark: SparkSession, path: str) -> bool:
     Ranges take several times the work of Spark's own reader, so many files of like size are left to that.
     """
     share = files.size_in_bytes(spark, path) // max(MIN_CORES, spark.sparkContext.defaultParallelism)
-    return not _splittable_files(spark, path, share).isEmpty()
+    return not _large_files(spark, path, share).isEmpty()
 
 
 def read_in_ranges(
@@ -69,11 +73,10 @@ def read_in_ranges(
     return _parsed(records, names, dtypes or ["string"] * len(names), options, list(carried)).toDF(*names, *folders)
 
 
-def _splittable_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
+def _large_files(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
     """The ``path`` and ``length`` of each that is longer than this, and its ``file_path`` as a scan spells it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    is_cut = (F.col("length") > over_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)
-    return listing.where(is_cut).select("path", "length", "_metadata.file_path")
+    return listing.where(F.col("length") > over_bytes).select("path", "length", "_metadata.file_path")
 
 
 def _lines(spark: SparkSession, path: str, range_bytes: int, more: Sequence[Column]) -> DataFrame:
@@ -83,23 +86,38 @@ def _lines(spark: SparkSession, path: str, range_bytes: int, more: Sequence[Colu
     is bounded. A file of one range shows its line end to the task that reads it.
     """
 
-    def has_bare_cr(file: Row) -> bool:
-        return csv_quotes.has_bare_cr(files.first_bytes(spark, file["path"], _HEAD_BYTES))
-
-    large = _splittable_files(spark, path, range_bytes).collect()
+    def layout_of(file: Row) -> dict:
+        head = files.first_bytes(spark, file["path"], _HEAD_BYTES)
+        line_end = "\r" if csv_quotes.has_bare_cr(head) else "\n"
+        lines_per_byte = (head.count(line_end.encode()) + 1) / (len(head) + 1)
+        return {
+            "file_path": file["file_path"],
+            "kind": (line_end, file["path"].endswith(_UNSPLITTABLE)),
+            "lines_per_range": math.ceil(_USUAL_PACKING * range_bytes * lines_per_byte),
+            "n_ranges": math.ceil(_MAX_PACKING / _USUAL_PACKING * file["length"] / range_bytes),
+        }
+
+    large = _large_files(spark, path, range_bytes).collect()
     with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        with_cr = [file["file_path"] for file in compress(large, pool.map(has_bare_cr, large))]
-    is_cr = F.col("_metadata.file_path").isin(with_cr) if with_cr else F.lit(False)
-    lines = read_lines(spark, path, range_bytes, *more, only=~is_cr)
-    if with_cr:
-        by_cr = read_lines(spark, path, range_bytes, *more, line_end="\r", only=is_cr)
-        # In such a file, Spark takes an LF for a line end as well.
-        lines = lines.union(by_cr.withColumn("line", F.explode(F.split("line", "\n"))))
+        unusual = [layout for layout in pool.map(layout_of, large) if layout["kind"] != ("\n", False)]
+    lines = read_lines(spark, path, range_bytes, *more, only=~_is_among(unusual))
+    for line_end, is_dealt in sorted({layout["kind"] for layout in unusual}):
+        own = [layout for layout in unusual if layout["kind"] == (line_end, is_dealt)]
+        found = read_lines(spark, path, range_bytes, *more, line_end=line_end, only=_is_among(own))
+        if is_dealt:
+            layouts = local_table(spark, own, "file_path STRING, lines_per_range LONG, n_ranges LONG")
+            found = deal_lines(found, layouts, math.ceil(sum(file["length"] for file in large) / range_bytes))
+        # In a file with bare CRs, Spark takes an LF for a line end as well.
+        lines = lines.union(found.withColumn("line", F.explode(F.split("line", "\n"))) if line_end == "\r" else found)
     # Unpacking bzip2 anew in each pass would cost more than storing its lines.
     n_packed = sum(file["length"] for file in large if file["path"].endswith(".bz2"))
     return materialize(lines) if 2 * n_packed > sum(file["length"] for file in large) else lines
 
 
+def _is_among(layouts: Sequence[Mapping]) -> Column:
+    return F.col("_metadata.file_path").isin([each["file_path"] for each in layouts]) if layouts else F.lit(False)
+
+
 def _records(lines: DataFrame, carried: Sequence[str], path: str) -> DataFrame:
     """``text``, ``is_header`` and the carried columns of every record."""
     starts, whole = materialize_with(

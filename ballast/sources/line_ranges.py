@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ballast.sources import files
 from ballast.sources.tables import MIN_SPLIT_BYTES, local_table
+from ballast.sources.workspace import materialize
 
 RANGE = ["file_id", "range_start"]
 # More data makes longer ranges, so files are never cut in more places than this.
@@ -49,6 +50,21 @@ def read_lines(
     return local_table(spark, [], lines.schema).union(lines)
 
 
+def deal_lines(lines: DataFrame, layouts: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut files that were each read by a task of their own into ranges of lines, and store those across tasks.
+
+    ``layouts`` gives each ``file_path`` its ``lines_per_range`` and at most ``n_ranges``, of which the last
+    takes all the rest. It has fewer rows than there are cuts. ``range_start`` becomes a range's number.
+    """
+    # The lower 33 bits count a task's rows.
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id() % (1 << 33))
+    by_id = F.broadcast(layouts.select(F.xxhash64("file_path").alias("file_id"), "lines_per_range", "n_ranges"))
+    range_no = F.expr("least(line_no DIV lines_per_range, n_ranges - 1)")
+    cut = numbered.join(by_id, "file_id").withColumn("range_start", range_no).select(*lines.columns, "line_no")
+    task = (F.pmod("file_id", F.lit(n_tasks)) + F.col("range_start")).cast("int")
+    return materialize(cut.repartitionById(n_tasks, task).sortWithinPartitions(*RANGE, "line_no").drop("line_no"))
+
+
 def placed_lines(text: DataFrame, *more: Column) -> DataFrame:
     """From a text scan or stream: ``file_id`` (the hash of the path), ``range_start`` and ``line``."""
     return text.select(
