@@ -22,7 +22,6 @@ DEFAULT_THRESHOLD = 0.5
 # Per class. The estimated AUC is then within 1/600 + 1/10,000 of the exact one.
 _SKETCH_POINTS = 600
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0)}
-CONFUSION_COUNTS = ("n_rows", *_CELLS)
 
 
 def confusion_metrics(
@@ -46,13 +45,13 @@ def confusion_metrics(
 def confusion_changes(
     rows: DataFrame, by: Sequence[str], label: str, replaced: str, prediction: str = "prediction"
 ) -> DataFrame:
-    """What the ``CONFUSION_COUNTS`` gain or lose when each row's ``replaced`` label, if any, becomes its ``label``."""
+    """What ``n_labeled``, ``tp``, ``fp`` and ``fn`` gain or lose as each ``replaced`` label, or null, gives way."""
 
     def count(column: str, actual: int, predicted: int) -> Column:
         return F.count_if((F.col(column) == actual) & (F.col(prediction) == predicted))
 
     cells = ((count(label, *cell) - count(replaced, *cell)).alias(name) for name, cell in _CELLS.items())
-    return rows.groupBy(*by).agg((F.count(label) - F.count(replaced)).alias("n_rows"), *cells)
+    return rows.groupBy(*by).agg((F.count(label) - F.count(replaced)).alias("n_labeled"), *cells)
 
 
 def roc_auc(

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ballast import passengers
 from ballast.functions.numeric import f1_score
 from ballast.functions.periods import utc_day
-from ballast.operators.metrics import CONFUSION_COUNTS, confusion_changes
+from ballast.operators.metrics import confusion_changes
 from ballast.operators.models import Model
 from ballast.operators.requests import drop_copies, latest_outcomes, usable_outcomes, validate_requests
 from ballast.sources.keyed_table import KeyedTable, by_hash
 from ballast.sources.workspace import materialize
-from ballast.streaming.sinks import apply_batches, apply_numbered_batches
+from ballast.streaming.sinks import apply_batches
 
 REPORTING_WINDOW = timedelta(days=7)
 
@@ -24,8 +24,7 @@ _LABEL = passengers.LABEL
 _PREDICTIONS = "request_id BIGINT, received_at TIMESTAMP, prediction INT"
 _REPORTS = f"request_id BIGINT, reported_at TIMESTAMP, {_LABEL} INT"
 _REPORT_KEY = ("request_id", "reported_at", _LABEL)
-_ANSWERS = f"{_PREDICTIONS}, reported_at TIMESTAMP, {_LABEL} INT, replaced INT, batch BIGINT"
-_DAY = ("request_day",)
+_ANSWERS = f"{_PREDICTIONS}, reported_at TIMESTAMP, {_LABEL} INT, replaced INT, counted_in BIGINT"
 
 
 def pair_with_outcomes(
@@ -71,6 +70,12 @@ def read_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
     return _pair_table(spark, output_dir).read()
 
 
+def daily_f1_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`track_f1` keeps."""
+    schema = "request_day DATE, n_labeled BIGINT, tp BIGINT, fp BIGINT, fn BIGINT, f1 DOUBLE"
+    return KeyedTable(spark, f"{output_dir}/daily_f1", schema, ["request_day"])
+
+
 def track_f1(
     requests: DataFrame, outcomes: DataFrame, model: Model, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -81,55 +86,43 @@ def track_f1(
     a correction withdraws the earlier label, and an older report that arrives late changes nothing.
     No day is ever counted again, so a batch costs the same however many labels its days hold.
 
-    Both tables note the batch that last changed a row, and a request also the label that this batch
-    replaced. So a batch that is redone after a stop, between the two writes or after them, counts once.
+    A request also notes the label that it ``replaced``, and the commit of the daily table that is to count
+    the change. So a batch that is redone after a stop, between the two writes or after them, counts once.
     """
     spark = outcomes.sparkSession
     answered = KeyedTable(spark, f"{output_dir}/answers", _ANSWERS, ["request_id"], part=by_hash())
-    if answered.state().snapshot is None:
-        answered.start_with(drop_copies(_predictions(requests, model), ["request_id"]))
-    else:
+    daily = daily_f1_table(spark, output_dir)
+    if answered.state().snapshot is not None:
         added = _predictions(requests.join(answered.read(), "request_id", "left_anti"), model)
         answered.upsert(added.to(answered.schema))
-    daily = _daily_table(spark, output_dir)
-    last_counted = daily.read().agg(F.max("batch")).first()[0] if daily.state().number else None
-
-    def apply(batch: DataFrame, number: int) -> None:
-        if number == last_counted:
-            return
-        reports = materialize(latest_outcomes(batch, _LABEL))
-        written = answered.upsert(_relabeled(answered.lookup(reports), reports, number))
-        changes = confusion_changes(written.withColumn("request_day", utc_day("received_at")), _DAY, _LABEL, "replaced")
-        sums = (F.sum(name).alias(name) for name in CONFUSION_COUNTS)
-        both = daily.read().unionByName(changes.withColumn("batch", F.lit(number)))
-        daily.upsert(both.groupBy(*_DAY).agg(*sums, F.max("batch").alias("batch")).where(F.col("batch") == number))
-
-    return apply_numbered_batches(outcomes, apply, output_dir, every)
+    elif daily.state().number:
+        raise ValueError(f"{output_dir} holds daily counts, but not the labels that corrections would withdraw")
+    else:
+        answered.start_with(drop_copies(_predictions(requests, model), ["request_id"]))
 
+    def apply(batch: DataFrame) -> None:
+        reports, counted = materialize(latest_outcomes(batch, _LABEL)), daily.state()
+        written = answered.upsert(_relabeled(answered.lookup(reports), reports, counted.number + 1))
+        dated = written.withColumn("request_day", utc_day("received_at"))
+        changes = confusion_changes(dated, ["request_day"], _LABEL, "replaced")
+        days = daily.read(counted).drop("f1").unionByName(changes).groupBy("request_day")
+        sums = days.agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
+        daily.upsert(sums.withColumn("f1", f1_score(F.col("tp"), F.col("fp"), F.col("fn"))))
 
-def read_daily_f1(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per day, what :func:`track_f1` has counted so far."""
-    tp, fp, fn = map(F.col, CONFUSION_COUNTS[1:])
-    counts = _daily_table(spark, output_dir).read()
-    return counts.select(*_DAY, F.col("n_rows").alias("n_labeled"), tp, fp, fn, f1_score(tp, fp, fn).alias("f1"))
+    return apply_batches(outcomes, apply, output_dir, every)
 
 
-def _relabeled(answers: DataFrame, reports: DataFrame, number: int) -> DataFrame:
+def _relabeled(answers: DataFrame, reports: DataFrame, commit: int) -> DataFrame:
     """The answers whose report in this batch is their latest, also if an earlier attempt has stored it."""
     report = F.struct("reported_at", _LABEL)
     met = answers.join(reports.select("request_id", report.alias("report")), "request_id")
     return met.where(F.col("report") >= report).select(
         *("request_id", "received_at", "prediction", "report.*"),
-        F.when(F.col("batch") == number, F.col("replaced")).otherwise(F.col(_LABEL)).alias("replaced"),
-        F.lit(number).alias("batch"),
+        F.when(F.col("counted_in") == commit, F.col("replaced")).otherwise(F.col(_LABEL)).alias("replaced"),
+        F.lit(commit).alias("counted_in"),
     )
 
 
-def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    schema = ", ".join(["request_day DATE", *(f"{name} BIGINT" for name in (*CONFUSION_COUNTS, "batch"))])
-    return KeyedTable(spark, f"{output_dir}/daily_counts", schema, _DAY)
-
-
 def _pair_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = f"{_REPORTS}, received_at TIMESTAMP, prediction INT, correct BOOLEAN"
     return KeyedTable(spark, f"{output_dir}/pairs", schema, _REPORT_KEY, part=by_hash())

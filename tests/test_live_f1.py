@@ -12,7 +12,7 @@ from ballast.passengers import FEATURES
 from ballast.sources.keyed_table import KeyedTable
 from ballast.sources.tables import SCHEMAS
 from ballast.streaming.inbox import watch
-from ballast.streaming.outcomes import read_daily_f1, track_f1
+from ballast.streaming.outcomes import daily_f1_table, track_f1
 from tests.support import Stop, assert_rows, table, utc
 
 # Predicts 1 exactly where the encoded sex is 0.
@@ -29,18 +29,17 @@ def deliver(spark, tmp_path):
 
     def run(reports, known=tuple(REQUESTS)):
         inbox, output_dir = str(tmp_path / "inbox"), str(tmp_path / "output")
-        if reports:
-            rows = [(request, label, utc(2025, 3, day)) for request, label, day in reports]
-            table(spark, SCHEMAS["request_outcomes"], rows).coalesce(1).write.parquet(inbox, "append")
+        rows = [(request, label, utc(2025, 3, day)) for request, label, day in reports]
+        table(spark, SCHEMAS["request_outcomes"], rows).coalesce(1).write.parquet(inbox, "append")
         logged = [(n, REQUESTS[n][0], 1, json.dumps(BODY | {"Sex": 1 - REQUESTS[n][1]})) for n in known]
         requests = table(spark, SCHEMAS["score_requests"], logged).coalesce(1)
         track_f1(requests, watch(spark, inbox, "request_outcomes"), MODEL, output_dir).awaitTermination()
-        return read_daily_f1(spark, output_dir)
+        return daily_f1_table(spark, output_dir).read()
 
     return run
 
 
-@pytest.mark.parametrize("stop_after", ["answers", "daily_counts"])
+@pytest.mark.parametrize("stop_after", ["answers", "daily_f1"])
 def test_a_batch_of_corrections_that_is_redone_counts_once(deliver, stop_after):
     upsert, second_day = KeyedTable.upsert, (SECOND.date(), 1, 1, 0, 0, 1.0)
 
@@ -60,3 +59,10 @@ def test_a_batch_of_corrections_that_is_redone_counts_once(deliver, stop_after):
 
     # The restart knows that request. A copy of an earlier report comes too.
     assert_rows(deliver([(5, 1, 12), (1, 0, 11)]), [(FIRST.date(), 4, 2, 1, 1, 2 / 3), second_day])
+
+
+def test_counts_without_their_labels_are_not_added_to(spark, tmp_path, deliver):
+    daily = daily_f1_table(spark, str(tmp_path / "output"))
+    daily.upsert(table(spark, daily.schema.toDDL(), [(FIRST.date(), 1, 1, 0, 0, 1.0)]))
+    with pytest.raises(ValueError, match="not the labels"):
+        deliver([(1, 0, 11)])
