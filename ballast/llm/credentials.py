@@ -96,13 +96,14 @@ class _Part(NamedTuple):
     start: int
     end: int
     pattern: _Pattern
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, *, reach: int = 256, text_col: str = "text") -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each secret, in code points, end excluded.
 
-    The kinds ``assign`` (the value given to a password, secret, token or API key), ``access`` (an
-    access key id) and ``hex`` (24 or more hex digits) are always reported. ``identifier``, ``secret``
+    The kinds ``assign`` (a password, secret, token or API key, from that name to the end of its value),
+    ``access`` (an access key id) and ``hex`` (24 or more hex digits) are always reported. ``identifier``, ``secret``
     and ``endpoint`` need a complementary part at most ``reach`` code points away in their scope.
     Spans are ordered by start, then by kind as listed here. Each row is scanned alone and whole, and a
     part may be of any length. A null or empty text has no spans, repeated rows have the same, and an
@@ -128,15 +129,15 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with each stretch that :func:`scan_secrets` reports replaced by the placeholder.
 
-    A row that changes gets its new number of code points in ``length_col``. Rows without a secret,
-    null texts included, and all other columns are unchanged.
+    Of an assignment only the value is replaced. A row that changes gets its new number of code points
+    in ``length_col``. Rows without a secret, null texts included, and all other columns are unchanged.
     """
 
     def redact(texts: pa.Array) -> list[list]:
         changed = [None] * len(texts)
         for row in _triggered(texts):
             text = texts[row].as_py()
-            if spans := find_secrets(text, reach):
+            if spans := find_secrets(text, reach, values_only=True):
                 changed[row] = _replaced(text, spans, placeholder)
         return [changed]
 
@@ -149,10 +150,10 @@ def redact_secrets(
     return redacted.select(after.alias("row")).select("row.*")
 
 
-def find_secrets(text: str, reach: int) -> list[tuple[str, int, int]]:
-    """The spans of one text."""
+def find_secrets(text: str, reach: int, *, values_only: bool = False) -> list[tuple[str, int, int]]:
+    """The spans of one text. That of an assignment begins at its name, or with ``values_only`` at its value."""
     parts = [
-        _Part(*match.span(1), pattern)
+        _Part(*match.span(1), pattern, match.start())
         for pattern in _PATTERNS
         for match in re.finditer(pattern.regex, text, re.ASCII)
         if len(match[1]) >= pattern.min_length
@@ -176,6 +177,8 @@ def find_secrets(text: str, reach: int) -> list[tuple[str, int, int]]:
 
     secrets = linked([part for part in weak if part.pattern.role == SECRET], parts)
     others = linked([part for part in weak if part.pattern.role != SECRET], certain + secrets)
+    if not values_only:
+        certain = [part._replace(start=part.match_start) for part in certain]
     spans = {(part.start, KINDS.index(part.pattern.kind), part.end) for part in certain + secrets + others}
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 

@@ -18,7 +18,7 @@ def plain_scan(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assign, re.I | re.A, 2, 6), (r"AKIA[A-Z0-9]+", 0, 0, 20), (r"[0-9a-f]+", 0, 0, 24)]
     spans = [
-        (*match.span(group), rank)
+        (*match.span(), rank)
         for rank, (pattern, flags, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text, flags)
         if len(match[group]) >= least
@@ -51,7 +51,7 @@ def test_certain_spans_equal_a_plain_scan(spark):
         ("user = alice\npwd = hunter2", ["identifier alice", "secret hunter2"]),
         ("pwd: hunter2; Server=db.example", ["secret hunter2", "endpoint db.example"]),
         (f"{ACCESS} {RANDOM_WORD}", [f"access {ACCESS}", f"secret {RANDOM_WORD}"]),
-        ("login: alice password: hunter2", ["identifier alice", "assign hunter2"]),
+        ("login: alice password: hunter2", ["identifier alice", "assign password: hunter2"]),
         ("postgres://bob:pw@db.example/x", ["identifier bob", "secret pw", "endpoint db.example/x"]),
         (f"commit {HEX} at https://code.example/x", [f"hex {HEX}"]),
         ("Host: Germany\nTurkey: second place", []),
@@ -70,6 +70,12 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(text, found):
     assert [f"{kind} {text[start:end]}" for kind, start, end in find_secrets(text, 256)] == found
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    docs = documents(spark, [(1, f'é😀 my_Token = "{HEX}" secret: short')])
+    assert list(map(tuple, scan_secrets(docs).first().spans)) == [("assign", 6, 39), ("hex", 15, 39)]
+    assert redact_secrets(docs).first().text == 'é😀 my_Token = "[REDACTED]" secret: short'
+
+
 def test_linking_equals_a_comparison_of_all_pairs():
     chance, reach, n_linked = random.Random(0), 30, 0
     # The text before a value, the value, its kind, its role, and the roles that it needs.
