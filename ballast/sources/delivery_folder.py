@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.sources.line_ranges import placed_lines, range_size, read_lines
+from ballast.sources.line_ranges import placed_lines, range_size, read_lines, session_with
 
 RANGE_BYTES = 32 * 1024 * 1024
 
+# Opening a file takes about as long as parsing this much of it. Spark assumes 4 MB, so a task would get 32 files.
+_OPEN_COST_BYTES = 128 * 1024
+# Spark would look up a batch's files in a task each, up to 10,000 tasks.
+_LISTING_TASKS_PER_CORE = 4
+
 
 def read_deliveries(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The files of a folder, for :mod:`ballast.operators.deliveries`.
@@ -21,9 +28,23 @@ def read_deliveries(spark: SparkSession, path: str, range_bytes: int = RANGE_BYT
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The same rows as files arrive. A batch holds whole files, and keeps its ranges however often it is read."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
-    return _without_cr(placed_lines(text, _delivered_at()))
+    """The same rows as files arrive. A batch holds whole files, and keeps its ranges however often it is read.
+
+    Small files share their tasks. A scan keeps the settings of the session that made it, so this one
+    gets its own, and a view hands it over for the stream to run in the caller's.
+    """
+    n_listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    session = session_with(
+        spark,
+        {"files.openCostInBytes": _OPEN_COST_BYTES, "sources.parallelPartitionDiscovery.parallelism": n_listing_tasks},
+    )
+    text = session.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
+    view = f"deliveries_{uuid.uuid4().hex}"
+    _without_cr(placed_lines(text, _delivered_at())).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _delivered_at() -> Column:

@@ -8,6 +8,7 @@ and the next starts each range from what the earlier ones add up to.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def range_size(spark: SparkSession, path: str, at_most: int) -> int:
     return max(min(at_most, per_core), math.ceil(n_bytes / MAX_CUTS))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A session like this one, but for the given settings below ``spark.sql``."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    return session
+
+
 def read_lines(
     spark: SparkSession, path: str, range_bytes: int, *more: Column, line_end: str = "\n", only: Column | None = None
 ) -> DataFrame:
@@ -38,12 +49,7 @@ def read_lines(
     Spark sizes its splits anew for each job, from the cores that it has then. A scan keeps the
     settings of the session that made it, so this one gets a session in which the size is fixed.
     """
-    session = spark.newSession()
-    fixed = {"maxPartitionBytes": range_bytes, "minPartitionNum": 1}
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    for key, value in fixed.items():
-        session.conf.set(f"spark.sql.files.{key}", value)
+    session = session_with(spark, {"files.maxPartitionBytes": range_bytes, "files.minPartitionNum": 1})
     text = session.read.text(path, lineSep=line_end)
     lines = placed_lines(text if only is None else text.where(only), *more)
     # A union belongs to the session of its first part.

@@ -13,6 +13,8 @@ from ballast.sources.workspace import new_folder
 
 # Bounds a batch, so that a backlog is worked off in steps that each commit.
 FILES_PER_BATCH = 1_000
+# A delivered list is often a few kilobytes, and a batch of a thousand would be all planning and committing.
+CSV_FILES_PER_BATCH = 50_000
 REPLAY_BATCHES = 3
 
 
@@ -29,7 +31,7 @@ def watch(
 
 
 def watch_csv_files(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, files_per_batch: int = CSV_FILES_PER_BATCH
 ) -> DataFrame:
     """CSV files arriving in a folder, as deliveries of a row per line. Large files are read by many tasks."""
     return stream_deliveries(spark, path, files_per_batch)
