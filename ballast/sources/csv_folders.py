@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ballast.functions.csv_text import leaves_a_quote_open_sql
 from ballast.functions.sql_text import literal, quoted
@@ -21,18 +24,14 @@ def write_csv(rows: DataFrame, path: str, *, n_files: int | None = None) -> None
     """Write CSV files with a header each, one per task unless ``n_files`` is set.
 
     They replace an earlier output in the folder. Null is an empty field and the empty string a
-    quoted one. Nothing is trimmed.
+    quoted one. Nothing is trimmed. On a local or mounted file system all tasks share the writing of
+    a single file, which takes twice its space meanwhile. Other file systems allow a file one writer.
     """
     files.require_replaceable(rows.sparkSession, path, rows)
-    (rows.repartition(n_files) if n_files else rows).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    if n_files == 1 and (folder := files.mounted_path(rows.sparkSession, path)):
+        _write_one_file(rows, Path(folder))
+    else:
+        _write_files(rows.repartition(n_files) if n_files else rows, path)
 
 
 def read_csv(
@@ -94,6 +93,52 @@ def column_names(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, escape='"').columns
 
 
+def _write_files(rows: DataFrame, path: str, header: bool = True) -> None:
+    rows.write.csv(
+        path,
+        mode="overwrite",
+        header=header,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
+def _write_one_file(rows: DataFrame, folder: Path) -> None:
+    """Write a part per task beside the folder, and join them there. An earlier output stays until that is done."""
+
+    def written(some: DataFrame, place: Path, header: bool) -> list[Path]:
+        _write_files(some, f"file:{place}", header)
+        return sorted(place.glob("part-*"))
+
+    draft = folder.with_name(f".{folder.name}.{uuid.uuid4().hex}")
+    draft.mkdir(parents=True)
+    try:
+        parts = written(rows.limit(0), draft / "header", True) + written(rows, draft / "rows", False)
+        _concatenate(rows.sparkSession, parts, draft / "whole")
+        # Spark replaces the earlier output and names the file. Its checksum is that of the header alone.
+        (file,) = written(rows.limit(0), folder, True)
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        (draft / "whole").replace(file)
+    finally:
+        shutil.rmtree(draft, ignore_errors=True)
+
+
+def _concatenate(spark: SparkSession, parts: Sequence[Path], whole: Path) -> None:
+    """A task per part copies it to its place, which follows from the sizes of those before it."""
+    *starts, size = accumulate((part.stat().st_size for part in parts), initial=0)
+    with whole.open("xb") as target:
+        target.truncate(size)
+
+    def copy(row: Row) -> None:
+        with parts[row.id].open("rb") as source, whole.open("r+b") as target:
+            target.seek(starts[row.id])
+            shutil.copyfileobj(source, target)
+
+    spark.range(0, len(parts), numPartitions=len(parts)).foreach(copy)
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     return (files.first_data_file(spark, path) or "").endswith(".parquet")
 

@@ -238,3 +238,25 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert Path(shared_folder(_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_session("yarn", {}))
+
+
+@pytest.mark.parametrize("n_rows", [0, 3, 1000])
+def test_a_single_csv_file_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path, n_rows):
+    folder = tmp_path / "new place" / "one"
+    rows = spark.range(0, n_rows, numPartitions=7).selectExpr("id", """concat('é,"', chr(10), id) AS text""")
+    write_csv(spark.range(50), str(folder), n_files=1)
+    write_csv(rows, str(folder), n_files=1)
+
+    (file,) = folder.glob("part-*")
+    # Rows that were gathered in one task would have lost their order.
+    assert file.read_bytes() == ("id,text\n" + "".join(f'{n},"é,""\n{n}"\n' for n in range(n_rows))).encode()
+    assert read_csv(spark, str(folder), {"id": "bigint"}).count() == n_rows
+    assert list(folder.parent.iterdir()) == [folder]
+
+
+def test_a_single_csv_file_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    folder = tmp_path / "one"
+    write_csv(spark.range(5), str(folder), n_files=1)
+    with pytest.raises(Exception, match="no such row"):
+        write_csv(spark.range(9).selectExpr("IF(id = 7, raise_error('no such row'), id) AS id"), str(folder), n_files=1)
+    assert read_csv(spark, str(folder)).count() == 5
