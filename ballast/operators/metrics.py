@@ -67,9 +67,13 @@ def auc_and_f1(
     label: str = LABEL,
     score: str = "raw_score",
     prediction: str = "prediction",
+    copies: str | None = None,
 ) -> DataFrame:
-    """The columns of :func:`roc_auc` with ``n_rows``, the confusion cells and ``f1``, in one pass."""
-    counts = _score_counts(rows, by, label, score, *_confusion_counts(label, prediction))
+    """The columns of :func:`roc_auc` with ``n_rows``, the confusion cells and ``f1``, in one pass.
+
+    ``copies`` names a column that says how many equal rows each stands for.
+    """
+    counts = _score_counts(rows, by, label, score, *_confusion_counts(label, prediction, copies), copies=copies)
     measured = _with_auc(counts, by, ["n_rows", *_CELLS])
     return measured.withColumn("f1", f1_score(*map(F.col, _CELLS)))
 
@@ -207,20 +211,24 @@ def learning_curve(margins: DataFrame, step: str, label: str = LABEL) -> DataFra
     return steps.select(step, "log_loss", f1.alias("f1"), (place == 1).alias("is_best"))
 
 
-def _confusion_counts(label: str, prediction: str) -> list[Column]:
+def _count_if(condition: str, copies: str | None) -> Column:
+    return F.expr(f"coalesce(sum(IF({condition}, {quoted(copies)}, 0)), 0)" if copies else f"count_if({condition})")
+
+
+def _confusion_counts(label: str, prediction: str, copies: str | None = None) -> list[Column]:
     cells = (
-        f"count_if({quoted(label)} = {actual} AND {quoted(prediction)} = {predicted}) AS {cell}"
+        _count_if(f"{quoted(label)} = {actual} AND {quoted(prediction)} = {predicted}", copies).alias(cell)
         for cell, (actual, predicted) in _CELLS.items()
     )
-    return [F.expr(sql) for sql in ("count(*) AS n_rows", *cells)]
+    return [_count_if("true", copies).alias("n_rows"), *cells]
 
 
 def _score_counts(
-    rows: DataFrame, by: Sequence[str], label: str, score: str, *also: Column
+    rows: DataFrame, by: Sequence[str], label: str, score: str, *also: Column, copies: str | None = None
 ) -> DataFrame:
     """Positives and negatives per distinct score. Ties collapse before they are shuffled."""
     classes = (
-        F.expr(f"count_if({quoted(label)} = {value} AND _score IS NOT NULL) AS {name}")
+        _count_if(f"{quoted(label)} = {value} AND _score IS NOT NULL", copies).alias(name)
         for name, value in (("n_positive", 1), ("n_negative", 0))
     )
     return rows.withColumn("_score", known(score)).groupBy(*by, "_score").agg(*classes, *also)

@@ -2,7 +2,7 @@
 
 Tree learners make hundreds of passes but only ever see a feature's bin. So the rows are binned
 and counted once, and the learners work on one weighted row per distinct combination of bins and
-label. That table stops growing long before the data does.
+label. That table stops growing long before the data does. Held-out rows are scored in the same way.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballast.functions.numeric import all_finite
 from ballast.functions.sql_text import quoted
 from ballast.operators.columns import LABEL, require_columns
 from ballast.operators.metrics import auc_and_f1
@@ -29,6 +31,7 @@ from ballast.operators.models import (
     BOOSTING,
     FOREST,
     LOGISTIC,
+    SCORES,
     FittedPipeline,
     Model,
     score_with_each,
@@ -46,6 +49,7 @@ _ROWS_PER_TREE_TASK = 20_000
 _MAX_TREE_TASKS = 2_000
 # A forest takes longer to score this many rows than Spark takes to start a task.
 _ROWS_PER_SCORING_TASK = 2_500
+_COPIES = "_copies"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -200,8 +204,22 @@ def concurrently(
 
 
 def validate(rows: DataFrame, models: Mapping[str, Model], name_column: str) -> DataFrame:
-    """Each model's ``val_auc`` and ``val_f1`` on the same labeled rows, in one pass over them."""
-    measured = auc_and_f1(score_with_each(rows, models, name_column), [name_column])
+    """Each model's ``val_auc`` and ``val_f1`` on the same labeled rows.
+
+    Models that bin their inputs alike share a pass over the rows, in which each combination of bins
+    is scored once. All others share a pass that scores every row.
+    """
+    by_binning: dict[Bucketizer | None, dict[str, Model]] = {} if models else {None: {}}
+    for name, model in models.items():
+        by_binning.setdefault(_binning_of(model), {})[name] = model
+
+    def score(binning: Bucketizer | None, alike: Mapping[str, Model]) -> DataFrame:
+        features = list(dict.fromkeys(name for model in alike.values() for name in model.features))
+        counted = _one_per_cell(rows, binning, features) if binning else rows.withColumn(_COPIES, F.lit(1))
+        return score_with_each(counted, alike, name_column).select(name_column, LABEL, _COPIES, *SCORES)
+
+    scored = reduce(lambda head, more: head.union(more), (score(*group) for group in by_binning.items()))
+    measured = auc_and_f1(scored, [name_column], copies=_COPIES)
     names = rows.sparkSession.range(1).select(
         F.explode(F.lit(list(models)).cast("array<string>")).alias(name_column)
     )
@@ -213,6 +231,28 @@ def validate(rows: DataFrame, models: Mapping[str, Model], name_column: str) ->
     )
 
 
+def _binning_of(model: Model) -> Bucketizer | None:
+    """The stage that bins a model's inputs, if it is laid out as :func:`_fit_trees` does."""
+    stages = model.pipeline.stages if isinstance(model, FittedPipeline) else []
+    if len(stages) != 3 or not isinstance(stages[0], Bucketizer) or not stages[0].isSet("inputCols"):
+        return None
+    binning, assembler, _ = stages
+    bins = {name + BINNED_SUFFIX for name in binning.getInputCols()}
+    sees_only_bins = bins <= set(assembler.getInputCols()) and len(set(model.features)) == len(model.features)
+    return binning if sees_only_bins else None
+
+
+def _one_per_cell(rows: DataFrame, binning: Bucketizer, features: Sequence[str]) -> DataFrame:
+    """A row for each combination of bins and label, with values from those bins and how many rows it stands for."""
+    to_bin = binning.getInputCols()
+    keys = [*binning.getOutputCols(), *(name for name in features if name not in to_bin), LABEL]
+    # An infinite value shares the outermost bin with finite ones, but gets no score.
+    binned = binning.transform(rows).withColumn("_is_finite", all_finite(rows, to_bin))
+    values = (F.when(F.col("_is_finite"), F.min(quoted(name))).alias(name) for name in to_bin)
+    cells = binned.groupBy(*map(quoted, keys), "_is_finite").agg(*values, F.count("*").alias(_COPIES))
+    return cells.select(*map(quoted, features), LABEL, _COPIES)
+
+
 def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
     # Training rows are all finite. Keeping invalid ones lets scoring answer them with null.
     return VectorAssembler(inputCols=list(inputs), outputCol=output, handleInvalid="keep")
@@ -221,15 +261,13 @@ def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
 def _count_cells(rows: DataFrame, features: Sequence[str]) -> Cells:
     """Cut features with many values at their quantiles; those with few keep every value."""
     shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
-
-    def cuts_if_many(name: str) -> Column:
-        cuts = F.approx_percentile(quoted(name), shares, _QUANTILE_ACCURACY)
-        return F.when(F.approx_count_distinct(quoted(name)) > MAX_BINS, cuts)
-
-    found = rows.agg(*map(cuts_if_many, features)).first()
-    to_cut = {name: cuts for name, cuts in zip(features, found) if cuts is not None}
-    stages = []
-    if to_cut:
+    n_values = rows.agg(*(F.approx_count_distinct(quoted(name)) for name in features)).first()
+    many_valued = [name for name, count in zip(features, n_values) if count > MAX_BINS]
+    stages, to_cut = [], {}
+    if many_valued:
+        # A quantile sketch costs far more than a pass, so only the features that need one get it.
+        found = rows.agg(*(F.approx_percentile(quoted(name), shares, _QUANTILE_ACCURACY) for name in many_valued))
+        to_cut = dict(zip(many_valued, found.first()))
         binning = Bucketizer(
             splitsArray=[open_ended(cuts) for cuts in to_cut.values()],
             inputCols=list(to_cut),
