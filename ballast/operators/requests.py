@@ -27,14 +27,13 @@ def validate_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame
     quoted number or a boolean, and must be finite, and whole if it is an int. There are no range
     checks. ``errors`` lists the failing fields' names, or is ``body``.
     """
-    values = {
-        field.column: json_text.narrowed_sql(f"_number_{i}", field.dtype)
-        for i, field in enumerate(fields)
-    }
+    values = {field.column: f"_value_{i}" for i, field in enumerate(fields)}
+    typed = _with_numbers(requests, [field.name for field in fields]).withColumns(
+        {values[f.column]: F.expr(json_text.narrowed_sql(f"_numbers.{quoted(f.name)}", f.dtype)) for f in fields}
+    )
     failing = ", ".join(f"IF({values[f.column]} IS NULL, {literal(f.name)}, NULL)" for f in fields)
-    errors = f"IF(_is_object, concat_ws(',', {failing}), '{BAD_BODY}')"
-    numbers = _with_numbers(requests, [field.name for field in fields])
-    return compute_once(numbers, requests.columns, {"errors": errors, **values}).selectExpr(
+    errors = f"IF(_numbers IS NULL, '{BAD_BODY}', concat_ws(',', {failing}))"
+    return compute_once(typed, requests.columns, {"errors": errors, **values}).selectExpr(
         *map(quoted, requests.columns),
         "errors = '' AS accepted",
         "errors",
@@ -154,18 +153,16 @@ def compare_answers(
 
 
 def _with_numbers(requests: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``_is_object`` and, per name, ``_number_<position>``: its value as a double, or null."""
-    parsed = requests.withColumn("_is_plain", F.expr(json_text.is_plain_sql("body"))).selectExpr(
-        "*",
-        f"IF(_is_plain, {json_text.plain_parse_sql('body', names)}, NULL) AS _plain",
-        f"IF(_is_plain, NULL, {json_text.sealed_parse_sql('body', names)}) AS _sealed",
-    )
-    coerced = (json_text.number_sql(json_text.field_text_sql("_sealed", name)) for name in names)
-    return parsed.selectExpr(
-        "*",
-        f"_is_plain OR {json_text.is_object_sql('body', '_sealed')} AS _is_object",
-        *(
-            f"IF(_is_plain, _plain.{quoted(name)}, {number}) AS _number_{i}"
-            for i, (name, number) in enumerate(zip(names, coerced))
-        ),
+    """Add ``_numbers``: each name's value as a double or null, and itself null if the body is no object.
+
+    The values are coerced in the expression that parses them. As columns of their own they would
+    share one generated method with the checks and the scoring, too long for the JVM to compile.
+    """
+    coerced = ", ".join(
+        f"{literal(name)}, {json_text.number_sql(json_text.field_text_sql('_sealed', name))}" for name in names
     )
+    if_object = f"IF({json_text.is_object_sql('body', '_sealed')}, named_struct({coerced}), NULL)"
+    # The lambda gives the parsed body a name, so that it is parsed once for all fields.
+    sealed = f"transform(array({json_text.sealed_parse_sql('body', names)}), _sealed -> {if_object})[0]"
+    plain = json_text.plain_parse_sql("body", names)
+    return requests.withColumn("_numbers", F.expr(f"IF({json_text.is_plain_sql('body')}, {plain}, {sealed})"))

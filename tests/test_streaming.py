@@ -13,11 +13,11 @@ from ballast.plans.drift import store_baseline
 from ballast.sources import keyed_table
 from ballast.sources.model_store import ModelNotFoundError, ModelStore
 from ballast.sources.registry import Registry
-from ballast.sources.tables import read_table, table_path
+from ballast.sources.tables import SCHEMAS, read_table, table_path
 from ballast.streaming import deliveries, inbox, monitoring, outcomes, serving
 from ballast.streaming.inbox import replay, watch, watch_csv_files
-from tests.awkward_tables import HEADER
-from tests.support import assert_matches_sql, assert_rows
+from tests.awkward_tables import HEADER, body_with
+from tests.support import assert_matches_sql, assert_rows, table, utc
 
 
 class Arrivals:
@@ -64,6 +64,22 @@ def model(spark, awkward_dir):
     return ModelStore(spark, FEATURES, awkward_dir).load("logreg_b")
 
 
+@pytest.fixture
+def odd_requests(spark, tmp_path):
+    """Requests made up for the test: ids that repeat or are null, no caller or time, and broken bodies."""
+    at = utc(2025, 3, 3, 9, 30)
+    rows = [
+        *[(1, at, 7, body_with())] * 2,
+        *[(None, at, None, body_with(Sex=True, Age="30"))] * 2,
+        (2, at, 7, body_with(Pclass=1)),
+        (2, utc(2025, 3, 4, 10), 8, body_with(Pclass=3)),
+        *((3 + i, at, 7, body) for i, body in enumerate([None, "", "{}", "[]", body_with(Pclass=2.5)])),
+        (8, None, 7, body_with()),
+    ]
+    table(spark, SCHEMAS["score_requests"], rows).coalesce(1).write.parquet(str(tmp_path / "odd"))
+    return watch(spark, str(tmp_path / "odd"), "score_requests")
+
+
 def test_serving(spark, arrivals):
     registry = Registry.from_tables(spark, arrivals.data_dir, FEATURES)
     arrivals.run(
@@ -114,6 +130,12 @@ def test_hourly_counts(spark, arrivals, model):
     arrivals.check(monitoring.hourly_table(spark, arrivals.output_dir).read(), "stream_serving_stats")
 
 
+def test_hourly_counts_take_each_id_once_and_reject_broken_bodies(spark, odd_requests, model, tmp_path):
+    monitoring.count_hourly(odd_requests, model, str(tmp_path)).awaitTermination()
+    hourly = monitoring.hourly_table(spark, str(tmp_path)).read()
+    assert_rows(hourly.selectExpr("hour(hour_start)", "n_requests", "n_rejected"), [(9, 8, 5), (None, 1, 0)])
+
+
 def test_daily_drift(spark, arrivals, tmp_path):
     profile = store_baseline(
         read_table(spark, arrivals.data_dir, "passengers_train"), str(tmp_path / "baseline")
