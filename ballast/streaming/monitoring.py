@@ -17,7 +17,7 @@ from ballast.operators.models import Model
 from ballast.operators.requests import accepted_requests, drop_copies, validate_requests
 from ballast.operators.selection import best_runs
 from ballast.sources.keyed_table import KeyedTable, by_day
-from ballast.streaming.sinks import apply_batches
+from ballast.streaming.sinks import apply_batches, arrow_batches_by_rows
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -68,7 +68,9 @@ def watch_drift(
     their stored counts. A new baseline has other bins, and so needs a new output folder.
     """
     spark = requests.sparkSession
-    accepted = accepted_requests(requests, passengers.REQUEST_FIELDS)
+    # Further columns could be of any size, and would go to Python with the numbers.
+    log = requests.select("request_id", "received_at", "caller_id", "body")
+    accepted = accepted_requests(log, passengers.REQUEST_FIELDS)
     counts = drift.bin_counts(
         accepted.withColumn("request_day", utc_day("received_at")),
         passengers.FEATURES,
@@ -83,7 +85,8 @@ def watch_drift(
         touched = bins.lookup(bins.upsert(changed))
         figures.upsert(drift.psi_against_profile(touched, profile, ["request_day"], threshold))
 
-    return apply_batches(counts, apply, output_dir, every)
+    with arrow_batches_by_rows(spark):
+        return apply_batches(counts, apply, output_dir, every)
 
 
 def best_run_table(spark: SparkSession, output_dir: str) -> KeyedTable:

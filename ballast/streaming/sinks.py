@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +22,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark takes the largest int for no limit.
+_ARROW_BATCHES_BY_ROWS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+_ARROW_SETTINGS_LOCK = threading.Lock()
 _BATCHES_FILE = "batches.json"
 
 
@@ -68,6 +76,27 @@ def apply_batches(
     return _start(rows, writer, output_dir, every)
 
 
+@contextmanager
+def arrow_batches_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Start a stream in here if it sends only a few numbers per row to Python. It keeps the settings.
+
+    To hold an Arrow batch to a number of bytes, Spark adds up all its columns after every row,
+    which costs more than the rest of the trip. The number of such rows bounds a batch just as well.
+    """
+    with _ARROW_SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in _ARROW_BATCHES_BY_ROWS}
+        try:
+            for key, value in _ARROW_BATCHES_BY_ROWS.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def _n_batches(spark: SparkSession, output_dir: str) -> int:
     path = f"{output_dir}/{_BATCHES_FILE}"
     return files.read_json(spark, path)["n_batches"] if files.exists(spark, path) else 0

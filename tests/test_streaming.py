@@ -144,6 +144,38 @@ def test_daily_drift(spark, arrivals, tmp_path):
     arrivals.check(monitoring.drift_table(spark, arrivals.output_dir).read(), "stream_drift_daily")
 
 
+@pytest.fixture(scope="module")
+def small_profile(spark, small_dir, tmp_path_factory):
+    return store_baseline(read_table(spark, small_dir, "passengers_train"), str(tmp_path_factory.mktemp("baseline")))
+
+
+def test_daily_drift_takes_each_accepted_id_once(spark, odd_requests, small_profile, tmp_path):
+    monitoring.watch_drift(odd_requests, small_profile, str(tmp_path)).awaitTermination()
+    days = monitoring.drift_table(spark, str(tmp_path)).read()
+    # Of the two different rows with one id, either may be the one that counts.
+    assert_rows(days.groupBy("feature").sum("n_new"), [(name, 3) for name in FEATURES])
+
+
+def test_daily_drift_sends_python_only_numbers_and_does_not_size_them(
+    spark, odd_requests, small_profile, tmp_path, monkeypatch, capsys
+):
+    byte_limits, upsert = [], keyed_table.KeyedTable.upsert
+
+    def noting_the_limit(self, changes):
+        byte_limits.append(changes.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return upsert(self, changes)
+
+    monkeypatch.setattr(keyed_table.KeyedTable, "upsert", noting_the_limit)
+    before = spark.conf.getAll
+    query = monitoring.watch_drift(odd_requests.selectExpr("*", "body AS note"), small_profile, str(tmp_path))
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    query.explain()
+    (sent,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    assert not any(name in sent for name in ("note", "body"))
+    assert byte_limits[0] == str(2**31 - 1)
+
+
 def test_best_runs(spark, arrivals):
     arrivals.run(lambda runs: monitoring.track_best_runs(runs, arrivals.output_dir), "training_runs")
     arrivals.check(monitoring.best_run_table(spark, arrivals.output_dir).read(), "stream_best_run")
