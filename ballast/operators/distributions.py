drift_by_caller: shuffle a small caller's requests once, as they are

Symptom: For 52 MB of input, KS per caller wrote and read 217 MB of shuffle.
Evidence: Each request became nine rows before it moved, and counting barely shrinks a caller who is scattered over all tasks. Those counts were shuffled five times: to count (71 MB), size (11), rank (28), join (32) and sum up (11).
Fix: ks_by_group gathers small groups once, in partitions whose number grows with the data, and measures them in place. Busy groups are still counted first by all tasks. At most 200,000 baseline ranks are broadcast; features that do not fit are joined by a shuffle. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 574 -> 640 s, shuffle 1.70 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 2709 -> 2549 s, shuffle 12.76 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 1 GB of input CPU 620 -> 644 s, shuffle 1.57 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -9,22 +9,49 @@ from pyspark.sql import functions as F
 
 from ballast.functions.sketches import ACCURACY
 from ballast.functions.sql_text import literal, quoted
-from ballast.operators.running import running_aggregates
+from ballast.operators.running import gather_small_groups, running_aggregates, running_sums_of_small_groups
 
 
-def long_form(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: ``by``, ``feature`` and ``value``, NaN being null."""
+def long_form(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), keep_partitioning: bool = False
+) -> DataFrame:
+    """One row per input row and feature: ``by``, ``feature`` and ``value``, NaN being null.
+
+    After ``unpivot`` Spark no longer knows how the rows are partitioned. With ``keep_partitioning``
+    they come from a generator, which is a little slower.
+    """
     values = (f"nanvl(DOUBLE({quoted(name)}), NULL) AS {quoted(name)}" for name in features)
     wide = rows.selectExpr(*map(quoted, by), *values)
+    if keep_partitioning:
+        pairs = ", ".join(f"named_struct('feature', {literal(name)}, 'value', {quoted(name)})" for name in features)
+        return wide.selectExpr(*map(quoted, by), f"inline(array({pairs}))")
     return wide.unpivot(list(by), list(map(quoted, features)), "feature", "value")
 
 
-def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), keep_partitioning: bool = False
+) -> DataFrame:
     """How often each value that is not missing occurs: ``by``, ``feature``, ``value``, ``n_rows``."""
-    values = long_form(rows, features, by).where(F.col("value").isNotNull())
+    values = long_form(rows, features, by, keep_partitioning).where(F.col("value").isNotNull())
     return values.groupBy(*by, "feature", "value").agg(F.count("*").alias("n_rows"))
 
 
+def ranked_value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`value_counts` with ``n_rows_before`` and ``n_rows_overall``: of the small groups, and of the large.
+
+    A task sees too little of a small group for counting to make up for a row per feature. Such groups
+    are shuffled once, as they are, and then counted and ranked in place. Large ones are counted
+    before they move. ``rows`` are read several times.
+    """
+    gathered, scattered = gather_small_groups(rows, by, len(features))
+    small = value_counts(gathered, features, by, keep_partitioning=True)
+    large = value_counts(scattered, features, by)
+    return (
+        running_sums_of_small_groups(small, [*by, "feature"], "value", sums=["n_rows"]),
+        running_aggregates(large, [*by, "feature"], "value", sums=["n_rows"]),
+    )
+
+
 def feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The feature names as a one-column table, for reports that list a feature without rows."""
     names = ", ".join(f"({literal(name)})" for name in features)

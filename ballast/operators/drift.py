@@ -11,6 +11,8 @@ Rows are counted per value before anything is ordered or joined.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 from ballast.functions.numeric import known, psi_term
 from ballast.functions.sketches import quantile_points, widest_gap
 from ballast.functions.sql_text import literal, quoted
-from ballast.operators.distributions import feature_names, long_form, value_counts
+from ballast.operators.distributions import feature_names, long_form, ranked_value_counts, value_counts
 from ballast.operators.metrics import DEFAULT_THRESHOLD
 from ballast.operators.running import running_aggregates
 from ballast.sources.workspace import materialize
 
 DRIFT_THRESHOLD = 0.1
+# Bounds the distinct values, of all features together, whose place in the baseline is broadcast.
+MAX_BROADCAST_VALUES = 200_000
 
 _N_BINS = 10
 # Per side. The estimated KS is then within 1/500 + 1/10,000 of the exact one.
@@ -224,27 +228,23 @@ def ks_by_group(
 
     Between two values of a group its distribution function is flat, so the widest gap lies at or
     just below one of them. Each group therefore meets the baseline only at its own values.
+    Where the baseline's ranks are broadcast, a small group is measured in the task that counts it.
     """
-    groups = running_aggregates(
-        value_counts(new, features, by), [*by, "feature"], "value", sums=["n_rows"]
-    )
-    wanted = groups.select("feature", "value", F.lit(0).alias("n_rows"))
-    points = value_counts(baseline, features).unionByName(wanted).groupBy("feature", "value")
-    ranks = running_aggregates(
-        points.agg(F.sum("n_rows").alias("n_base")), ["feature"], "value", sums=["n_base"]
-    )
+    new = materialize(new.select(*map(quoted, [*by, *features])))
     gap = F.expr(
         """greatest(
             abs(n_rows_before / n_rows_overall - try_divide(n_base_before, n_base_overall)),
             abs((n_rows_before + n_rows) / n_rows_overall
                 - try_divide(n_base_before + n_base, n_base_overall)))"""
     )
-    return (
-        groups.join(ranks, ["feature", "value"])
-        .groupBy(*by, "feature")
-        .agg(F.sum("n_rows").alias("n_new"), F.max(gap).alias("ks"))
-        .withColumn("drifted", F.col("ks") > threshold)
-    )
+    keys, measured = [*by, "feature"], []
+    for names, ranks in _rank_tables(_baseline_ranks(baseline, new, features), features):
+        small, large = (counts.join(ranks, ["feature", "value"]) for counts in ranked_value_counts(new, names, by))
+        # A window reuses the order that ranking left, where an aggregation would add a hash table.
+        widest = small.withColumn("ks", F.max(gap).over(Window.partitionBy(*keys))).where("n_rows_before = 0")
+        measured.append(widest.select(*keys, F.col("n_rows_overall").alias("n_new"), "ks"))
+        measured.append(large.groupBy(*keys).agg(F.sum("n_rows").alias("n_new"), F.max(gap).alias("ks")))
+    return reduce(DataFrame.unionByName, measured).withColumn("drifted", F.col("ks") > threshold)
 
 
 def sketched_ks_by_group(
@@ -301,6 +301,29 @@ def probability_drift(
     )
 
 
+def _baseline_ranks(baseline: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For every value of either side, ``n_base`` of the baseline's rows that have it, with running totals."""
+    numbers = [known(name).alias(name) for name in features]
+    held, wanted = (rows.select(*numbers, F.lit(n).alias("n_base")) for rows, n in ((baseline, 1), (new, 0)))
+    values = long_form(held.unionByName(wanted), features, ["n_base"]).where(F.col("value").isNotNull())
+    points = values.groupBy("feature", "value").agg(F.sum("n_base").alias("n_base"))
+    return materialize(running_aggregates(points, ["feature"], "value", sums=["n_base"]))
+
+
+def _rank_tables(ranks: DataFrame, features: Sequence[str]) -> list[tuple[list[str], DataFrame]]:
+    """The features in up to two sets, each with its rows of ``ranks``: one to broadcast and one to shuffle.
+
+    Those with the fewest distinct values, which would crowd a shuffled join, are broadcast as far as they fit.
+    """
+    sizes = dict.fromkeys(features, 0) | dict(ranks.groupBy("feature").count().collect())
+    names = sorted(features, key=sizes.get)
+    n_few = sum(total <= MAX_BROADCAST_VALUES for total in accumulate(map(sizes.get, names)))
+    few, many = names[:n_few], names[n_few:]
+    has_few = F.col("feature").isin(few)
+    tables = [(few, F.broadcast(ranks.where(has_few))), (many, ranks.where(~has_few))]
+    return [(some, table) for some, table in tables if some]
+
+
 def _edges_below(name: str, edges: Sequence[float]) -> Column:
     return F.expr(" + ".join(["0", *(f"INT({quoted(name)} > {literal(edge)})" for edge in edges)]))
 

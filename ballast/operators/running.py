@@ -65,6 +65,33 @@ def running_aggregates(
     return running.in_one_piece(of_small, order_by).unionByName(sliced)
 
 
+def gather_small_groups(rows: DataFrame, keys: Sequence[str], fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small groups, partitioned by ``keys``, and the other rows, which stay where they are.
+
+    A group is small if it is no more than a shuffle partition's share of the rows, and still fits one
+    slice after each row has become ``fan_out`` rows. The partitions are of that size too, so their
+    number grows with the data. ``rows`` are read several times.
+    """
+    sizes, whole = materialize_with(rows.groupBy(*keys).agg(F.count("*").alias("_size")), n_rows=F.sum("_size"))
+    n_rows, n_partitions = whole["n_rows"] or 0, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_rows = min(math.ceil(n_rows / n_partitions), math.ceil(ROWS_PER_SLICE / fan_out))
+    large_groups = sizes.where(F.col("_size") > max_rows)
+    if not n_rows or large_groups.count() > MAX_BROADCAST_GROUPS:
+        return rows.limit(0), rows
+
+    # Structs compare null keys as equal.
+    listed = F.broadcast(large_groups.select(F.struct(*keys).alias("_large")))
+    of_large, of_small = (
+        rows.join(listed, F.struct(*keys) == F.col("_large"), how) for how in ("left_semi", "left_anti")
+    )
+    return of_small.repartition(min(math.ceil(n_rows / max_rows), MAX_SLICES), *keys), of_large
+
+
+def running_sums_of_small_groups(rows: DataFrame, keys: Sequence[str], order_by: str, sums: Sequence[str]) -> DataFrame:
+    """The sums of :func:`running_aggregates` without its size check, which would undo the rows' partitioning."""
+    return _Running(keys, False, dict.fromkeys(sums, F.sum)).in_one_piece(rows, order_by)
+
+
 def bucketizer(column: str, output: str, cuts: Iterable[float]) -> Bucketizer:
     """Numbers each value by the cut points at or below it, with a binary search."""
     return Bucketizer(splits=open_ended(cuts), inputCol=column, outputCol=output)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ballast.operators import drift
+from ballast.operators import drift, running
 from ballast.plans.drift import detect_drift
 from ballast.queries.drift import drift_ks_approx
 from ballast.queries.sql import statement
@@ -61,3 +61,52 @@ def test_weekly_ks_is_near_the_exact_one(spark, request, folder):
 def test_sketched_ks_without_a_baseline_is_null(spark):
     new = values(spark, [1]).withColumn("g", F.lit(1))
     assert_rows(drift.sketched_ks_by_group(values(spark, []), new, ["x"], ["g"]), [(1, "x", 1, None, None)])
+
+
+def slow_ks(before, after):
+    """The widest gap between two distribution functions, by trying every value."""
+    shares = ([sum(value <= x for value in side) / len(side) for side in (before, after)] for x in before + after)
+    return max(abs(p - q) for p, q in shares)
+
+
+@pytest.mark.parametrize(
+    ("rows_per_slice", "max_groups", "max_values"),
+    [(1000, 9, 1000), (20, 9, 10), (20, 0, 0)],
+    ids=["all ranks broadcast", "sliced groups and one feature shuffled", "nothing broadcast"],
+)
+def test_ks_by_group_is_exact_on_every_route(spark, monkeypatch, rows_per_slice, max_groups, max_values):
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(running, "MAX_BROADCAST_GROUPS", max_groups)
+    monkeypatch.setattr(drift, "MAX_BROADCAST_VALUES", max_values)
+    baseline = [*((i / 2, i % 3) for i in range(30)), (None, None), (math.nan, 1)]
+    groups = {
+        None: [(i / 3, i % 2) for i in range(40)],
+        1: [(2.0, 7)] * 15,
+        2: [(-0.0, 0), (0.0, 0), (math.inf, None), (-math.inf, 2)],
+        3: [(None, 1), (math.nan, 1)],
+        4: [(None, None)],
+        5: [(3.0, 1), (3.0, 1), (9.25, 0)],
+    }
+    expected = []
+    for group, rows in groups.items():
+        for i, name in enumerate("xy"):
+            before, after = ([r[i] for r in side if r[i] is not None and r[i] == r[i]] for side in (baseline, rows))
+            if after:
+                expected.append((group, name, len(after), slow_ks(before, after), slow_ks(before, after) > 0.1))
+    new = table(spark, "g INT, x DOUBLE, y INT", [(group, *row) for group, rows in groups.items() for row in rows])
+    assert_rows(drift.ks_by_group(table(spark, "x DOUBLE, y INT", baseline), new, ["x", "y"], ["g"]), expected)
+
+
+def test_ks_by_group_with_an_empty_side_or_without_keys(spark):
+    some, none = (values(spark, numbers).withColumn("g", F.lit(None).cast("int")) for numbers in ([1, 2], []))
+    assert_rows(drift.ks_by_group(none, some, ["x"], ["g"]), [(None, "x", 2, None, None)])
+    assert_rows(drift.ks_by_group(some, none, ["x"], ["g"]), [])
+    assert_rows(drift.ks_by_group(values(spark, [1]), some, ["x"], []), [("x", 2, 0.5, True)])
+
+
+def test_a_busy_group_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 100)
+    rows = spark.range(1000).selectExpr("IF(id < 200, NULL, id % 100) AS g")
+    small, large = running.gather_small_groups(rows, ["g"], fan_out=2)
+    assert_rows(large, [(None,)] * 200)
+    assert (small.count(), small.rdd.getNumPartitions()) == (800, 20)
